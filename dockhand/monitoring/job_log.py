@@ -1,0 +1,107 @@
+"""The job log: the loader's events, folded into one row per attempt at an entity.
+
+Events are ordered by `event_id` alone, because their times may be missing or late. Repeated events
+change nothing, and event names may come in any letter case.
+"""
+
+from dataclasses import dataclass
+from enum import StrEnum
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockhand.functions.text import ascii_upper
+from dockhand.sources.stored import StoredTable
+from dockhand.sources.tables import Source, open_source
+from dockhand.storage import Location, output_folder
+
+
+class RunMode(StrEnum):
+    NORMAL = "Normal"
+    REPROCESS = "Re-Process"
+
+
+class Status(StrEnum):
+    IN_PROGRESS = "In-Progress"
+    ERROR = "Error"
+    SUCCESS = "SUCCESS"
+
+
+class Event(StrEnum):
+    """The events that begin and end an attempt. Only OPEN says which run and entity it is for."""
+
+    OPEN = "OPEN"
+    ERROR = "ERROR"
+    COMPLETED = "COMPLETED"
+
+
+@dataclass(frozen=True)
+class Phase:
+    """A timed part of an attempt, with the names of its two events."""
+
+    name: str
+    start: str
+    end: str
+
+
+EXTRACT = Phase("extract", "EXTRACTSTART", "EXTRACTEND")
+LANDING = Phase("landing", "LANDSTART", "LANDEND")
+LOAD = Phase("load", "LOADSTART", "LOADEND")
+PHASES = (EXTRACT, LANDING, LOAD)
+
+
+def with_upper_names(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_name", ascii_upper("event_name"))
+
+
+def id_if_named(*names: str) -> Column:
+    """The event's id if it has one of these names. As an ordering, it skips all other events."""
+    return F.when(F.col("event_name").isin(*map(str, names)), F.col("event_id"))
+
+
+def last_time(*names: str) -> Column:
+    """Aggregate: the last non-null time among the events with these names."""
+    return F.max_by("event_time", F.when(F.col("event_time").isNotNull(), id_if_named(*names)))
+
+
+def attempts(events: DataFrame, **further: Column) -> DataFrame:
+    """One row per job that was opened, with any `further` aggregates over its events.
+
+    `runid`, `entity`, `run_mode` and `opened_at` come from the first OPEN. `job_status` follows
+    the last ERROR or COMPLETED, so an attempt can still succeed after an error.
+    """
+    opening = id_if_named(Event.OPEN)
+    ending = id_if_named(Event.ERROR, Event.COMPLETED)
+    completed = F.max_by(F.col("event_name") == Event.COMPLETED, ending)
+    status = F.when(completed, Status.SUCCESS).when(~completed, Status.ERROR)
+    jobs = with_upper_names(events).groupBy("job_id")
+    return (
+        jobs.agg(
+            *(F.min_by(name, opening).alias(name) for name in ("runid", "entity", "run_mode")),
+            F.min_by("event_time", opening).alias("opened_at"),
+            status.otherwise(Status.IN_PROGRESS).alias("job_status"),
+            *(aggregate.alias(name) for name, aggregate in further.items()),
+            F.count(opening).alias("openings"),
+        )
+        .where(F.col("openings") > 0)
+        .drop("openings")
+    )
+
+
+def job_log(events: DataFrame) -> DataFrame:
+    """The attempts with their six phase times. Post-load steps count as part of the load."""
+    return attempts(
+        events,
+        extract_start=last_time(EXTRACT.start),
+        extract_end=last_time(EXTRACT.end),
+        landing_start=last_time(LANDING.start),
+        landing_end=last_time(LANDING.end),
+        load_start=last_time(LOAD.start),
+        load_end=last_time(LOAD.end, Event.COMPLETED),
+    ).drop("opened_at")
+
+
+def job_log_state(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+    """Write the job log table: one row per attempt, with its status and phase times."""
+    table = StoredTable(output_folder(spark, target) / "job_log")
+    return table.recreate(job_log(open_source(spark, source)["job_events"]))

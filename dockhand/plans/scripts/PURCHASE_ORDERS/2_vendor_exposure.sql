@@ -1,0 +1,10 @@
+-- refresh vendor exposure
+WITH totals AS (
+    SELECT entity_id AS vendor_id,
+           count(*) AS orders,
+           sum(amount_unbilled * exchange_rate) AS unbilled
+    FROM purchase_orders
+    GROUP BY entity_id
+)
+SELECT vendor_id, name, creditlimit, orders, unbilled, unbilled > creditlimit AS is_over_limit
+FROM totals JOIN vendors USING (vendor_id)
