@@ -13,13 +13,14 @@ from dockhand.operators.filters import equal_to
 from dockhand.operators.projection import Constant, Role, insert_constants, normalize, union_all
 from dockhand.plans.periods import QUARTERS
 from dockhand.plans.purchasing import CUSTOM_FORM, CUSTOM_FORM_HEADER
+from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import concurrently, materialize, small_table
 from dockhand.sources.delivered import parse_flat_files
 from dockhand.sources.documents import BILL, PURCHASE_ORDER
 from dockhand.sources.extracts import ExtractFormat
 from dockhand.sources.landing import LandingArea
 from dockhand.sources.tables import Source, open_source
-from dockhand.storage import Location, output_folder
+from dockhand.storage import Location
 
 # The fields of the vendor extract for other systems, after its run stamp.
 VENDOR_EXPORT = {
@@ -49,7 +50,7 @@ def csv_extract_write(
     delimiter: str = ",",
 ) -> DataFrame:
     """Write all vendors in the exchange format, and return each record's text in the files."""
-    folder = output_folder(spark, target)
+    folder = Warehouse(spark, target).new_export_folder("VENDORS")
     vendors = normalize(open_source(spark, source)["vendor_master"], VENDOR_EXPORT)
     stamped = insert_constants(vendors, [Constant("RunID", run_id, position=0)])
     ExtractFormat(delimiter).write(stamped, folder)
@@ -80,7 +81,7 @@ def gzip_extract_round_trip(
         whole_seconds("trandate").alias("trandate"),
         whole_seconds("date_last_modified").alias("date_last_modified"),
     )
-    landing = LandingArea(output_folder(spark, target), ExtractFormat(compression="gzip"))
+    landing = Warehouse(spark, target, extract_format=ExtractFormat(compression="gzip")).landing
     return landing.read([landing.land("TRANSACTIONS", date.today(), run_id, versions)])
 
 
@@ -94,9 +95,9 @@ def constant_column_insert(
     files = open_source(spark, source)["landed_files"]
     forms = parse_flat_files(files, CUSTOM_FORM.name, CUSTOM_FORM_HEADER).records()
     widened = insert_constants(forms, constants)
-    folder, extract_format = output_folder(spark, target), ExtractFormat()
-    extract_format.write(widened, folder)
-    return extract_format.read(spark, widened.schema, folder)
+    folder = Warehouse(spark, target).new_export_folder(CUSTOM_FORM.name)
+    ExtractFormat().write(widened, folder)
+    return ExtractFormat().read(spark, widened.schema, folder)
 
 
 def run_partitioned_landing(
@@ -111,7 +112,7 @@ def run_partitioned_landing(
 
     Runs are numbered from 1. Those in `land_again` are landed a second time, which replaces them.
     """
-    landing = LandingArea(output_folder(spark, target))
+    landing = LandingArea(Warehouse(spark, target).folder / "archive")
     runs = dict(enumerate(sorted(run_times), 1))
     batch = {
         "for_entity": first_that_holds(

@@ -1,4 +1,4 @@
-"""Bridge tables: one row for each node and each node above it, so that reports can roll up by a join.
+"""Bridge tables: a row for each node and each node above it, so that reports roll up by a join.
 
 Only nodes that reach a root are in a bridge. The others, below an orphan or a cycle, are listed in
 a table of their own.
@@ -15,6 +15,7 @@ from dockhand.functions.text import person_name
 from dockhand.operators.chains import ROOT, ancestor_pairs, follow_links, links
 from dockhand.operators.filters import is_root
 from dockhand.operators.joins import lookup, with_parent
+from dockhand.operators.projection import union_all
 from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import concurrently, ddl
 from dockhand.sources.tables import Source, open_source
@@ -81,10 +82,15 @@ def edge_rows(nodes: DataFrame, tree: Hierarchy) -> DataFrame:
 
 
 def level_rows(edges: DataFrame, chains: DataFrame, tree: Hierarchy) -> DataFrame:
-    """The edges of the nodes that reach a root, each with its depth as `level`."""
-    level = F.when(F.col("depth") > 0, F.col("depth")).otherwise(tree.root_level)
-    rooted = chains.where(F.col("ending") == ROOT)
-    return lookup(edges, tree.key, rooted, "node", {"level": level}, required=True)
+    """The edges of the nodes that reach a root, each with its depth as `level`.
+
+    Roots are added without the parent's columns, which therefore are null.
+    """
+    roots = edges.where(is_root(tree.parent_key))
+    roots = roots.select(tree.key, *tree.own, F.lit(tree.root_level).alias("level"))
+    below_roots = chains.where((F.col("ending") == ROOT) & (F.col("depth") > 0))
+    others = lookup(edges, tree.key, below_roots, "node", {"level": "depth"}, required=True)
+    return union_all([others, roots])
 
 
 def bridge_rows(nodes: DataFrame, chains: DataFrame, tree: Hierarchy) -> DataFrame:
@@ -129,13 +135,17 @@ def build_levels(warehouse: Warehouse, nodes: DataFrame, tree: Hierarchy) -> Dat
     return _recreate_edges_and_levels(warehouse, nodes, chains, tree)
 
 
-def employee_bridge(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+def employee_bridge(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
     """Build the bridge from each employee to every manager above, with names and job titles."""
     employees = open_source(spark, source)["employees"]
     return build_bridge(Warehouse(spark, target), employees, EMPLOYEES)
 
 
-def location_bridge(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+def location_bridge(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
     """Build the bridge from each location to every location above, with names and addresses."""
     locations = open_source(spark, source)["locations"]
     return build_bridge(Warehouse(spark, target), locations, LOCATIONS)
@@ -149,12 +159,30 @@ def subsidiary_bridge(
     return build_bridge(Warehouse(spark, target), subsidiaries, SUBSIDIARIES)
 
 
-def location_levels(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+def location_levels(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
     """Build the table of each location's depth and direct parent. A root's level is null."""
     locations = open_source(spark, source)["locations"]
     return build_levels(Warehouse(spark, target), locations, LOCATIONS)
 
 
+def employee_levels(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
+    """Build the table of each employee's depth and direct supervisor. A root's level is 0."""
+    employees = open_source(spark, source)["employees"]
+    return build_levels(Warehouse(spark, target), employees, EMPLOYEES)
+
+
+def subsidiary_levels(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
+    """Build the table of each subsidiary's depth and direct owner. A root's level is null."""
+    subsidiaries = open_source(spark, source)["subsidiaries"]
+    return build_levels(Warehouse(spark, target), subsidiaries, SUBSIDIARIES)
+
+
 def employee_bridge_legacy(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:

@@ -41,7 +41,7 @@ def hierarchy_unreachable_nodes(
     source: Source,
     hierarchies: Sequence[str] = ("employees", "locations", "items"),
 ) -> DataFrame:
-    """The nodes that no bridge holds, each with the orphan or cycle to blame and the steps to it."""
+    """The nodes that no bridge holds, with the orphan or cycle to blame and the steps to it."""
     forest = _one_forest(open_source(spark, source), hierarchies)
     return unreachable_nodes(forest).select(
         "node.hierarchy",
@@ -62,7 +62,8 @@ def unreachable_nodes(node_links: DataFrame) -> DataFrame:
 
     never_ending = chains.where(F.col("ending") == CYCLE)
     endless = materialize(lookup(node_links, "node", never_ending, "node", {}, required=True))
-    endless = materialize(lookup(endless, "node", cycle_members(endless), "node", {"cycle": "cycle"}))
+    members = cycle_members(endless)
+    endless = materialize(lookup(endless, "node", members, "node", {"cycle": "cycle"}))
     # With the cycles cut open, every chain ends at the first of their members that it meets.
     entries = follow_links(links(endless, "node", F.when(F.col("cycle").isNull(), F.col("parent"))))
     cyclic = lookup(entries, "top", endless, "node", {"cause": "cycle"})

@@ -1,4 +1,6 @@
-WITH links AS (SELECT * FROM ({{all_links}}) WHERE hierarchy IN ('employees', 'locations', 'items')),
+WITH links AS (
+    SELECT * FROM ({{all_links}}) WHERE hierarchy IN ('employees', 'locations', 'items')
+),
 ends AS (
     SELECT start, steps, list_position(path, parent) AS cycle_entry,
            list_transform(path, lambda node: split_part(node, ':', 2)::BIGINT) AS ids

@@ -12,7 +12,7 @@ from dockhand.sources.tables import Source, open_source, setup_list
 
 
 def item_closure(spark: SparkSession, source: Source) -> DataFrame:
-    """Each item that reaches a root, paired with every proper ancestor, and the root of their tree."""
+    """Each item that reaches a root, paired with every proper ancestor, and their root."""
     items = open_source(spark, source)["item_master"]
     chains = follow_links(links(items, "item_id", "parent_id"), with_lineage=True)
     pairs = ancestor_pairs(chains.where(F.col("ending") == ROOT), "top")
@@ -32,8 +32,9 @@ def item_inherited_accounts(spark: SparkSession, source: Source) -> DataFrame:
     chains = follow_links(links(items, "item_id", F.when(~has_account, F.col("parent_id"))))
     inherited = {"source_item_id": "item_id", "expense_account_id": "expense_account_id"}
     rows = lookup(chains, "top", items.where(has_account), "item_id", inherited)
+    accounts = setup_list(tables, "ACCOUNTS")
     label = {"account_label": code_label("code", "full_name")}
-    return lookup(rows, "expense_account_id", setup_list(tables, "ACCOUNTS"), "list_id", label).select(
+    return lookup(rows, "expense_account_id", accounts, "list_id", label).select(
         F.col("node").alias("item_id"),
         "source_item_id",
         F.when(has_account, F.col("depth")).alias("distance"),
@@ -44,8 +45,8 @@ def item_inherited_accounts(spark: SparkSession, source: Source) -> DataFrame:
 
 def document_chain_origins(spark: SparkSession, source: Source) -> DataFrame:
     """Trace each document back to the one that started its chain, such as a requisition."""
-    documents = current_documents(open_source(spark, source))
-    documents = materialize(documents.select("transaction_id", "created_from_id", "transaction_type"))
+    columns = ("transaction_id", "created_from_id", "transaction_type")
+    documents = materialize(current_documents(open_source(spark, source)).select(*columns))
     chains = follow_links(links(documents, "transaction_id", "created_from_id"))
 
     sizes = chains.dropna(subset=["top"]).groupBy("top").count()

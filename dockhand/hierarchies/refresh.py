@@ -27,10 +27,12 @@ def refresh_closure(table: StoredTable, node_links: DataFrame) -> DataFrame:
     stored = table.read()
     affected = materialize(_affected_nodes(stored, node_links))
     kept = without(stored, "node", affected, "node")
-    rebuilt = materialize(_rebuilt(materialize(matching(node_links, "node", affected, "node")), kept))
+    affected_links = materialize(matching(node_links, "node", affected, "node"))
+    rebuilt = materialize(_rebuilt(affected_links, kept))
     table.replace(kept.unionByName(rebuilt))
 
-    before = matching(stored, "node", affected, "node").withColumnRenamed("distance", "old_distance")
+    replaced = matching(stored, "node", affected, "node")
+    before = replaced.withColumnRenamed("distance", "old_distance")
     after = rebuilt.withColumnRenamed("distance", "new_distance")
     old, new = F.col("old_distance"), F.col("new_distance")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")

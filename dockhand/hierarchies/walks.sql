@@ -7,5 +7,6 @@ WITH RECURSIVE up(start, node, parent, path) AS (
     FROM up JOIN links ON links.node = up.parent
     WHERE NOT list_contains(path, links.node)
 )
-SELECT *, (len(path) - 1)::INT AS steps, len(path) = max(len(path)) OVER (PARTITION BY start) AS is_last
+SELECT *, (len(path) - 1)::INT AS steps,
+       len(path) = max(len(path)) OVER (PARTITION BY start) AS is_last
 FROM up

@@ -4,7 +4,8 @@ WITH versions AS (
 ),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY visible_at)
-              - row_number() OVER (PARTITION BY transaction_id, status ORDER BY visible_at) AS island
+              - row_number() OVER (PARTITION BY transaction_id, status ORDER BY visible_at)
+                  AS island
     FROM versions
 )
 SELECT transaction_id, row_number() OVER periods::INT AS period_no, status,

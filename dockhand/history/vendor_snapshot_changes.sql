@@ -12,7 +12,8 @@ compared AS (
                if(o.payment_terms_id IS DISTINCT FROM n.payment_terms_id, 'payment_terms_id', NULL),
                if(o.isinactive IS DISTINCT FROM n.isinactive, 'isinactive', NULL)
            ) AS differing
-    FROM snapshots o FULL JOIN snapshots n ON n.vendor_id = o.vendor_id AND n.batch_no = o.batch_no + 1
+    FROM snapshots o FULL JOIN snapshots n
+        ON n.vendor_id = o.vendor_id AND n.batch_no = o.batch_no + 1
 )
 SELECT stamp, vendor_id, change, if(change = 'update', differing, NULL) AS changed_columns
 FROM compared JOIN ({{sound_batches}}) USING (batch_no)

@@ -2,21 +2,22 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhand.functions.times import moment
 from dockhand.models.store import ModelStore, StoredModel
 from dockhand.operators.joins import lookup
+from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import small_table
 from dockhand.sources.tables import Source, open_source, setup_list
-from dockhand.storage import Location, output_folder
+from dockhand.storage import Location
 
-# Words are hashed, so that the model's size does not grow with the vocabulary.
-WORD_BUCKETS = 1 << 15
-SMOOTHING = 0.5
+# The model knows the most frequent words, so that its size does not grow with the catalogue.
+VOCABULARY_SIZE = 1 << 18
 
 
 def item_category_model(
@@ -37,19 +38,23 @@ def item_category_model(
     is_old = (F.col("created") < moment(cutoff)).eqNullSafe(True)
     is_example = is_old & F.col("known_category_id").isNotNull()
 
-    store = ModelStore(output_folder(spark, target) / "models" / "item_category", NaiveBayesModel)
+    store = ModelStore(Warehouse(spark, target).model_folder("item_category"), PipelineModel)
     trained = train_categories(store, items.where(is_example)) if retrain else store.load()
     suggested = suggest_categories(trained, items.where(~is_example))
     return suggested.select("item_id", "known_category_id", "predicted_category_id")
 
 
 def train_categories(store: ModelStore, items: DataFrame) -> StoredModel:
-    """Fit naive Bayes to items with a `known_category_id`, one of a short setup list."""
+    """Fit naive Bayes to items with a `known_category_id`, one of a short setup list.
+
+    The complement form is used because the categories differ much in size.
+    """
     seen = sorted(row[0] for row in items.select("known_category_id").distinct().collect())
     labels = small_table(items.sparkSession, enumerate(seen), "label int, category_id bigint")
     examples = lookup(items, "known_category_id", labels, "category_id", {"label": "label"})
-    fitted = NaiveBayes(smoothing=SMOOTHING).fit(_with_words(examples)) if seen else None
-    return store.save(fitted, lambda _: labels)
+    counting = CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="words", outputCol="features")
+    learner = Pipeline(stages=[counting, NaiveBayes(modelType="complement")])
+    return store.save(learner.fit(_with_words(examples)) if seen else None, lambda _: labels)
 
 
 def suggest_categories(trained: StoredModel, items: DataFrame) -> DataFrame:
@@ -63,7 +68,6 @@ def suggest_categories(trained: StoredModel, items: DataFrame) -> DataFrame:
 
 
 def _with_words(items: DataFrame) -> DataFrame:
+    """The end of a text counts as a word too, so that the vocabulary is never empty."""
     text = F.upper(F.concat_ws(" ", "name", "salesdescription"))
-    words = items.withColumn("words", F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+)")))
-    hashing = HashingTF(numFeatures=WORD_BUCKETS, inputCol="words", outputCol="features")
-    return hashing.transform(words)
+    return items.withColumn("words", F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+|\z)")))

@@ -15,10 +15,11 @@ from dockhand.models.vendor_effects import (
     VendorEffectModel,
     with_vendor_traits,
 )
+from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import materialize
 from dockhand.sources.documents import current_bills, current_orders
 from dockhand.sources.tables import Source, open_source
-from dockhand.storage import Location, output_folder
+from dockhand.storage import Location
 
 CUTOFF = datetime(2025, 4, 1)
 
@@ -50,7 +51,7 @@ def delivery_time_model(
 
     log_days = F.log1p(F.greatest("actual_days", F.lit(0)))
     examples = orders.where("is_example").withColumn("label", log_days)
-    folder = output_folder(spark, target) / "models" / "delivery_time"
+    folder = Warehouse(spark, target).model_folder("delivery_time")
     model = VendorEffectModel(folder, traits, trait_prior=3.0, vendor_prior=3.0)
     trained = model.train(examples) if retrain else model.store.load()
     predicted = F.greatest(F.expm1("expected"), F.lit(0.0)).alias("predicted_days")
@@ -85,7 +86,7 @@ def late_payment_model(
     bills = materialize(bills)
 
     examples = bills.where("is_example").withColumn("label", F.col("was_late").cast("double"))
-    folder = output_folder(spark, target) / "models" / "late_payment"
+    folder = Warehouse(spark, target).model_folder("late_payment")
     model = VendorEffectClassifier(folder, traits, trait_prior=4.0, vendor_prior=2.0)
     trained = model.train(examples) if retrain else model.store.load()
     scored = model.predict(trained, bills.where(~F.col("is_example")))

@@ -1 +1 @@
-"""The job log, and reports on how the loads have been going."""
+"""Reports on how the loads have been going, from the job log and the message log."""

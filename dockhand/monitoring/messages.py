@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from dockhand.functions.text import ascii_lower, first_line
 from dockhand.functions.times import moment
-from dockhand.monitoring.job_log import attempts
 from dockhand.operators.ordered import OrderedGroups, as_of_join
 from dockhand.operators.versions import latest
+from dockhand.plans.job_log import attempts
 from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import materialize
 from dockhand.sources.tables import Source, open_source

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhand.functions.times import month_of, seconds_between
-from dockhand.monitoring.job_log import PHASES, RunMode, Status, attempts, last_time
 from dockhand.monitoring.messages import is_error
 from dockhand.operators.ordered import consecutive_series
 from dockhand.operators.quantiles import distribution
 from dockhand.operators.versions import latest
+from dockhand.plans.job_log import PHASES, RunMode, Status, attempts, job_log, last_time
+from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import materialize
 from dockhand.sources.tables import Source, open_source
+from dockhand.storage import Location
+
+
+def job_log_state(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+    """Write the job log table: one row per attempt, with its status and phase times."""
+    events = open_source(spark, source)["job_events"]
+    return Warehouse(spark, target).table("job_log").recreate(job_log(events))
 
 
 def run_summary(
@@ -51,7 +59,7 @@ def run_summary(
 
 
 def reprocess_worklist(spark: SparkSession, source: Source) -> DataFrame:
-    """Per run, the entities whose last attempt did not succeed, as `reprocess --entities` takes them."""
+    """Per run, the entities whose last attempt did not succeed, listed as `reprocess` wants."""
     named = attempts(open_source(spark, source)["job_events"]).dropna(subset=["runid", "entity"])
     deciding = latest(named, ["runid", "entity"], "job_id")
     return (
@@ -93,7 +101,8 @@ def entity_failure_streaks(spark: SparkSession, source: Source) -> DataFrame:
         attempts(open_source(spark, source)["job_events"])
         .where(F.col("run_mode") == RunMode.NORMAL)
         .dropna(subset=["runid", "entity"])
-        .select("entity", "runid", "job_id", (F.col("job_status") != Status.SUCCESS).alias("failed"))
+        .withColumn("failed", F.col("job_status") != Status.SUCCESS)
+        .select("entity", "runid", "job_id", "failed")
     )
     series = consecutive_series(materialize(outcomes), ["entity"], ["runid", "job_id"], "failed")
     return series.where(F.col("first.failed")).select(

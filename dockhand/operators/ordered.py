@@ -137,8 +137,9 @@ class OrderedGroups:
         )
 
         def extend(rows: DataFrame) -> DataFrame:
+            windowed = rows.withColumn(name, inside)
             # There are at most two carries per shuffle partition, whatever the size of the table.
-            both = rows.withColumn(name, inside).join(F.broadcast(carries), [_SLICE, _GROUP], "left")
+            both = windowed.join(F.broadcast(carries), [_SLICE, _GROUP], "left")
             return both.withColumn(name, combine(F.col(name), F.col(_CARRIED))).drop(_CARRIED)
 
         return replace(self, _rows=extend(self._rows), _border_rows=extend(self._border_rows))

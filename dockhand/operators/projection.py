@@ -1,11 +1,11 @@
 """Shaping rows: column roles, run stamps, constants and declared schemas."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,26 @@ _TREATMENTS = {
 }
 
 
+@dataclass(frozen=True)
+class RolesByType:
+    """The layout of a table too wide to list: all its columns, with roles by their types.
+
+    Numeric `*_id` columns are ids, dates and times are times, and texts get the role `text`.
+    """
+
+    text: Role
+    exceptions: Layout = field(default_factory=dict)
+
+    def role_of(self, source: T.StructField) -> Role:
+        if source.name in self.exceptions:
+            return self.exceptions[source.name]
+        if isinstance(source.dataType, T.NumericType) and source.name.lower().endswith("_id"):
+            return Role.ID
+        if isinstance(source.dataType, (T.TimestampNTZType, T.TimestampType, T.DateType)):
+            return Role.TIME
+        return self.text if isinstance(source.dataType, T.StringType) else Role.AS_IS
+
+
 @dataclass(frozen=True)
 class Constant:
     """A literal column. `position` counts from 0; without one the column goes last."""
@@ -56,22 +76,18 @@ class Constant:
     position: int | None = None
 
 
-def normalize(rows: DataFrame, layout: Layout) -> DataFrame:
+def normalize(rows: DataFrame, layout: Layout | RolesByType) -> DataFrame:
     """Select the layout's columns in its order, each treated by its role, in one projection."""
-    return rows.select(*(_TREATMENTS[role](name).alias(name) for name, role in layout.items()))
-
+    if isinstance(layout, RolesByType):
+        layout = {each.name: layout.role_of(each) for each in rows.schema}
+    integers = {each.name for each in rows.schema if isinstance(each.dataType, T.IntegralType)}
 
-def layout_by_type(schema: T.StructType, text: Role, exceptions: Layout | None = None) -> Layout:
-    """A layout for a table too wide to list: numeric `*_id` columns are ids, and so on by type."""
-
-    def role_of(field: T.StructField) -> Role:
-        if isinstance(field.dataType, T.NumericType) and field.name.lower().endswith("_id"):
-            return Role.ID
-        if isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-            return Role.TIME
-        return text if isinstance(field.dataType, T.StringType) else Role.AS_IS
+    def treated(name: str, role: Role) -> Column:
+        if role is Role.ID and name in integers:
+            return column(name).cast("string")
+        return _TREATMENTS[role](name)
 
-    return {**{field.name: role_of(field) for field in schema}, **(exceptions or {})}
+    return rows.select(*(treated(name, role).alias(name) for name, role in layout.items()))
 
 
 def insert_constants(rows: DataFrame, constants: Iterable[Constant]) -> DataFrame:

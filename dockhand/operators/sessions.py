@@ -23,7 +23,7 @@ def slot_of(time: str, gap: timedelta) -> Column:
 
 
 def session_slots(
-    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, **partials: Column
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, /, **partials: Column
 ) -> DataFrame:
     """One row per group and `slot` with events; slots of one session share a `session_start`.
 

@@ -57,9 +57,9 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
     once = (
         texts.withColumn("first", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .withColumn("shorter", _deleted(F.col("text"), F.col("first")))
-        .withColumn("limit", F.when(F.col("edits") > 1, F.col("first") - 1))
     )
-    twice = once.withColumn("second", F.explode(F.sequence(F.lit(0), F.greatest("limit", F.lit(0)))))
+    last_second = F.greatest(F.when(F.col("edits") > 1, F.col("first") - 1), F.lit(0))
+    twice = once.withColumn("second", F.explode(F.sequence(F.lit(0), last_second)))
     return twice.select("id", F.xxhash64(_deleted(F.col("shorter"), F.col("second"))).alias("key"))
 
 

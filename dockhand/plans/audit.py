@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from dockhand.functions.secrets import mask_access_keys, without_credentials
-from dockhand.monitoring.job_log import Event, Phase, job_log
+from dockhand.plans.job_log import Event, Phase, job_log
 from dockhand.runtime import rising_id
 from dockhand.sources.stored import AppendLog
 from dockhand.storage import StoragePath

@@ -62,4 +62,6 @@ FROM item_master i
 JOIN item_subsidiary_map m ON m.item_id = i.item_id
 JOIN subsidiaries s ON s.subsidiary_id = m.subsidiary_id AND s.name = 'Orvane Southern Limited'
 WHERE i.date_last_modified >= TIMESTAMP '1900-01-01'
-  AND NOT EXISTS (SELECT 1 FROM setup_lists t WHERE t.list_name = 'TAX_ITEMS' AND t.item_id = i.item_id)
+  AND NOT EXISTS (
+      SELECT 1 FROM setup_lists t WHERE t.list_name = 'TAX_ITEMS' AND t.item_id = i.item_id
+  )

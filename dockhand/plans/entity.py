@@ -10,11 +10,11 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from dockhand.monitoring.job_log import RunMode
-from dockhand.operators.filters import BEGINNING
-from dockhand.operators.projection import Layout, first_column_last
+from dockhand.operators.filters import BEGINNING, modified_since
+from dockhand.operators.projection import Layout, RolesByType, first_column_last
 from dockhand.operators.sql import query
 from dockhand.plans.audit import Job, now
+from dockhand.plans.job_log import RunMode
 from dockhand.plans.warehouse import Warehouse
 from dockhand.sources.database import Database
 from dockhand.sources.delivered import parse_flat_files
@@ -75,7 +75,7 @@ class Entity:
     name: str
     kind: Kind
     extract: Extract
-    layout: Layout | None = None
+    layout: Layout | RolesByType | None = None
     mark_column: str | None = None
     first_mark: datetime = BEGINNING
     post_load: Callable[[Attempt], object] | None = None
@@ -86,16 +86,24 @@ class Entity:
 
 
 def whole_table(name: str) -> Extract:
-    """Extract a source table as it is."""
-    return lambda attempt: attempt.tables[name]
+    """Extract a source table as it is. An incremental entity takes its rows from the mark on."""
+
+    def extract(attempt: Attempt) -> DataFrame:
+        rows, mark_column = attempt.tables[name], attempt.entity.mark_column
+        if mark_column is None:
+            return rows
+        return rows.where(modified_since(attempt.mark, time_column=mark_column))
+
+    return extract
 
 
 def spark_query(sql: str, reads: Sequence[str]) -> Extract:
-    """Extract with Spark SQL over the source tables named in `reads`. The SQL may use `:mark`."""
+    """Extract with Spark SQL over the source tables in `reads`. It may use `:mark` and `:as_of`."""
 
     def extract(attempt: Attempt) -> DataFrame:
         tables = {name: attempt.tables[name] for name in reads}
-        return query(attempt.warehouse.spark, sql, tables, mark=attempt.mark)
+        spark = attempt.warehouse.spark
+        return query(spark, sql, tables, mark=attempt.mark, as_of=attempt.run.as_of)
 
     return extract
 
@@ -110,8 +118,8 @@ def database_query(database: Database, sql: str, slice_by: str | None = None) ->
     return extract
 
 
-def flat_files(header: Sequence[str]) -> Extract:
-    """Extract the entity's delivered files that have this header, and quarantine the unsound."""
+def flat_files(header: Sequence[str] | None = None) -> Extract:
+    """Extract the entity's delivered files, and quarantine the unsound; see `parse_flat_files`."""
 
     def extract(attempt: Attempt) -> DataFrame:
         name = attempt.entity.name

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from dockhand.functions.columns import column
 from dockhand.functions.secrets import without_credentials
-from dockhand.monitoring.job_log import EXTRACT, LANDING, LOAD, RunMode, Status
 from dockhand.operators.filters import equal_to
 from dockhand.operators.projection import normalize
 from dockhand.plans.audit import Job
 from dockhand.plans.entity import Attempt, Entity, Kind, Run
+from dockhand.plans.job_log import EXTRACT, LANDING, LOAD, RunMode, Status
 from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import concurrently, measured
 from dockhand.sources.landing import Batch
@@ -74,7 +74,8 @@ def run_load(
     outcomes: list[Outcome] = []
     failed_dimensions: list[str] = []
     for kind in Kind:
-        loads = [_EntityLoad(warehouse, tables, each, run) for each in entities if each.kind is kind]
+        of_kind = (entity for entity in entities if entity.kind is kind)
+        loads = [_EntityLoad(warehouse, tables, entity, run) for entity in of_kind]
         if kind is Kind.FACT and failed_dimensions:
             for load in loads:
                 load.block(failed_dimensions)
@@ -116,7 +117,8 @@ def backfill(
 
 def next_run_id(warehouse: Warehouse) -> int:
     """One more than the greatest run id in the job log."""
-    return (warehouse.audit.events.read().agg(F.max("runid")).first()[0] or 0) + 1
+    event = warehouse.audit.events.last("runid")
+    return event.runid + 1 if event else 1
 
 
 class _EntityLoad:
@@ -160,7 +162,9 @@ class _EntityLoad:
             self._job.fail(self._error)
 
     def _attempt(self) -> Attempt:
-        return Attempt(self._entity, self._run, self._tables, self._warehouse, self._job, self._mark)
+        return Attempt(
+            self._entity, self._run, self._tables, self._warehouse, self._job, self._mark
+        )
 
     def _is_empty_delta(self) -> bool:
         """An empty snapshot empties its staging table, whereas an empty delta changes nothing."""

@@ -13,7 +13,7 @@ from dockhand.plans.periods import YEARS
 from dockhand.plans.post_load import SqlScript, Step
 from dockhand.plans.purchasing import EMPLOYEES, ITEMS, PURCHASE_ORDERS, VENDORS
 from dockhand.plans.warehouse import Warehouse
-from dockhand.sources.documents import current_orders
+from dockhand.sources.documents import orders_modified_since
 from dockhand.sources.tables import Source
 from dockhand.storage import Location, StoragePath
 
@@ -47,9 +47,29 @@ VENDOR_TOTALS = (
     ),
 )
 
+OPEN_ORDERS = (
+    Step("orders", "SELECT * FROM staged_orders"),
+    Step("open orders", "SELECT * FROM orders WHERE amount_unbilled > 0"),
+    Step("open vendors", "SELECT DISTINCT entity_id FROM open_orders WHERE entity_id IS NOT NULL"),
+    Step(
+        "open currencies",
+        "SELECT DISTINCT currency_id FROM open_orders WHERE currency_id IS NOT NULL",
+    ),
+)
+
+
+def orders_with(steps: Sequence[Step]) -> Entity:
+    """All current orders with the source's types, staged as `staged_orders` for these steps."""
+    return Entity(
+        "ORDERS",
+        Kind.FACT,
+        lambda attempt: orders_modified_since(attempt.tables, None, attempt.run.as_of),
+        post_load=SqlScript(steps),
+    )
+
 
 def with_scripts(entities: Sequence[Entity], scripts: StoragePath) -> list[Entity]:
-    """Give each entity the script in the folder of its name, in any letter case, if there is one."""
+    """Give each entity the script in the folder of its name, in any letter case, if any."""
     if not scripts.exists():
         raise FileNotFoundError(f"There is no script folder {scripts}")
     folders = {folder.name.lower(): folder for folder in scripts.glob("*")}
@@ -73,13 +93,8 @@ def post_load_steps(
     """
     warehouse = Warehouse(spark, target)
     vendors = Entity("VENDOR_MASTER", Kind.DIMENSION, whole_table("vendor_master"))
-    orders = Entity(
-        "ORDERS",
-        Kind.FACT,
-        lambda attempt: current_orders(attempt.tables, attempt.run.as_of),
-        post_load=SqlScript(steps),
-    )
-    run_load(warehouse, source, [vendors, orders], Run(next_run_id(warehouse))).raise_on_failure()
+    run = Run(next_run_id(warehouse))
+    run_load(warehouse, source, [vendors, orders_with(steps)], run).raise_on_failure()
     return warehouse.table(steps[-1].table_name).read()
 
 
@@ -96,6 +111,6 @@ def prestage_script_promotion(
     the ones that vanished. The fact's script merges its delta and refreshes the vendors' totals.
     """
     warehouse = Warehouse(spark, target)
-    entities = with_scripts([VENDORS, EMPLOYEES, ITEMS, PURCHASE_ORDERS], StoragePath(spark, scripts))
-    backfill(warehouse, source, entities, run_times)
+    entities = [VENDORS, EMPLOYEES, ITEMS, PURCHASE_ORDERS]
+    backfill(warehouse, source, with_scripts(entities, StoragePath(spark, scripts)), run_times)
     return warehouse.audit.steps.read().drop("job_id")

@@ -5,6 +5,7 @@ extract expect. The treatments differ between entities on purpose.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -41,9 +42,11 @@ def with_list_names(rows: DataFrame, tables: Tables, **names: tuple[str, str]) -
     return rows
 
 
-def plain_list(name: str) -> Entity:
-    """A setup list as a dimension, with all its rows and columns."""
-    return Entity(name, Kind.DIMENSION, lambda attempt: setup_list(attempt.tables, name))
+def plain_list(name: str, *own_columns: str) -> Entity:
+    """All rows of a setup list as a dimension, with the columns of every list and its own ones."""
+    columns = ("list_id", "name", "extid", "isinactive", MODIFIED, *own_columns)
+    layout = dict.fromkeys(columns, Role.AS_IS)
+    return Entity(name, Kind.DIMENSION, lambda attempt: setup_list(attempt.tables, name), layout)
 
 
 def _currencies(attempt: Attempt) -> DataFrame:
@@ -123,8 +126,9 @@ PAYMENT_TERMS = Entity(
 
 
 def _subsidiaries(attempt: Attempt) -> DataFrame:
-    subsidiaries = attempt.tables["subsidiaries"].where(modified_since())
-    return with_list_names(subsidiaries, attempt.tables, currency=("base_currency_id", "CURRENCIES"))
+    tables = attempt.tables
+    subsidiaries = tables["subsidiaries"].where(modified_since())
+    return with_list_names(subsidiaries, tables, currency=("base_currency_id", "CURRENCIES"))
 
 
 SUBSIDIARIES = Entity(
@@ -274,8 +278,9 @@ def items_of(tables: Tables, catalogue: DataFrame, owner: str) -> DataFrame:
     return within_scope(catalogue, "item_id", mapping, subsidiaries, "subsidiary_id", chosen)
 
 
-def _items(tables: Tables, owner: str) -> DataFrame:
+def _items(attempt: Attempt, owner: str) -> DataFrame:
     """The rows are narrowed first, and meet the large tables before the labels widen them."""
+    tables = attempt.tables
     catalogue = tables["item_master"]
     rows = items_of(tables, catalogue.where(modified_since()), owner)
     rows = without(rows, "item_id", setup_list(tables, "TAX_ITEMS"), "item_id")
@@ -350,7 +355,7 @@ _ITEM_LAYOUT = {
 
 def items(owner: str = ITEM_OWNER) -> Entity:
     """The items of the subsidiary with exactly this name, less tax items."""
-    return Entity("ITEMS", Kind.DIMENSION, lambda attempt: _items(attempt.tables, owner), _ITEM_LAYOUT)
+    return Entity("ITEMS", Kind.DIMENSION, partial(_items, owner=owner), _ITEM_LAYOUT)
 
 
 def _purchase_orders(attempt: Attempt) -> DataFrame:
@@ -397,7 +402,8 @@ def purchase_orders(first_mark: datetime = BEGINNING) -> Entity:
 
 ITEMS = items()
 LOCATIONS = Entity("LOCATIONS", Kind.DIMENSION, whole_table("locations"))
-TAX_ITEMS = plain_list("TAX_ITEMS")
+TAX_ITEMS = plain_list("TAX_ITEMS", "item_id")
+ACCOUNTS = plain_list("ACCOUNTS", "code", "full_name", "parent_id")
 CUSTOM_FORM = Entity("CUSTOM_FORM", Kind.FLAT_FILE, flat_files(CUSTOM_FORM_HEADER))
 PURCHASE_ORDERS = purchase_orders()
 

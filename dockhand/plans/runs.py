@@ -48,22 +48,29 @@ LANDED_BATCHES = (
 
 
 def outcome_table(spark: SparkSession, reports: Sequence[RunReport]) -> DataFrame:
-    """One row per run and entity: how it fared, and its staging table and mark after that run."""
-    rows = [
-        (
-            report.run.run_id,
-            outcome.entity.name,
-            outcome.entity.kind,
-            outcome.status,
-            outcome.batch.rows if outcome.batch else None,
-            outcome.staged.notes.get("run_id") if outcome.staged else None,
-            outcome.staged.rows_written if outcome.staged else 0,
-            outcome.mark,
-            outcome.error,
-        )
-        for report in reports
-        for outcome in report.outcomes
-    ]
+    """One row per run and entity: how it fared, and its staging table and mark after that run.
+
+    `staged_run_id` is the run as of which staging is current, which an empty delta advances too.
+    """
+    rows, last_success = [], {}
+    for report in reports:
+        for outcome in report.outcomes:
+            entity, batch, staged = outcome.entity, outcome.batch, outcome.staged
+            if outcome.error is None:
+                last_success[entity.name] = report.run.run_id
+            rows.append(
+                (
+                    report.run.run_id,
+                    entity.name,
+                    entity.kind,
+                    outcome.status,
+                    batch.rows if batch else None,
+                    last_success.get(entity.name, staged.notes["run_id"] if staged else None),
+                    staged.rows_written if staged else 0,
+                    outcome.mark,
+                    outcome.error,
+                )
+            )
     return small_table(spark, rows, OUTCOMES)
 
 
@@ -129,7 +136,9 @@ def purchase_order_upsert(
     return warehouse.table(ORDER_FACT).read(if_missing=ORDER_FACT_SCHEMA).drop("visible_at")
 
 
-def reprocess_load(spark: SparkSession, source: Source, target: Location | None = None) -> DataFrame:
+def reprocess_load(
+    spark: SparkSession, source: Source, target: Location | None = None
+) -> DataFrame:
     """Make runs 3 and 4, re-process run 3's vendors and orders, and list what is then landed."""
     warehouse, tables = Warehouse(spark, target), open_source(spark, source)
     entities = [VENDORS, LOCATIONS, PURCHASE_ORDERS]

@@ -1,7 +1,8 @@
 -- find changed rows
--- An item is staged once for each of its map rows; EXCEPT leaves one of the copies.
+-- An item is staged once for each of its map rows.
 WITH incoming AS (
-    SELECT CAST(item_id AS BIGINT) AS item_id,
+    SELECT DISTINCT
+           CAST(item_id AS BIGINT) AS item_id,
            name,
            full_name,
            salesdescription,

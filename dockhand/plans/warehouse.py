@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockhand.operators.filters import equal_to
 from dockhand.operators.versions import latest
@@ -12,7 +11,7 @@ from dockhand.runtime import rising_id
 from dockhand.sources.extracts import ExtractFormat
 from dockhand.sources.landing import LandingArea
 from dockhand.sources.stored import AppendLog, StoredTable
-from dockhand.storage import Location, StoragePath, output_folder
+from dockhand.storage import Location, StoragePath, scratch_folder
 
 MARKS = (
     "entity string, run_id int, commit_id bigint,"
@@ -27,9 +26,8 @@ class Marks:
         self._log = AppendLog(folder, MARKS)
 
     def current(self, entity: str) -> datetime | None:
-        commits = self._log.read().where(equal_to(entity=entity))
-        last = commits.orderBy(F.desc("commit_id")).first()
-        return last.current_mark if last else None
+        commit = self._log.last("commit_id", where=equal_to(entity=entity))
+        return commit.current_mark if commit else None
 
     def commit(self, entity: str, run_id: int, previous: datetime, current: datetime) -> None:
         self._log.append_records([(entity, run_id, rising_id(), previous, current)])
@@ -54,7 +52,7 @@ class Warehouse:
         extract_format: ExtractFormat = ExtractFormat(),
     ):
         self.spark = spark
-        self.folder = output_folder(spark, folder)
+        self.folder = scratch_folder(spark) if folder is None else StoragePath(spark, folder)
         landing = StoragePath(spark, landing_folder or self.folder / "landing")
         self.landing = LandingArea(landing, extract_format)
         self.marks = Marks(self.folder / "marks")
@@ -72,6 +70,13 @@ class Warehouse:
         """A table of the final layer, as published by a post-load step or a job."""
         return StoredTable(self.folder / "tables" / name)
 
+    def new_export_folder(self, name: str) -> StoragePath:
+        """Where to write files for other systems. A later export gets a greater number."""
+        return self.folder / "exports" / name / str(rising_id())
+
+    def model_folder(self, name: str) -> StoragePath:
+        return self.folder / "models" / name
+
     def catalog(self) -> dict[str, StoredTable]:
         """The tables by their names in SQL: final ones as they are, others as `staged_<entity>`."""
         staged = {f"staged_{path.name}": path for path in self.folder.glob("staging/*")}

@@ -12,7 +12,9 @@ usable AS (
     SELECT * FROM identifiers WHERE length(value) >= 7
     QUALIFY count(*) OVER (PARTITION BY kind, value) <= 50
 ),
-linked AS (SELECT a.vendor_id AS one, b.vendor_id AS other FROM usable a JOIN usable b USING (kind, value)),
+linked AS (
+    SELECT a.vendor_id AS one, b.vendor_id AS other FROM usable a JOIN usable b USING (kind, value)
+),
 connected(vendor_id, other) AS (
     SELECT vendor_id, vendor_id FROM vendor_master
     UNION

@@ -6,10 +6,12 @@ WITH placed AS (
     WINDOW pair AS (PARTITION BY created_by_id, entity_id ORDER BY create_date)
 ),
 numbered AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY created_by_id, entity_id ORDER BY create_date) AS n
+    SELECT *, sum(starts::INT)
+           OVER (PARTITION BY created_by_id, entity_id ORDER BY create_date) AS n
     FROM placed
 )
-SELECT created_by_id, entity_id, min(create_date) AS first_created, max(create_date) AS last_created,
+SELECT created_by_id, entity_id, min(create_date) AS first_created,
+       max(create_date) AS last_created,
        count(*) AS orders, sum(cents)::BIGINT AS total_cents, approvallimit
 FROM numbered JOIN employees ON employee_id = created_by_id
 GROUP BY created_by_id, entity_id, n, approvallimit

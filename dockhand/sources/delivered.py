@@ -39,21 +39,21 @@ class Dialect:
 
     field: str
     record_break: str
-    # Matches the quoting in a field; its group is the character that the match stands for, if any.
-    quoting: str
+    # Inside quotes, this character makes the next one literal.
+    escape: str
     null_fields: tuple[str, ...]
 
 
 EXTRACT = Dialect(
     field=r'(?:"(?:[^"\\]++|\\.)*+")?+',
     record_break=r"\r?\n",
-    quoting=r'\\(.)|"',
+    escape="\\",
     null_fields=("",),
 )
 FLAT_FILE = Dialect(
     field=r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)',
     record_break=r"(?:\r?\n)++",
-    quoting=r'\A"|"\z|"(")',
+    escape='"',
     null_fields=("", '""'),
 )
 
@@ -123,14 +123,18 @@ def header_names() -> Column:
     return F.split(F.replace(header, F.lit('"')), ",")
 
 
-def parse_flat_files(files: DataFrame, name: str, header: Sequence[str]) -> ParsedFiles:
+def parse_flat_files(
+    files: DataFrame, name: str, header: Sequence[str] | None = None
+) -> ParsedFiles:
     """Read the files `inbox/<name>.<piece>.csv` that have this header, as all-text records.
 
-    Columns are named after the header: `Custom Form Id` becomes `custom_form_id`.
+    Without a given header, the most common one among the files counts. Columns are named after
+    it: `Custom Form Id` becomes `custom_form_id`.
     """
     prefix, path = f"inbox/{name}.", F.col("file_path")
     pieces = files.where(path.startswith(prefix) & path.rlike(rf"\A{re.escape(prefix)}\d+\.csv\z"))
-    fields = {re.sub(r"\W+", "_", title.strip()).lower(): column for title in header}
+    header = header or _most_common_header(pieces)
+    fields = {"_".join(re.findall(r"\w+", title.lower())): column for title in header}
     if len(fields) != len(header):
         raise ValueError(f"The header {list(header)} repeats a column name")
     return parse_files(pieces, fields, FLAT_FILE, header)
@@ -170,6 +174,14 @@ def parse_files(
     )
 
 
+def _most_common_header(files: DataFrame) -> list[str]:
+    headers = files.where(F.length("content") > 0).groupBy(header_names().alias("names")).count()
+    most_common = headers.orderBy(F.desc("count"), F.desc(F.size("names")), "names").first()
+    if most_common is None:
+        raise ValueError("There is no file to take a header from")
+    return most_common.names
+
+
 def _defect(text: Column, width: int, dialect: Dialect, header: Sequence[str] | None) -> Column:
     """What is wrong with a file's structure, or null."""
 
@@ -191,12 +203,18 @@ def _defect(text: Column, width: int, dialect: Dialect, header: Sequence[str] |
 def _values(text: Column, dialect: Dialect) -> Column:
     """All values of a well-formed file in one array, without their quoting."""
     next_field = rf"(?s)\G(?:\A[^\r\n]*+)?+(?:,|{dialect.record_break}(?!\z))({dialect.field})"
-    return F.transform(
-        F.regexp_extract_all(text, F.lit(next_field)),
-        lambda field: F.when(
-            ~field.isin(*dialect.null_fields), F.regexp_replace(field, f"(?s){dialect.quoting}", "$1")
-        ),
-    )
+
+    def value(field: Column) -> Column:
+        inside = field.substr(F.lit(2), F.length(field) - 2)
+        unescaped = F.regexp_replace(inside, f"(?s){re.escape(dialect.escape)}(.)", "$1")
+        return (
+            F.when(field.isin(*dialect.null_fields), None)
+            .when(~field.startswith('"'), field)
+            .when(inside.contains(dialect.escape), unescaped)
+            .otherwise(inside)
+        )
+
+    return F.transform(F.regexp_extract_all(text, F.lit(next_field)), value)
 
 
 def _typed_records(values: Column, fields: Fields) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockhand.functions.times import moment
 from dockhand.operators.filters import equal_to, modified_since
 from dockhand.operators.joins import lookup
-from dockhand.operators.versions import latest
+from dockhand.operators.versions import latest, latest_whole
 from dockhand.sources.tables import Tables
 
 # Document types as the source spells them. Other spellings are other types.
@@ -65,19 +65,22 @@ def current_bills(tables: Tables, as_of: datetime | None = None) -> DataFrame:
 
 
 def orders_modified_since(
-    tables: Tables, mark: datetime, as_of: datetime | None = None
+    tables: Tables, mark: datetime | None, as_of: datetime | None = None
 ) -> DataFrame:
-    """The current orders that were last modified at or after the mark.
+    """The current orders that were last modified at or after the mark; all of them without one.
 
     The type and the mark are pushed into the scan of the wide rows, so only the delta is
     shuffled. Two columns of the other rows are read, to drop versions that were since replaced.
     """
     versions = visible_versions(tables, as_of)
-    candidates = versions.where(equal_to(transaction_type=PURCHASE_ORDER) & modified_since(mark))
+    candidates = versions.where(equal_to(transaction_type=PURCHASE_ORDER))
+    if mark is not None:
+        candidates = candidates.where(modified_since(mark))
     newest = versions.groupBy(F.col("transaction_id").alias("newest_id")).agg(
         F.max("visible_at").alias("newest_at")
     )
     is_replaced = (F.col("newest_id") == F.col("transaction_id")) & (
         F.col("newest_at") > F.col("visible_at")
     )
-    return latest(candidates, ["transaction_id"], "visible_at").join(newest, is_replaced, "left_anti")
+    last_candidates = latest_whole(candidates, ["transaction_id"], "visible_at")
+    return last_candidates.join(newest, is_replaced, "left_anti")

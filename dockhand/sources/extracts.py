@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockhand.functions.columns import column
 from dockhand.runtime import Schema, measured
@@ -17,6 +18,9 @@ from dockhand.storage import Location
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
 
+# The types that could not be read back from their printed form.
+_UNPRINTABLE_TYPES = (T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+
 
 @dataclass(frozen=True)
 class ExtractFormat:
@@ -29,10 +33,6 @@ class ExtractFormat:
         if len(self.delimiter) != 1 or self.delimiter in '"\\\r\n':
             raise ValueError("The delimiter is one character, and no quote, backslash or line end")
 
-    def record(self, *values: Column) -> Column:
-        """The text of one record, without its line end."""
-        return F.concat_ws(self.delimiter, *map(_field, values))
-
     def write(self, rows: DataFrame, folder: Location) -> int:
         """Write rows as part files in a new folder, and return their number.
 
@@ -42,7 +42,7 @@ class ExtractFormat:
         """
         counted, observation = measured(rows, rows=F.count("*"))
         placeholder = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).alias("line"))
-        lines = placeholder.union(counted.select(self.record(*map(column, rows.columns))))
+        lines = placeholder.union(counted.select(self._record(rows.schema)))
 
         header = self.delimiter.join(map(_quoted, rows.columns))
         first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), _POSITION_BITS)
@@ -65,11 +65,19 @@ class ExtractFormat:
             mode="FAILFAST",
         )
 
+    def _record(self, schema: T.StructType) -> Column:
+        """One loop quotes all values; an expression for each is too much code for the JIT."""
+        for each in schema:
+            if isinstance(each.dataType, _UNPRINTABLE_TYPES):
+                raise TypeError(f"An extract cannot hold {each.simpleString()}")
+        values = F.array(*(column(name).cast("string") for name in schema.names))
+        return F.array_join(F.transform(values, _field), self.delimiter, null_replacement="")
+
 
 def _field(value: Column) -> Column:
-    escaped = F.replace(value.cast("string"), F.lit("\\"), F.lit("\\\\"))
+    escaped = F.replace(value, F.lit("\\"), F.lit("\\\\"))
     escaped = F.replace(escaped, F.lit('"'), F.lit('\\"'))
-    return F.coalesce(F.concat(F.lit('"'), escaped, F.lit('"')), F.lit(""))
+    return F.concat(F.lit('"'), escaped, F.lit('"'))
 
 
 def _quoted(name: str) -> str:

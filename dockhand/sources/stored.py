@@ -7,14 +7,14 @@ it was, and a job may read the table that it replaces. Nothing is overwritten or
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,11 +25,11 @@ from dockhand.storage import StoragePath
 
 MANIFEST = "_published.json"
 
-IDS_PER_RANGE = 1_000_000
+IDS_PER_RANGE = 10_000_000
 BUCKETS = 4096
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
     """One state of a table. `parts` names the folders that hold its rows, below the table's own."""
 
@@ -75,10 +75,17 @@ class StoredTable:
         """Replace the table, under a declared schema if one is given, and return its new rows."""
         return self.read_version(self.replace(conform(rows, schema) if schema else rows))
 
+    def append(self, rows: DataFrame, schema: Schema) -> Version:
+        """Add rows, all or none, without rewriting earlier ones. Columns left out become null."""
+        earlier = self.current()
+        draft = self.draft(conform(rows, earlier.schema if earlier else schema))
+        parts = {**(earlier.parts if earlier else {}), draft.name: draft.name}
+        return self.publish(dataclasses.replace(draft, parts=parts))
+
     def draft(self, rows: DataFrame, **notes: Any) -> Version:
         """Write a new version that nobody sees until it is published."""
         name = self._next_version_name()
-        return Version(name, rows.schema, {"all": name}, self._write(rows, name), notes)
+        return Version(name, rows.schema, {name: name}, self._write(rows, name), notes)
 
     def publish(self, version: Version) -> Version:
         manifest = {**vars(version), "schema": version.schema.jsonValue()}
@@ -113,21 +120,19 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
 
-def id_ranges(key: ColumnOrName, ids_per_range: int = IDS_PER_RANGE) -> Column:
-    """Buckets of neighbouring ids. Changes cluster among recent ids, so they touch few of them."""
-    return F.floor(column(key) / ids_per_range)
-
-
 class BucketedTable(StoredTable):
     """A large table of which a change rewrites only the buckets that it touches.
 
-    `bucket` is a whole number computed from a row's key, the same way every time the table is
-    opened. It is folded into BUCKETS folders, which bounds every list of buckets.
+    A bucket holds a range of `ids_per_range` neighbouring values of the whole number `key`. Changes
+    cluster among recent ids, so they touch few ranges. Ranges are folded into BUCKETS folders,
+    which bounds every list of buckets; size them so that the table will not have many more.
     """
 
-    def __init__(self, folder: StoragePath, bucket: Column):
+    def __init__(self, folder: StoragePath, key: ColumnOrName, ids_per_range: int = IDS_PER_RANGE):
         super().__init__(folder)
-        self.bucket = F.pmod(F.coalesce(bucket, F.lit(0)), F.lit(BUCKETS))
+        self._ids_per_range = ids_per_range
+        id_range = F.floor(F.coalesce(column(key), F.lit(0)) / ids_per_range)
+        self.bucket = F.pmod(id_range, F.lit(BUCKETS))
 
     def buckets_of(self, rows: DataFrame) -> list[str]:
         return [str(row[0]) for row in rows.select(self.bucket).distinct().collect()]
@@ -152,6 +157,7 @@ class BucketedTable(StoredTable):
             raise ValueError(f"Rows belong to buckets that are not being replaced: {strays}")
         parts = self._current_parts()
         kept = {bucket: parts[bucket] for bucket in parts.keys() - set(buckets)}
+        notes["ids_per_range"] = self._ids_per_range
         return self.publish(Version(name, rows.schema, kept | written, rows_written, notes))
 
     def merge(
@@ -169,6 +175,8 @@ class BucketedTable(StoredTable):
 
     def _current_parts(self) -> Mapping[str, str]:
         version = self.current()
+        if version and version.notes.get("ids_per_range") != self._ids_per_range:
+            raise ValueError(f"{self.folder} is not stored in ranges of {self._ids_per_range} ids")
         return version.parts if version else {}
 
 
@@ -194,6 +202,13 @@ class AppendLog:
             file = self.folder / f"part-{uuid.uuid4().hex}.parquet"
             file.create(content.getvalue().to_pybytes())
 
+    def last(self, order: str, where: Column | None = None) -> Row | None:
+        """The row with the greatest value in the column `order`, among those that qualify."""
+        if not self.folder.exists():
+            return None
+        rows = self.read() if where is None else self.read().where(where)
+        return rows.orderBy(F.desc(order)).first()
+
     def read(self) -> DataFrame:
         spark = self.folder.spark
         if not self.folder.exists():

@@ -101,7 +101,7 @@ Location = str | os.PathLike | StoragePath
 
 
 def scratch_folder(spark: SparkSession) -> StoragePath:
-    """An unused path in the cluster's shared checkpoint folder, valid until the application ends."""
+    """An unused path in the shared checkpoint folder, valid until the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -112,11 +112,6 @@ def scratch_folder(spark: SparkSession) -> StoragePath:
     return StoragePath(spark, _application_folder(context, shared)) / uuid.uuid4().hex
 
 
-def output_folder(spark: SparkSession, target: Location | None) -> StoragePath:
-    """The folder that a job was told to write to, or a scratch folder for a trial run."""
-    return scratch_folder(spark) if target is None else StoragePath(spark, target)
-
-
 @cache
 def _application_folder(context: SparkContext, shared: str) -> str:
     return StoragePath(SparkSession.active(), shared).new_temporary_folder().uri

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhand.functions.times import day_of, moment
-from dockhand.monitoring.job_log import Event, id_if_named, with_upper_names
 from dockhand.monitoring.messages import is_error
 from dockhand.operators.sessions import session_slots, slot_of
 from dockhand.plans.audit import JOB_EVENTS, MESSAGES
+from dockhand.plans.job_log import Event, id_if_named, with_upper_names
 from dockhand.runtime import materialize, materialize_measured
-from dockhand.sources.stored import IDS_PER_RANGE, BucketedTable, StoredTable, id_ranges
+from dockhand.sources.stored import IDS_PER_RANGE, BucketedTable, StoredTable
 from dockhand.storage import Location
 from dockhand.streaming.job import StreamingJob
 
@@ -38,7 +38,7 @@ class StalledJobs(StreamingJob):
     ):
         super().__init__(spark, folder)
         self._patience = patience
-        self._jobs = BucketedTable(self.folder / "jobs", id_ranges("job_id", ids_per_range))
+        self._jobs = BucketedTable(self.folder / "jobs", "job_id", ids_per_range)
         self._unfinished = StoredTable(self.folder / "unfinished")
 
     def apply(self, batch: DataFrame) -> None:
@@ -97,8 +97,8 @@ class ErrorBursts(StreamingJob):
     ):
         super().__init__(spark, folder)
         self._quiet = quiet
-        period = id_ranges(F.unix_date(day_of("time")), days_per_period)
-        self._errors = BucketedTable(self.folder / "errors", period)
+        day_number = F.unix_date(day_of("time"))
+        self._errors = BucketedTable(self.folder / "errors", day_number, days_per_period)
         self._bursts = StoredTable(self.folder / "bursts")
 
     def apply(self, batch: DataFrame) -> None:

@@ -18,7 +18,7 @@ from dockhand.sources.documents import (
     reporting_amount,
     with_subsidiary,
 )
-from dockhand.sources.stored import IDS_PER_RANGE, BucketedTable, id_ranges
+from dockhand.sources.stored import IDS_PER_RANGE, BucketedTable
 from dockhand.storage import Location
 from dockhand.streaming.job import StreamingJob
 
@@ -38,8 +38,7 @@ class PurchaseOrderFact(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: Location, ids_per_range: int = IDS_PER_RANGE):
         super().__init__(spark, folder)
-        ranges = id_ranges("transaction_id", ids_per_range)
-        self._documents = BucketedTable(self.folder / "documents", ranges)
+        self._documents = BucketedTable(self.folder / "documents", "transaction_id", ids_per_range)
 
     def apply(self, batch: DataFrame) -> None:
         is_order = equal_to(transaction_type=PURCHASE_ORDER)
@@ -75,9 +74,8 @@ class SubsidiarySpend(StreamingJob):
     ):
         super().__init__(spark, folder)
         self._vendors = vendors
-        ranges = id_ranges("transaction_id", ids_per_range)
-        self._documents = BucketedTable(self.folder / "documents", ranges)
-        self._totals = BucketedTable(self.folder / "totals", F.col("id_range"))
+        self._documents = BucketedTable(self.folder / "documents", "transaction_id", ids_per_range)
+        self._totals = BucketedTable(self.folder / "totals", "id_range", ids_per_range=1)
 
     def apply(self, batch: DataFrame) -> None:
         counts = equal_to(transaction_type=PURCHASE_ORDER, approval_status=APPROVED)
@@ -128,8 +126,8 @@ class OrderBillMatch(StreamingJob):
     ):
         super().__init__(spark, folder)
         self._tolerance = tolerance
-        self._orders = BucketedTable(self.folder / "orders", id_ranges("order_id", ids_per_range))
-        self._pairs = BucketedTable(self.folder / "pairs", id_ranges("bill_id", ids_per_range))
+        self._orders = BucketedTable(self.folder / "orders", "order_id", ids_per_range)
+        self._pairs = BucketedTable(self.folder / "pairs", "bill_id", ids_per_range)
 
     def apply(self, batch: DataFrame) -> None:
         orders = batch.where(equal_to(transaction_type=PURCHASE_ORDER)).select(

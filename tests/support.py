@@ -2,12 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -23,10 +25,22 @@ def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the Parquet tables in a folder."""
     with duckdb.connect() as connection:
         for file in Path(folder).glob("*.parquet"):
-            connection.read_parquet(str(file / "*.parquet" if file.is_dir() else file)).to_view(file.stem)
+            parts = file / "*.parquet" if file.is_dir() else file
+            connection.read_parquet(str(parts)).to_view(file.stem)
         return connection.sql(statement).to_arrow_table()
 
 
+def run_ahead(
+    request: pytest.FixtureRequest, run: Callable[[str], DataFrame]
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Start the `job` of each selected test in a module. Tiny jobs mostly wait, so they overlap."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    jobs = [item.callspec.params["job"] for item in tests if "job" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(lambda job: run(job).toArrow(), job) for job in dict.fromkeys(jobs)}
+    pool.shutdown(cancel_futures=True)
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A table's rows as tuples, in a fixed order."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
@@ -45,7 +59,7 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns, types and rows in any order. Floats may differ by their order of summing."""
+    """The same columns, types and rows in any order. Floats may differ in the last digits."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
