@@ -85,6 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     again.add_argument("--entities", required=True, help="names, separated by commas")
     again.set_defaults(command=_load, loader=reprocess)
 
+    superseded = commands.add_parser("superseded", help="list the folders that may be cleared")
+    superseded.add_argument("--target", required=True, help="the warehouse's folder")
+    superseded.set_defaults(command=_list_superseded)
+
     commands.add_parser("jobs", help="list the batch jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", parents=[reading], help="run a batch job")
@@ -134,6 +138,11 @@ def _chosen_entities(spark: SparkSession, arguments: argparse.Namespace) -> Sequ
     return [entity for entity in entities if entity.name in names]
 
 
+def _list_superseded(arguments: argparse.Namespace) -> None:
+    for folder in Warehouse(build_session(), arguments.target).superseded():
+        print(folder.qualified())
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:<32} {inspect.getdoc(job).splitlines()[0]}")

@@ -20,7 +20,6 @@ def purchase_order_status_history(spark: SparkSession, source: Source) -> DataFr
         visible_versions(open_source(spark, source))
         .where(equal_to(transaction_type=PURCHASE_ORDER))
         .select("transaction_id", "visible_at", "status", "total_amount")
-        .distinct()
     )
     return consecutive_series(versions, ["transaction_id"], ["visible_at"], "status").select(
         "transaction_id",

@@ -97,7 +97,7 @@ def vendor_dimension_merge(
     snapshots = VendorSnapshots.from_files(open_source(spark, source)["landed_files"])
     snapshots.report_skipped(warehouse)
     dimension = warehouse.table("vendor_dimension")
-    vendors = materialize(snapshots.vendors(*TRACKED), ["batch_no"])
+    vendors = materialize(snapshots.vendors(*TRACKED).hint("rebalance", "batch_no"), ["batch_no"])
     for batch in snapshots.batches.orderBy("batch_no").toLocalIterator():
         merge_snapshot(dimension, vendors.where(equal_to(batch_no=batch.batch_no)), batch.stamp)
     return dimension.read(if_missing=DIMENSION)

@@ -15,14 +15,31 @@ from dockhand.quality import duplicates, integrity, profiles
 from dockhand.reports import payables, rates, rollups, spend
 
 _MODULES = (
-    *(runs, snapshots, promotion),
-    *(bridges, health, lineage),
-    *(exports, vendor_extracts, cleaning),
-    *(outcomes, messages),
-    *(vendors, orders, reconciliation),
-    *(spend, rollups, payables, rates),
-    *(integrity, profiles, duplicates),
-    *(forecasts, categories, segments, anomalies),
+    runs,
+    snapshots,
+    promotion,
+    bridges,
+    health,
+    lineage,
+    exports,
+    vendor_extracts,
+    cleaning,
+    outcomes,
+    messages,
+    vendors,
+    orders,
+    reconciliation,
+    spend,
+    rollups,
+    payables,
+    rates,
+    integrity,
+    profiles,
+    duplicates,
+    forecasts,
+    categories,
+    segments,
+    anomalies,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockhand.functions.text import ascii_lower, first_line
+from dockhand.functions.text import first_line
 from dockhand.functions.times import moment
 from dockhand.operators.ordered import OrderedGroups, as_of_join
 from dockhand.operators.versions import latest
@@ -20,7 +20,8 @@ _ROWS_AFFECTED = r"\A(\d{1,15}) row\(s\) affected\.\z"
 
 
 def is_error() -> Column:
-    return ascii_lower("message_type") == "error"
+    """The message's type is `error`, in any ASCII case."""
+    return F.col("message_type").rlike(r"(?i)\Aerror\z")
 
 
 def message_log_append(
@@ -87,9 +88,8 @@ def step_volume_outliers(
         .dropna(subset=step)
         .withColumn("affected_rows", F.substring_index("message_desc", " ", 1).cast("bigint"))
         .select(*step, *order)
-        .distinct()
     )
-    histories = OrderedGroups.of(materialize(volumes), step, order)
+    histories = OrderedGroups.of(materialize(volumes), step, order, drop_copies=True)
     rows, baseline = F.col("affected_rows"), F.col("baseline")
     direction = F.when(rows > factor * baseline, "high").when(factor * rows < baseline, "low")
     return (

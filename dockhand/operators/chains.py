@@ -18,6 +18,9 @@ ROOT, ORPHAN, CYCLE = "root", "orphan", "cycle"
 
 JUMPS_PER_PASS = 4
 
+# Lineages longer than this compress so well that Spark would take their files for a small table.
+LONG_LINEAGE = 100
+
 
 def links(rows: DataFrame, node: ColumnOrName, parent: ColumnOrName) -> DataFrame:
     return rows.select(column(node).alias("node"), column(parent).alias("parent"))
@@ -50,6 +53,8 @@ def follow_links(
             walking, open=F.count_if(is_open), longest=F.max(length)
         )
         known = union_all([*finished, walked])
+        if with_lineage and reach > LONG_LINEAGE:
+            known = known.hint("merge")
         finished.append(walked.where(~is_open))
         walking = walked.where(is_open)
         # A chain longer than the reach passes through one of exactly that length. If there is

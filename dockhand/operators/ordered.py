@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockhand.functions.columns import ColumnOrName, column
 from dockhand.operators.projection import union_all
-from dockhand.runtime import materialize_measured
+from dockhand.runtime import materialize, materialize_measured
 
 # The session setting for the largest group that one task sorts alone, and its default.
 GROUP_ROWS_SETTING = "spark.dockhand.window.maxGroupRows"
@@ -38,15 +38,18 @@ class OrderedGroups:
     _border_rows: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False
+    ) -> OrderedGroups:
         """Group rows by `keys`; without keys the whole table is one group.
 
-        With keys, the rows are read once more to find the size of the largest group.
+        The keys are read once more, to find the size of the largest group. `drop_copies` removes
+        repeated rows, where possible in the shuffle that the windows need anyway.
         """
         if keys and _groups_fit_in_tasks(rows, keys):
-            return cls(rows, keys, order)
+            return cls(rows.repartition(*keys).distinct() if drop_copies else rows, keys, order)
         group = F.struct(*keys) if keys else F.lit(0)
-        ranged = rows.repartitionByRange(*keys, *order)
+        ranged = (rows.distinct() if drop_copies else rows).repartitionByRange(*keys, *order)
         sliced, seen = materialize_measured(
             ranged.withColumns({_SLICE: F.spark_partition_id(), _GROUP: group}), last=F.max(_SLICE)
         )
@@ -151,12 +154,13 @@ def consecutive_series(
     """One row per group and maximal series of consecutive rows with the same value, null included.
 
     Beside the keys come `series_no` (from 1), `length`, and three structs of the other columns:
-    the series' `first` and `last` row, and `next`, the row after it, if there is one.
+    the series' `first` and `last` row, and `next`, the row after it, if there is one. Repeated
+    rows count once.
     """
     wrapped = F.struct(value)
     starts = ~wrapped.eqNullSafe(F.col("_before"))
     numbered = (
-        OrderedGroups.of(rows, keys, order)
+        OrderedGroups.of(rows, keys, order, drop_copies=True)
         .previous("_before", wrapped)
         .running_sum("_own_series", starts.cast("int"))
         .rows
@@ -207,7 +211,8 @@ def as_of_join(
         F.col(since).alias("_time"),
         F.struct(*take).alias("_answer"),
     )
-    line = OrderedGroups.of(union_all([questions, answers]), keys, ["_time", "_tie_break"])
+    both = union_all([questions, answers])
+    line = OrderedGroups.of(materialize(both) if keys else both, keys, ["_time", "_tie_break"])
     answered = line.last_known("_known", "_answer").rows
     return answered.where(F.col("_row").isNotNull()).select("_row.*", "_known.*")
 

@@ -53,14 +53,25 @@ def close_texts(texts: DataFrame) -> DataFrame:
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """Deleting at position 0 deletes nothing. The second deletion lies before the first."""
-    once = (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .withColumn("shorter", _deleted(F.col("text"), F.col("first")))
+    """Deleting at position 0 deletes nothing. The second deletion lies before the first.
+
+    Within a run of one character every position gives the same key, so only its ends are used.
+    """
+    text, first, second = F.col("text"), F.col("first"), F.col("second")
+
+    def run_ends_after(position: Column) -> Column:
+        here, following = (F.substr(text, position + step, F.lit(1)) for step in (0, 1))
+        return (position <= 0) | (here != following)
+
+    last_second = F.greatest(F.when(F.col("edits") > 1, first - 1), F.lit(0))
+    return (
+        texts.withColumn("first", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .where(run_ends_after(first))
+        .withColumn("shorter", _deleted(text, first))
+        .withColumn("second", F.explode(F.sequence(F.lit(0), last_second)))
+        .where(run_ends_after(second - 1))
+        .select("id", F.xxhash64(_deleted(F.col("shorter"), second)).alias("key"))
     )
-    last_second = F.greatest(F.when(F.col("edits") > 1, F.col("first") - 1), F.lit(0))
-    twice = once.withColumn("second", F.explode(F.sequence(F.lit(0), last_second)))
-    return twice.select("id", F.xxhash64(_deleted(F.col("shorter"), F.col("second"))).alias("key"))
 
 
 def _deleted(text: Column, position: Column) -> Column:

@@ -9,7 +9,10 @@ from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dockhand.functions.columns import column
+from dockhand.functions.times import moment
 from dockhand.operators.filters import BEGINNING, modified_since
 from dockhand.operators.projection import Layout, RolesByType, first_column_last
 from dockhand.operators.sql import query
@@ -109,11 +112,21 @@ def spark_query(sql: str, reads: Sequence[str]) -> Extract:
 
 
 def database_query(database: Database, sql: str, slice_by: str | None = None) -> Extract:
-    """Extract with SQL that the source database evaluates. `:mark` becomes a quoted time."""
+    """Extract with SQL that the source database evaluates. `:mark` becomes a quoted time.
+
+    Slices are read at different moments while the source keeps changing. An incremental extract
+    therefore ends at the newest time found beforehand. Otherwise a change seen by a late slice
+    could move the mark past one that an early slice missed.
+    """
 
     def extract(attempt: Attempt) -> DataFrame:
         text = re.sub(r":mark\b", f"'{attempt.mark}'", sql) if attempt.mark else sql
-        return database.query(attempt.warehouse.spark, text, slice_by)
+        rows = database.query(attempt.warehouse.spark, text, slice_by)
+        if attempt.mark is None or slice_by is None:
+            return rows
+        modified = column(attempt.entity.mark_column).cast("timestamp_ntz")
+        newest = rows.agg(F.max(modified)).first()[0] or attempt.mark
+        return rows.where(modified.isNull() | (modified <= moment(newest)))
 
     return extract
 

@@ -26,7 +26,7 @@ from dockhand.sources.tables import Source, Tables, open_source
 
 
 class LoadError(Exception):
-    """A load did not go through. What it would have replaced is unchanged."""
+    """A run, or one entity of it, did not go through."""
 
 
 @dataclass(frozen=True)

@@ -1,28 +1,20 @@
--- Both runs see the same dimensions, so the second finds no change in them.
-WITH runs(run_id, run_time) AS (VALUES (1, TIMESTAMP '2025-01-01'), (2, TIMESTAMP '2026-01-01')),
-dimensions(entity, noun, size) AS (
+WITH dimensions(entity, noun, size) AS (
     SELECT 'VENDORS', 'vendor', count(*) FROM ({{dim_vendors}})
     UNION ALL SELECT 'EMPLOYEES', 'employee', count(*) FROM ({{dim_employees}})
     UNION ALL SELECT 'ITEMS', 'item', count(DISTINCT item_id) FROM ({{dim_items}})
 ),
-deltas AS ({{order_deltas}}),
-merged AS (
-    SELECT r.run_id, d.transaction_id, d.entity_id
-    FROM (SELECT DISTINCT run_id FROM deltas) r JOIN deltas d ON d.run_id <= r.run_id
-    QUALIFY d.run_id = max(d.run_id) OVER (PARTITION BY r.run_id, d.transaction_id)
-),
-steps(run_id, entity, step_no, label, table_name, step_rows) AS (
-    SELECT run_id, entity, 1, 'find changed rows', noun || '_changes', if(run_id = 1, size, 0)
-    FROM runs, dimensions
+delta AS (SELECT * FROM ({{current_orders}}) WHERE date_last_modified >= TIMESTAMP '1900-01-01'),
+steps(entity, step_no, label, table_name, step_rows) AS (
+    SELECT entity, 1, 'find changed rows', noun || '_changes', size FROM dimensions
     UNION ALL
-    SELECT run_id, entity, 2, 'apply changes', noun || 's', size FROM runs, dimensions
+    SELECT entity, 2, 'apply changes', noun || 's', size FROM dimensions
     UNION ALL
-    SELECT run_id, 'PURCHASE_ORDERS', 1, 'merge the delta', 'purchase_orders', count(*)
-    FROM merged GROUP BY run_id
+    SELECT 'PURCHASE_ORDERS', 1, 'merge the delta', 'purchase_orders', count(*) FROM delta
     UNION ALL
-    SELECT m.run_id, 'PURCHASE_ORDERS', 2, 'refresh vendor exposure', 'vendor_exposure',
-           count(DISTINCT v.vendor_id)
-    FROM merged m LEFT JOIN ({{dim_vendors}}) v ON v.vendor_id::BIGINT = m.entity_id
-    GROUP BY m.run_id
+    SELECT 'PURCHASE_ORDERS', 2, 'refresh vendor exposure', 'vendor_exposure',
+           count(DISTINCT entity_id)
+    FROM delta JOIN ({{dim_vendors}}) ON vendor_id::BIGINT = entity_id
 )
-SELECT run_id, entity, step_no, label, table_name, 'done' AS outcome, step_rows FROM steps
+SELECT 1 AS run_id, entity, step_no, label, table_name, 'done' AS outcome, step_rows
+FROM steps
+WHERE entity <> 'PURCHASE_ORDERS' OR EXISTS (SELECT 1 FROM delta)

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockhand.operators.filters import equal_to
 from dockhand.plans.entity import Entity, Kind, Run, whole_table
-from dockhand.plans.load import backfill, next_run_id, run_load
-from dockhand.plans.periods import YEARS
+from dockhand.plans.load import next_run_id, run_load
 from dockhand.plans.post_load import SqlScript, Step
 from dockhand.plans.purchasing import EMPLOYEES, ITEMS, PURCHASE_ORDERS, VENDORS
 from dockhand.plans.warehouse import Warehouse
@@ -102,15 +101,15 @@ def prestage_script_promotion(
     spark: SparkSession,
     source: Source,
     target: Location | None = None,
-    run_times: Sequence[datetime] = YEARS,
     scripts: Location = SCRIPTS,
 ) -> DataFrame:
-    """Backfill vendors, employees, items and orders through their scripts; list each step's rows.
+    """Load vendors, employees, items and orders through their scripts; list each step's rows.
 
     A dimension's script types the staged text, keeps the rows that are new or changed, and retires
     the ones that vanished. The fact's script merges its delta and refreshes the vendors' totals.
     """
     warehouse = Warehouse(spark, target)
     entities = [VENDORS, EMPLOYEES, ITEMS, PURCHASE_ORDERS]
-    backfill(warehouse, source, with_scripts(entities, StoragePath(spark, scripts)), run_times)
-    return warehouse.audit.steps.read().drop("job_id")
+    entities, run = with_scripts(entities, StoragePath(spark, scripts)), Run(next_run_id(warehouse))
+    run_load(warehouse, source, entities, run).raise_on_failure()
+    return warehouse.audit.steps.read().where(equal_to(run_id=run.run_id)).drop("job_id")

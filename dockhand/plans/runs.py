@@ -32,8 +32,10 @@ ORDER_FACT_COLUMNS = {
 ORDER_FACT_SCHEMA = ddl(ORDER_FACT_COLUMNS | {"first_run_id": "int", "last_run_id": "int"})
 
 # The purchase orders, typed as in the source, with every delta merged into the final fact table.
+# Its own name gives it its own mark, which a load without the merge cannot advance.
 MERGED_ORDERS = replace(
     PURCHASE_ORDERS,
+    name="MERGED_ORDERS",
     layout=dict.fromkeys(ORDER_FACT_COLUMNS, Role.AS_IS),
     post_load=Upsert(ORDER_FACT, "transaction_id"),
 )

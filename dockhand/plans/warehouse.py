@@ -77,6 +77,13 @@ class Warehouse:
     def model_folder(self, name: str) -> StoragePath:
         return self.folder / "models" / name
 
+    def superseded(self) -> list[StoragePath]:
+        """The replaced attempts and table versions, which nothing reads any more."""
+        entities = (path.name for path in self.landing.folder.glob("*"))
+        tables = map(StoredTable, self.folder.glob("{staging,quarantine,tables}/*"))
+        attempts = [path for entity in entities for path in self.landing.superseded(entity)]
+        return attempts + [path for table in tables for path in table.superseded()]
+
     def catalog(self) -> dict[str, StoredTable]:
         """The tables by their names in SQL: final ones as they are, others as `staged_<entity>`."""
         staged = {f"staged_{path.name}": path for path in self.folder.glob("staging/*")}

@@ -18,6 +18,8 @@ MOST_HOLDERS = 50
 SHORTEST_NAME = 10
 TWO_ERROR_NAME = 20
 
+BEARERS_PER_BLOCK = 100
+
 
 def duplicate_vendor_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the vendors that share a tax number, email or phone, directly or through others.
@@ -66,11 +68,32 @@ def similar_vendor_names(spark: SparkSession, source: Source) -> DataFrame:
     )
     shared = names.where(F.col("bearers") > 1)
     equal = shared.select("text", F.col("text").alias("other_text"), F.lit(0).alias("distance"))
-    pairs = close_texts(names.select("id", "text", "edits")).unionByName(equal)
-    pairs = lookup(pairs, "text", vendors, "text", {"one": "vendor_id"}, required=True)
-    pairs = lookup(pairs, "other_text", vendors, "text", {"other": "vendor_id"}, required=True)
+    close = close_texts(names.select("id", "text", "edits"))
+    pairs = _pairs_of_bearers(close.unionByName(equal), vendors, names)
     return pairs.where((F.col("distance") > 0) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("vendor_id"),
         F.greatest("one", "other").alias("other_vendor_id"),
         "distance",
     )
+
+
+def _pairs_of_bearers(name_pairs: DataFrame, vendors: DataFrame, names: DataFrame) -> DataFrame:
+    """Turn pairs of names into pairs of vendors, `one` and `other`.
+
+    The bearers of a common name are dealt into blocks, so that many tasks share in its pairs.
+    """
+    common = names.where(F.col("bearers") > BEARERS_PER_BLOCK)
+    counts = {"blocks": F.ceil(F.col("bearers") / BEARERS_PER_BLOCK)}
+    blocks = F.coalesce("blocks", F.lit(1))
+    others = lookup(vendors, "text", common, "text", counts).select(
+        F.col("text").alias("other_text"),
+        F.pmod(F.xxhash64("vendor_id"), blocks).alias("block"),
+        F.col("vendor_id").alias("other"),
+    )
+    ones = lookup(name_pairs, "other_text", common, "text", counts)
+    ones = lookup(ones, "text", vendors, "text", {"one": "vendor_id"}, required=True)
+    ones = ones.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    # A fixed number of tasks: by the size of their input, Spark would merge them all into one.
+    tasks = int(vendors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["other_text", "block"]
+    return ones.repartition(tasks, *keys).hint("merge").join(others, keys)

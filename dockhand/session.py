@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A compressed file says little about its size in memory, so only tiny tables are broadcast on
+    # that evidence. Others must first have been measured.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Recording a Python call site for every expression makes wide projections slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -69,15 +69,18 @@ def orders_modified_since(
 ) -> DataFrame:
     """The current orders that were last modified at or after the mark; all of them without one.
 
-    The type and the mark are pushed into the scan of the wide rows, so only the delta is
-    shuffled. Two columns of the other rows are read, to drop versions that were since replaced.
+    The type and the mark are pushed into the scan of the wide rows. To drop the versions that were
+    since replaced, two columns are read of the rows that came after the oldest of them. What is
+    shuffled therefore grows with the recent changes, not with the table.
     """
     versions = visible_versions(tables, as_of)
     candidates = versions.where(equal_to(transaction_type=PURCHASE_ORDER))
     if mark is not None:
         candidates = candidates.where(modified_since(mark))
-    newest = versions.groupBy(F.col("transaction_id").alias("newest_id")).agg(
-        F.max("visible_at").alias("newest_at")
+    newest = (
+        versions.where(F.col("visible_at") > candidates.agg(F.min("visible_at")).scalar())
+        .groupBy(F.col("transaction_id").alias("newest_id"))
+        .agg(F.max("visible_at").alias("newest_at"))
     )
     is_replaced = (F.col("newest_id") == F.col("transaction_id")) & (
         F.col("newest_at") > F.col("visible_at")

@@ -8,7 +8,7 @@ entity and run, whatever their dates. Replaced attempts stay on storage but are
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
@@ -35,7 +35,6 @@ class Batch:
     rows: int
     schema: StructType
     extract_format: ExtractFormat
-    notes: Mapping[str, Any]
 
     def to_json(self) -> dict[str, Any]:
         return vars(self) | {
@@ -59,21 +58,17 @@ class LandingArea:
         self.folder = folder
         self.extract_format = extract_format
 
-    def land(
-        self, entity: str, extract_date: date, run_id: int, rows: DataFrame, **notes: Any
-    ) -> Batch:
+    def land(self, entity: str, extract_date: date, run_id: int, rows: DataFrame) -> Batch:
         """Stamp rows with the run and make them the run's batch of this entity."""
-        return self.publish(self.draft(entity, extract_date, run_id, rows, **notes))
+        return self.publish(self.draft(entity, extract_date, run_id, rows))
 
-    def draft(
-        self, entity: str, extract_date: date, run_id: int, rows: DataFrame, **notes: Any
-    ) -> Batch:
+    def draft(self, entity: str, extract_date: date, run_id: int, rows: DataFrame) -> Batch:
         """Write the stamped files of a new attempt, which nobody sees until it is published."""
         stamped, attempt = stamp_run(rows, run_id), rising_id()
         folder = self._attempt_folder(entity, extract_date, run_id, attempt)
         count = self.extract_format.write(stamped, folder)
         return Batch(
-            entity, extract_date, run_id, attempt, count, stamped.schema, self.extract_format, notes
+            entity, extract_date, run_id, attempt, count, stamped.schema, self.extract_format
         )
 
     def publish(self, batch: Batch) -> Batch:

@@ -2,14 +2,16 @@
 
 A table is a folder of numbered versions. A version is written in full and then published by one
 small file, and readers take the newest published one. A failed job therefore leaves the table as
-it was, and a job may read the table that it replaces. Nothing is overwritten or deleted.
+it was, and a job may read the table that it replaces. Nothing is overwritten.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import timedelta
 from typing import Any
 
 import pyarrow as pa
@@ -46,6 +48,8 @@ class StoredTable:
     def __init__(self, folder: StoragePath):
         self.folder = folder
         self.spark = folder.spark
+        # The versions that this object wrote, each with the time it was first found superseded.
+        self._own_versions: dict[str, float | None] = {}
 
     def current(self) -> Version | None:
         """The newest published version, if there is one."""
@@ -101,6 +105,20 @@ class StoredTable:
         older = (folder for folder in self._version_folders() if folder.name < version.name)
         return [folder for folder in older if folder.name not in needed]
 
+    def remove_own_superseded(self, grace: timedelta) -> None:
+        """Remove superseded versions that this very object wrote, once readers have had `grace`.
+
+        This keeps a long-running writer from filling the storage. Versions of other writers and of
+        earlier runs are never touched.
+        """
+        now = time.monotonic()
+        for folder in self.superseded() if len(self._own_versions) > 1 else ():
+            if folder.name in self._own_versions:
+                since = self._own_versions[folder.name] = self._own_versions[folder.name] or now
+                if now - since >= grace.total_seconds():
+                    folder.remove()
+                    del self._own_versions[folder.name]
+
     def _version_folders(self) -> list[StoragePath]:
         return self.folder.glob("v[0-9]*")
 
@@ -111,6 +129,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, name: str, *partition_by: str) -> int:
         counted, observation = measured(rows, rows=F.count("*"))
         counted.write.partitionBy(*partition_by).parquet(str(self.folder / name))
+        self._own_versions[name] = None
         return observation.get["rows"]
 
     def _read_parts(self, parts: Iterable[str], schema: Schema) -> DataFrame:

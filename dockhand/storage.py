@@ -81,6 +81,10 @@ class StoragePath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Remove this folder with all that is in it. The caller must have made it itself."""
+        self._file_system.delete(self._path, True)
+
     def new_temporary_folder(self) -> StoragePath:
         """Make a uniquely named folder below this one, to be removed when the application ends."""
         folder = self / f"dockhand-{uuid.uuid4().hex}"

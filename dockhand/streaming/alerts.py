@@ -11,7 +11,7 @@ from dockhand.operators.sessions import session_slots, slot_of
 from dockhand.plans.audit import JOB_EVENTS, MESSAGES
 from dockhand.plans.job_log import Event, id_if_named, with_upper_names
 from dockhand.runtime import materialize, materialize_measured
-from dockhand.sources.stored import IDS_PER_RANGE, BucketedTable, StoredTable
+from dockhand.sources.stored import IDS_PER_RANGE
 from dockhand.storage import Location
 from dockhand.streaming.job import StreamingJob
 
@@ -38,8 +38,8 @@ class StalledJobs(StreamingJob):
     ):
         super().__init__(spark, folder)
         self._patience = patience
-        self._jobs = BucketedTable(self.folder / "jobs", "job_id", ids_per_range)
-        self._unfinished = StoredTable(self.folder / "unfinished")
+        self._jobs = self._bucketed_table("jobs", "job_id", ids_per_range)
+        self._unfinished = self._table("unfinished")
 
     def apply(self, batch: DataFrame) -> None:
         events = with_upper_names(batch).select(
@@ -98,8 +98,8 @@ class ErrorBursts(StreamingJob):
         super().__init__(spark, folder)
         self._quiet = quiet
         day_number = F.unix_date(day_of("time"))
-        self._errors = BucketedTable(self.folder / "errors", day_number, days_per_period)
-        self._bursts = StoredTable(self.folder / "bursts")
+        self._errors = self._bucketed_table("errors", day_number, days_per_period)
+        self._bursts = self._table("bursts")
 
     def apply(self, batch: DataFrame) -> None:
         errors = batch.where(is_error()).select(

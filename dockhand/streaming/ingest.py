@@ -8,7 +8,6 @@ from dockhand.exchange.vendor_extracts import parse_vendor_extracts
 from dockhand.functions.times import day_of
 from dockhand.runtime import small_table
 from dockhand.sources.delivered import ParsedFiles
-from dockhand.sources.stored import StoredTable
 from dockhand.storage import Location
 from dockhand.streaming.job import StreamingJob
 
@@ -29,7 +28,7 @@ class ExtractIngest(StreamingJob):
     def __init__(self, spark: SparkSession, folder: Location):
         super().__init__(spark, folder)
         self._parsed_folder = self.folder / "parsed"
-        self._tally = StoredTable(self.folder / "tally")
+        self._tally = self._table("tally")
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         parsed = _parsed(stream)
@@ -38,10 +37,11 @@ class ExtractIngest(StreamingJob):
         if every is None:
             parsing.awaitTermination()
         appended = self.spark.readStream.schema(parsed.schema).parquet(str(self._parsed_folder))
-        counting = appended.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        counting = appended.writeStream.foreachBatch(self._on_batch)
         return [parsing, self._start(counting, "progress", every)]
 
     def apply(self, batch: DataFrame) -> None:
+        """Recount the calendar days to which a batch of parsed rows belongs."""
         days = [row.day for row in batch.select("day").distinct().collect()]
         is_touched = F.col("day").isin(days)
         is_file = F.coalesce("record_no", F.lit(0)) == 0

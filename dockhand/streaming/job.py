@@ -6,11 +6,14 @@ result when a batch is repeated, so resuming from Spark's checkpoint loses and d
 """
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dockhand.functions.columns import ColumnOrName
 from dockhand.runtime import as_struct
+from dockhand.sources.stored import BucketedTable, StoredTable
 from dockhand.storage import Location, StoragePath
 
 
@@ -19,10 +22,13 @@ class StreamingJob(ABC):
 
     # The columns that the job reads from the stream.
     input_schema: str
+    # How long a version of a table stays readable after a later batch has replaced it.
+    reader_grace = timedelta(hours=1)
 
     def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
         self.folder = StoragePath(spark, folder)
+        self._tables: list[StoredTable] = []
 
     def watch(self, inbox: Location, files_per_batch: int | None = None) -> DataFrame:
         """The stream of the Parquet files that arrive in a folder or below it."""
@@ -37,7 +43,7 @@ class StreamingJob(ABC):
         Without an interval, the job's queries stop by themselves once all arrivals are processed.
         """
         declared = stream.select(*as_struct(self.input_schema).names)
-        writer = declared.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        writer = declared.writeStream.foreachBatch(self._on_batch)
         return [self._start(writer, "progress", every)]
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -53,6 +59,19 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The table that the job keeps current."""
 
+    def _table(self, name: str) -> StoredTable:
+        self._tables.append(table := StoredTable(self.folder / name))
+        return table
+
+    def _bucketed_table(self, name: str, key: ColumnOrName, ids_per_range: int) -> BucketedTable:
+        self._tables.append(table := BucketedTable(self.folder / name, key, ids_per_range))
+        return table
+
+    def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        self.apply(batch)
+        for table in self._tables:
+            table.remove_own_superseded(self.reader_grace)
+
     def _start(self, writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=str(self.folder / progress))

@@ -18,7 +18,7 @@ from dockhand.sources.documents import (
     reporting_amount,
     with_subsidiary,
 )
-from dockhand.sources.stored import IDS_PER_RANGE, BucketedTable
+from dockhand.sources.stored import IDS_PER_RANGE
 from dockhand.storage import Location
 from dockhand.streaming.job import StreamingJob
 
@@ -38,7 +38,7 @@ class PurchaseOrderFact(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: Location, ids_per_range: int = IDS_PER_RANGE):
         super().__init__(spark, folder)
-        self._documents = BucketedTable(self.folder / "documents", "transaction_id", ids_per_range)
+        self._documents = self._bucketed_table("documents", "transaction_id", ids_per_range)
 
     def apply(self, batch: DataFrame) -> None:
         is_order = equal_to(transaction_type=PURCHASE_ORDER)
@@ -74,8 +74,8 @@ class SubsidiarySpend(StreamingJob):
     ):
         super().__init__(spark, folder)
         self._vendors = vendors
-        self._documents = BucketedTable(self.folder / "documents", "transaction_id", ids_per_range)
-        self._totals = BucketedTable(self.folder / "totals", "id_range", ids_per_range=1)
+        self._documents = self._bucketed_table("documents", "transaction_id", ids_per_range)
+        self._totals = self._bucketed_table("totals", "id_range", ids_per_range=1)
 
     def apply(self, batch: DataFrame) -> None:
         counts = equal_to(transaction_type=PURCHASE_ORDER, approval_status=APPROVED)
@@ -126,8 +126,8 @@ class OrderBillMatch(StreamingJob):
     ):
         super().__init__(spark, folder)
         self._tolerance = tolerance
-        self._orders = BucketedTable(self.folder / "orders", "order_id", ids_per_range)
-        self._pairs = BucketedTable(self.folder / "pairs", "bill_id", ids_per_range)
+        self._orders = self._bucketed_table("orders", "order_id", ids_per_range)
+        self._pairs = self._bucketed_table("pairs", "bill_id", ids_per_range)
 
     def apply(self, batch: DataFrame) -> None:
         orders = batch.where(equal_to(transaction_type=PURCHASE_ORDER)).select(

@@ -44,6 +44,17 @@ def test_a_job_writes_its_result_to_a_new_folder(spark, sample, tmp_path):
     assert rows_of(written) == rows_of(JOBS["run_summary"](spark, sample))
 
 
+def test_only_replaced_folders_are_listed_as_superseded(sample, warehouse, capsys):
+    target = ["--target", str(warehouse.folder)]
+    for _ in range(2):
+        main(["load", "--source", sample, *target, "--run-id", "1", "--entities", "LOCATIONS"])
+    capsys.readouterr()
+    assert main(["superseded", *target]) == 0
+    first_attempt = warehouse.landing.folder.glob("LOCATIONS/*/run=1/attempt=*")[0]
+    first_version = warehouse.staging("LOCATIONS").folder.glob("v*")[0]
+    assert capsys.readouterr().out.split() == [str(first_attempt), str(first_version)]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
@@ -53,6 +64,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     "arguments, complaint",
     [
         (["load", "--target", "unused", "--entities", "VENDOR"], "unknown entities: VENDOR"),
+        (["load", "--target", "unused", "--delimiter", "||"], "one character"),
+        (["load", "--target", "unused", "--config", "missing.toml"], "missing.toml"),
         (["run", "spend_cube", "--target", "unused"], "stores no tables"),
         (["run", "spend_cube"], "--source is needed"),
     ],

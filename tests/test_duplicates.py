@@ -2,12 +2,14 @@
 
 import random
 import string
+from itertools import combinations
 
 import duckdb
 
 from dockhand.definitions import definition
 from dockhand.operators.similarity import LONG_TEXT
 from dockhand.quality.duplicates import (
+    BEARERS_PER_BLOCK,
     MOST_HOLDERS,
     duplicate_vendor_groups,
     similar_vendor_names,
@@ -38,6 +40,14 @@ def test_no_close_pair_is_missed_at_any_length(spark, table):
     assert_same_table(similar_vendor_names(spark, {"vendor_master": vendors}).toArrow(), expected)
 
 
+def test_the_pairs_of_a_common_name_are_all_listed_once(spark, table):
+    many = 2 * BEARERS_PER_BLOCK + 1
+    names = ["Kelvar Paper Mill"] * many + ["Kelvar Paper Mills"] * many
+    vendors = table("vendor_id bigint, name string", *enumerate(names))
+    expected = [(a, b, int(names[a] != names[b])) for a, b in combinations(range(len(names)), 2)]
+    assert rows_of(similar_vendor_names(spark, {"vendor_master": vendors})) == expected
+
+
 def test_an_identifier_with_too_many_holders_links_nobody(spark, table):
     # The identifiers are made up. Equal digits of different kinds are not a link either.
     firm = [(number, "1234567", None, None) for number in range(MOST_HOLDERS)]

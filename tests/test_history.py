@@ -1,11 +1,13 @@
 """Jobs that continue from a stored table."""
 
+from dockhand.functions.text import newlines_delete
 from dockhand.history.reconciliation import incremental_load_reconciliation
 from dockhand.history.vendors import merge_snapshot, vendor_history
 from dockhand.operators.projection import conform
+from dockhand.plans.load import backfill
 from dockhand.plans.periods import YEARS
 from dockhand.plans.promotion import SCRIPTS, with_scripts
-from dockhand.plans.purchasing import VENDORS
+from dockhand.plans.purchasing import PURCHASE_ORDERS, VENDORS
 from dockhand.plans.runs import purchase_order_upsert
 from dockhand.plans.snapshots import load_entity
 from dockhand.sources.tables import open_source
@@ -47,6 +49,17 @@ def test_reconciling_a_stored_fact_finds_what_was_foreseen(spark, awkward, wareh
     assert found == rows_of(incremental_load_reconciliation(spark, awkward, run_times=YEARS))
 
 
+def test_the_order_script_merges_deltas_as_the_upsert_does(spark, awkward, warehouse):
+    entities = with_scripts([VENDORS, PURCHASE_ORDERS], StoragePath(spark, SCRIPTS))
+    backfill(warehouse, awkward, entities, YEARS)
+    columns = ("transaction_id", "entity_id", "status", "total_amount")
+    scripted = rows_of(warehouse.table("purchase_orders").read(), *columns, "changed_in_run")
+    merged = purchase_order_upsert(spark, awkward, run_times=YEARS)
+    merged = merged.withColumn("status", newlines_delete("status"))
+    assert {row[-1] for row in scripted} == {1, 2}
+    assert scripted == rows_of(merged, *columns, "last_run_id")
+
+
 def test_the_vendor_script_inserts_updates_and_retires(spark, table, sample, warehouse):
     (promoted,) = with_scripts([VENDORS], StoragePath(spark, SCRIPTS))
     tables = open_source(spark, sample)

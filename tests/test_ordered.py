@@ -77,7 +77,7 @@ def test_consecutive_series(table, either_way):
             following = series[number][0][1] if number < len(series) else None
             first, last = members[0][1], members[-1][1]
             expected.append((group[0][0], number, len(members), first, last, following))
-    found = consecutive_series(table(SCHEMA, *rows), ["key"], ["position"], "value")
+    found = consecutive_series(table(SCHEMA, *rows, *rows[:9]), ["key"], ["position"], "value")
     ends = (F.col(name)["position"].alias(name) for name in ("first", "last", "next"))
     assert rows_of(found.select("key", "series_no", "length", *ends)) == expected
 

@@ -1,6 +1,6 @@
 """Stored tables, logs, the landing area and scratch space."""
 
-from datetime import date
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -49,6 +49,22 @@ def test_failed_and_unpublished_writes_are_never_seen(spark, table, folder):
     assert rows_of(stored.read()) == [(3,)]
 
 
+def test_a_writer_removes_only_superseded_versions_of_its_own(table, folder):
+    rows = table("id bigint", (1,))
+    StoredTable(folder / "t").replace(rows)
+    stored = StoredTable(folder / "t")
+    stored.replace(rows)
+    stored.replace(rows)
+
+    def versions_after(grace):
+        stored.remove_own_superseded(grace)
+        return [int(version.name[1:]) for version in stored.folder.glob("v*")]
+
+    assert versions_after(timedelta(hours=1)) == [1, 2, 3]
+    assert versions_after(timedelta(0)) == [1, 3]
+    assert rows_of(stored.read()) == [(1,)]
+
+
 def test_a_merge_rewrites_only_the_buckets_it_touches(table, folder):
     stored = BucketedTable(folder / "t", "id", ids_per_range=10)
 

@@ -56,6 +56,17 @@ def test_a_batch_that_crashed_after_its_merge_is_redone_without_harm(spark, tabl
     assert deliver(PurchaseOrderFact, *late) == [(1, None), (3, "new"), (7, "kept")]
 
 
+def test_a_running_job_clears_the_versions_it_has_replaced(spark, table, folder):
+    job = PurchaseOrderFact(spark, folder / "job")
+    job.reader_grace = timedelta(0)
+    for key in range(3):
+        arrival = table(job.input_schema, (key, ORDER, *[None] * 5, START))
+        arrival.write.mode("append").parquet(str(folder / "inbox"))
+    job.catch_up(job.watch(folder / "inbox", files_per_batch=1))
+    assert [version.name for version in folder.glob("job/documents/v*")] == ["v0000000003"]
+    assert rows_of(job.result(), "transaction_id") == [(0,), (1,), (2,)]
+
+
 def test_spend_is_taken_back_when_an_order_changes(spark, table, folder, feed):
     vendors = table("vendor_id bigint, subsidiary bigint", (1, 10), (2, 20))
     job = SubsidiarySpend(spark, folder, vendors, ids_per_range=2)
