@@ -3,8 +3,8 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,15 @@ from dockhand.streaming.orders import OrderBillMatch, PurchaseOrderFact, Subsidi
 
 SHOWN_WIDTH = 200
 
+VALUE_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    bool: lambda text: {"true": True, "false": False}[text],
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
+
 STREAMS = {
     "purchase_orders": PurchaseOrderFact,
     "subsidiary_spend": SubsidiarySpend,
@@ -95,11 +104,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--target", help="the warehouse in which the job stores what it makes")
     run.add_argument("--output", help="new folder for the result; default: show its first rows")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
     run.set_defaults(command=_run_job)
 
     stream = commands.add_parser("stream", parents=[reading], help="run a streaming job")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--inbox", help="folder in which Parquet files arrive")
     stream.add_argument("--target", required=True, help="folder for the job's tables and progress")
     stream.add_argument("--every", help="such as '1 minute'; default: catch up and stop")
     stream.set_defaults(command=_run_stream)
@@ -149,7 +161,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job, options = JOBS[arguments.job], {}
+    job = JOBS[arguments.job]
+    options = dict(_job_option(job, setting) for setting in arguments.set)
     if arguments.target:
         if "target" not in inspect.signature(job).parameters:
             raise UsageError(f"{arguments.job} stores no tables; use --output for its result")
@@ -162,11 +175,32 @@ def _run_job(arguments: argparse.Namespace) -> None:
         result.show(truncate=SHOWN_WIDTH)
 
 
+def _job_option(job: Callable[..., DataFrame], setting: str) -> tuple[str, object]:
+    """Read `name=value` as the type of that parameter's default."""
+    name, _, text = setting.partition("=")
+    readers = {
+        parameter.name: VALUE_READERS[type(parameter.default)]
+        for parameter in inspect.signature(job).parameters.values()
+        if type(parameter.default) in VALUE_READERS
+    }
+    if name not in readers:
+        raise UsageError(f"--set takes {', '.join(readers) or 'nothing'} for this job, not {name}")
+    try:
+        return name, readers[name](text)
+    except (KeyError, ValueError) as error:
+        raise UsageError(f"cannot read the value of {name}: {error}") from error
+
+
 def _run_stream(arguments: argparse.Namespace) -> None:
     spark, job_class = build_session(), STREAMS[arguments.job]
     static = [_tables(spark, arguments)["vendor_master"]] if job_class is SubsidiarySpend else []
     job = job_class(spark, arguments.target, *static)
-    stream = job.watch(arguments.inbox)
+    if arguments.inbox:
+        stream = job.watch(arguments.inbox)
+    elif arguments.files and job_class is ExtractIngest:
+        stream = read_delivered_files(spark, arguments.files, stream=True)
+    else:
+        raise UsageError("--inbox is needed, or --files for extract_ingest")
     if arguments.every:
         job.start(stream, arguments.every)
         spark.streams.awaitAnyTermination()

@@ -12,10 +12,8 @@ from dockhand.functions.times import moment, whole_seconds
 from dockhand.operators.filters import equal_to
 from dockhand.operators.projection import Constant, Role, insert_constants, normalize, union_all
 from dockhand.plans.periods import QUARTERS
-from dockhand.plans.purchasing import CUSTOM_FORM, CUSTOM_FORM_HEADER
 from dockhand.plans.warehouse import Warehouse
-from dockhand.runtime import concurrently, materialize, small_table
-from dockhand.sources.delivered import parse_flat_files
+from dockhand.runtime import concurrently, materialize, small_table, spread
 from dockhand.sources.documents import BILL, PURCHASE_ORDER
 from dockhand.sources.extracts import ExtractFormat
 from dockhand.sources.landing import LandingArea
@@ -32,12 +30,6 @@ VENDOR_EXPORT = {
     "DATE_LAST_MODIFIED": Role.TIME,
 }
 
-# The columns that are added to the custom forms, unless others are asked for.
-FORM_CONSTANTS = (
-    Constant("column_2", "Column_2", position=1),
-    Constant("last_column", "Last_column"),
-)
-
 # The entities of the document archive, each with the type of document that it takes.
 ARCHIVED_TYPES = {"PURCHASE_ORDERS": PURCHASE_ORDER, "BILLS": BILL}
 
@@ -82,22 +74,7 @@ def gzip_extract_round_trip(
         whole_seconds("date_last_modified").alias("date_last_modified"),
     )
     landing = Warehouse(spark, target, extract_format=ExtractFormat(compression="gzip")).landing
-    return landing.read([landing.land("TRANSACTIONS", date.today(), run_id, versions)])
-
-
-def constant_column_insert(
-    spark: SparkSession,
-    source: Source,
-    target: Location | None = None,
-    constants: Sequence[Constant] = FORM_CONSTANTS,
-) -> DataFrame:
-    """Rewrite the sound custom-form files as one CSV table with constant columns added."""
-    files = open_source(spark, source)["landed_files"]
-    forms = parse_flat_files(files, CUSTOM_FORM.name, CUSTOM_FORM_HEADER).records()
-    widened = insert_constants(forms, constants)
-    folder = Warehouse(spark, target).new_export_folder(CUSTOM_FORM.name)
-    ExtractFormat().write(widened, folder)
-    return ExtractFormat().read(spark, widened.schema, folder)
+    return landing.read([landing.land("TRANSACTIONS", date.today(), run_id, spread(versions))])
 
 
 def run_partitioned_landing(

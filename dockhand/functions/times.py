@@ -13,6 +13,8 @@ _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 def moment(time: datetime) -> Column:
     """A zoneless literal. `lit` would read the value in the machine's own time zone."""
+    if time.tzinfo is not None:
+        raise ValueError(f"{time} has a zone, but source times have none")
     return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
 
 

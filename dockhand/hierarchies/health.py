@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockhand.hierarchies.refresh import closure
 from dockhand.operators.chains import CYCLE, ORPHAN, ROOT, cycle_members, follow_links, links
 from dockhand.operators.joins import lookup
 from dockhand.operators.projection import union_all
@@ -22,6 +23,32 @@ _LINKS = {
 }
 
 
+def hierarchy_levels(
+    spark: SparkSession, source: Source, hierarchies: Sequence[str] = tuple(_LINKS)
+) -> DataFrame:
+    """The level and the root of every node that reaches one, in all hierarchies at once."""
+    chains = follow_links(_one_forest(open_source(spark, source), hierarchies))
+    return chains.where(F.col("ending") == ROOT).select(
+        "node.hierarchy",
+        F.col("node.id").alias("node_id"),
+        F.col("depth").alias("level"),
+        F.col("top.id").alias("root_id"),
+    )
+
+
+def hierarchy_closure(
+    spark: SparkSession, source: Source, hierarchies: Sequence[str] = tuple(_LINKS)
+) -> DataFrame:
+    """Every node that reaches a root with each of its proper ancestors, in all hierarchies."""
+    pairs = closure(_one_forest(open_source(spark, source), hierarchies))
+    return pairs.where(F.col("distance") > 0).select(
+        "node.hierarchy",
+        F.col("node.id").alias("node_id"),
+        F.col("ancestor.id").alias("ancestor_id"),
+        "distance",
+    )
+
+
 def hierarchy_level_counts(
     spark: SparkSession, source: Source, hierarchies: Sequence[str] = tuple(_LINKS)
 ) -> DataFrame:

@@ -2,19 +2,33 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from dockhand.exchange import cleaning, exports, vendor_extracts
+from dockhand.exchange import cleaning, exports, flat_files, vendor_extracts
 from dockhand.hierarchies import bridges, health, lineage
 from dockhand.history import orders, reconciliation, vendors
 from dockhand.models import anomalies, categories, forecasts, segments
 from dockhand.monitoring import messages, outcomes
 from dockhand.plans import promotion, runs, snapshots
 from dockhand.quality import duplicates, integrity, profiles
+from dockhand.recipes import lookups, rows, values
 from dockhand.reports import payables, rates, rollups, spend
 
-_MODULES = (
+
+def _jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
+
+
+JOBS = _jobs_in(
     runs,
     snapshots,
     promotion,
@@ -22,6 +36,7 @@ _MODULES = (
     health,
     lineage,
     exports,
+    flat_files,
     vendor_extracts,
     cleaning,
     outcomes,
@@ -41,12 +56,4 @@ _MODULES = (
     segments,
     anomalies,
 )
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-}
+RECIPES = _jobs_in(values, rows, lookups)

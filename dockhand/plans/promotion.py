@@ -97,6 +97,19 @@ def post_load_steps(
     return warehouse.table(steps[-1].table_name).read()
 
 
+def sql_transform_steps(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    steps: Sequence[Step] = OPEN_ORDERS,
+) -> DataFrame:
+    """Run SQL steps over the staged orders, publish their tables, and list the rows of each."""
+    warehouse = Warehouse(spark, target)
+    run = Run(next_run_id(warehouse))
+    run_load(warehouse, source, [orders_with(steps)], run).raise_on_failure()
+    return _steps_of(warehouse, run)
+
+
 def prestage_script_promotion(
     spark: SparkSession,
     source: Source,
@@ -112,4 +125,8 @@ def prestage_script_promotion(
     entities = [VENDORS, EMPLOYEES, ITEMS, PURCHASE_ORDERS]
     entities, run = with_scripts(entities, StoragePath(spark, scripts)), Run(next_run_id(warehouse))
     run_load(warehouse, source, entities, run).raise_on_failure()
+    return _steps_of(warehouse, run)
+
+
+def _steps_of(warehouse: Warehouse, run: Run) -> DataFrame:
     return warehouse.audit.steps.read().where(equal_to(run_id=run.run_id)).drop("job_id")

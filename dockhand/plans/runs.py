@@ -138,11 +138,13 @@ def purchase_order_upsert(
     return warehouse.table(ORDER_FACT).read(if_missing=ORDER_FACT_SCHEMA).drop("visible_at")
 
 
-def reprocess_load(
-    spark: SparkSession, source: Source, target: Location | None = None
-) -> DataFrame:
-    """Make runs 3 and 4, re-process run 3's vendors and orders, and list what is then landed."""
-    warehouse, tables = Warehouse(spark, target), open_source(spark, source)
+def reprocess_load(spark: SparkSession, source: Source) -> DataFrame:
+    """Rehearse a repair in a scratch warehouse, and list what is landed and staged afterwards.
+
+    Runs 3 and 4 are made, and then run 3's vendors and orders are re-processed. A real warehouse is
+    repaired with `reprocess`.
+    """
+    warehouse, tables = Warehouse(spark), open_source(spark, source)
     entities = [VENDORS, LOCATIONS, PURCHASE_ORDERS]
     *run_times, repair_time = HALF_YEARS[1:]
     backfill(warehouse, tables, entities, run_times, first_run_id=3)

@@ -1,4 +1,4 @@
-"""What the fact source looks like, before it is loaded."""
+"""What the source looks like, before it is loaded."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from dockhand.functions.columns import column
 from dockhand.functions.text import has_line_break
+from dockhand.operators.projection import union_all
 from dockhand.sources.tables import Source, open_source
 
+LARGE_TABLES = (
+    "transaction_versions",
+    "vendor_master",
+    "employees",
+    "locations",
+    "item_master",
+    "item_subsidiary_map",
+)
 PROFILED_COLUMNS = (
     "transaction_id",
     "entity_id",
@@ -27,6 +36,17 @@ KEY_COLUMNS = ("entity_id", "created_by_id", "po_approver_id", "location_id")
 SKETCH_PRECISION = 14
 
 
+def row_counts(
+    spark: SparkSession, source: Source, names: Sequence[str] = LARGE_TABLES
+) -> DataFrame:
+    """The number of rows in each large source table, to set against what a run has loaded."""
+    tables = open_source(spark, source)
+    return union_all(
+        tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in names
+    )
+
+
 def profile(rows: DataFrame) -> DataFrame:
     """Per column, in one scan: nulls, longest text, texts with line breaks, and distinct values."""
 

@@ -85,10 +85,11 @@ class ParsedFiles:
         return self.rows.where(F.col("reason").isNotNull()).select("file_path", "reason", "content")
 
 
-def read_delivered_files(spark: SparkSession, folder: Location) -> DataFrame:
-    """The CSV files below a folder as a table, with paths relative to it."""
+def read_delivered_files(spark: SparkSession, folder: Location, stream: bool = False) -> DataFrame:
+    """The CSV files below a folder as a table or a stream, with paths relative to the folder."""
     root = StoragePath(spark, folder).qualified()
-    reader = spark.read.format("binaryFile")
+    reader = (spark.readStream if stream else spark.read).format("binaryFile")
+    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
     return reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),

@@ -33,6 +33,7 @@ LISTS = (
 ).split()
 TYPES = ["Purchase Order"] * 5 + ["Bill"] * 4 + ["Bill Payment", "Item Receipt"] * 2
 ODD_TYPES = ["Bill Credit", "purchase order", "Purchase Order ", None]
+APPROVALS = ["Approved", "Approved", "Approved", "approved", "Rejected", None]
 EVENTS = "OPEN EXTRACTSTART EXTRACTEND LANDSTART LANDEND LOADSTART LOADEND ERROR COMPLETED".split()
 ENTITIES = ["VENDORS", "VENDORS", "ITEMS", "PURCHASE_ORDERS", "CUSTOM_FORM", "é", "", None]
 MESSAGES = [
@@ -158,7 +159,7 @@ class _Maker:
                         "created_by_id": self.pick([None, 2, 2, 3, self.random.randrange(55)]),
                         "create_date": self.pick([None, self.time(), self.time(BOUNDS[4:5])]),
                         "status": self.pick(["Open", "Open", "Closed", None]),
-                        "approval_status": self.pick(["Approved", "Approved", "approved", None]),
+                        "approval_status": self.pick(APPROVALS),
                         "is_intercompany": self.flag(),
                         "external_ref_number": self.pick(["a-1", "A 1", "á1", "--", "null", None]),
                         "total_amount": self.pick([None, 0, -5.125, 9.995, 90, 90, 60, 50_000]),

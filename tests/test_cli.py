@@ -1,14 +1,17 @@
 """The command line, and entities from a configuration file."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from dockhand import plans
-from dockhand.cli import main
+from dockhand.cli import STREAMS, main
 from dockhand.jobs import JOBS
 from dockhand.plans.config import configured_entities
-from tests.support import rows_of
+from dockhand.streaming.ingest import ExtractIngest
+from tests.awkward import VENDOR_HEADER
+from tests.support import at, rows_of
 
 PAYABLES = str(Path(plans.__file__).with_name("payables.toml"))
 
@@ -38,10 +41,20 @@ def test_configured_entities_are_loaded_with_their_scripts(sample, warehouse, tm
     assert rows_of(warehouse.table("last_bill").read()) == [(True,)]
 
 
-def test_a_job_writes_its_result_to_a_new_folder(spark, sample, tmp_path):
-    assert main(["run", "run_summary", "--source", sample, "--output", str(tmp_path / "out")]) == 0
+def test_a_job_takes_parameters_and_writes_its_result_to_a_new_folder(spark, sample, tmp_path):
+    folders = ["--source", sample, "--output", str(tmp_path / "out")]
+    assert main(["run", "payables_aging", *folders, "--set", "closing=2024-10-01"]) == 0
     written = spark.read.parquet(str(tmp_path / "out"))
-    assert rows_of(written) == rows_of(JOBS["run_summary"](spark, sample))
+    assert rows_of(written) == rows_of(JOBS["payables_aging"](spark, sample, at("2024-10-01")))
+
+
+def test_extracts_are_streamed_from_a_folder_of_csv_files(spark, tmp_path):
+    file = tmp_path / "landed/31-12-2024/VENDORS-RunID-3-31122024234000.1.csv"
+    file.parent.mkdir(parents=True)
+    file.write_text(VENDOR_HEADER + '\n"3","7",,,,,,,')
+    folders = ["--files", str(tmp_path / "landed"), "--target", str(tmp_path / "job")]
+    assert main(["stream", "extract_ingest", *folders]) == 0
+    assert rows_of(ExtractIngest(spark, tmp_path / "job").records(), "vendor_id") == [(7,)]
 
 
 def test_only_replaced_folders_are_listed_as_superseded(sample, warehouse, capsys):
@@ -60,6 +73,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_every_job_is_in_the_catalogue():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == {*JOBS, *STREAMS}
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [
@@ -67,6 +85,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         (["load", "--target", "unused", "--delimiter", "||"], "one character"),
         (["load", "--target", "unused", "--config", "missing.toml"], "missing.toml"),
         (["run", "spend_cube", "--target", "unused"], "stores no tables"),
+        (["run", "payables_aging", "--set", "close=1"], "takes closing"),
+        (["run", "payables_aging", "--set", "closing=soon"], "cannot read the value of closing"),
+        (["stream", "error_bursts", "--target", "unused"], "--inbox is needed"),
         (["run", "spend_cube"], "--source is needed"),
     ],
 )

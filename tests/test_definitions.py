@@ -3,15 +3,16 @@
 import pytest
 
 from dockhand.definitions import definition, definition_names
-from dockhand.jobs import JOBS
+from dockhand.jobs import JOBS, RECIPES
 from tests.support import assert_same_table, run_ahead, run_sql
 
-DEFINED = [name for name in JOBS if name in definition_names()]
+ALL_JOBS = JOBS | RECIPES
+DEFINED = [name for name in ALL_JOBS if name in definition_names()]
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, awkward):
-    yield from run_ahead(request, lambda job: JOBS[job](spark, awkward))
+    yield from run_ahead(request, lambda job: ALL_JOBS[job](spark, awkward))
 
 
 @pytest.mark.parametrize("job", DEFINED)
@@ -22,7 +23,7 @@ def test_job_matches_its_definition(job, results, awkward):
 
 
 def test_only_estimates_models_and_decryption_lack_a_definition():
-    assert set(JOBS) - set(DEFINED) == {
+    assert set(ALL_JOBS) - set(DEFINED) == {
         "staged_column_profile",
         "location_vendor_reach",
         "order_amount_quantiles",
