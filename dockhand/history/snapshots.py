@@ -12,7 +12,7 @@ from dockhand.operators.joins import lookup
 from dockhand.operators.ordered import OrderedGroups
 from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import materialize
-from dockhand.sources.delivered import ParsedFiles
+from dockhand.sources.strict_csv import ParsedFiles
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class VendorSnapshots:
 
     @classmethod
     def from_files(cls, files: DataFrame) -> VendorSnapshots:
-        parsed = parse_vendor_extracts(files).materialized()
+        parsed = parse_vendor_extracts(files)
         sound = _damage_by_batch(parsed).where(F.col("damaged_files") == 0).select("stamp")
         numbered = OrderedGroups.of(sound, [], ["stamp"]).running_sum("batch_no", F.lit(1))
         return cls(parsed, materialize(numbered.rows))

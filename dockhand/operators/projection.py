@@ -103,7 +103,7 @@ def insert_constants(rows: DataFrame, constants: Iterable[Constant]) -> DataFram
 
 def stamp_run(rows: DataFrame, run_id: int) -> DataFrame:
     """Put the run id in front of all columns, in place of any earlier stamp."""
-    return insert_constants(rows.drop(RUN_ID), [Constant(RUN_ID, run_id, position=0)])
+    return rows.drop(RUN_ID).select(F.lit(run_id).alias(RUN_ID), "*")
 
 
 def first_column_last(rows: DataFrame) -> DataFrame:

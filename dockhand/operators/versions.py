@@ -19,9 +19,8 @@ def latest(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFra
 
 def latest_whole(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
     """Like `latest`, for wide rows of which all columns are used: one aggregate is then cheaper."""
-    values = F.struct(*(column(name) for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(F.max_by(values, column(order)).alias("_values"))
-    return chosen.select(*keys, "_values.*").select(*map(column, rows.columns))
+    chosen = F.max_by(F.struct("*"), column(order))
+    return rows.groupBy(*keys).agg(chosen.alias("_row")).select("_row.*")
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:

@@ -136,7 +136,7 @@ def flat_files(header: Sequence[str] | None = None) -> Extract:
 
     def extract(attempt: Attempt) -> DataFrame:
         name = attempt.entity.name
-        parsed = parse_flat_files(attempt.tables["landed_files"], name, header).materialized()
+        parsed = parse_flat_files(attempt.tables["landed_files"], name, header)
         quarantine = attempt.warehouse.quarantine(name)
         rejected = quarantine.replace(parsed.rejected(), run_id=attempt.run.run_id)
         attempt.job.info(f"{rejected.rows_written} file(s) rejected.")

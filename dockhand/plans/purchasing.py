@@ -4,6 +4,7 @@ Each layout lists an extract's columns in file order, with the treatment that co
 extract expect. The treatments differ between entities on purpose.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -359,7 +360,9 @@ def items(owner: str = ITEM_OWNER) -> Entity:
 
 
 def _purchase_orders(attempt: Attempt) -> DataFrame:
-    return orders_modified_since(attempt.tables, attempt.mark, attempt.run.as_of)
+    layout = attempt.entity.layout
+    columns = [*layout, MODIFIED] if isinstance(layout, Mapping) else None
+    return orders_modified_since(attempt.tables, attempt.mark, attempt.run.as_of, columns)
 
 
 _PURCHASE_ORDER_LAYOUT = {

@@ -7,7 +7,8 @@ from dockhand.exchange.vendor_extracts import FIELDS, VENDORS
 from dockhand.functions import numbers, text, times
 from dockhand.functions.columns import column
 from dockhand.operators.joins import lookup
-from dockhand.sources.delivered import extract_files, parse_files
+from dockhand.sources.delivered import extract_files
+from dockhand.sources.strict_csv import StrictReader
 from dockhand.sources.tables import Source, open_source, setup_list
 
 
@@ -53,7 +54,7 @@ def delivered_times(spark: SparkSession, source: Source) -> DataFrame:
     Reading all fields as text first shows which values keep a file from loading.
     """
     files = extract_files(open_source(spark, source)["landed_files"], VENDORS)
-    records = parse_files(files, dict.fromkeys(FIELDS, column)).records("file_path")
+    records = StrictReader(dict.fromkeys(FIELDS, column)).parse(files).records("file_path")
     time = times.text_to_timestamp("date_last_modified").alias("time")
     return records.select("file_path", F.col("date_last_modified").alias("printed"), time)
 

@@ -1,31 +1,17 @@
-"""CSV files that others delivered, and that may be damaged.
+"""CSV files that others delivered, as a table `(file_path, modified_at, content)`."""
 
-They arrive as a table `(file_path, modified_at, content)`. Spark's CSV reader mends broken quoting
-without a word, so each file is instead checked and split by regular expressions, and is accepted or
-rejected whole. That happens in the task that reads the file, without a shuffle.
-"""
-
-from __future__ import annotations
-
-import operator
 import re
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhand.functions.columns import column
 from dockhand.functions.numbers import digits_to_integer
-from dockhand.functions.text import first_line, repair_utf8
 from dockhand.functions.times import day_of, text_to_timestamp
-from dockhand.runtime import materialize, spread
+from dockhand.sources.strict_csv import FLAT_FILE, ParsedFiles, StrictReader, header_names
 from dockhand.storage import Location, StoragePath
 
-# A file's fields in order: each name with the function that types its text, or gives null.
-Fields = Mapping[str, Callable[[Column], Column]]
-
 # An extract's path: dd-MM-yyyy/ENTITY-RunID-RUN-ddMMyyyyHHmmss.PIECE.csv
 _EXTRACT_PATH = (
     r"\A(?<fd>\d\d)-(?<fm>\d\d)-(?<fy>\d{4})/(?<entity>[A-Z_]+)-RunID-(?<run>\d+)-"
@@ -33,58 +19,6 @@ _EXTRACT_PATH = (
 )
 
 
-@dataclass(frozen=True)
-class Dialect:
-    """A CSV syntax as regular expressions. They are possessive, so any length takes linear time."""
-
-    field: str
-    record_break: str
-    # Inside quotes, this character makes the next one literal.
-    escape: str
-    null_fields: tuple[str, ...]
-
-
-EXTRACT = Dialect(
-    field=r'(?:"(?:[^"\\]++|\\.)*+")?+',
-    record_break=r"\r?\n",
-    escape="\\",
-    null_fields=("",),
-)
-FLAT_FILE = Dialect(
-    field=r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)',
-    record_break=r"(?:\r?\n)++",
-    escape='"',
-    null_fields=("", '""'),
-)
-
-
-@dataclass(frozen=True)
-class ParsedFiles:
-    """One row per `record` of a sound file, and one for each file that gives none.
-
-    Rows keep their file's columns. `reason` says why a file was rejected, and only then is its
-    `content` kept. `records` counts the records of a sound file.
-    """
-
-    rows: DataFrame
-
-    def materialized(self) -> ParsedFiles:
-        """The same rows, parsed once for any number of uses."""
-        return ParsedFiles(materialize(self.rows))
-
-    def records(self, *file_columns: str) -> DataFrame:
-        return self.rows.where(F.col("record_no").isNotNull()).select(*file_columns, "record.*")
-
-    def verdicts(self) -> DataFrame:
-        """One row per file."""
-        is_first = F.col("record_no").isNull() | (F.col("record_no") == 0)
-        return self.rows.where(is_first).drop("record_no", "record")
-
-    def rejected(self) -> DataFrame:
-        """What belongs in quarantine."""
-        return self.rows.where(F.col("reason").isNotNull()).select("file_path", "reason", "content")
-
-
 def read_delivered_files(spark: SparkSession, folder: Location, stream: bool = False) -> DataFrame:
     """The CSV files below a folder as a table or a stream, with paths relative to the folder."""
     root = StoragePath(spark, folder).qualified()
@@ -118,12 +52,6 @@ def extract_files(files: DataFrame, entity: str | None = None) -> DataFrame:
     return files.where(path.rlike(_EXTRACT_PATH)).withColumns(parts).dropna(subset=list(parts))
 
 
-def header_names() -> Column:
-    """The names in a file's header: its first line split at commas, without quotes."""
-    header = repair_utf8(first_line(F.col("content").cast("string")))
-    return F.split(F.replace(header, F.lit('"')), ",")
-
-
 def parse_flat_files(
     files: DataFrame, name: str, header: Sequence[str] | None = None
 ) -> ParsedFiles:
@@ -138,41 +66,7 @@ def parse_flat_files(
     fields = {"_".join(re.findall(r"\w+", title.lower())): column for title in header}
     if len(fields) != len(header):
         raise ValueError(f"The header {list(header)} repeats a column name")
-    return parse_files(pieces, fields, FLAT_FILE, header)
-
-
-def parse_files(
-    files: DataFrame,
-    fields: Fields,
-    dialect: Dialect = EXTRACT,
-    header: Sequence[str] | None = None,
-) -> ParsedFiles:
-    """Parse files by position. The first line is skipped, and only checked if `header` is given."""
-    file_columns = [name for name in files.columns if name != "content"]
-    stages = {
-        "text": repair_utf8("content"),
-        "defect": _defect(F.col("text"), len(fields), dialect, header),
-        "values": F.when(F.col("defect").isNull(), _values(F.col("text"), dialect)),
-        "typed": _typed_records(F.col("values"), fields),
-        "reason": F.coalesce("defect", _unreadable(F.col("values"), F.col("typed"), fields)),
-    }
-    parsed = spread(files)
-    for name, value in stages.items():
-        # Exploding one element makes Spark evaluate a stage once per file. A plain column would be
-        # copied into filters and into the loops of the later stages.
-        parsed = parsed.withColumn(name, F.explode_outer(F.array(value)))
-    accepted = F.when(F.col("reason").isNull(), F.col("typed"))
-    return ParsedFiles(
-        parsed.select(
-            *file_columns,
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("content")).alias("content"),
-            F.array_size(accepted).cast("bigint").alias("records"),
-            accepted.alias("accepted"),
-        )
-        .select("*", F.posexplode_outer("accepted").alias("record_no", "record"))
-        .drop("accepted")
-    )
+    return StrictReader(fields, FLAT_FILE, header).parse(pieces)
 
 
 def _most_common_header(files: DataFrame) -> list[str]:
@@ -181,61 +75,3 @@ def _most_common_header(files: DataFrame) -> list[str]:
     if most_common is None:
         raise ValueError("There is no file to take a header from")
     return most_common.names
-
-
-def _defect(text: Column, width: int, dialect: Dialect, header: Sequence[str] | None) -> Column:
-    """What is wrong with a file's structure, or null."""
-
-    def has_records_with(further_fields: str) -> Column:
-        record = rf"{dialect.field}(?:,{dialect.field}){further_fields}"
-        line_end = dialect.record_break
-        return text.rlike(rf"(?s)\A[^\r\n]*+(?:{line_end}(?!\z){record})*+(?:{line_end})?\z")
-
-    defect = F.when(text == "", "empty file")
-    if header is not None:
-        defect = defect.when(header_names() != F.lit(list(header)), "unexpected header")
-    return (
-        defect.when(has_records_with(f"{{{width - 1}}}+"), None)
-        .when(has_records_with("*+"), "wrong number of fields")
-        .otherwise("broken quoting")
-    )
-
-
-def _values(text: Column, dialect: Dialect) -> Column:
-    """All values of a well-formed file in one array, without their quoting."""
-    next_field = rf"(?s)\G(?:\A[^\r\n]*+)?+(?:,|{dialect.record_break}(?!\z))({dialect.field})"
-
-    def value(field: Column) -> Column:
-        inside = field.substr(F.lit(2), F.length(field) - 2)
-        unescaped = F.regexp_replace(inside, f"(?s){re.escape(dialect.escape)}(.)", "$1")
-        return (
-            F.when(field.isin(*dialect.null_fields), None)
-            .when(~field.startswith('"'), field)
-            .when(inside.contains(dialect.escape), unescaped)
-            .otherwise(inside)
-        )
-
-    return F.transform(F.regexp_extract_all(text, F.lit(next_field)), value)
-
-
-def _typed_records(values: Column, fields: Fields) -> Column:
-    def record(start: Column) -> Column:
-        readers = enumerate(fields.items())
-        return F.struct(*(read(values[start + at]).alias(name) for at, (name, read) in readers))
-
-    count = F.array_size(values)
-    starts = F.filter(F.sequence(F.lit(0), count, F.lit(len(fields))), lambda start: start < count)
-    return F.transform(starts, record)
-
-
-def _unreadable(values: Column, records: Column, fields: Fields) -> Column:
-    """A reason for rejection if typing turned any value into null."""
-
-    def lost_a_value(record: Column, number: Column) -> Column:
-        losses = (
-            record[name].isNull() & values[number * len(fields) + at].isNotNull()
-            for at, name in enumerate(fields)
-        )
-        return reduce(operator.or_, losses)
-
-    return F.when(F.array_contains(F.transform(records, lost_a_value), True), "unreadable value")

@@ -1,12 +1,13 @@
 """Purchasing documents, out of the saved versions that the source delivers."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockhand.functions.times import moment
-from dockhand.operators.filters import equal_to, modified_since
+from dockhand.operators.filters import BEGINNING, equal_to, modified_since
 from dockhand.operators.joins import lookup
 from dockhand.operators.versions import latest, latest_whole
 from dockhand.sources.tables import Tables
@@ -65,25 +66,31 @@ def current_bills(tables: Tables, as_of: datetime | None = None) -> DataFrame:
 
 
 def orders_modified_since(
-    tables: Tables, mark: datetime | None, as_of: datetime | None = None
+    tables: Tables,
+    mark: datetime | None,
+    as_of: datetime | None = None,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
     """The current orders that were last modified at or after the mark; all of them without one.
 
     The type and the mark are pushed into the scan of the wide rows. To drop the versions that were
     since replaced, two columns are read of the rows that came after the oldest of them. What is
-    shuffled therefore grows with the recent changes, not with the table.
+    shuffled therefore grows with the recent changes, not with the table. Give `columns` if only
+    some are wanted.
     """
     versions = visible_versions(tables, as_of)
     candidates = versions.where(equal_to(transaction_type=PURCHASE_ORDER))
     if mark is not None:
         candidates = candidates.where(modified_since(mark))
-    newest = (
-        versions.where(F.col("visible_at") > candidates.agg(F.min("visible_at")).scalar())
-        .groupBy(F.col("transaction_id").alias("newest_id"))
-        .agg(F.max("visible_at").alias("newest_at"))
-    )
+    if mark is not None and mark > BEGINNING:
+        oldest = candidates.agg(F.min("visible_at")).scalar()
+        versions = versions.where(F.col("visible_at") > oldest)
+    by_document = versions.groupBy(F.col("transaction_id").alias("newest_id"))
+    newest = by_document.agg(F.max("visible_at").alias("newest_at"))
     is_replaced = (F.col("newest_id") == F.col("transaction_id")) & (
         F.col("newest_at") > F.col("visible_at")
     )
+    if columns is not None:
+        candidates = candidates.select(*dict.fromkeys([*columns, "transaction_id", "visible_at"]))
     last_candidates = latest_whole(candidates, ["transaction_id"], "visible_at")
     return last_candidates.join(newest, is_replaced, "left_anti")

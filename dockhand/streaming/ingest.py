@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockhand.exchange.vendor_extracts import parse_vendor_extracts
+from dockhand.exchange.vendor_extracts import FIELDS, VENDORS
+from dockhand.functions.columns import total
 from dockhand.functions.times import day_of
 from dockhand.runtime import small_table
-from dockhand.sources.delivered import ParsedFiles
+from dockhand.sources.delivered import extract_files
+from dockhand.sources.strict_csv import ParsedFiles, StrictReader
 from dockhand.storage import Location
 from dockhand.streaming.job import StreamingJob
 
@@ -44,15 +46,14 @@ class ExtractIngest(StreamingJob):
         """Recount the calendar days to which a batch of parsed rows belongs."""
         days = [row.day for row in batch.select("day").distinct().collect()]
         is_touched = F.col("day").isin(days)
-        is_file = F.coalesce("record_no", F.lit(0)) == 0
         recounted = (
             self._stored()
             .rows.where(is_touched)
             .groupBy("day", "run_id", "stamp")
             .agg(
-                F.count_if(is_file & F.col("reason").isNull()).alias("files_loaded"),
+                F.count("records").alias("files_loaded"),
                 F.count("reason").alias("files_rejected"),
-                F.count("record_no").alias("records"),
+                total("records").alias("records"),
                 F.count_distinct("record.vendor_id").alias("vendors"),
                 F.max("record.date_last_modified").alias("newest_change"),
             )
@@ -78,4 +79,5 @@ class ExtractIngest(StreamingJob):
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    return parse_vendor_extracts(files).rows.withColumn("day", day_of("stamp"))
+    parsed = StrictReader(FIELDS).parse_each(extract_files(files, VENDORS))
+    return parsed.rows.withColumn("day", day_of("stamp"))

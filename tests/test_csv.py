@@ -13,6 +13,8 @@ from dockhand.exchange.vendor_extracts import (
     parse_vendor_extracts,
     staging_load_newest,
 )
+from dockhand.functions.columns import column
+from dockhand.sources import strict_csv
 from dockhand.sources.delivered import parse_flat_files, read_delivered_files
 from dockhand.sources.extracts import ExtractFormat
 from tests.awkward import TEXTS, VENDOR_HEADER, extract_record
@@ -22,6 +24,13 @@ FILES = "file_path string, modified_at timestamp_ntz, content binary"
 RECORD = '"1","7","Ada",,"007","1.5","2","No","2024-02-29 10:00:00"'
 
 
+@pytest.fixture(params=["whole", "in pieces"])
+def either_way(request, configure, monkeypatch):
+    if request.param == "in pieces":
+        configure({strict_csv.FILE_BYTES_SETTING: 1})
+        monkeypatch.setattr(strict_csv, "RECORDS_PER_PIECE", 2)
+
+
 def vendor_file(body: str, run: int = 1, piece: int = 0, day: int = 1, header=VENDOR_HEADER):
     path = f"{day:02}-01-2024/VENDORS-RunID-{run}-{day:02}012024120000.{piece}.csv"
     return path, at(f"2024-01-{day:02} 12:05"), (header + body).encode()
@@ -78,7 +87,7 @@ def test_loading_fails_on_a_malformed_record(spark, tmp_path, record):
         ExtractFormat().read(spark, "a int, b int", tmp_path).collect()
 
 
-def test_a_damaged_extract_is_rejected_whole_with_its_reason(table):
+def test_a_damaged_extract_is_rejected_whole_with_its_reason(table, either_way):
     # These files are damaged on purpose.
     verdicts = {
         "": (None, 0),
@@ -91,6 +100,8 @@ def test_a_damaged_extract_is_rejected_whole_with_its_reason(table):
         f"\r{RECORD}": ("broken quoting", None),
         f"\n{RECORD},": ("wrong number of fields", None),
         f"\n{RECORD}\n\n": ("wrong number of fields", None),
+        f"\n{RECORD}\n\n{RECORD}": ("wrong number of fields", None),
+        f"\n{RECORD}" * 5 + '\n"x",,,,,,,,': ("unreadable value", None),
         "\n" + RECORD.replace("2024", "2023"): ("unreadable value", None),
         "\n" + RECORD.replace('"7"', '"7.0"'): ("unreadable value", None),
         "\n" + RECORD.replace('"1.5"', '""'): ("unreadable value", None),
@@ -100,20 +111,71 @@ def test_a_damaged_extract_is_rejected_whole_with_its_reason(table):
     parsed = parse_vendor_extracts(table(FILES, *files, vendor_file("", piece=99, header="")))
     found = rows_of(parsed.verdicts(), "file_path", "reason", "records")
     assert [row[1:] for row in found] == [*verdicts.values(), ("empty file", None)]
+    quarantined = [file[::2] for file, (reason, _) in zip(files, verdicts.values()) if reason]
+    assert rows_of(parsed.rejected(), "file_path", "content")[:-1] == quarantined
     assert rows_of(parsed.records()) == [
         (None,) * 9,
         (1, 7, "Ada", None, "007", 1.5, 2, "No", at("2024-02-29 10:00")),
     ]
 
 
-def test_delivered_extracts_give_back_any_text(table):
+def read_by_hand(body: str, is_flat: bool) -> list[list[str | None]] | None:
+    """The records after a header's line end, a character at a time; None if quoting is broken."""
+    records, fields = [], []
+    while body or fields:
+        if is_flat and not fields and body.startswith(("\n", "\r\n")):
+            body = body.partition("\n")[2]
+            continue
+        value = None
+        if body.startswith('"'):
+            value, body = "", body[1:]
+            while (escaped := body.startswith('""' if is_flat else "\\")) or body[:1] != '"':
+                if len(body) <= escaped:
+                    return None
+                value, body = value + body[escaped], body[escaped + 1 :]
+            body = body[1:]
+        else:
+            while is_flat and body and body[0] not in '",\r\n':
+                value, body = (value or "") + body[0], body[1:]
+        fields.append(value or None if is_flat else value)
+        if body.startswith(","):
+            body = body[1:]
+        elif not body or body.startswith(("\n", "\r\n")):
+            records, fields, body = [*records, fields], [], body.partition("\n")[2]
+        else:
+            return None
+    return records
+
+
+@pytest.mark.parametrize("dialect", [strict_csv.EXTRACT, strict_csv.FLAT_FILE])
+def test_random_files_are_read_as_by_hand(table, either_way, dialect):
+    # Most of these files are damaged on purpose.
+    parts = ['"a","b"\n', ",\r\n", '"\n",""\n'] * 3 + ['"', '""', "\\", ",", "\n", "\r", "x", '"y"']
+    generator = random.Random(9)
+    bodies = {str(n): "".join(generator.choices(parts, k=n % 9)) for n in range(3000)}
+    sound = {}
+    for path, body in bodies.items():
+        records = read_by_hand(body, dialect is strict_csv.FLAT_FILE)
+        if records is not None and all(len(record) == 2 for record in records):
+            sound[path] = records
+    assert 500 < len(sound) < 2500
+
+    files = table(FILES, *((path, None, f"a,b\n{body}".encode()) for path, body in bodies.items()))
+    parsed = strict_csv.StrictReader({"a": column, "b": column}, dialect).parse(files)
+    counts = ((path, len(sound[path]) if path in sound else None) for path in bodies)
+    assert rows_of(parsed.verdicts(), "file_path", "records") == in_order(counts)
+    expected = ((path, *record) for path, records in sound.items() for record in records)
+    assert rows_of(parsed.records("file_path")) == in_order(expected)
+
+
+def test_delivered_extracts_give_back_any_text(table, either_way):
     texts = tricky_texts(2000)
     records = (extract_record(1, n, text, *[None] * 6) for n, text in enumerate(texts))
     parsed = parse_vendor_extracts(table(FILES, vendor_file("\n" + "\r\n".join(records))))
     assert rows_of(parsed.records(), "vendor_id", "name") == list(enumerate(texts))
 
 
-def test_flat_files_are_read_from_a_folder_with_any_text(spark, tmp_path):
+def test_flat_files_are_read_from_a_folder_with_any_text(spark, tmp_path, either_way):
     texts = [text for text in tricky_texts(2000) if text]
     records = ('{:05},"{}"'.format(n, text.replace('"', '""')) for n, text in enumerate(texts))
     inbox = tmp_path / "drop zone" / "inbox"
