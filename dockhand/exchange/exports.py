@@ -52,7 +52,7 @@ def csv_extract_write(
     pieces = spark.read.text(str(folder), lineSep="\n" + stamp)
     return pieces.where(~F.col("value").startswith('"RunID"')).select(
         F.regexp_extract("value", r'\A"(-?\d+)"', 1).try_cast("bigint").alias("vendor_id"),
-        F.concat(F.lit(stamp), F.rtrim("value", F.lit("\n"))).alias("record"),
+        F.concat(F.lit(stamp), F.btrim("value", F.lit("\n"))).alias("record"),
     )
 
 

@@ -36,7 +36,7 @@ def float_text_to_id(text: ColumnOrName) -> Column:
     """
     text = column(text)
     whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_TEXT, part) for part in (1, 2, 3))
-    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    significant = F.length(F.regexp_extract(F.concat(whole, fraction), r"\A\d*[1-9]", 0))
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("smallint"))
     is_whole = shift.isNotNull() & (significant <= F.greatest(F.length(whole) + shift, F.lit(0)))
     exact = text.try_cast("decimal(38,0)").try_cast("bigint")

@@ -5,6 +5,7 @@ Its post-load steps follow, and only then does a fact's mark advance. Every step
 earlier result, so a run that was killed at any point can simply be started again.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -24,6 +25,8 @@ from dockhand.sources.landing import Batch
 from dockhand.sources.stored import Version
 from dockhand.sources.tables import Source, Tables, open_source
 
+_LOG = logging.getLogger(__name__)
+
 
 class LoadError(Exception):
     """A run, or one entity of it, did not go through."""
@@ -159,6 +162,7 @@ class _EntityLoad:
             work()
         except Exception as error:
             self._error = without_credentials(f"{type(error).__name__}: {error}")
+            _LOG.error("Run %s, %s: %s", self._run.run_id, self._entity.name, self._error)
             self._job.fail(self._error)
 
     def _attempt(self) -> Attempt:

@@ -85,7 +85,7 @@ def landed_batches(warehouse: Warehouse, entities: Sequence[Entity]) -> DataFram
             is_staged = staged is not None and staged.notes.get("attempt") == batch.attempt
             rows.append((entity.name, batch.run_id, batch.extract_date, batch.rows, is_staged))
     attempts = warehouse.audit.job_log().withColumnRenamed("runid", "run_id")
-    modes = latest(attempts, ["entity", "run_id"], "job_id")
+    modes = latest(attempts.dropna(subset=["landing_end"]), ["entity", "run_id"], "job_id")
     return (
         small_table(warehouse.spark, rows, LANDED_BATCHES)
         .join(modes, ["entity", "run_id"], "left")

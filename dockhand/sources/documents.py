@@ -58,11 +58,11 @@ def current_documents(tables: Tables, as_of: datetime | None = None) -> DataFram
 
 
 def current_orders(tables: Tables, as_of: datetime | None = None) -> DataFrame:
-    return current_documents(tables, as_of).where("is_order").drop(*_TYPE_FLAGS)
+    return _current_of_type(visible_versions(tables, as_of), PURCHASE_ORDER)
 
 
 def current_bills(tables: Tables, as_of: datetime | None = None) -> DataFrame:
-    return current_documents(tables, as_of).where("is_bill").drop(*_TYPE_FLAGS)
+    return _current_of_type(visible_versions(tables, as_of), BILL)
 
 
 def orders_modified_since(
@@ -94,3 +94,12 @@ def orders_modified_since(
         candidates = candidates.select(*dict.fromkeys([*columns, "transaction_id", "visible_at"]))
     last_candidates = latest_whole(candidates, ["transaction_id"], "visible_at")
     return last_candidates.join(newest, is_replaced, "left_anti")
+
+
+def _current_of_type(versions: DataFrame, kind: str) -> DataFrame:
+    """Versions of other types only have to outdate earlier ones, so they travel without values."""
+    is_wanted = equal_to(transaction_type=kind)
+    values = (name for name in versions.columns if name not in ("transaction_id", "visible_at"))
+    blanked = {name: F.when(is_wanted, F.col(name)) for name in values} | {"is_wanted": is_wanted}
+    current = latest(versions.withColumns(blanked), ["transaction_id"], "visible_at")
+    return current.where("is_wanted").drop("is_wanted")

@@ -11,6 +11,7 @@ from dockhand.operators.projection import Role
 from dockhand.plans.entity import Entity, Kind, Run, whole_table
 from dockhand.plans.load import LoadError, next_run_id, reprocess, run_load
 from dockhand.plans.post_load import SqlScript, Step, Upsert
+from dockhand.plans.runs import landed_batches
 from dockhand.plans.warehouse import Warehouse
 from tests.support import at, rows_of
 
@@ -128,6 +129,13 @@ def test_a_killed_run_is_restarted_from_stored_state_alone(spark, load_sales, wa
     assert rows_of(stored.audit.job_log(), "job_status") == [("In-Progress",), ("SUCCESS",)]
 
 
+def test_a_repair_that_lands_nothing_leaves_the_batch_of_the_normal_run(table, warehouse):
+    run_load(warehouse, {"sizes": table("id bigint", (1,))}, [SIZES], Run(1, EARLY))
+    assert reprocess(warehouse, {}, [SIZES], Run(1, LATE)).failures
+    batches = landed_batches(warehouse, [SIZES])
+    assert rows_of(batches) == [("SIZES", 1, "Normal", EARLY.date(), 1, True)]
+
+
 def test_only_an_existing_run_can_be_reprocessed(warehouse):
     with pytest.raises(LoadError, match="no run 3"):
         reprocess(warehouse, {}, [COLOURS], Run(3))
