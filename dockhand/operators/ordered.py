@@ -36,6 +36,8 @@ class OrderedGroups:
     _order: Sequence[str]
     # The rows of each slice's first and last group, the only ones that can span slices.
     _border_rows: DataFrame | None = None
+    # The number of slices, for as long as they have not been given a task each.
+    _unplaced_slices: int = 0
 
     @classmethod
     def of(
@@ -53,7 +55,9 @@ class OrderedGroups:
         sliced, seen = materialize_measured(
             ranged.withColumns({_SLICE: F.spark_partition_id(), _GROUP: group}), last=F.max(_SLICE)
         )
-        return cls(sliced, [_SLICE, *keys], order, _border_rows(sliced) if seen["last"] else None)
+        if not seen["last"]:
+            return cls(sliced, [_SLICE, *keys], order)
+        return cls(sliced, [_SLICE, *keys], order, _border_rows(sliced), seen["last"] + 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -97,7 +101,7 @@ class OrderedGroups:
             return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
 
         including_this_row = F.collect_list(value).over(self._window.rowsBetween(1 - count, 0))
-        return self._add(
+        return self._placed()._add(
             name,
             inside=F.collect_list(value).over(self._window.rowsBetween(-count, -1)),
             summary=(including_this_row, self._last_non_null),
@@ -113,6 +117,16 @@ class OrderedGroups:
     def _so_far(self) -> WindowSpec:
         return self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    def _placed(self) -> OrderedGroups:
+        """Give each slice its own task. Hashing them, as a window would, piles several into one."""
+        if not self._unplaced_slices:
+            return self
+        rows, border_rows = (
+            each.repartitionById(self._unplaced_slices, _SLICE)
+            for each in (self._rows, self._border_rows)
+        )
+        return replace(self, _rows=rows, _border_rows=border_rows, _unplaced_slices=0)
+
     def _last_non_null(self, value: Column) -> Column:
         return F.max_by(value, F.when(value.isNotNull(), F.struct(*self._order)))
 
@@ -145,7 +159,8 @@ class OrderedGroups:
             both = windowed.join(F.broadcast(carries), [_SLICE, _GROUP], "left")
             return both.withColumn(name, combine(F.col(name), F.col(_CARRIED))).drop(_CARRIED)
 
-        return replace(self, _rows=extend(self._rows), _border_rows=extend(self._border_rows))
+        placed = self._placed()
+        return replace(placed, _rows=extend(placed._rows), _border_rows=extend(placed._border_rows))
 
 
 def consecutive_series(
