@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockhand.hierarchies.refresh import closure
-from dockhand.operators.chains import CYCLE, ORPHAN, ROOT, cycle_members, follow_links, links
+from dockhand.operators.chains import CYCLE, ORPHAN, ROOT, cut_cycles, follow_links, links
 from dockhand.operators.joins import lookup
 from dockhand.operators.projection import union_all
-from dockhand.runtime import materialize
 from dockhand.sources.tables import Source, Tables, open_source, setup_list
 
 UNREACHABLE_LEVEL = -1
@@ -88,12 +87,8 @@ def unreachable_nodes(node_links: DataFrame) -> DataFrame:
     orphaned = chains.where(F.col("ending") == ORPHAN).withColumn("cause", F.col("top"))
 
     never_ending = chains.where(F.col("ending") == CYCLE)
-    endless = materialize(lookup(node_links, "node", never_ending, "node", {}, required=True))
-    members = cycle_members(endless)
-    endless = materialize(lookup(endless, "node", members, "node", {"cycle": "cycle"}))
-    # With the cycles cut open, every chain ends at the first of their members that it meets.
-    entries = follow_links(links(endless, "node", F.when(F.col("cycle").isNull(), F.col("parent"))))
-    cyclic = lookup(entries, "top", endless, "node", {"cause": "cycle"})
+    cut = cut_cycles(lookup(node_links, "node", never_ending, "node", {}, required=True), chains)
+    cyclic = lookup(follow_links(cut), "top", cut, "node", {"cause": "cycle"})
 
     position = F.when(F.col("depth") > 0, "below_").otherwise("")
     return union_all(

@@ -14,7 +14,7 @@ from dockhand.monitoring import messages, outcomes
 from dockhand.plans import promotion, runs, snapshots
 from dockhand.quality import duplicates, integrity, profiles
 from dockhand.recipes import lookups, rows, values
-from dockhand.reports import payables, rates, rollups, spend
+from dockhand.reports import approvals, payables, rates, rollups, spend
 
 
 def _jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -46,6 +46,7 @@ JOBS = _jobs_in(
     reconciliation,
     spend,
     rollups,
+    approvals,
     payables,
     rates,
     integrity,

@@ -18,49 +18,42 @@ ROOT, ORPHAN, CYCLE = "root", "orphan", "cycle"
 
 JUMPS_PER_PASS = 4
 
-# Lineages longer than this compress so well that Spark would take their files for a small table.
-LONG_LINEAGE = 100
+# The reach of three passes, which is more than the depth of any ordinary hierarchy.
+STRETCH = (JUMPS_PER_PASS + 1) ** 3
 
 
 def links(rows: DataFrame, node: ColumnOrName, parent: ColumnOrName) -> DataFrame:
     return rows.select(column(node).alias("node"), column(parent).alias("parent"))
 
 
-def follow_links(
-    node_links: DataFrame, *, with_lineage: bool = False, through_cycles: bool = False
-) -> DataFrame:
+def follow_links(node_links: DataFrame, *, with_lineage: bool = False) -> DataFrame:
     """One row per node: `node`, its chain's `ending`, the chain's `top` node and its `depth`.
 
-    `top` and `depth` are null where the ending is CYCLE. `with_lineage` adds `lineage`, an array of
-    the node and its ancestors from the nearest up. It is null for CYCLE too, unless
-    `through_cycles` asks to follow those chains until they would meet a node a second time.
+    `with_lineage` adds `lineage`, an array of the node and its ancestors from the nearest up. Where
+    the ending is CYCLE, the other columns are null.
 
     The links are read several times, so `materialize` them if they are costly to compute.
     """
-    if through_cycles and not with_lineage:
-        raise ValueError("Chains can only be followed through cycles together with their lineage")
-    is_open = F.col("ending").isNull()
-    # An orphan's chain is one longer than its nodes: the missing parent has to be looked for.
-    length = F.col("depth") + F.when(F.col("ending") == ORPHAN, 2).when(~is_open, 1)
+    walks, _ = _walk(node_links, with_lineage)
+    has_ended = F.col("ending").isNotNull()
+    found = (name for name in ("top", "depth", "lineage") if name in walks.columns)
+    return walks.select(
+        "node",
+        F.coalesce("ending", F.lit(CYCLE)).alias("ending"),
+        *(F.when(has_ended, F.col(name)).alias(name) for name in found),
+    )
 
-    walking = known = _start(node_links, with_lineage)
-    finished, reach = [], 1
-    while True:
-        for _ in range(JUMPS_PER_PASS):
-            walking = _jump(walking, known, through_cycles)
-        reach *= JUMPS_PER_PASS + 1
-        walked, seen = materialize_measured(
-            walking, open=F.count_if(is_open), longest=F.max(length)
-        )
-        known = union_all([*finished, walked])
-        if with_lineage and reach > LONG_LINEAGE:
-            known = known.hint("merge")
-        finished.append(walked.where(~is_open))
-        walking = walked.where(is_open)
-        # A chain longer than the reach passes through one of exactly that length. If there is
-        # none, the chains that are still open never end.
-        if not seen["open"] or (seen["longest"] != reach and not through_cycles):
-            return _finish(known, through_cycles)
+
+def first_stretches(
+    node_links: DataFrame, *, through_cycles: bool = False
+) -> tuple[DataFrame, int]:
+    """The first STRETCH nodes of each chain, and a bound on the number of chains that are longer.
+
+    Rows are as from `follow_links` with lineage. A chain that goes on has no `ending`, and `above`
+    is its next node. Cycles never end and do not count as longer, unless `through_cycles` asks to
+    follow them until they would meet a node a second time, which ends them as CYCLE.
+    """
+    return _walk(node_links, with_lineage=True, through_cycles=through_cycles, stop_at=STRETCH)
 
 
 def ancestor_pairs(chains: DataFrame, *carry: str) -> DataFrame:
@@ -68,7 +61,18 @@ def ancestor_pairs(chains: DataFrame, *carry: str) -> DataFrame:
     return chains.select("node", *carry, F.posexplode("lineage").alias("distance", "ancestor"))
 
 
-def cycle_members(endless_links: DataFrame) -> DataFrame:
+def cut_cycles(node_links: DataFrame, chains: DataFrame) -> DataFrame:
+    """The links with every member of a cycle made a root, and `cycle`, its cycle's least member.
+
+    `chains` is what `follow_links` found. Each chain now ends at the first member that it meets.
+    """
+    never_ending = chains.where(F.col("ending") == CYCLE)
+    endless = materialize(lookup(node_links, "node", never_ending, "node", {}, required=True))
+    marked = lookup(node_links, "node", _cycle_members(endless), "node", {"cycle": "cycle"})
+    return materialize(marked.withColumn("parent", F.when(F.isnull("cycle"), F.col("parent"))))
+
+
+def _cycle_members(endless_links: DataFrame) -> DataFrame:
     """Of nodes whose chains never end, those on a cycle: `node`, and `cycle`, its least member.
 
     After at least as many steps as there are nodes, every walk is on a cycle, and a walk that
@@ -90,6 +94,40 @@ def cycle_members(endless_links: DataFrame) -> DataFrame:
         walks = materialize(walks)
 
 
+def _walk(
+    node_links: DataFrame,
+    with_lineage: bool,
+    through_cycles: bool = False,
+    stop_at: int | None = None,
+) -> tuple[DataFrame, int]:
+    """The walks, and the number of open ones if reaching `stop_at` cut some short; otherwise 0."""
+    is_open = F.col("ending").isNull()
+    # An orphan's chain is one longer than its nodes: the missing parent has to be looked for.
+    length = F.col("depth") + F.when(F.col("ending") == ORPHAN, 2).when(~is_open, 1)
+
+    walking = known = _start(node_links, with_lineage)
+    finished, reach = [], 1
+    while True:
+        for _ in range(JUMPS_PER_PASS):
+            walking = _jump(walking, known, through_cycles)
+        reach *= JUMPS_PER_PASS + 1
+        walked, seen = materialize_measured(
+            walking, open=F.count_if(is_open), longest=F.max(length)
+        )
+        known = union_all([*finished, walked])
+        if with_lineage and reach >= STRETCH:
+            # Long lineages compress so well that Spark would take their files for a small table.
+            known = known.hint("merge")
+        finished.append(walked.where(~is_open))
+        walking = walked.where(is_open)
+        # A chain longer than the reach passes through one of exactly that length. If there is
+        # none, the chains that are still open never end.
+        if not seen["open"] or (seen["longest"] != reach and not through_cycles):
+            return known, 0
+        if reach == stop_at:
+            return known, seen["open"]
+
+
 def _start(node_links: DataFrame, with_lineage: bool) -> DataFrame:
     walks = node_links.select(
         "node",
@@ -123,12 +161,3 @@ def _jump(walking: DataFrame, known: DataFrame, through_cycles: bool) -> DataFra
         extended["lineage"] = F.coalesce(lineage, "lineage")
     extended["ending"] = F.coalesce(*endings, "onward_ending")
     return joined.select("node", *(value.alias(name) for name, value in extended.items()))
-
-
-def _finish(walks: DataFrame, through_cycles: bool) -> DataFrame:
-    ending = F.coalesce("ending", F.lit(CYCLE))
-    columns = [F.when(ending != CYCLE, F.col(name)).alias(name) for name in ("top", "depth")]
-    if "lineage" in walks.columns:
-        is_complete = F.lit(through_cycles) | (ending != CYCLE)
-        columns.append(F.when(is_complete, F.col("lineage")).alias("lineage"))
-    return walks.select("node", ending.alias("ending"), *columns)

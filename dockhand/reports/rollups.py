@@ -1,4 +1,4 @@
-"""Orders seen through the hierarchies.
+"""Orders added up along the hierarchies.
 
 Orders are summed per node before they are carried up to its ancestors, and the sums for a hot
 ancestor, such as the root, are combined in each task before the shuffle.
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from dockhand.functions.columns import total
 from dockhand.functions.times import month_of
-from dockhand.operators.chains import ROOT, ancestor_pairs, follow_links, links
+from dockhand.operators.chains import links
 from dockhand.operators.joins import lookup
-from dockhand.runtime import materialize
+from dockhand.operators.trees import roll_up
 from dockhand.sources.documents import current_orders, reporting_amount, with_subsidiary
 from dockhand.sources.tables import Source, open_source
 
@@ -27,20 +27,17 @@ def spend_by_manager(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("created_by_id")
         .agg(F.count("*").alias("orders"), F.sum(reporting_amount()).alias("amount"))
     )
-    own = {"orders": "orders", "amount": "amount"}
-    employees = _rooted(tables["employees"], "employee_id", "supervisor_id")
-    employees = lookup(employees, "node", by_buyer, "created_by_id", own)
-    return (
-        ancestor_pairs(employees, "depth", *own)
-        .groupBy(F.col("ancestor").alias("employee_id"))
-        .agg(
-            F.min("depth").alias("depth"),
-            F.count("*").alias("team_size"),
-            total("orders", where=F.col("distance") == 0).alias("own_orders"),
-            total("orders").alias("team_orders"),
-            total("amount").alias("team_amount"),
-        )
+    reporting = links(tables["employees"], "employee_id", "supervisor_id")
+    bought = {"own_orders": "orders", "team_orders": "orders", "team_amount": "amount"}
+    everyone = reporting.select("node", F.lit(1).alias("team_size"))
+    teams = roll_up(
+        reporting,
+        lookup(everyone, "node", by_buyer, "created_by_id", bought),
+        totals={"team_size": total, "team_orders": total, "team_amount": total},
+        own=["depth", "own_orders"],
     )
+    employee = (F.col("node").alias("employee_id"), F.col("depth").cast("int"))
+    return teams.select(*employee, "team_size", *bought)
 
 
 def subsidiary_spend_consolidation(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,19 +51,21 @@ def subsidiary_spend_consolidation(spark: SparkSession, source: Source) -> DataF
         .groupBy("entity_id", "month")
         .agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
     )
-    sums = (F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
-    own = (
+    by_subsidiary = (
         with_subsidiary(by_vendor, tables["vendor_master"])
         .groupBy(F.col("subsidiary_id").alias("node"), "month")
-        .agg(*sums)
+        .agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+        .withColumn("own_amount", F.col("amount"))
     )
-    subsidiaries = _rooted(tables["subsidiaries"], "subsidiary_id", "parent_id")
-    year_so_far = Window.partitionBy("subsidiary_id", F.year("month")).orderBy("month")
-    return (
-        ancestor_pairs(own.join(subsidiaries, "node"), "month", "orders", "amount")
-        .groupBy(F.col("ancestor").alias("subsidiary_id"), "month")
-        .agg(*sums, total("amount", where=F.col("distance") == 0).alias("own_amount"))
-        .withColumn("ytd_amount", F.sum("amount").over(year_so_far))
+    ownership = links(tables["subsidiaries"], "subsidiary_id", "parent_id")
+    totals = {"orders": F.sum, "amount": F.sum}
+    year_so_far = Window.partitionBy("node", F.year("month")).orderBy("month")
+    return roll_up(ownership, by_subsidiary, totals, own=["own_amount"], by=["month"]).select(
+        F.col("node").alias("subsidiary_id"),
+        "month",
+        *totals,
+        "own_amount",
+        F.sum("amount").over(year_so_far).alias("ytd_amount"),
     )
 
 
@@ -76,7 +75,7 @@ def location_vendor_reach(spark: SparkSession, source: Source) -> DataFrame:
     Distinct counts cannot be added up a tree, but their sketches can be merged.
     """
     tables = open_source(spark, source)
-    own = (
+    by_location = (
         current_orders(tables)
         .groupBy(F.col("location_id").alias("node"))
         .agg(
@@ -84,64 +83,9 @@ def location_vendor_reach(spark: SparkSession, source: Source) -> DataFrame:
             F.hll_sketch_agg("entity_id", SKETCH_PRECISION).alias("vendors"),
         )
     )
-    locations = _rooted(tables["locations"], "location_id", "parent_id")
-    return (
-        ancestor_pairs(own.join(locations, "node"), "orders", "vendors")
-        .groupBy(F.col("ancestor").alias("location_id"))
-        .agg(
-            F.sum("orders").alias("orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("vendors")).alias("approx_vendors"),
-        )
-    )
-
-
-def approval_routing(spark: SparkSession, source: Source) -> DataFrame:
-    """For each order, the nearest active manager above its buyer whose limit covers its amount.
-
-    `approver_in_chain` says whether whoever did approve it is above the buyer at all. Each buyer's
-    chain is worked out once, so an order costs one lookup however deep its buyer is.
-    """
-    tables = open_source(spark, source)
-    chains = materialize(_approval_chains(tables["employees"]))
-    orders = current_orders(tables).withColumn("amount", reporting_amount())
-    orders = lookup(orders, "created_by_id", chains, "node", {"above": "above", "ladder": "ladder"})
-    covering = F.filter("ladder", lambda rung: rung["approvallimit"] >= F.col("amount"))
-    is_above = F.array_contains("above", F.col("po_approver_id"))
-    return orders.withColumn("required", F.get(covering, 0)).select(
-        "transaction_id",
-        "amount",
-        F.col("required.ancestor").alias("required_approver_id"),
-        F.col("required.distance").alias("steps_up"),
-        F.coalesce(is_above, F.lit(False)).alias("approver_in_chain"),
-    )
-
-
-def _approval_chains(employees: DataFrame) -> DataFrame:
-    """Per employee, everyone `above`, and the `ladder` of those who outrank all nearer limits."""
-    reporting = links(employees, "employee_id", "supervisor_id")
-    chains = follow_links(reporting, with_lineage=True, through_cycles=True)
-    active = employees.where(~F.col("isinactive").eqNullSafe("Yes"))
-    managers = lookup(
-        ancestor_pairs(chains).where(F.col("distance") > 0),
-        "ancestor",
-        active.dropna(subset=["approvallimit"]),
-        "employee_id",
-        {"approvallimit": "approvallimit"},
-        required=True,
-    )
-    upwards = Window.partitionBy("node").orderBy("distance")
-    to_beat = F.max("approvallimit").over(upwards.rowsBetween(Window.unboundedPreceding, -1))
-    rung = F.struct("distance", "ancestor", "approvallimit")
-    ladders = (
-        managers.withColumn("to_beat", to_beat)
-        .where(F.col("to_beat").isNull() | (F.col("approvallimit") > F.col("to_beat")))
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(rung)).alias("ladder"))
+    nesting = links(tables["locations"], "location_id", "parent_id")
+    return roll_up(nesting, by_location, {"orders": F.sum, "vendors": F.hll_union_agg}).select(
+        F.col("node").alias("location_id"),
+        "orders",
+        F.hll_sketch_estimate("vendors").alias("approx_vendors"),
     )
-    above = F.array_remove("lineage", F.col("node")).alias("above")
-    return chains.select("node", above).join(ladders, "node", "left")
-
-
-def _rooted(nodes: DataFrame, key: str, parent_key: str) -> DataFrame:
-    chains = follow_links(links(nodes, key, parent_key), with_lineage=True)
-    return chains.where(F.col("ending") == ROOT)

@@ -7,7 +7,7 @@ import pytest
 from dockhand.hierarchies.bridges import EMPLOYEES, build_bridge
 from dockhand.hierarchies.health import unreachable_nodes
 from dockhand.hierarchies.refresh import closure, refresh_closure
-from dockhand.operators.chains import follow_links
+from dockhand.operators.chains import first_stretches, follow_links
 from dockhand.operators.components import connected_components
 from tests.support import in_order, rows_of
 
@@ -37,20 +37,22 @@ def pairs_of(parents: dict) -> dict[tuple[int, int], int]:
     return {(up[0], ancestor): steps for up in rooted for steps, ancestor in enumerate(up)}
 
 
-@pytest.mark.parametrize("through_cycles", [False, True])
-def test_chains_match_a_plain_walk(table, through_cycles):
+def test_chains_match_a_plain_walk(table):
     parents = random_parents(seed=3)
     expected = []
     for node in parents:
         lineage, ending = walk(parents, node)
         if ending == "cycle":
-            expected.append((node, ending, None, None, lineage if through_cycles else None))
+            expected.append((node, ending, None, None, None))
         else:
             expected.append((node, ending, lineage[-1], len(lineage) - 1, lineage))
     assert {row[1] for row in expected} == {"root", "orphan", "cycle"}
     links = table(LINKS, *parents.items())
-    chains = follow_links(links, with_lineage=True, through_cycles=through_cycles)
-    assert rows_of(chains) == expected
+    assert rows_of(follow_links(links, with_lineage=True)) == expected
+
+    stretches, longer = first_stretches(links, through_cycles=True)
+    complete = [(node, *walk(parents, node)) for node in parents]
+    assert (rows_of(stretches, "node", "lineage", "ending"), longer) == (complete, 0)
 
 
 @pytest.mark.parametrize("length, above_top", [(5, -1), (6, None), (25, -1), (26, None), (900, -1)])
