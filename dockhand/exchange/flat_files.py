@@ -12,6 +12,8 @@ from dockhand.sources.extracts import ExtractFormat
 from dockhand.sources.tables import Source, open_source
 from dockhand.storage import Location
 
+KNOWN_HEADERS = {CUSTOM_FORM.name: CUSTOM_FORM_HEADER}
+
 # The columns that are added to the custom forms, unless others are asked for.
 FORM_CONSTANTS = (
     Constant("column_2", "Column_2", position=1),
@@ -23,7 +25,8 @@ def flat_file_ingest(
     spark: SparkSession, source: Source, name: str = CUSTOM_FORM.name
 ) -> DataFrame:
     """Read the sound flat files of a name as one table of text, named after their usual header."""
-    return parse_flat_files(open_source(spark, source)["landed_files"], name).records()
+    files = open_source(spark, source)["landed_files"]
+    return parse_flat_files(files, name, KNOWN_HEADERS.get(name)).records()
 
 
 def constant_column_insert(

@@ -1,6 +1,7 @@
 """The source system's tables, by name."""
 
 from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,13 @@ class LazyTables(dict[str, DataFrame]):
     def __init__(self, open_table: Callable[[str], DataFrame]):
         super().__init__()
         self._open_table = open_table
+        self._opening: dict[str, Lock] = {}
 
     def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, self._open_table(name))
+        with self._opening.setdefault(name, Lock()):
+            if name not in self:
+                self[name] = self._open_table(name)
+        return self[name]
 
 
 def open_source(spark: SparkSession, source: Source) -> Tables:
