@@ -25,12 +25,12 @@ _FURNITURE_TAGS = set(
     "aside audio button canvas dialog fieldset footer form header label menu nav object select svg "
     "template video".split()
 )
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "footer header login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+_ADVERT_WORDS = set("ad ads advert advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer discussion footer header login masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup recommended related replies reply "
+    "search share sharing sidebar signup social subscribe toolbar widget".split()
 )
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 # A name such as "has-sidebar" or "tag-social" does not say what the element is.
@@ -72,7 +72,7 @@ class _Totals:
 
 class _Article:
     def __init__(self, page: str):
-        self._tree = tree = PageTree(page, _is_furniture)
+        self._tree = tree = PageTree(page, lambda inline: _is_furniture(inline, _ADVERT_WORDS))
         furniture = _furniture(tree)
         self._blocks = [
             Block(each.owner, "", 0) if each.owner in furniture else each for each in tree.blocks
@@ -153,11 +153,22 @@ def _points(block: Block) -> float:
 def _furniture(tree: PageTree) -> set[Element]:
     """The elements that are furniture or lie in it.
 
-    A wrapper around the page's title and most of its prose is spared, whatever it is called. So
-    are the headings in the header of an article.
+    Whatever they are called, the main element and its wrappers are spared, and so is a wrapper
+    around a title and most of the prose. So are the headings in the header of an article.
     """
     prose = _Totals(len(block.text) - block.linked_chars for block in tree.blocks)
     titles = _Totals(block.owner.tag == "h1" for block in tree.blocks)
+    half_of_all = prose(tree.elements[0]) / 2
+    spared = {
+        element
+        for element in tree.elements
+        if titles(element) and prose(element) > half_of_all and not _is_header(element)
+    }
+    main = next((element for element in tree.elements if element.tag == "main"), None)
+    while main:
+        spared.add(main)
+        main = main.parent
+
     furniture, in_article, in_article_header = set(), set(), set()
     for element in tree.elements:
         if element.parent in in_article_header:
@@ -165,30 +176,29 @@ def _furniture(tree: PageTree) -> set[Element]:
                 in_article_header.add(element)
         elif element.parent in furniture:
             furniture.add(element)
-        elif _is_furniture(element):
-            is_header = element.tag == "header" or "header" in _name_words(element)
-            if is_header and element.parent in in_article:
-                in_article_header.add(element)
-            elif element.tag == "header" or not (
-                titles(element) and 2 * prose(element) > prose(tree.elements[0])
-            ):
-                furniture.add(element)
+        elif element not in spared and _is_furniture(element):
+            heads_article = _is_header(element) and element.parent in in_article
+            (in_article_header if heads_article else furniture).add(element)
         elif element.tag in _DECLARED_CONTENT or element.parent in in_article:
             in_article.add(element)
     return furniture | in_article_header
 
 
-def _is_furniture(element: Element) -> bool:
+def _is_furniture(element: Element, words: set[str] = _FURNITURE_WORDS) -> bool:
     attributes = element.attributes
     return (
         element.tag in _FURNITURE_TAGS
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        or not _FURNITURE_WORDS.isdisjoint(_name_words(element))
+        or not words.isdisjoint(_name_words(element))
     )
 
 
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or "header" in _name_words(element)
+
+
 def _is_content(element: Element) -> bool:
     return element.tag in _DECLARED_CONTENT or not _CONTENT_WORDS.isdisjoint(_name_words(element))
 

@@ -104,6 +104,8 @@ class PageTree:
         if tag in _VOID or re.search(r"""(^|["'\s])/$""", attributes[-2:]):
             return
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        if tag == "a" and "href" not in values:
+            return
         element = Element(tag, values, self._owner, len(self.blocks))
         self._open.append(element)
         self._open_tags[tag] += 1
