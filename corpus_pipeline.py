@@ -14,7 +14,7 @@ from dockhand.llm.quality import PASS_SCORE, text_features
 from dockhand.llm.queries import language_model, packed_pieces, quality_model
 from dockhand.llm.repeats import remove_repeated_passages
 from dockhand.llm.simhash import drop_near_duplicates
-from dockhand.runtime import materialize, spread
+from dockhand.runtime import materialize
 from dockhand.sources.tables import open_source
 
 # The share of a document's letters that must be in one learned language.
@@ -24,13 +24,13 @@ LEAST_LANGUAGE_SHARE = 0.5
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, and with them those without words."""
     _, model = quality_model(spark, sf_dir)
-    return spread(docs).where(model.score(text_features("text")) >= PASS_SCORE)
+    return docs.where(model.score(text_features("text")) >= PASS_SCORE)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters, or are not mostly in one learned language."""
     found = identify_language("text", language_model(spark, sf_dir))
-    return spread(docs).where(found["score"] >= LEAST_LANGUAGE_SHARE)
+    return docs.where(found["score"] >= LEAST_LANGUAGE_SHARE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
