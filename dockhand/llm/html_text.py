@@ -204,5 +204,7 @@ def _is_content(element: Element) -> bool:
 
 
 def _name_words(element: Element) -> list[str]:
-    names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "role", "itemprop"))))
+    # The id of a heading is mostly made from its text.
+    naming = ("class", "role") if element.tag in HEADINGS else ("class", "role", "id", "itemprop")
+    names = " ".join(filter(None, map(element.attributes.get, naming)))
     return [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))] if names else []
