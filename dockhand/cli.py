@@ -13,9 +13,10 @@ from dockhand.jobs import JOBS
 from dockhand.plans.audit import now
 from dockhand.plans.config import configured_entities
 from dockhand.plans.entity import Entity, Run
-from dockhand.plans.load import LoadError, next_run_id, reprocess, run_load
-from dockhand.plans.promotion import with_scripts
+from dockhand.plans.load import LoadError, land_only, next_run_id, reprocess, run_load
+from dockhand.plans.post_load import with_scripts
 from dockhand.plans.purchasing import ENTITIES
+from dockhand.plans.restaging import restage
 from dockhand.plans.warehouse import Warehouse
 from dockhand.session import build_session
 from dockhand.sources.delivered import read_delivered_files
@@ -87,6 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", parents=[loading], help="make a normal run")
     load.add_argument("--run-id", type=int, help="default: the next one")
     load.add_argument("--entities", help="names, separated by commas; default: all")
+    load.add_argument(
+        "--land-only", dest="loader", action="store_const", const=land_only, help="stage nothing"
+    )
     load.set_defaults(command=_load, loader=run_load)
 
     again = commands.add_parser("reprocess", parents=[loading], help="repeat part of a run")
@@ -94,6 +98,17 @@ def _parser() -> argparse.ArgumentParser:
     again.add_argument("--entities", required=True, help="names, separated by commas")
     again.set_defaults(command=_load, loader=reprocess)
 
+    from_landing = commands.add_parser("restage", help="stage the newest landed batches")
+    from_landing.add_argument("--target", required=True, help="the warehouse's folder")
+    from_landing.add_argument("--entities", required=True, help="names, separated by commas")
+    from_landing.set_defaults(command=_restage)
+
+    sql = commands.add_parser("sql", help="query the warehouse's current tables")
+    sql.add_argument("query")
+    sql.add_argument("--target", required=True, help="the warehouse's folder")
+    sql.add_argument("--schema", default="dw", help="of staging; final tables are in SCHEMA_final")
+    sql.set_defaults(command=_query)
+
     superseded = commands.add_parser("superseded", help="list the folders that may be cleared")
     superseded.add_argument("--target", required=True, help="the warehouse's folder")
     superseded.set_defaults(command=_list_superseded)
@@ -139,7 +154,10 @@ def _load(arguments: argparse.Namespace) -> None:
 
 
 def _chosen_entities(spark: SparkSession, arguments: argparse.Namespace) -> Sequence[Entity]:
-    entities = configured_entities(arguments.config.read_text()) if arguments.config else ENTITIES
+    entities = ENTITIES
+    if arguments.config:
+        local_file = f"file:{arguments.config.resolve(strict=True)}"
+        entities = configured_entities(StoragePath(spark, local_file))
     if arguments.scripts:
         entities = with_scripts(entities, StoragePath(spark, arguments.scripts))
     if not arguments.entities:
@@ -150,6 +168,18 @@ def _chosen_entities(spark: SparkSession, arguments: argparse.Namespace) -> Sequ
     return [entity for entity in entities if entity.name in names]
 
 
+def _restage(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.target)
+    if errors := restage(warehouse, dict.fromkeys(arguments.entities.split(","))):
+        raise LoadError("\n".join(f"{entity}: {error}" for entity, error in errors.items()))
+
+
+def _query(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    Warehouse(spark, arguments.target).expose(arguments.schema)
+    spark.sql(arguments.query).show(truncate=SHOWN_WIDTH)
+
+
 def _list_superseded(arguments: argparse.Namespace) -> None:
     for folder in Warehouse(build_session(), arguments.target).superseded():
         print(folder.qualified())
@@ -163,8 +193,11 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_job(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = dict(_job_option(job, setting) for setting in arguments.set)
+    parameters, failures = inspect.signature(job).parameters, []
+    if "on_failure" in parameters:
+        options["on_failure"] = failures.append
     if arguments.target:
-        if "target" not in inspect.signature(job).parameters:
+        if "target" not in parameters:
             raise UsageError(f"{arguments.job} stores no tables; use --output for its result")
         options["target"] = arguments.target
     spark = build_session()
@@ -173,6 +206,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=SHOWN_WIDTH)
+    if failures:
+        raise failures[0]
 
 
 def _job_option(job: Callable[..., DataFrame], setting: str) -> tuple[str, object]:
@@ -196,16 +231,16 @@ def _run_stream(arguments: argparse.Namespace) -> None:
     static = [_tables(spark, arguments)["vendor_master"]] if job_class is SubsidiarySpend else []
     job = job_class(spark, arguments.target, *static)
     if arguments.inbox:
-        stream = job.watch(arguments.inbox)
+        streams = job.inputs(arguments.inbox)
     elif arguments.files and job_class is ExtractIngest:
-        stream = read_delivered_files(spark, arguments.files, stream=True)
+        streams = [read_delivered_files(spark, arguments.files, stream=True)]
     else:
         raise UsageError("--inbox is needed, or --files for extract_ingest")
     if arguments.every:
-        job.start(stream, arguments.every)
+        job.start(*streams, every=arguments.every)
         spark.streams.awaitAnyTermination()
     else:
-        job.catch_up(stream)
+        job.catch_up(*streams)
         job.result().show(truncate=SHOWN_WIDTH)
 
 

@@ -1,6 +1,6 @@
 """Jobs that write extracts. Each returns what can be read back from the files it wrote."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -82,12 +82,12 @@ def run_partitioned_landing(
     source: Source,
     target: Location | None = None,
     run_times: Sequence[datetime] = QUARTERS,
-    land_again: Sequence[int] = (3,),
+    only_runs: Collection[int] | None = None,
     types: Mapping[str, str] = ARCHIVED_TYPES,
 ) -> DataFrame:
     """Archive each order and bill version under the first run to see it, and count the batches.
 
-    Runs are numbered from 1. Those in `land_again` are landed a second time, which replaces them.
+    Runs are numbered from 1. Landing `only_runs` again replaces those, and touches no other.
     """
     landing = LandingArea(Warehouse(spark, target).folder / "archive")
     runs = dict(enumerate(sorted(run_times), 1))
@@ -101,15 +101,15 @@ def run_partitioned_landing(
     }
     versions = open_source(spark, source)["transaction_versions"]
     assigned = versions.where(F.col("transaction_type").isin(*types.values())).withColumns(batch)
+    run_ids = list(runs if only_runs is None else only_runs)
     # Sorted into folders once, so that each batch reads its own rows and not the whole source.
-    assigned = materialize(assigned.dropna(subset=["for_run"]), list(batch))
+    assigned = materialize(assigned.where(F.col("for_run").isin(run_ids)), list(batch))
 
     def land(entity: str, run_id: int) -> None:
         rows = assigned.where(equal_to(for_entity=entity, for_run=run_id)).drop(*batch)
         landing.land(entity, runs[run_id].date(), run_id, rows)
 
-    for run_ids in (runs, land_again):
-        concurrently(spark, [partial(land, entity, run) for entity in types for run in run_ids])
+    concurrently(spark, [partial(land, entity, run) for entity in types for run in run_ids])
     return union_all(_batch_sizes(spark, landing, entity) for entity in types)
 
 

@@ -10,7 +10,12 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     """An expression as it is, or the top-level column of that name, dots and spaces included."""
-    return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
+    return F.col(quoted(value)) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """Any name as an identifier in Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def total(value: ColumnOrName, where: Column | None = None) -> Column:

@@ -7,7 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from dockhand.exchange import cleaning, exports, flat_files, vendor_extracts
-from dockhand.hierarchies import bridges, health, lineage
+from dockhand.hierarchies import bridges, dated, health, lineage
 from dockhand.history import orders, reconciliation, vendors
 from dockhand.models import anomalies, categories, forecasts, segments
 from dockhand.monitoring import messages, outcomes
@@ -33,6 +33,7 @@ JOBS = _jobs_in(
     snapshots,
     promotion,
     bridges,
+    dated,
     health,
     lineage,
     exports,

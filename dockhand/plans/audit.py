@@ -5,8 +5,9 @@ straight at a warehouse's audit folder.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -39,6 +40,16 @@ class AuditTrail:
         self.events = AppendLog(folder / "job_events.parquet", JOB_EVENTS)
         self.messages = AppendLog(folder / "message_log.parquet", MESSAGES)
         self.steps = AppendLog(folder / "step_log.parquet", STEP_RESULTS)
+        # An empty file per run, so that no run has to search the logs for its id.
+        self._runs = folder / "runs"
+        self._registering = Lock()
+
+    def register_run(self, run_id: int) -> None:
+        with self._registering, suppress(FileExistsError):
+            (self._runs / str(run_id)).create(b"")
+
+    def run_ids(self) -> set[int]:
+        return {int(name) for name in self._runs.names()}
 
     def job_log(self) -> DataFrame:
         """One row per attempt at an entity, with its status and phase times."""
@@ -57,6 +68,7 @@ class Job:
     """
 
     def __init__(self, trail: AuditTrail, run_id: int, entity: str, run_mode: str):
+        trail.register_run(run_id)
         self.job_id = rising_id()
         self.stage = "start"
         self._trail = trail

@@ -1,5 +1,7 @@
 """Entities defined in a TOML file, so that a table can be added to the load without code.
 
+    scripts = "scripts"             # a folder of post-load SQL per entity, for every run
+
     [database]                      # only if some entity is read from a database
     url = "jdbc:postgresql://source.example/erp"
     connections = 16
@@ -12,18 +14,30 @@
     slice_by = "bill_id"
     mark_column = "modified"
     text = "unbroken"
+    lookback_days = 30
+    merge = { key = "bill_id" }     # also: table, version, ids_per_range
+
+    [entities.SITES]
+    kind = "flat_file"
+    path = "/deliveries/sites.csv"
 
 A dimension or fact has exactly one of `table`, `spark_sql` (with `reads`) and `database_sql`.
-A flat file may state the `header` that its files must have. `text` gives an entity's text columns a
-role, and has its ids and times printed as text; `roles` names exceptions to that. Without either,
-all columns pass unchanged.
+A flat file may state the `header` that its files must have, and the `path` of a file or folder.
+`text` gives an entity's text columns a role, and has its ids and times printed as text; `roles`
+names exceptions to that. Without either, all columns pass unchanged.
+
+Every batch replaces the entity's staging table. `merge` also merges it into a final table, and
+`database_table` truncates and loads that table of the `[target_database]`, which is set like
+`[database]`. The entity's script comes last. Relative paths start at the file's own folder.
 """
 
 import os
+import re
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 from typing import Any
 
 from dockhand.operators.filters import BEGINNING
@@ -37,22 +51,41 @@ from dockhand.plans.entity import (
     spark_query,
     whole_table,
 )
+from dockhand.plans.post_load import CopyToDatabase, Upsert, followed_by, with_scripts
 from dockhand.sources.database import Database
+from dockhand.storage import StoragePath
 
+# The configurations that come with the library.
+PAYABLES = f"file:{Path(__file__).with_name('payables.toml')}"
+SETTLEMENTS = f"file:{Path(__file__).with_name('settlements.toml')}"
 
-def configured_entities(toml: str) -> list[Entity]:
-    """The entities that a configuration defines, in its order."""
-    settings = tomllib.loads(toml)
-    database = _database(**settings["database"]) if "database" in settings else None
+
+def configured_entities(file: StoragePath) -> list[Entity]:
+    """The entities that a configuration defines, in its order, with their targets and scripts."""
+    settings = tomllib.loads(file.read_text())
+    if unknown := settings.keys() - {"scripts", "database", "target_database", "entities"}:
+        raise ValueError(f"There are no settings named {', '.join(sorted(unknown))}")
+    databases = [
+        _database(**settings[name]) if name in settings else None
+        for name in ("database", "target_database")
+    ]
     entities = []
     for name, values in settings.get("entities", {}).items():
         try:
-            entities.append(_EntitySettings(**values).entity(name, database))
+            entities.append(_EntitySettings(**values).entity(name, file, *databases))
         except (KeyError, TypeError, ValueError) as error:
             raise ValueError(f"The settings of the entity {name} are wrong: {error}") from error
+    if "scripts" in settings:
+        return with_scripts(entities, _beside(file, settings["scripts"]))
     return entities
 
 
+def _beside(file: StoragePath, path: str) -> StoragePath:
+    is_absolute = re.match(r"/|[\w+.-]+:/", path)
+    folder = StoragePath(file.spark, file.qualified()).parent
+    return StoragePath(file.spark, path) if is_absolute else folder / path
+
+
 def _database(options_from_environment: Mapping[str, str] | None = None, **values: Any) -> Database:
     variables = options_from_environment or {}
     if unset := sorted(set(variables.values()) - os.environ.keys()):
@@ -70,19 +103,39 @@ class _EntitySettings:
     database_sql: str | None = None
     slice_by: str | None = None
     header: Sequence[str] | None = None
+    path: str | None = None
     mark_column: str | None = None
     first_mark: datetime = BEGINNING
     text: str | None = None
     roles: Mapping[str, str] = field(default_factory=dict)
+    lookback_days: float = 0
+    merge: Mapping[str, Any] | None = None
+    database_table: str | None = None
 
-    def entity(self, name: str, database: Database | None) -> Entity:
-        extract, layout = self._extract(database), self._layout()
-        return Entity(name, Kind(self.kind), extract, layout, self.mark_column, self.first_mark)
+    def entity(
+        self, name: str, file: StoragePath, source: Database | None, target: Database | None
+    ) -> Entity:
+        entity = Entity(
+            name,
+            Kind(self.kind),
+            self._extract(file, source),
+            self._layout(),
+            self.mark_column,
+            self.first_mark,
+            lookback=timedelta(days=self.lookback_days),
+        )
+        if self.merge is not None:
+            entity = followed_by(entity, Upsert(**{"table": name.lower(), **self.merge}))
+        if self.database_table:
+            if target is None:
+                raise ValueError("database_table needs a [target_database]")
+            entity = followed_by(entity, CopyToDatabase(target, self.database_table))
+        return entity
 
-    def _extract(self, database: Database | None) -> Extract:
+    def _extract(self, file: StoragePath, database: Database | None) -> Extract:
         given = sum(map(bool, (self.table, self.spark_sql, self.database_sql)))
         if self.kind == Kind.FLAT_FILE and not given:
-            return flat_files(self.header)
+            return flat_files(self.header, self.path and _beside(file, self.path))
         if given != 1:
             raise ValueError("give exactly one of table, spark_sql and database_sql")
         if self.table:

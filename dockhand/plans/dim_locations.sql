@@ -1 +1 @@
-SELECT 2 AS run_id, * FROM locations
+SELECT 1 AS run_id, * FROM locations

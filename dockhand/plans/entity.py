@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from dockhand.functions.columns import column
 from dockhand.functions.times import moment
 from dockhand.operators.filters import BEGINNING, modified_since
-from dockhand.operators.projection import Layout, RolesByType, first_column_last
+from dockhand.operators.projection import RUN_ID, Layout, RolesByType, first_column_last
 from dockhand.operators.sql import query
+from dockhand.operators.versions import latest_whole
 from dockhand.plans.audit import Job, now
 from dockhand.plans.job_log import RunMode
 from dockhand.plans.warehouse import Warehouse
 from dockhand.sources.database import Database
-from dockhand.sources.delivered import parse_flat_files
+from dockhand.sources.delivered import parse_delivery, parse_flat_files, read_delivery
 from dockhand.sources.tables import Tables
+from dockhand.storage import Location
 
 
 class Kind(StrEnum):
@@ -61,6 +63,11 @@ class Attempt:
     job: Job
     mark: datetime | None = None
 
+    @property
+    def since(self) -> datetime | None:
+        """Where the extract starts: at the mark, less the entity's lookback."""
+        return self.mark and self.mark - min(self.entity.lookback, self.mark - datetime.min)
+
 
 Extract = Callable[[Attempt], DataFrame]
 
@@ -72,7 +79,10 @@ class Entity:
     `extract` gives typed rows, and `layout` then chooses and cleans their columns; without one
     they pass as they are. An entity with a `mark_column` is incremental: its extract starts at the
     attempt's mark, at first `first_mark`, and that column's greatest value becomes the next mark.
-    `post_load` carries the staged rows onward, before the mark is committed.
+    A `lookback` reads that much below the mark again, for rows that arrived late.
+
+    `post_load` carries the staged rows onward, before the mark is committed. It can name its
+    `targets`; the extract then starts early enough for each of them to miss nothing.
     """
 
     name: str
@@ -82,10 +92,17 @@ class Entity:
     mark_column: str | None = None
     first_mark: datetime = BEGINNING
     post_load: Callable[[Attempt], object] | None = None
+    lookback: timedelta = timedelta(0)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
             raise ValueError(f"{self.name!r} cannot name a folder and a table")
+        if self.lookback < timedelta(0):
+            raise ValueError("A lookback cannot be negative")
+
+    @property
+    def targets(self) -> Sequence[str]:
+        return getattr(self.post_load, "targets", ())
 
 
 def whole_table(name: str) -> Extract:
@@ -95,7 +112,19 @@ def whole_table(name: str) -> Extract:
         rows, mark_column = attempt.tables[name], attempt.entity.mark_column
         if mark_column is None:
             return rows
-        return rows.where(modified_since(attempt.mark, time_column=mark_column))
+        return rows.where(modified_since(attempt.since, time_column=mark_column))
+
+    return extract
+
+
+def current_records(name: str, key: str) -> Extract:
+    """Extract each record's newest version from a table of versions, unless it `is_deleted`."""
+
+    def extract(attempt: Attempt) -> DataFrame:
+        versions = attempt.tables[name]
+        if attempt.run.as_of:
+            versions = versions.where(F.col("visible_at") < moment(attempt.run.as_of))
+        return latest_whole(versions, [key], "visible_at").where(~F.col("is_deleted"))
 
     return extract
 
@@ -106,7 +135,7 @@ def spark_query(sql: str, reads: Sequence[str]) -> Extract:
     def extract(attempt: Attempt) -> DataFrame:
         tables = {name: attempt.tables[name] for name in reads}
         spark = attempt.warehouse.spark
-        return query(spark, sql, tables, mark=attempt.mark, as_of=attempt.run.as_of)
+        return query(spark, sql, tables, mark=attempt.since, as_of=attempt.run.as_of)
 
     return extract
 
@@ -120,7 +149,7 @@ def database_query(database: Database, sql: str, slice_by: str | None = None) ->
     """
 
     def extract(attempt: Attempt) -> DataFrame:
-        text = re.sub(r":mark\b", f"'{attempt.mark}'", sql) if attempt.mark else sql
+        text = re.sub(r":mark\b", f"'{attempt.since}'", sql) if attempt.mark else sql
         rows = database.query(attempt.warehouse.spark, text, slice_by)
         if attempt.mark is None or slice_by is None:
             return rows
@@ -131,15 +160,31 @@ def database_query(database: Database, sql: str, slice_by: str | None = None) ->
     return extract
 
 
-def flat_files(header: Sequence[str] | None = None) -> Extract:
-    """Extract the entity's delivered files, and quarantine the unsound; see `parse_flat_files`."""
+def flat_files(header: Sequence[str] | None = None, path: Location | None = None) -> Extract:
+    """Extract delivered CSV files as text, and put the unsound ones into quarantine.
+
+    The file or folder at `path` is one delivery, which must be sound as a whole. Without a path,
+    the entity's files in the source's inbox are read, and unsound ones are skipped. Either way,
+    staged rows are never replaced for lack of a sound file, or under an undeclared new header.
+    """
 
     def extract(attempt: Attempt) -> DataFrame:
-        name = attempt.entity.name
-        parsed = parse_flat_files(attempt.tables["landed_files"], name, header)
-        quarantine = attempt.warehouse.quarantine(name)
-        rejected = quarantine.replace(parsed.rejected(), run_id=attempt.run.run_id)
+        name, warehouse = attempt.entity.name, attempt.warehouse
+        if path is None:
+            parsed = parse_flat_files(attempt.tables["landed_files"], name, header)
+        else:
+            parsed = parse_delivery(read_delivery(warehouse.spark, path), header)
+        rejected = warehouse.quarantine(name).replace(parsed.rejected(), run_id=attempt.run.run_id)
         attempt.job.info(f"{rejected.rows_written} file(s) rejected.")
-        return first_column_last(parsed.records())
+        if path and rejected.rows_written:
+            file_path, reason = parsed.rejected().drop("content").first()
+            raise ValueError(f"{file_path} cannot be loaded: {reason}")
+
+        records, staged = first_column_last(parsed.records()), warehouse.staging(name).current()
+        if (staged or path) and parsed.verdicts().where(F.isnull("reason")).isEmpty():
+            raise ValueError("No sound file was delivered")
+        if staged and not header and records.drop(RUN_ID).columns != staged.schema.names[1:]:
+            raise ValueError(f"The columns have changed to {records.columns}; declare the header")
+        return records
 
     return extract

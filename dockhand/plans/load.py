@@ -1,8 +1,8 @@
 """One run of the loader.
 
-Each entity is extracted to CSV files, landed, and loaded from those files into its staging table.
-Its post-load steps follow, and only then does a fact's mark advance. Every step replaces its own
-earlier result, so a run that was killed at any point can simply be started again.
+Each entity is extracted once, into a typed draft. That is landed as CSV files, and then becomes
+the staging table. Post-load steps follow, and only then does a fact's mark advance. Every step
+replaces its own earlier result, so a run that was killed at any point can simply be started again.
 """
 
 import logging
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from dockhand.functions.columns import column
 from dockhand.functions.secrets import without_credentials
-from dockhand.operators.filters import equal_to
-from dockhand.operators.projection import normalize
+from dockhand.operators.projection import normalize, stamp_run
 from dockhand.plans.audit import Job
 from dockhand.plans.entity import Attempt, Entity, Kind, Run
 from dockhand.plans.job_log import EXTRACT, LANDING, LOAD, RunMode, Status
@@ -32,6 +31,19 @@ class LoadError(Exception):
     """A run, or one entity of it, did not go through."""
 
 
+# How a job that returns its table even after a failure tells its caller of that failure.
+FailureHandler = Callable[[LoadError], object]
+
+
+def log_failure(error: LoadError) -> None:
+    _LOG.error("%s", error)
+
+
+def describe(error: Exception) -> str:
+    """An error as the logs may hold it."""
+    return without_credentials(f"{type(error).__name__}: {error}")
+
+
 @dataclass(frozen=True)
 class Outcome:
     """How an entity fared: the batch it landed, if any, and its staging table and mark since."""
@@ -56,10 +68,14 @@ class RunReport:
     def failures(self) -> list[Outcome]:
         return [outcome for outcome in self.outcomes if outcome.status is Status.ERROR]
 
+    @property
+    def error(self) -> LoadError | None:
+        causes = "\n".join(f"{each.entity.name}: {each.error}" for each in self.failures)
+        return LoadError(f"Run {self.run.run_id} failed.\n{causes}") if causes else None
+
     def raise_on_failure(self) -> None:
-        if self.failures:
-            causes = "\n".join(f"{each.entity.name}: {each.error}" for each in self.failures)
-            raise LoadError(f"Run {self.run.run_id} failed.\n{causes}")
+        if self.error:
+            raise self.error
 
 
 def run_load(
@@ -86,9 +102,19 @@ def run_load(
         outcomes += [load.finish() for load in loads]
         if kind is Kind.DIMENSION:
             failed_dimensions = [outcome.entity.name for outcome in outcomes if outcome.error]
+    warehouse.refresh_views()
     return RunReport(run, outcomes)
 
 
+def land_only(
+    warehouse: Warehouse, source: Source, entities: Sequence[Entity], run: Run
+) -> RunReport:
+    """Extract and land entities, but leave their staging tables and marks as they are."""
+    tables = open_source(warehouse.spark, source)
+    loads = [_EntityLoad(warehouse, tables, entity, run) for entity in entities]
+    return RunReport(run, concurrently(warehouse.spark, [load.land_only for load in loads]))
+
+
 def reprocess(
     warehouse: Warehouse, source: Source, entities: Sequence[Entity], run: Run
 ) -> RunReport:
@@ -96,7 +122,7 @@ def reprocess(
 
     A fact continues from its current mark, and only the dimensions named here can block it.
     """
-    if warehouse.audit.events.read().where(equal_to(runid=run.run_id)).isEmpty():
+    if run.run_id not in warehouse.audit.run_ids():
         raise LoadError(f"There is no run {run.run_id} to re-process")
     return run_load(warehouse, source, entities, replace(run, mode=RunMode.REPROCESS))
 
@@ -120,8 +146,7 @@ def backfill(
 
 def next_run_id(warehouse: Warehouse) -> int:
     """One more than the greatest run id in the job log."""
-    event = warehouse.audit.events.last("runid")
-    return event.runid + 1 if event else 1
+    return max(warehouse.audit.run_ids(), default=0) + 1
 
 
 class _EntityLoad:
@@ -135,6 +160,8 @@ class _EntityLoad:
         self._job = Job(warehouse.audit, run.run_id, entity.name, run.mode)
         self._mark: datetime | None = None
         self._newest_extracted: datetime | None = None
+        self._staging = warehouse.staging(entity.name)
+        self._draft: Version | None = None
         self._batch: Batch | None = None
         self._error: str | None = None
         self._step(self._read_mark)
@@ -146,14 +173,23 @@ class _EntityLoad:
         self._step(refuse)
 
     def stage(self) -> None:
+        self._step(self._extract)
         self._step(self._land)
         self._step(self._replace_staging)
 
     def finish(self) -> Outcome:
         self._step(self._run_post_load)
         self._step(self._commit)
-        staged = self._warehouse.staging(self._entity.name).current()
-        return Outcome(self._entity, self._batch, staged, self._mark, self._error)
+        return self._outcome()
+
+    def land_only(self) -> Outcome:
+        self._step(self._extract)
+        self._step(self._land)
+        self._step(self._job.complete)
+        return self._outcome()
+
+    def _outcome(self) -> Outcome:
+        return Outcome(self._entity, self._batch, self._staging.current(), self._mark, self._error)
 
     def _step(self, work: Callable[[], None]) -> None:
         if self._error is not None:
@@ -161,7 +197,7 @@ class _EntityLoad:
         try:
             work()
         except Exception as error:
-            self._error = without_credentials(f"{type(error).__name__}: {error}")
+            self._error = describe(error)
             _LOG.error("Run %s, %s: %s", self._run.run_id, self._entity.name, self._error)
             self._job.fail(self._error)
 
@@ -175,11 +211,12 @@ class _EntityLoad:
         return self._entity.mark_column is not None and self._batch.rows == 0
 
     def _read_mark(self) -> None:
-        if self._entity.mark_column:
-            self._mark = self._warehouse.marks.current(self._entity.name) or self._entity.first_mark
+        entity, marks = self._entity, self._warehouse.marks
+        if entity.mark_column:
+            self._mark = marks.current(entity.name, entity.targets) or entity.first_mark
 
-    def _land(self) -> None:
-        entity, landing = self._entity, self._warehouse.landing
+    def _extract(self) -> None:
+        entity = self._entity
         with self._job.phase(EXTRACT):
             rows, observation = entity.extract(self._attempt()), None
             if entity.mark_column:
@@ -188,21 +225,23 @@ class _EntityLoad:
                 rows, observation = measured(rows, newest=newest)
             if entity.layout:
                 rows = normalize(rows, entity.layout)
-            draft = landing.draft(entity.name, self._run.time.date(), self._run.run_id, rows)
-            if observation and draft.rows:
+            self._draft = self._staging.draft(stamp_run(rows, self._run.run_id))
+            if observation and self._draft.rows_written:
                 self._newest_extracted = observation.get["newest"]
+
+    def _land(self) -> None:
+        landing, run = self._warehouse.landing, self._run
         with self._job.phase(LANDING):
-            self._batch = landing.publish(draft)
-            self._job.info(f"{draft.rows} row(s) landed in {landing.folder_of(draft)}")
+            rows = self._staging.read_version(self._draft)
+            self._batch = landing.land(self._entity.name, run.time.date(), run.run_id, rows)
+            self._job.info(f"{self._batch.rows} row(s) landed in {landing.folder_of(self._batch)}")
 
     def _replace_staging(self) -> None:
         if self._is_empty_delta():
             return
         with self._job.phase(LOAD):
-            rows = self._warehouse.landing.read([self._batch])
-            staged = self._warehouse.staging(self._entity.name).replace(
-                rows, run_id=self._run.run_id, attempt=self._batch.attempt
-            )
+            notes = {"run_id": self._run.run_id, "attempt": self._batch.attempt}
+            staged = self._staging.publish(replace(self._draft, notes=notes))
             self._job.info(f"{staged.rows_written} row(s) staged.")
 
     def _run_post_load(self) -> None:
@@ -211,10 +250,11 @@ class _EntityLoad:
             self._entity.post_load(self._attempt())
 
     def _commit(self) -> None:
-        if self._entity.mark_column:
+        entity, marks = self._entity, self._warehouse.marks
+        if entity.mark_column:
             self._job.stage = "commit"
             mark = max(self._mark, self._newest_extracted or self._mark)
-            self._warehouse.marks.commit(self._entity.name, self._run.run_id, self._mark, mark)
+            marks.commit(entity.name, self._run.run_id, self._mark, mark, entity.targets)
             self._mark = mark
             self._job.info(f"The mark is {mark}.")
         self._job.complete()

@@ -9,11 +9,15 @@ steps(entity, step_no, label, table_name, step_rows) AS (
     UNION ALL
     SELECT entity, 2, 'apply changes', noun || 's', size FROM dimensions
     UNION ALL
-    SELECT 'PURCHASE_ORDERS', 1, 'merge the delta', 'purchase_orders', count(*) FROM delta
+    SELECT 'PURCHASE_ORDERS', 1, 'find touched vendors', 'touched_vendors',
+           count(DISTINCT entity_id)
+    FROM delta
+    UNION ALL
+    SELECT 'PURCHASE_ORDERS', 2, 'merge the delta', 'purchase_orders', count(*) FROM delta
     UNION ALL
-    SELECT 'PURCHASE_ORDERS', 2, 'refresh vendor exposure', 'vendor_exposure',
+    SELECT 'PURCHASE_ORDERS', 3, 'refresh vendor exposure', 'vendor_exposure',
            count(DISTINCT entity_id)
-    FROM delta JOIN ({{dim_vendors}}) ON vendor_id::BIGINT = entity_id
+    FROM delta
 )
 SELECT 1 AS run_id, entity, step_no, label, table_name, 'done' AS outcome, step_rows
 FROM steps

@@ -1,7 +1,6 @@
 """Jobs that carry staged rows on into the warehouse's final tables with SQL scripts."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockhand.operators.filters import equal_to
 from dockhand.plans.entity import Entity, Kind, Run, whole_table
 from dockhand.plans.load import next_run_id, run_load
-from dockhand.plans.post_load import SqlScript, Step
+from dockhand.plans.post_load import SqlScript, Step, with_scripts
 from dockhand.plans.purchasing import EMPLOYEES, ITEMS, PURCHASE_ORDERS, VENDORS
 from dockhand.plans.warehouse import Warehouse
 from dockhand.sources.documents import orders_modified_since
@@ -67,19 +66,6 @@ def orders_with(steps: Sequence[Step]) -> Entity:
     )
 
 
-def with_scripts(entities: Sequence[Entity], scripts: StoragePath) -> list[Entity]:
-    """Give each entity the script in the folder of its name, in any letter case, if any."""
-    if not scripts.exists():
-        raise FileNotFoundError(f"There is no script folder {scripts}")
-    folders = {folder.name.lower(): folder for folder in scripts.glob("*")}
-    return [
-        replace(entity, post_load=SqlScript.from_folder(folders[entity.name.lower()]))
-        if entity.name.lower() in folders
-        else entity
-        for entity in entities
-    ]
-
-
 def post_load_steps(
     spark: SparkSession,
     source: Source,
@@ -119,7 +105,8 @@ def prestage_script_promotion(
     """Load vendors, employees, items and orders through their scripts; list each step's rows.
 
     A dimension's script types the staged text, keeps the rows that are new or changed, and retires
-    the ones that vanished. The fact's script merges its delta and refreshes the vendors' totals.
+    the ones that vanished. The fact's script merges its delta and refreshes the totals of the
+    vendors concerned. It also gets the orders that loads without it have staged in the meantime.
     """
     warehouse = Warehouse(spark, target)
     entities = [VENDORS, EMPLOYEES, ITEMS, PURCHASE_ORDERS]

@@ -14,7 +14,7 @@ from dockhand.functions.text import code_label
 from dockhand.operators.filters import BEGINNING, MODIFIED, equal_to, modified_since
 from dockhand.operators.joins import lookup, lookup_roles, within_scope, without
 from dockhand.operators.projection import Role
-from dockhand.plans.entity import Attempt, Entity, Kind, flat_files, whole_table
+from dockhand.plans.entity import Attempt, Entity, Kind, current_records, flat_files, whole_table
 from dockhand.sources.documents import orders_modified_since
 from dockhand.sources.tables import Tables, setup_list
 
@@ -410,6 +410,12 @@ ACCOUNTS = plain_list("ACCOUNTS", "code", "full_name", "parent_id")
 CUSTOM_FORM = Entity("CUSTOM_FORM", Kind.FLAT_FILE, flat_files(CUSTOM_FORM_HEADER))
 PURCHASE_ORDERS = purchase_orders()
 
+# Master records with all their columns, from sources that keep every saved version.
+VENDOR_RECORDS, EMPLOYEE_RECORDS, ITEM_RECORDS = (
+    Entity(f"{of.upper()}_RECORDS", Kind.DIMENSION, current_records(f"{of}_versions", f"{of}_id"))
+    for of in ("vendor", "employee", "item")
+)
+
 ENTITIES = (
     ITEMS,
     EMPLOYEES,

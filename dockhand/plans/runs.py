@@ -2,22 +2,30 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockhand.operators.filters import equal_to
-from dockhand.operators.projection import Role
+from dockhand.operators.projection import Role, stamp_run, union_all
 from dockhand.operators.versions import latest
+from dockhand.plans.config import SETTLEMENTS, configured_entities
 from dockhand.plans.entity import Entity, Run
-from dockhand.plans.load import RunReport, backfill, next_run_id, reprocess, run_load
-from dockhand.plans.periods import HALF_YEARS, QUARTERS
+from dockhand.plans.load import (
+    FailureHandler,
+    RunReport,
+    backfill,
+    log_failure,
+    next_run_id,
+    run_load,
+)
+from dockhand.plans.periods import HALF_YEARS, QUARTERS, YEARS
 from dockhand.plans.post_load import Upsert
-from dockhand.plans.purchasing import ENTITIES, LOCATIONS, PURCHASE_ORDERS, VENDORS
+from dockhand.plans.purchasing import EMPLOYEE_RECORDS, ENTITIES, PURCHASE_ORDERS, VENDOR_RECORDS
 from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import ddl, small_table
 from dockhand.sources.tables import Source, open_source
-from dockhand.storage import Location
+from dockhand.storage import Location, StoragePath
 
 ORDER_FACT = "purchase_order_fact"
 ORDER_FACT_COLUMNS = {
@@ -32,7 +40,6 @@ ORDER_FACT_COLUMNS = {
 ORDER_FACT_SCHEMA = ddl(ORDER_FACT_COLUMNS | {"first_run_id": "int", "last_run_id": "int"})
 
 # The purchase orders, typed as in the source, with every delta merged into the final fact table.
-# Its own name gives it its own mark, which a load without the merge cannot advance.
 MERGED_ORDERS = replace(
     PURCHASE_ORDERS,
     name="MERGED_ORDERS",
@@ -40,26 +47,31 @@ MERGED_ORDERS = replace(
     post_load=Upsert(ORDER_FACT, "transaction_id"),
 )
 
+ORDERS_BY_COUNTRY_AND_DEPARTMENT = """
+    SELECT country, department_id, count(*) AS orders,
+           coalesce(sum(total_amount * exchange_rate), 0) AS amount
+    FROM {schema}.purchase_orders
+    LEFT JOIN {schema}.vendor_records ON entity_id = vendor_id
+    LEFT JOIN {schema}.employee_records ON created_by_id = employee_id
+    GROUP BY country, department_id
+"""
+
 OUTCOMES = (
     "run_id int, entity string, kind string, status string, landed_rows bigint,"
     " staged_run_id int, staged_rows bigint, mark timestamp_ntz, error string"
 )
+TABLE_SIZES = "run_id int, table_name string, table_rows bigint, mark timestamp_ntz"
 LANDED_BATCHES = (
     "entity string, run_id int, extract_date date, landed_rows bigint, is_staged boolean"
 )
 
 
 def outcome_table(spark: SparkSession, reports: Sequence[RunReport]) -> DataFrame:
-    """One row per run and entity: how it fared, and its staging table and mark after that run.
-
-    `staged_run_id` is the run as of which staging is current, which an empty delta advances too.
-    """
-    rows, last_success = [], {}
+    """One row per run and entity: how it fared, and its staging table and mark after that run."""
+    rows = []
     for report in reports:
         for outcome in report.outcomes:
             entity, batch, staged = outcome.entity, outcome.batch, outcome.staged
-            if outcome.error is None:
-                last_success[entity.name] = report.run.run_id
             rows.append(
                 (
                     report.run.run_id,
@@ -67,7 +79,7 @@ def outcome_table(spark: SparkSession, reports: Sequence[RunReport]) -> DataFram
                     entity.kind,
                     outcome.status,
                     batch.rows if batch else None,
-                    last_success.get(entity.name, staged.notes["run_id"] if staged else None),
+                    staged.notes["run_id"] if staged else None,
                     staged.rows_written if staged else 0,
                     outcome.mark,
                     outcome.error,
@@ -99,10 +111,13 @@ def warehouse_load(
     target: Location | None = None,
     run: Run | None = None,
     entities: Sequence[Entity] = ENTITIES,
+    on_failure: FailureHandler = log_failure,
 ) -> DataFrame:
     """Make a normal run of every entity, and list each one's status, staged rows and mark."""
     warehouse = Warehouse(spark, target)
     report = run_load(warehouse, source, entities, run or Run(next_run_id(warehouse)))
+    if report.error:
+        on_failure(report.error)
     outcomes = outcome_table(spark, [report])
     return outcomes.select("entity", "kind", "run_id", "status", "staged_rows", "mark")
 
@@ -138,16 +153,74 @@ def purchase_order_upsert(
     return warehouse.table(ORDER_FACT).read(if_missing=ORDER_FACT_SCHEMA).drop("visible_at")
 
 
-def reprocess_load(spark: SparkSession, source: Source) -> DataFrame:
-    """Rehearse a repair in a scratch warehouse, and list what is landed and staged afterwards.
+def purchase_order_lookback_load(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    run_times: Sequence[datetime] = HALF_YEARS,
+    lookback_days: int = 90,
+) -> DataFrame:
+    """Backfill the order fact from deltas that start below the mark, to catch late rows too.
+
+    Reading a stored version again changes nothing. `was_late` marks what only the lookback found.
+    """
+    warehouse = Warehouse(spark, target)
+    merge = Upsert(f"{ORDER_FACT}_with_lookback", "transaction_id", version="visible_at")
+    orders = replace(
+        MERGED_ORDERS, name="LOOKBACK_ORDERS", post_load=merge, lookback=timedelta(lookback_days)
+    )
+    backfill(warehouse, source, [orders], run_times)
+    return warehouse.table(merge.table).read(if_missing=f"{ORDER_FACT_SCHEMA}, was_late boolean")
+
+
+def configured_warehouse_load(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    settings: str = SETTLEMENTS,
+    run_times: Sequence[datetime] = HALF_YEARS[1:],
+) -> DataFrame:
+    """Backfill the load that a settings file defines, and list its tables' rows after each run.
+
+    An entity's table is its staging table, unless it is merged into a final table of its name.
+    """
+    warehouse, tables, sizes = Warehouse(spark, target), open_source(spark, source), []
+    for run_id, time in enumerate(run_times, next_run_id(warehouse)):
+        report = run_configured(warehouse, tables, settings, Run(run_id, time, point_in_time=True))
+        report.raise_on_failure()
+        catalog = warehouse.catalog()
+        for outcome in report.outcomes:
+            entity = outcome.entity
+            marks = dict.fromkeys(entity.targets) | {entity.name.lower(): outcome.mark}
+            for name, mark in marks.items():
+                table = catalog.get(name) or catalog.get(f"staged_{name}")
+                rows = table.read().count() if table and table.current() else 0
+                sizes.append((run_id, name.upper(), rows, mark))
+    return small_table(spark, sizes, TABLE_SIZES)
+
+
+def run_configured(warehouse: Warehouse, source: Source, settings: Location, run: Run) -> RunReport:
+    """Make one run of all that a settings file and its script folder define at this moment."""
+    entities = configured_entities(StoragePath(warehouse.spark, settings))
+    return run_load(warehouse, source, entities, run)
+
+
+def warehouse_sql_query(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    schema: str = "dw_prestage",
+    sql: str = ORDERS_BY_COUNTRY_AND_DEPARTMENT,
+    run_times: Sequence[datetime] = YEARS,
+) -> DataFrame:
+    """Backfill typed vendors, employees and orders, and put the same SQL to them after each run.
 
-    Runs 3 and 4 are made, and then run 3's vendors and orders are re-processed. A real warehouse is
-    repaired with `reprocess`.
+    The query names the staged tables as `schema.table`; `{schema}` stands for that schema.
     """
-    warehouse, tables = Warehouse(spark), open_source(spark, source)
-    entities = [VENDORS, LOCATIONS, PURCHASE_ORDERS]
-    *run_times, repair_time = HALF_YEARS[1:]
-    backfill(warehouse, tables, entities, run_times, first_run_id=3)
-    repair = Run(3, repair_time, point_in_time=True)
-    reprocess(warehouse, tables, [VENDORS, PURCHASE_ORDERS], repair).raise_on_failure()
-    return landed_batches(warehouse, entities)
+    warehouse, tables, answers = Warehouse(spark, target), open_source(spark, source), []
+    entities = [VENDOR_RECORDS, EMPLOYEE_RECORDS, replace(PURCHASE_ORDERS, layout=None)]
+    warehouse.expose(schema)
+    for time in run_times:
+        (report,) = backfill(warehouse, tables, entities, [time])
+        answers.append(stamp_run(spark.sql(sql.replace("{schema}", schema)), report.run.run_id))
+    return union_all(answers)

@@ -1,0 +1,12 @@
+-- refresh vendor exposure
+-- merge by: vendor_id
+WITH totals AS (
+    SELECT entity_id AS vendor_id,
+           count(*) AS orders,
+           sum(amount_unbilled * exchange_rate) AS unbilled
+    FROM purchase_orders LEFT SEMI JOIN touched_vendors ON entity_id = vendor_id
+    GROUP BY entity_id
+)
+SELECT vendor_id, name, creditlimit, coalesce(orders, 0) AS orders, unbilled,
+       unbilled > creditlimit AS is_over_limit
+FROM touched_vendors LEFT JOIN totals USING (vendor_id) LEFT JOIN vendors USING (vendor_id)

@@ -1,41 +1,18 @@
-"""The folders of a warehouse, and the high-water marks of its facts."""
+"""The folders of a warehouse, and the names that its tables have in SQL."""
 
-from datetime import datetime
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from dockhand.operators.filters import equal_to
-from dockhand.operators.versions import latest
 from dockhand.plans.audit import AuditTrail
+from dockhand.plans.marks import Marks
 from dockhand.runtime import rising_id
 from dockhand.sources.extracts import ExtractFormat
 from dockhand.sources.landing import LandingArea
-from dockhand.sources.stored import AppendLog, StoredTable
+from dockhand.sources.stored import StoredTable
+from dockhand.sources.views import create_schema, define_view
 from dockhand.storage import Location, StoragePath, scratch_folder
 
-MARKS = (
-    "entity string, run_id int, commit_id bigint,"
-    " previous_mark timestamp_ntz, current_mark timestamp_ntz"
-)
-
-
-class Marks:
-    """How far each fact has been loaded: the greatest last-modified time among its loaded rows."""
-
-    def __init__(self, folder: StoragePath):
-        self._log = AppendLog(folder, MARKS)
-
-    def current(self, entity: str) -> datetime | None:
-        commit = self._log.last("commit_id", where=equal_to(entity=entity))
-        return commit.current_mark if commit else None
-
-    def commit(self, entity: str, run_id: int, previous: datetime, current: datetime) -> None:
-        self._log.append_records([(entity, run_id, rising_id(), previous, current)])
-
-    def history(self) -> DataFrame:
-        """One row per entity and run. Re-processing a run replaces its row."""
-        return latest(self._log.read(), ["entity", "run_id"], "commit_id").drop("commit_id")
-
 
 class Warehouse:
     """Everything that the loader stores, below one folder.
@@ -89,3 +66,29 @@ class Warehouse:
         staged = {f"staged_{path.name}": path for path in self.folder.glob("staging/*")}
         final = {path.name: path for path in self.folder.glob("tables/*")}
         return {name.lower(): StoredTable(path) for name, path in (staged | final).items()}
+
+    def expose(self, schema: str) -> None:
+        """Let plain SQL read staging as `<schema>.<entity>`, and final tables in `<schema>_final`.
+
+        The warehouse remembers the schema, and every load points its names at the new rows.
+        """
+        if not re.fullmatch(r"[A-Za-z]\w*", schema, re.ASCII):
+            raise ValueError(f"{schema!r} cannot name a schema")
+        if not (marker := self.folder / f"schemas/{schema}/_exposed").exists():
+            marker.create(b"")
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Define the views of all exposed schemas in this session, over the current versions."""
+        for home in self.folder.glob("schemas/*"):
+            staged, final = home.name, f"{home.name}_final"
+            for schema in (staged, final):
+                create_schema(schema, home / schema)
+            for entity in (self.folder / "staging").names():
+                table = self.staging(entity)
+                # A fact whose deltas were all empty has landed its columns, but staged nothing.
+                if described := table.current() or self.landing.newest(entity):
+                    define_view(staged, table, described.schema)
+            for table in map(StoredTable, self.folder.glob("tables/*")):
+                if version := table.current():
+                    define_view(final, table, version.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dockhand.functions.columns import column
 from dockhand.functions.numbers import digits_to_integer
 from dockhand.functions.times import day_of, text_to_timestamp
-from dockhand.sources.strict_csv import FLAT_FILE, ParsedFiles, StrictReader, header_names
+from dockhand.sources.strict_csv import FLAT_FILE, ParsedFiles, StrictReader
 from dockhand.storage import Location, StoragePath
 
 # An extract's path: dd-MM-yyyy/ENTITY-RunID-RUN-ddMMyyyyHHmmss.PIECE.csv
@@ -31,6 +31,15 @@ def read_delivered_files(spark: SparkSession, folder: Location, stream: bool = F
     )
 
 
+def read_delivery(spark: SparkSession, path: Location) -> DataFrame:
+    """One file, or all files below a folder whatever they are called, with their whole paths."""
+    if not StoragePath(spark, path).exists():
+        raise FileNotFoundError(f"Nothing was delivered at {path}")
+    literal_path = re.sub(r"[][*?{}\\]", r"\\\g<0>", str(path))
+    files = spark.read.load(literal_path, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.col("path").alias("file_path"), "content")
+
+
 def extract_files(files: DataFrame, entity: str | None = None) -> DataFrame:
     """The extracts among the files, with `extract_date`, `entity`, `run_id` and `stamp` added.
 
@@ -55,23 +64,31 @@ def extract_files(files: DataFrame, entity: str | None = None) -> DataFrame:
 def parse_flat_files(
     files: DataFrame, name: str, header: Sequence[str] | None = None
 ) -> ParsedFiles:
-    """Read the files `inbox/<name>.<piece>.csv` that have this header, as all-text records.
+    """Read the files `inbox/<name>.csv` and `inbox/<name>.<piece>.csv`; see `parse_delivery`."""
+    prefix, path = f"inbox/{name}.", F.col("file_path")
+    is_piece = path.startswith(prefix) & path.rlike(rf"\A{re.escape(prefix)}(\d+\.)?csv\z")
+    return parse_delivery(files.where(is_piece), header)
+
+
+def parse_delivery(files: DataFrame, header: Sequence[str] | None = None) -> ParsedFiles:
+    """Read the flat files that have this header as all-text records, and reject the others.
 
     Without a given header, the most common one among the files counts. Columns are named after
     it: `Custom Form Id` becomes `custom_form_id`.
     """
-    prefix, path = f"inbox/{name}.", F.col("file_path")
-    pieces = files.where(path.startswith(prefix) & path.rlike(rf"\A{re.escape(prefix)}\d+\.csv\z"))
-    header = header or _most_common_header(pieces)
-    fields = {"_".join(re.findall(r"\w+", title.lower())): column for title in header}
+    header = header or _most_common_header(files)
+    names = ("_".join(re.findall(r"\w+", (title or "").lower())) for title in header)
+    fields = {name or f"column_{number}": column for number, name in enumerate(names, 1)}
     if len(fields) != len(header):
         raise ValueError(f"The header {list(header)} repeats a column name")
-    return StrictReader(fields, FLAT_FILE, header).parse(pieces)
+    return StrictReader(fields, FLAT_FILE, header).parse(files)
 
 
 def _most_common_header(files: DataFrame) -> list[str]:
-    headers = files.where(F.length("content") > 0).groupBy(header_names().alias("names")).count()
-    most_common = headers.orderBy(F.desc("count"), F.desc(F.size("names")), "names").first()
+    """Empty files have none, and neither have web pages that came in place of the data."""
+    headers = files.groupBy(FLAT_FILE.header().alias("names")).count()
+    usable = headers.where(F.array_join("names", "").rlike(r"\A\s*+[^<]"))
+    most_common = usable.orderBy(F.desc("count"), F.desc(F.size("names")), "names").first()
     if most_common is None:
-        raise ValueError("There is no file to take a header from")
+        raise ValueError("No delivered file starts with a header")
     return most_common.names

@@ -5,6 +5,7 @@ before each backslash and quote. A null is a bare empty field, which keeps it ap
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockhand.functions.columns import column
-from dockhand.runtime import Schema, measured
+from dockhand.runtime import Schema, as_struct, measured
 from dockhand.storage import Location
 
-# monotonically_increasing_id keeps a row's position within its partition in this many low bits.
-_POSITION_BITS = 33
+# A file with line breaks in its values is read by one task, so files are kept to this many records.
+# It is a power of two, since monotonically_increasing_id counts rows in its low bits.
+RECORDS_PER_FILE = 1 << 20
 
 # The types that could not be read back from their printed form.
 _UNPRINTABLE_TYPES = (T.BinaryType, T.ArrayType, T.MapType, T.StructType)
@@ -37,7 +39,7 @@ class ExtractFormat:
         """Write rows as part files in a new folder, and return their number.
 
         Spark's CSV writer cannot quote everything but nulls, so records are written as text, and
-        the first row of each partition brings the header along. A leading placeholder row leaves a
+        the first row of each file brings the header along. A leading placeholder row leaves a
         header-only file even when there are no rows.
         """
         counted, observation = measured(rows, rows=F.count("*"))
@@ -45,14 +47,27 @@ class ExtractFormat:
         lines = placeholder.union(counted.select(self._record(rows.schema)))
 
         header = self.delimiter.join(map(_quoted, rows.columns))
-        first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), _POSITION_BITS)
-        header_if_first = F.when(F.monotonically_increasing_id() == first_id, header)
+        header_if_first = F.when(F.monotonically_increasing_id() % RECORDS_PER_FILE == 0, header)
         writer = lines.select(F.concat_ws("\n", header_if_first, "line").alias("text")).write
-        writer.options(compression=self.compression, maxRecordsPerFile=0).text(str(folder))
+        writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(str(folder), self.compression)
         return observation.get["rows"]
 
     def read(self, spark: SparkSession, schema: Schema, *folders: Location) -> DataFrame:
         """Load files by position into the declared schema. A malformed record fails the job."""
+        return self._read(spark, schema, folders, mode="FAILFAST")
+
+    def read_noting_damage(
+        self, spark: SparkSession, schema: Schema, folder: Location
+    ) -> DataFrame:
+        """Like `read`, but a malformed record only has the path of its file in `damaged_file`."""
+        widened = T.StructType([*as_struct(schema), T.StructField("damaged_file", T.StringType())])
+        rows = self._read(spark, widened, [folder], columnNameOfCorruptRecord="damaged_file")
+        path = F.when(F.isnotnull("damaged_file"), rows.metadataColumn("_metadata")["file_path"])
+        return rows.withColumn("damaged_file", path)
+
+    def _read(
+        self, spark: SparkSession, schema: Schema, folders: Sequence[Location], **options: str
+    ) -> DataFrame:
         return spark.read.csv(
             [str(folder) for folder in folders],
             schema=schema,
@@ -62,7 +77,7 @@ class ExtractFormat:
             multiLine=True,
             # The default null marker is empty text, which would turn `""` into null as well.
             nullValue=uuid.uuid4().hex,
-            mode="FAILFAST",
+            **options,
         )
 
     def _record(self, schema: T.StructType) -> Column:

@@ -2,8 +2,9 @@
 
     <entity>/extract_date=2025-01-01/run=3/attempt=<id>/part-*
 
-An attempt counts once its manifest is written, and then replaces every earlier attempt of the same
-entity and run, whatever their dates. Replaced attempts stay on storage but are never read.
+An attempt replaces all earlier ones of its entity and run, whatever their dates. Those stay on
+storage as `_replaced-<id>`, and an unfinished one is `_draft-<id>`. Spark, Hive and their like skip
+such names, so a plain CSV read of an entity's folder gets every row once.
 """
 
 from __future__ import annotations
@@ -65,14 +66,19 @@ class LandingArea:
     def draft(self, entity: str, extract_date: date, run_id: int, rows: DataFrame) -> Batch:
         """Write the stamped files of a new attempt, which nobody sees until it is published."""
         stamped, attempt = stamp_run(rows, run_id), rising_id()
-        folder = self._attempt_folder(entity, extract_date, run_id, attempt)
+        folder = self._run_folder(entity, extract_date, run_id) / f"_draft-{attempt}"
         count = self.extract_format.write(stamped, folder)
         return Batch(
             entity, extract_date, run_id, attempt, count, stamped.schema, self.extract_format
         )
 
     def publish(self, batch: Batch) -> Batch:
-        (self.folder_of(batch) / MANIFEST).create_json(batch.to_json())
+        earlier = (self.folder / batch.entity).glob(f"*/run={batch.run_id}/attempt=*")
+        draft = self.folder_of(batch).parent / f"_draft-{batch.attempt}"
+        (draft / MANIFEST).create_json(batch.to_json())
+        draft.move_to(self.folder_of(batch))
+        for folder in earlier:
+            folder.move_to(folder.parent / folder.name.replace("attempt=", "_replaced-"))
         return batch
 
     def batches(self, entity: str) -> list[Batch]:
@@ -87,9 +93,7 @@ class LandingArea:
 
     def superseded(self, entity: str) -> list[StoragePath]:
         """The folders of replaced attempts, for a retention job to clear."""
-        current = {batch.attempt for batch in self.batches(entity)}
-        replaced = (batch for batch in self._attempts(entity) if batch.attempt not in current)
-        return [self.folder_of(batch) for batch in replaced]
+        return (self.folder / entity).glob("*/run=*/_replaced-*")
 
     def read(self, batches: Iterable[Batch]) -> DataFrame:
         """The typed rows of one or more batches, with one scan for each layout among them."""
@@ -103,10 +107,11 @@ class LandingArea:
         )
 
     def folder_of(self, batch: Batch) -> StoragePath:
-        return self._attempt_folder(batch.entity, batch.extract_date, batch.run_id, batch.attempt)
+        run_folder = self._run_folder(batch.entity, batch.extract_date, batch.run_id)
+        return run_folder / f"attempt={batch.attempt}"
 
-    def _attempt_folder(self, entity: str, day: date, run_id: int, attempt: int) -> StoragePath:
-        return self.folder / f"{entity}/extract_date={day}/run={run_id}/attempt={attempt}"
+    def _run_folder(self, entity: str, day: date, run_id: int) -> StoragePath:
+        return self.folder / f"{entity}/extract_date={day}/run={run_id}"
 
     def _attempts(self, entity: str) -> list[Batch]:
         manifests = (self.folder / entity).glob(f"extract_date=*/run=*/attempt=*/{MANIFEST}")

@@ -16,7 +16,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +27,8 @@ from dockhand.storage import StoragePath
 
 MANIFEST = "_published.json"
 
-IDS_PER_RANGE = 10_000_000
-BUCKETS = 4096
+IDS_PER_RANGE = 4096
+BUCKETS = 16_384
 
 
 @dataclasses.dataclass(frozen=True)
@@ -144,54 +144,75 @@ class BucketedTable(StoredTable):
 
     A bucket holds a range of `ids_per_range` neighbouring values of the whole number `key`. Changes
     cluster among recent ids, so they touch few ranges. Ranges are folded into BUCKETS folders,
-    which bounds every list of buckets; size them so that the table will not have many more.
+    which bounds every list of buckets. A table with many more ranges than that is better served
+    by wider ones.
     """
 
     def __init__(self, folder: StoragePath, key: ColumnOrName, ids_per_range: int = IDS_PER_RANGE):
         super().__init__(folder)
         self._ids_per_range = ids_per_range
-        id_range = F.floor(F.coalesce(column(key), F.lit(0)) / ids_per_range)
-        self.bucket = F.pmod(id_range, F.lit(BUCKETS))
+        self._id = F.coalesce(column(key), F.lit(0))
+        self.bucket = F.pmod(F.floor(self._id / ids_per_range), F.lit(BUCKETS))
 
     def buckets_of(self, rows: DataFrame) -> list[str]:
         return [str(row[0]) for row in rows.select(self.bucket).distinct().collect()]
 
-    def in_buckets(self, buckets: Iterable[str]) -> Column:
-        return self.bucket.isin([int(bucket) for bucket in buckets])
-
     def read_buckets(self, buckets: Iterable[str], schema: Schema) -> DataFrame:
-        parts = self._current_parts()
-        return self._read_parts((parts[bucket] for bucket in buckets if bucket in parts), schema)
+        return self._read_parts(self._parts_in(buckets).values(), schema)
 
     def replace_buckets(self, buckets: Sequence[str], rows: DataFrame, **notes: Any) -> Version:
         """Replace these buckets by `rows`, all of which must belong to them."""
-        name = self._next_version_name()
-        bucketed = rows.withColumn("_bucket", self.bucket).hint("rebalance", "_bucket")
-        rows_written = self._write(bucketed, name, "_bucket")
-        written = {
-            folder.name.removeprefix("_bucket="): f"{name}/{folder.name}"
-            for folder in (self.folder / name).glob("_bucket=*")
-        }
-        if strays := sorted(written.keys() - set(buckets)):
+        return self.publish(self.draft_buckets(buckets, rows, **notes))
+
+    def draft_buckets(self, buckets: Sequence[str], rows: DataFrame, **notes: Any) -> Version:
+        draft = self._draft_in_buckets(rows, notes)
+        if strays := sorted(draft.parts.keys() - set(buckets)):
             raise ValueError(f"Rows belong to buckets that are not being replaced: {strays}")
-        parts = self._current_parts()
-        kept = {bucket: parts[bucket] for bucket in parts.keys() - set(buckets)}
-        notes["ids_per_range"] = self._ids_per_range
-        return self.publish(Version(name, rows.schema, kept | written, rows_written, notes))
+        parts, replaced = self._current_parts(), self._parts_in(buckets)
+        kept = {name: part for name, part in parts.items() if name not in replaced}
+        return dataclasses.replace(draft, parts=kept | draft.parts)
+
+    def add(self, rows: DataFrame) -> Version:
+        """Add rows to their buckets, all or none, without rewriting earlier ones."""
+        draft = self._draft_in_buckets(rows, {})
+        added = {f"{bucket}/{draft.name}": part for bucket, part in draft.parts.items()}
+        return self.publish(dataclasses.replace(draft, parts=self._current_parts() | added))
 
     def merge(
         self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> list[str]:
-        """Stack the changes on the stored rows of their buckets, and keep what `resolve` returns.
+        """Stack the changes on the stored rows of their keys, and keep what `resolve` returns.
 
-        The changes are read twice. The result lists the buckets that were rewritten.
+        The result lists the buckets of the changes, which are read several times. Those to which
+        they bring nothing new, as late and repeated rows mostly do not, are not rewritten.
         """
-        buckets = self.buckets_of(changes)
-        if buckets:
-            stacked = self.read_buckets(buckets, changes.schema).unionByName(changes)
-            self.replace_buckets(buckets, resolve(stacked), **notes)
+        buckets = changed = self.buckets_of(changes)
+        if self._parts_in(buckets):
+            stored = self.read_buckets(buckets, changes.schema)
+            ids = changes.select(self._id.alias("_id")).distinct()
+            known = stored.join(ids, self._id == F.col("_id"), "left_semi")
+            changed = self.buckets_of(resolve(known.unionByName(changes)).subtract(known))
+        if changed:
+            news = changes.where(self.bucket.isin([int(bucket) for bucket in changed]))
+            stacked = self.read_buckets(changed, changes.schema).unionByName(news)
+            self.replace_buckets(changed, resolve(stacked), **notes)
         return buckets
 
+    def _draft_in_buckets(self, rows: DataFrame, notes: Mapping[str, Any]) -> Version:
+        name = self._next_version_name()
+        bucketed = rows.withColumn("_bucket", self.bucket).hint("rebalance", "_bucket")
+        rows_written = self._write(bucketed, name, "_bucket")
+        parts = {
+            folder.name.removeprefix("_bucket="): f"{name}/{folder.name}"
+            for folder in (self.folder / name).glob("_bucket=*")
+        }
+        notes = {**notes, "ids_per_range": self._ids_per_range}
+        return Version(name, rows.schema, parts, rows_written, notes)
+
+    def _parts_in(self, buckets: Iterable[str]) -> dict[str, str]:
+        wanted, parts = set(buckets), self._current_parts()
+        return {name: part for name, part in parts.items() if name.partition("/")[0] in wanted}
+
     def _current_parts(self) -> Mapping[str, str]:
         version = self.current()
         if version and version.notes.get("ids_per_range") != self._ids_per_range:
@@ -221,13 +242,6 @@ class AppendLog:
             file = self.folder / f"part-{uuid.uuid4().hex}.parquet"
             file.create(content.getvalue().to_pybytes())
 
-    def last(self, order: str, where: Column | None = None) -> Row | None:
-        """The row with the greatest value in the column `order`, among those that qualify."""
-        if not self.folder.exists():
-            return None
-        rows = self.read() if where is None else self.read().where(where)
-        return rows.orderBy(F.desc(order)).first()
-
     def read(self) -> DataFrame:
         spark = self.folder.spark
         if not self.folder.exists():

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockhand.functions.text import first_line, repair_utf8
 from dockhand.operators.joins import lookup
@@ -26,6 +27,15 @@ FILE_BYTES_SETTING = "spark.dockhand.csv.maxFileBytes"
 DEFAULT_FILE_BYTES = 8 << 20
 RECORDS_PER_PIECE = 1000
 
+# Why a file is rejected. Where several reasons apply, the first of them is given.
+REASONS = EMPTY, OTHER_HEADER, BROKEN_QUOTING, WRONG_WIDTH, UNREADABLE = (
+    "empty file",
+    "unexpected header",
+    "broken quoting",
+    "wrong number of fields",
+    "unreadable value",
+)
+
 # A file's fields in order: each name with the function that types its text, or gives null.
 Fields = Mapping[str, Callable[[Column], Column]]
 
@@ -45,6 +55,24 @@ class Dialect:
         further_fields = "*+" if width is None else f"{{{width - 1}}}+"
         return f"{self.field}(?:,{self.field}){further_fields}"
 
+    def value(self, field: Column) -> Column:
+        """A well-formed field without its quoting."""
+        inside = field.substr(F.lit(2), F.length(field) - 2)
+        unescaped = F.regexp_replace(inside, f"(?s){re.escape(self.escape)}(.)", "$1")
+        return (
+            F.when(field.isin(*self.null_fields), None)
+            .when(~field.startswith('"'), field)
+            .when(inside.contains(self.escape), unescaped)
+            .otherwise(inside)
+        )
+
+    def header(self) -> Column:
+        """The first line of a file's `content`, read like a record; no names if it is none."""
+        line = F.regexp_replace(_header_line(), r"\A\uFEFF", "")
+        fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({self.field})"))
+        is_record = line.rlike(rf"\A{self.record()}\z")
+        return F.when(is_record, F.transform(fields, self.value)).otherwise(F.array())
+
 
 EXTRACT = Dialect(
     field=r'(?:"(?:[^"\\]++|\\.)*+")?+',
@@ -84,8 +112,11 @@ class ParsedFiles:
 
 def header_names() -> Column:
     """The names in the header of a file's `content`: its first line split at commas, unquoted."""
-    header = repair_utf8(first_line(F.col("content").cast("string")))
-    return F.split(F.replace(header, F.lit('"')), ",")
+    return F.split(F.replace(_header_line(), F.lit('"')), ",")
+
+
+def _header_line() -> Column:
+    return repair_utf8(first_line(F.col("content").cast("string")))
 
 
 @dataclass(frozen=True)
@@ -104,15 +135,19 @@ class StrictReader:
         unless_large = F.when(~is_large, F.col("content"))
         marked = files.withColumns({"large": is_large, "content": unless_large})
         rows, seen = materialize_measured(
-            self.parse_each(spread(marked), with_records).rows, any_large=F.bool_or("large")
+            self._parse_each(spread(marked), with_records).rows, any_large=F.bool_or("large")
         )
         parts = [rows.where(~F.col("large")).drop("large")]
         if seen["any_large"]:
             parts += self._parse_in_pieces(files.where(is_large), with_records)
         return ParsedFiles(union_all(parts))
 
-    def parse_each(self, files: DataFrame, with_records: bool = True) -> ParsedFiles:
-        """Parse every file in one piece. This is lazy and keeps no state, so it suits streams."""
+    def schema_for(self, files: DataFrame) -> StructType:
+        """The schema of the rows that `parse` gives, without reading anything."""
+        return self._parse_each(files, with_records=True).rows.schema
+
+    def _parse_each(self, files: DataFrame, with_records: bool) -> ParsedFiles:
+        """Parse every file in one piece."""
         stages = {
             "text": repair_utf8("content"),
             "defect": self._defect(F.col("text")),
@@ -141,9 +176,9 @@ class StrictReader:
     def _parse_in_pieces(self, files: DataFrame, with_records: bool) -> list[DataFrame]:
         """The verdict rows and the record rows. A file is sound if all its pieces are."""
         pieces = self._pieces(files).repartition("file_path", "piece")
-        rows = self.parse_each(pieces, with_records).rows
+        rows = self._parse_each(pieces, with_records).rows
         parsed = ParsedFiles(materialize(rows.drop("content")))
-        first_reason = F.min_by("reason", F.when(F.col("reason").isNotNull(), F.col("piece")))
+        first_reason = F.min_by("reason", F.array_position(F.lit(list(REASONS)), F.col("reason")))
         verdicts = materialize(
             parsed.verdicts()
             .groupBy("file_path")
@@ -180,31 +215,20 @@ class StrictReader:
             line_end = self.dialect.record_break
             return text.rlike(rf"(?s)\A[^\r\n]*+(?:{line_end}(?!\z){record})*+(?:{line_end})?\z")
 
-        defect = F.when(text == "", "empty file")
+        defect = F.when(text == "", EMPTY)
         if self.header is not None:
-            defect = defect.when(header_names() != F.lit(list(self.header)), "unexpected header")
+            defect = defect.when(self.dialect.header() != F.lit(list(self.header)), OTHER_HEADER)
         return (
             defect.when(consists_of(self.dialect.record(len(self.fields))), None)
-            .when(consists_of(self.dialect.record()), "wrong number of fields")
-            .otherwise("broken quoting")
+            .when(consists_of(self.dialect.record()), WRONG_WIDTH)
+            .otherwise(BROKEN_QUOTING)
         )
 
     def _values(self, text: Column) -> Column:
         """All values of a well-formed file in one array, without their quoting."""
         dialect = self.dialect
         next_field = rf"(?s)\G(?:\A[^\r\n]*+)?+(?:,|{dialect.record_break}(?!\z))({dialect.field})"
-
-        def value(field: Column) -> Column:
-            inside = field.substr(F.lit(2), F.length(field) - 2)
-            unescaped = F.regexp_replace(inside, f"(?s){re.escape(dialect.escape)}(.)", "$1")
-            return (
-                F.when(field.isin(*dialect.null_fields), None)
-                .when(~field.startswith('"'), field)
-                .when(inside.contains(dialect.escape), unescaped)
-                .otherwise(inside)
-            )
-
-        return F.transform(F.regexp_extract_all(text, F.lit(next_field)), value)
+        return F.transform(F.regexp_extract_all(text, F.lit(next_field)), dialect.value)
 
     def _typed_records(self, values: Column) -> Column:
         def record(start: Column) -> Column:
@@ -227,7 +251,7 @@ class StrictReader:
             return reduce(operator.or_, losses)
 
         any_loss = F.array_contains(F.transform(records, lost_a_value), True)
-        return F.when(any_loss, "unreadable value")
+        return F.when(any_loss, UNREADABLE)
 
 
 def _with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -6,6 +6,9 @@ import json
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, cached_property
 from typing import Any
 
@@ -14,6 +17,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BRIEF_SCRATCH: ContextVar[StoragePath | None] = ContextVar("brief_scratch", default=None)
+
 
 class StoragePath:
     """A file or folder. Only listings and small control files go through it, never table rows."""
@@ -52,6 +57,10 @@ class StoragePath:
         uris = sorted(match.getPath().toString() for match in matches)
         return [StoragePath(self.spark, uri) for uri in uris]
 
+    def names(self) -> list[str]:
+        """The names of what lies in this folder, sorted, without hidden or unfinished files."""
+        return [path.name for path in self.glob("[!._]*")]
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -105,7 +114,12 @@ Location = str | os.PathLike | StoragePath
 
 
 def scratch_folder(spark: SparkSession) -> StoragePath:
-    """An unused path in the shared checkpoint folder, valid until the application ends."""
+    """An unused path in the shared checkpoint folder.
+
+    It is valid until the application ends, or an enclosing `brief_scratch` does.
+    """
+    if brief := _BRIEF_SCRATCH.get():
+        return brief / uuid.uuid4().hex
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -116,6 +130,18 @@ def scratch_folder(spark: SparkSession) -> StoragePath:
     return StoragePath(spark, _application_folder(context, shared)) / uuid.uuid4().hex
 
 
+@contextmanager
+def brief_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes when it ends, for jobs that run for ever."""
+    folder = scratch_folder(spark)
+    token = _BRIEF_SCRATCH.set(folder)
+    try:
+        yield
+    finally:
+        _BRIEF_SCRATCH.reset(token)
+        folder.remove()
+
+
 @cache
 def _application_folder(context: SparkContext, shared: str) -> str:
     return StoragePath(SparkSession.active(), shared).new_temporary_folder().uri

@@ -10,8 +10,8 @@ from dockhand.monitoring.messages import is_error
 from dockhand.operators.sessions import session_slots, slot_of
 from dockhand.plans.audit import JOB_EVENTS, MESSAGES
 from dockhand.plans.job_log import Event, id_if_named, with_upper_names
-from dockhand.runtime import materialize, materialize_measured
-from dockhand.sources.stored import IDS_PER_RANGE
+from dockhand.runtime import as_struct, materialize, materialize_measured
+from dockhand.sources.stored import BUCKETS, IDS_PER_RANGE
 from dockhand.storage import Location
 from dockhand.streaming.job import StreamingJob
 
@@ -39,7 +39,7 @@ class StalledJobs(StreamingJob):
         super().__init__(spark, folder)
         self._patience = patience
         self._jobs = self._bucketed_table("jobs", "job_id", ids_per_range)
-        self._unfinished = self._table("unfinished")
+        self._unfinished = self._bucketed_table("unfinished", "job_id", ids_per_range)
 
     def apply(self, batch: DataFrame) -> None:
         events = with_upper_names(batch).select(
@@ -54,38 +54,38 @@ class StalledJobs(StreamingJob):
         )
         news, seen = materialize_measured(_job_states(events), clock=F.max("last_seen"))
         touched = self._jobs.merge(news, _job_states)
-        clock = self._advanced_clock(seen["clock"])
+        version = self._unfinished.current()
+        stored_clock = datetime.fromisoformat(version.notes["clock"]) if version else None
+        clock = max(filter(None, (stored_clock, seen["clock"])), default=None)
         if clock is None:
             return
-        # The clock moves for all jobs, but only the unfinished ones need another look.
-        earlier = self._unfinished.read(if_missing=self._UNFINISHED).drop("is_stalled")
-        updated = self._jobs.read_buckets(touched, news.schema).where(~F.col("has_ended"))
-        unfinished = earlier.where(~self._jobs.in_buckets(touched)).union(
-            updated.select(*earlier.columns).dropna(subset=["last_seen"])
+        # The clock moves for all jobs, but can only raise alerts where some are still running.
+        ranges = sorted({*touched, *(version.notes["running"] if version else ())})
+        unfinished = (
+            self._jobs.read_buckets(ranges, news.schema)
+            .where(~F.col("has_ended") & F.isnotnull("last_seen"))
+            .withColumn("is_stalled", F.col("last_seen") < moment(clock - self._patience))
+            .select(*as_struct(self._UNFINISHED).names)
         )
-        is_stalled = F.col("last_seen") < moment(clock - self._patience)
-        self._unfinished.replace(unfinished.withColumn("is_stalled", is_stalled), clock=str(clock))
+        running = self._unfinished.buckets_of(unfinished.where(~F.col("is_stalled")))
+        self._unfinished.replace_buckets(ranges, unfinished, clock=str(clock), running=running)
 
     def result(self) -> DataFrame:
         return self._unfinished.read(self._UNFINISHED).where("is_stalled").drop("is_stalled")
 
-    def _advanced_clock(self, batch_clock: datetime | None) -> datetime | None:
-        version = self._unfinished.current()
-        stored_clock = datetime.fromisoformat(version.notes["clock"]) if version else None
-        return max(filter(None, (stored_clock, batch_clock)), default=None)
-
 
 class ErrorBursts(StreamingJob):
     """Groups each entity's distinct error messages into incidents, ended by a `quiet` period.
 
     A late message can extend a burst or join two, so messages are kept, as fingerprints by period.
-    A batch recomputes only the stretch of time that it can affect.
+    A burst is stored in every period that it spans, so a batch finds the bursts that it can affect
+    by opening its own periods, and recomputes only those.
     """
 
     input_schema = MESSAGES
     _BURSTS = (
         "entity string, first_error timestamp_ntz, last_error timestamp_ntz, errors bigint,"
-        " runs bigint"
+        " runs bigint, period bigint"
     )
 
     def __init__(
@@ -93,13 +93,12 @@ class ErrorBursts(StreamingJob):
         spark: SparkSession,
         folder: Location,
         quiet: timedelta = timedelta(minutes=10),
-        days_per_period: int = 90,
+        days_per_period: int = 7,
     ):
         super().__init__(spark, folder)
-        self._quiet = quiet
-        day_number = F.unix_date(day_of("time"))
-        self._errors = self._bucketed_table("errors", day_number, days_per_period)
-        self._bursts = self._table("bursts")
+        self._quiet, self._days_per_period = quiet, days_per_period
+        self._errors = self._bucketed_table("errors", self._period(F.col("time")), ids_per_range=1)
+        self._bursts = self._bucketed_table("bursts", "period", ids_per_range=1)
 
     def apply(self, batch: DataFrame) -> None:
         errors = batch.where(is_error()).select(
@@ -108,42 +107,32 @@ class ErrorBursts(StreamingJob):
             "runid",
             _fingerprint("target_table", "message_stage", "message_type", "message_desc"),
         )
+        errors = materialize(errors)
         if not self._errors.merge(errors, lambda stacked: stacked.distinct()):
             return
-        bursts = self.result()
-        stretches = materialize(self._affected_stretches(errors, bursts))
-        days = stretches.select(F.explode(F.sequence(day_of("start"), day_of("end"))).alias("time"))
-        stored = self._errors.read_buckets(self._errors.buckets_of(days), errors.schema)
-
-        def within_stretch(time: str) -> Column:
-            is_inside = F.col(time).between(F.col("start"), F.col("end"))
-            return (F.col("entity") == F.col("affected")) & is_inside
-
-        recomputed = self._bursts_of(stored.join(stretches, within_stretch("time"), "left_semi"))
-        kept = bursts.join(stretches, within_stretch("first_error"), "left_anti")
-        self._bursts.replace(kept.unionByName(recomputed))
+        reach = self._periods(F.col("time") - self._quiet, F.col("time") + self._quiet)
+        near = self._bursts.buckets_of(errors.select(F.explode(reach).alias("period")))
+        spanned = self._periods(F.col("first_error"), F.col("last_error"))
+        affected = self._bursts.read_buckets(near, self._BURSTS)
+        periods = self._bursts.buckets_of(affected.withColumn("period", F.explode(spanned)))
+        periods = sorted({*near, *periods})
+
+        # These periods hold the whole of every burst that touches a near one, but not of others.
+        is_near = F.exists(spanned, lambda period: F.pmod(period, BUCKETS).isin([*map(int, near)]))
+        bursts = self._bursts_of(self._errors.read_buckets(periods, errors.schema))
+        recomputed = bursts.where(is_near).withColumn("period", F.explode(spanned))
+        kept = self._bursts.read_buckets(periods, self._BURSTS).where(~is_near)
+        self._bursts.replace_buckets(periods, kept.unionByName(recomputed))
 
     def result(self) -> DataFrame:
-        return self._bursts.read(if_missing=self._BURSTS)
+        bursts = self._bursts.read(if_missing=self._BURSTS)
+        return bursts.where(F.col("period") == self._period(F.col("first_error"))).drop("period")
 
-    def _affected_stretches(self, errors: DataFrame, bursts: DataFrame) -> DataFrame:
-        """Per `affected` entity, the span of its new errors and of the bursts within reach."""
-        spans = errors.groupBy(F.col("entity").alias("affected")).agg(
-            F.min("time").alias("start"), F.max("time").alias("end")
-        )
-        in_reach = (
-            (F.col("entity") == F.col("affected"))
-            & (F.col("last_error") >= F.col("start") - self._quiet)
-            & (F.col("first_error") <= F.col("end") + self._quiet)
-        )
-        return (
-            spans.join(bursts, in_reach, "left")
-            .groupBy("affected")
-            .agg(
-                F.min(F.least("start", "first_error")).alias("start"),
-                F.max(F.greatest("end", "last_error")).alias("end"),
-            )
-        )
+    def _period(self, time: Column) -> Column:
+        return F.floor(F.unix_date(day_of(time)) / self._days_per_period)
+
+    def _periods(self, start: Column, end: Column) -> Column:
+        return F.sequence(self._period(start), self._period(end))
 
     def _bursts_of(self, errors: DataFrame) -> DataFrame:
         slots = session_slots(errors, ["entity"], "time", self._quiet)

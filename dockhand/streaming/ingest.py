@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from dockhand.exchange.vendor_extracts import FIELDS, VENDORS
 from dockhand.functions.columns import total
 from dockhand.functions.times import day_of
-from dockhand.runtime import small_table
+from dockhand.operators.joins import without
+from dockhand.runtime import materialize, small_table
 from dockhand.sources.delivered import extract_files
 from dockhand.sources.strict_csv import ParsedFiles, StrictReader
 from dockhand.storage import Location
@@ -17,39 +17,36 @@ from dockhand.streaming.job import StreamingJob
 class ExtractIngest(StreamingJob):
     """Appends each sound vendor extract to a typed table, and keeps a tally per landed batch.
 
-    The job is two queries. The first parses files into Spark's file sink, whose own log makes each
-    file count exactly once. The second follows that sink and recounts the days that it added to.
+    Parsed files are stored by the day of their stamp. A file that is already there is passed over,
+    so each counts exactly once. Large files are parsed in pieces, by many tasks.
     """
 
     input_schema = "file_path string, modified_at timestamp_ntz, content binary"
     _TALLY = (
-        "day date, run_id int, stamp timestamp_ntz, files_loaded bigint, files_rejected bigint,"
+        "run_id int, stamp timestamp_ntz, files_loaded bigint, files_rejected bigint,"
         " records bigint, vendors bigint, newest_change timestamp_ntz"
     )
 
     def __init__(self, spark: SparkSession, folder: Location):
         super().__init__(spark, folder)
-        self._parsed_folder = self.folder / "parsed"
+        self._parsed = self._bucketed_table("parsed", F.unix_date(day_of("stamp")), ids_per_range=1)
         self._tally = self._table("tally")
-
-    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        parsed = _parsed(stream)
-        sink = parsed.writeStream.format("parquet").option("path", str(self._parsed_folder))
-        parsing = self._start(sink.partitionBy("day"), "parsing_progress", every)
-        if every is None:
-            parsing.awaitTermination()
-        appended = self.spark.readStream.schema(parsed.schema).parquet(str(self._parsed_folder))
-        counting = appended.writeStream.foreachBatch(self._on_batch)
-        return [parsing, self._start(counting, "progress", every)]
+        no_files = extract_files(small_table(spark, [], self.input_schema), VENDORS)
+        self._schema = StrictReader(FIELDS).schema_for(no_files)
 
     def apply(self, batch: DataFrame) -> None:
-        """Recount the calendar days to which a batch of parsed rows belongs."""
-        days = [row.day for row in batch.select("day").distinct().collect()]
-        is_touched = F.col("day").isin(days)
+        """Store a batch's new files, and recount the landed batches to which its files belong."""
+        files = extract_files(batch, VENDORS)
+        touched = materialize(files.select("run_id", "stamp").distinct())
+        if not (days := self._parsed.buckets_of(touched)):
+            return
+        known = ParsedFiles(self._parsed.read_buckets(days, self._schema)).verdicts()
+        unseen = without(files, "file_path", materialize(known.select("file_path")), "file_path")
+        self._parsed.add(StrictReader(FIELDS).parse(unseen).rows)
+
         recounted = (
-            self._stored()
-            .rows.where(is_touched)
-            .groupBy("day", "run_id", "stamp")
+            self._parsed.read_buckets(days, self._schema)
+            .groupBy("run_id", "stamp")
             .agg(
                 F.count("records").alias("files_loaded"),
                 F.count("reason").alias("files_rejected"),
@@ -58,26 +55,16 @@ class ExtractIngest(StreamingJob):
                 F.max("record.date_last_modified").alias("newest_change"),
             )
         )
-        kept = self._tally.read(if_missing=self._TALLY).where(~is_touched)
-        self._tally.replace(kept.unionByName(recounted))
+        kept = self.result().join(touched, touched.columns, "left_anti")
+        self._tally.replace(kept.unionByName(recounted.join(touched, touched.columns, "left_semi")))
 
     def result(self) -> DataFrame:
-        return self._tally.read(if_missing=self._TALLY).drop("day")
+        return self._tally.read(if_missing=self._TALLY)
 
     def records(self) -> DataFrame:
         """The typed table: every record loaded so far, with the path of its file."""
-        return self._stored().records("file_path")
+        return ParsedFiles(self._parsed.read(if_missing=self._schema)).records("file_path")
 
     def quarantine(self) -> DataFrame:
         """The rejected files, with their reasons and contents."""
-        return self._stored().rejected()
-
-    def _stored(self) -> ParsedFiles:
-        if not self._parsed_folder.glob("day=*"):
-            return ParsedFiles(_parsed(small_table(self.spark, [], self.input_schema)))
-        return ParsedFiles(self.spark.read.parquet(str(self._parsed_folder)))
-
-
-def _parsed(files: DataFrame) -> DataFrame:
-    parsed = StrictReader(FIELDS).parse_each(extract_files(files, VENDORS))
-    return parsed.rows.withColumn("day", day_of("stamp"))
+        return ParsedFiles(self._parsed.read(if_missing=self._schema)).rejected()

@@ -9,12 +9,12 @@ from abc import ABC, abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from dockhand.functions.columns import ColumnOrName
 from dockhand.runtime import as_struct
 from dockhand.sources.stored import BucketedTable, StoredTable
-from dockhand.storage import Location, StoragePath
+from dockhand.storage import Location, StoragePath, brief_scratch
 
 
 class StreamingJob(ABC):
@@ -37,19 +37,23 @@ class StreamingJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(str(inbox))
 
-    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def inputs(self, inbox: Location) -> list[DataFrame]:
+        """The streams that the job takes, where all of them arrive in one folder."""
+        return [self.watch(inbox)]
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress, and look for new rows `every` so often (`5 minutes`).
 
-        Without an interval, the job's queries stop by themselves once all arrivals are processed.
+        Without an interval, the query stops by itself once all arrivals are processed.
         """
-        declared = stream.select(*as_struct(self.input_schema).names)
-        writer = declared.writeStream.foreachBatch(self._on_batch)
-        return [self._start(writer, "progress", every)]
+        declared = self._combined(*streams).select(*as_struct(self.input_schema).names)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = declared.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
+        return writer.start(checkpointLocation=str(self.folder / "progress"))
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame) -> None:
         """Process what has arrived since the last time, and stop."""
-        for query in self.start(stream):
-            query.awaitTermination()
+        self.start(*streams).awaitTermination()
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -67,11 +71,12 @@ class StreamingJob(ABC):
         self._tables.append(table := BucketedTable(self.folder / name, key, ids_per_range))
         return table
 
+    def _combined(self, stream: DataFrame) -> DataFrame:
+        """The job's streams as one, with the columns of `input_schema`."""
+        return stream
+
     def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        self.apply(batch)
+        with brief_scratch(self.spark):
+            self.apply(batch)
         for table in self._tables:
             table.remove_own_superseded(self.reader_grace)
-
-    def _start(self, writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=str(self.folder / progress))

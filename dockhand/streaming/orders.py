@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from dockhand.functions.columns import total
 from dockhand.functions.times import month_of
 from dockhand.operators.filters import equal_to
-from dockhand.operators.joins import lookup
+from dockhand.operators.joins import matching, without
+from dockhand.operators.projection import union_all
 from dockhand.operators.versions import earliest, latest
-from dockhand.runtime import materialize, materialize_measured
+from dockhand.runtime import materialize
 from dockhand.sources.documents import (
     APPROVED,
     BILL,
@@ -105,9 +106,9 @@ class SubsidiarySpend(StreamingJob):
 class OrderBillMatch(StreamingJob):
     """Pairs each bill with its order, if the two were first seen within `tolerance` of each other.
 
-    Either side can arrive first, and an earlier version of either can undo a pair. A batch
-    therefore pairs again the id ranges of its own bills, and of the stored bills that name one of
-    its orders.
+    The job takes two streams, the orders and the bills. Either side can arrive first, and an
+    earlier version of either can undo a pair. A batch therefore pairs again its own bills, and the
+    stored bills that name one of its orders, which a table by order id finds.
     """
 
     input_schema = (
@@ -128,33 +129,50 @@ class OrderBillMatch(StreamingJob):
         self._tolerance = tolerance
         self._orders = self._bucketed_table("orders", "order_id", ids_per_range)
         self._pairs = self._bucketed_table("pairs", "bill_id", ids_per_range)
+        self._claims = self._bucketed_table("claims", "order_id", ids_per_range)
+
+    def inputs(self, inbox: Location) -> list[DataFrame]:
+        kinds = PURCHASE_ORDER, BILL
+        return [self.watch(inbox).where(equal_to(transaction_type=kind)) for kind in kinds]
 
     def apply(self, batch: DataFrame) -> None:
         orders = batch.where(equal_to(transaction_type=PURCHASE_ORDER)).select(
             F.col("transaction_id").alias("order_id"), F.col("visible_at").alias("order_seen")
         )
-        orders, ids = materialize_measured(
-            _first_sightings(orders), lowest=F.min("order_id"), highest=F.max("order_id")
-        )
-        self._orders.merge(orders, _first_sightings)
-
         bills = batch.where(equal_to(transaction_type=BILL)).select(
             F.col("transaction_id").alias("bill_id"),
             F.col("visible_at").alias("bill_seen"),
             "created_from_id",
         )
-        stored = self._pairs.read(if_missing=self._PAIRS).select(*bills.columns)
-        nearby = stored.where(F.col("created_from_id").between(ids["lowest"], ids["highest"]))
-        waiting = lookup(nearby, "created_from_id", orders, "order_id", {}, required=True)
-        touched = self._pairs.buckets_of(bills.union(waiting))
-        if touched:
-            known = self._pairs.read_buckets(touched, self._PAIRS).select(*bills.columns)
-            first_seen = materialize(earliest(known.union(bills), ["bill_id"], "bill_seen"))
-            self._pairs.replace_buckets(touched, self._paired(first_seen))
+        order_ranges = self._orders.merge(orders, _first_sightings)
+        claims = bills.select(F.col("created_from_id").alias("order_id"), "bill_id").dropna()
+        self._claims.merge(claims, lambda stacked: stacked.distinct())
+
+        nearby = self._claims.read_buckets(order_ranges, claims.schema)
+        waiting = matching(nearby, "order_id", orders, "order_id")
+        concerned = materialize(bills.select("bill_id").union(waiting.select("bill_id")))
+        stored = self._pairs.read_buckets(self._pairs.buckets_of(concerned), self._PAIRS)
+        known = matching(stored, "bill_id", concerned, "bill_id")
+        versions = known.select(*bills.columns).union(bills)
+        paired = self._paired(materialize(earliest(versions, ["bill_id"], "bill_seen")))
+        changes = materialize(paired.subtract(known))
+        if touched := self._pairs.buckets_of(changes):
+            stored = self._pairs.read_buckets(touched, self._PAIRS)
+            kept = without(stored, "bill_id", changes, "bill_id")
+            self._pairs.replace_buckets(touched, kept.union(changes))
 
     def result(self) -> DataFrame:
         return self._pairs.read(if_missing=self._PAIRS).drop("created_from_id")
 
+    def _combined(self, orders: DataFrame, bills: DataFrame) -> DataFrame:
+        sides = {
+            PURCHASE_ORDER: orders.select("transaction_id", "visible_at"),
+            BILL: bills.select("transaction_id", "visible_at", "created_from_id"),
+        }
+        return union_all(
+            side.withColumn("transaction_type", F.lit(kind)) for kind, side in sides.items()
+        )
+
     def _paired(self, bills: DataFrame) -> DataFrame:
         named = self._orders.buckets_of(bills.select(F.col("created_from_id").alias("order_id")))
         orders = self._orders.read_buckets(named, self._ORDERS)

@@ -57,7 +57,7 @@ def write_awkward_source(folder: Path, like: str, seed: int) -> None:
     for name, rows in maker.tables().items():
         schema = pq.read_schema(f"{like}/{name}.parquet")
         filled = [{each.name: maker.any_value(each) for each in schema} | row for row in rows]
-        if name in ("transaction_versions", "job_events", "message_log", "item_subsidiary_map"):
+        if name.endswith(("_versions", "job_events", "message_log", "item_subsidiary_map")):
             filled += maker.random.choices(filled, k=len(filled) // 5)
         maker.random.shuffle(filled)
         pq.write_table(pa.Table.from_pylist(filled, schema), folder / f"{name}.parquet")
@@ -103,6 +103,9 @@ class _Maker:
             "landed_files": self.vendor_files() + self.flat_files(),
             "job_events": self.events(),
             "message_log": [self.message() for _ in range(600)],
+            "vendor_versions": self.record_versions("vendor_id", 12),
+            "employee_versions": self.record_versions("employee_id", 25, "supervisor_id"),
+            "item_versions": self.record_versions("item_id", 12, "parent_id"),
         }
 
     def any_value(self, field: pa.Field) -> object:
@@ -143,6 +146,14 @@ class _Maker:
             email=self.pick(["É{}@x.test", "é{}@X.TEST\n"]).format(self.random.randrange(25)),
         )
 
+    def record_versions(self, key: str, records: int, parent_key: str = "none") -> list[dict]:
+        return [
+            self.node(key, parent_key, number)
+            | {"visible_at": visible_at, "is_deleted": self.random.random() < 0.12}
+            for number in range(records)
+            for visible_at in sorted({BOUNDS[0], *(self.time() for _ in range(number % 5))})
+        ]
+
     def versions(self) -> list[dict]:
         versions = []
         for number in range(300):

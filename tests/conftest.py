@@ -5,9 +5,11 @@ from collections.abc import Callable, Sequence
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from dockhand.operators.projection import conform
 from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import small_table
 from dockhand.session import build_session
+from dockhand.sources.tables import Tables, open_source
 from dockhand.storage import StoragePath
 from tests.awkward import write_awkward_source
 from tests.support import sample_folder
@@ -49,6 +51,18 @@ def table(spark) -> Callable[..., DataFrame]:
     return build
 
 
+@pytest.fixture
+def source_with(spark, table, sample) -> Callable[..., Tables]:
+    """The sample source with one more table replaced by a few rows; columns left out are null."""
+    tables = open_source(spark, sample)
+
+    def build(name: str, schema: str, *rows: Sequence) -> Tables:
+        tables[name] = conform(table(schema, *rows), tables[name].schema)
+        return tables
+
+    return build
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> StoragePath:
     return StoragePath(spark, tmp_path)

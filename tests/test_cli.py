@@ -41,6 +41,42 @@ def test_configured_entities_are_loaded_with_their_scripts(sample, warehouse, tm
     assert rows_of(warehouse.table("last_bill").read()) == [(True,)]
 
 
+def test_a_settings_file_names_paths_targets_and_scripts(warehouse, tmp_path, capsys):
+    (tmp_path / "steps/Sites").mkdir(parents=True)
+    (tmp_path / "steps/Sites/1_site_count.sql").write_text("SELECT count(*) AS sites FROM sites")
+    (tmp_path / "load.toml").write_text(
+        'scripts = "steps"\n[entities.SITES]\nkind = "flat_file"\npath = "any name [1].txt"\n'
+        'merge = { key = "id" }'
+    )
+    target = ["--target", str(warehouse.folder)]
+    for records in ("1,a\n2,b", "2,c\n9000,d"):
+        (tmp_path / "any name [1].txt").write_text(f"Id,Name\n{records}")
+        assert main(["load", *target, "--config", str(tmp_path / "load.toml")]) == 0
+    assert rows_of(warehouse.table("sites").read(), "name") == [("a",), ("c",), ("d",)]
+    query = "SELECT concat('sites: ', sites) FROM configured_final.site_count"
+    assert main(["sql", query, *target, "--schema", "configured"]) == 0
+    assert "sites: 3" in capsys.readouterr().out
+
+
+def test_a_batch_that_only_landed_is_staged_without_the_source(sample, warehouse):
+    chosen = ["--target", str(warehouse.folder), "--entities", "LOCATIONS"]
+    assert main(["restage", *chosen]) == 1
+    assert main(["load", "--source", sample, *chosen, "--land-only"]) == 0
+    assert warehouse.staging("LOCATIONS").current() is None
+    assert main(["restage", *chosen]) == 0
+    assert warehouse.staging("LOCATIONS").read().count() > 0
+
+
+@pytest.mark.parametrize("job", ["staging_load_newest", "warehouse_load"])
+def test_a_job_whose_load_failed_shows_its_table_and_exits_with_1(spark, tmp_path, capsys, job):
+    file = tmp_path / "31-12-2024/VENDORS-RunID-3-31122024234000.1.csv"
+    file.parent.mkdir()
+    # Damaged on purpose.
+    file.write_text(VENDOR_HEADER + '\n"cut sho')
+    assert main(["run", job, "--files", str(tmp_path)]) == 1
+    assert "run_id" in capsys.readouterr().out
+
+
 def test_a_job_takes_parameters_and_writes_its_result_to_a_new_folder(spark, sample, tmp_path):
     folders = ["--source", sample, "--output", str(tmp_path / "out")]
     assert main(["run", "payables_aging", *folders, "--set", "closing=2024-10-01"]) == 0
@@ -63,7 +99,7 @@ def test_only_replaced_folders_are_listed_as_superseded(sample, warehouse, capsy
         main(["load", "--source", sample, *target, "--run-id", "1", "--entities", "LOCATIONS"])
     capsys.readouterr()
     assert main(["superseded", *target]) == 0
-    first_attempt = warehouse.landing.folder.glob("LOCATIONS/*/run=1/attempt=*")[0]
+    first_attempt = warehouse.landing.folder.glob("LOCATIONS/*/run=1/_replaced-*")[0]
     first_version = warehouse.staging("LOCATIONS").folder.glob("v*")[0]
     assert capsys.readouterr().out.split() == [str(first_attempt), str(first_version)]
 
@@ -105,8 +141,11 @@ def test_wrong_arguments_are_explained(spark, capsys, arguments, complaint):
         'kind = "fact"\ntable = "t"\nmark = "modified"',
         'kind = "fact"\ntable = "t"\ntext = "trimmed"',
         'kind = "fact"\ndatabase_sql = "SELECT 1"',
+        'kind = "fact"\ntable = "t"\nmerge = { table = "t" }',
+        'kind = "fact"\ntable = "t"\ndatabase_table = "t"',
     ],
 )
-def test_a_wrong_configuration_names_its_entity(settings):
+def test_a_wrong_configuration_names_its_entity(folder, settings):
+    (folder / "load.toml").create(f"[entities.BILLS]\n{settings}".encode())
     with pytest.raises(ValueError, match="entity BILLS"):
-        configured_entities(f"[entities.BILLS]\n{settings}")
+        configured_entities(folder / "load.toml")

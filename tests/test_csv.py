@@ -14,7 +14,7 @@ from dockhand.exchange.vendor_extracts import (
     staging_load_newest,
 )
 from dockhand.functions.columns import column
-from dockhand.sources import strict_csv
+from dockhand.sources import extracts, strict_csv
 from dockhand.sources.delivered import parse_flat_files, read_delivered_files
 from dockhand.sources.extracts import ExtractFormat
 from tests.awkward import TEXTS, VENDOR_HEADER, extract_record
@@ -67,6 +67,14 @@ def test_each_file_starts_with_the_header_and_quotes_all_but_null(table, tmp_pat
     assert records == ['"1"|', '"2"|""', '"3"|"a\\"\\\\"']
 
 
+def test_a_long_partition_is_written_as_several_files_with_headers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extracts, "RECORDS_PER_FILE", 4)
+    ExtractFormat().write(spark.range(0, 18, 1, 2), tmp_path / "out")
+    files = [file.read_text().split() for file in sorted(tmp_path.glob("out/part-*"))]
+    assert {file[0] for file in files} == {'"id"'}
+    assert [len(file) - 1 for file in files] == [0, 4, 4, 1, 4, 4, 1]
+
+
 def test_no_rows_give_a_header_only_file(spark, table, tmp_path):
     assert ExtractFormat().write(table("a int, b int"), tmp_path / "out") == 0
     assert [file.read_text() for file in tmp_path.glob("out/part-*")] == ['"a","b"\n']
@@ -98,6 +106,8 @@ def test_a_damaged_extract_is_rejected_whole_with_its_reason(table, either_way):
         "\n" + RECORD.replace("Ada", 'A"da'): ("broken quoting", None),
         "\n" + RECORD.replace('"Ada"', "Ada"): ("broken quoting", None),
         f"\r{RECORD}": ("broken quoting", None),
+        f'\n"x",,,,,,,,\n{RECORD}\n{RECORD}\n"cut': ("broken quoting", None),
+        f'\n"x",,,,,,,,\n{RECORD}\n{RECORD}\n,': ("wrong number of fields", None),
         f"\n{RECORD},": ("wrong number of fields", None),
         f"\n{RECORD}\n\n": ("wrong number of fields", None),
         f"\n{RECORD}\n\n{RECORD}": ("wrong number of fields", None),
@@ -198,6 +208,13 @@ def test_without_a_declared_header_the_most_common_one_counts(table):
     assert rows_of(parsed.records(), "id", "name") == [("1", "a"), ("2", "b")]
 
 
+def test_a_header_is_read_with_the_quoting_of_records(table, either_way):
+    content = '\N{BOM}Id,"Name, long","The ""x""",\n1,"a,b",c,d'.encode()
+    records = parse_flat_files(table(FILES, ("inbox/F.csv", None, content)), "F").records()
+    assert records.columns == ["id", "name_long", "the_x", "column_4"]
+    assert rows_of(records) == [("1", "a,b", "c", "d")]
+
+
 def test_staging_takes_the_batch_that_landed_last_or_stays_as_it_was(spark, table, warehouse):
     def staged_names(*files):
         source = {"landed_files": table(FILES, *files)}
@@ -213,8 +230,8 @@ def test_staging_takes_the_batch_that_landed_last_or_stays_as_it_was(spark, tabl
     assert staged_names(later_run, reprocessed, sound, cut_short) == [("Ada",)]
     quarantined = warehouse.quarantine("VENDORS").read()
     assert rows_of(quarantined, "file_path", "content") == [cut_short[::2]]
-    jobs = rows_of(warehouse.audit.job_log(), "runid", "job_status")
-    assert jobs == [(3, "SUCCESS"), (6, "Error")]
+    jobs = rows_of(warehouse.audit.job_log(), "runid", "run_mode", "job_status")
+    assert jobs == [(3, "Re-Process", "SUCCESS"), (6, "Normal", "Error")]
 
 
 def test_the_backfill_takes_each_old_file_once(spark, table, warehouse):

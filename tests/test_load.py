@@ -1,6 +1,7 @@
 """What a run does when things go well, and when they don't."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from dockhand.monitoring.outcomes import reprocess_worklist
 from dockhand.operators.filters import BEGINNING
 from dockhand.operators.projection import Role
-from dockhand.plans.entity import Entity, Kind, Run, whole_table
-from dockhand.plans.load import LoadError, next_run_id, reprocess, run_load
+from dockhand.plans.entity import Entity, Kind, Run, flat_files, whole_table
+from dockhand.plans.load import LoadError, land_only, next_run_id, reprocess, run_load
 from dockhand.plans.post_load import SqlScript, Step, Upsert
-from dockhand.plans.runs import landed_batches
+from dockhand.plans.restaging import restage
+from dockhand.plans.runs import landed_batches, outcome_table
 from dockhand.plans.warehouse import Warehouse
 from tests.support import at, rows_of
 
@@ -193,3 +195,97 @@ def test_a_script_folder_is_read_in_numeric_order(folder, tmp_path):
     labels = [(step.label, step.table_name) for step in script.steps]
     assert labels == [("make a start", "first"), ("last", "last")]
     assert script.declared == {"last": "a int"}
+
+
+def test_a_target_gets_the_rows_of_the_loads_that_left_it_out(load_sales, warehouse):
+    merged = replace(SALES, post_load=Upsert("sales", "id"))
+    rows = [(number, None, EARLY + timedelta(days=number)) for number in range(6)]
+    deltas = [
+        load_sales(run_id, *rows[:seen], entity=entity).batch.rows
+        for run_id, (seen, entity) in enumerate([(2, SALES), (3, merged), (5, SALES), (6, merged)])
+    ]
+    assert deltas == [2, 3, 3, 4]
+    assert warehouse.table("sales").read().count() == 6
+
+
+def test_a_merging_step_leaves_the_files_of_other_ids_as_they_are(load_sales, warehouse):
+    step = Step("notes", "SELECT id, note FROM staged_sales", merge_key="id")
+    scripted = replace(SALES, post_load=SqlScript([step]))
+    load_sales(1, (1, "a", EARLY), (2, "b", EARLY), (10**6, "far", EARLY), entity=scripted)
+    before = set(warehouse.table("notes").read().inputFiles())
+    load_sales(2, (2, None, LATE), entity=scripted)
+    notes = warehouse.table("notes").read()
+    assert rows_of(notes) == [(1, "a"), (2, None), (10**6, "far")]
+    assert len(before & set(notes.inputFiles())) == 1
+    assert "cannot be merged" in load_sales(3, (None, "no id", LATE), entity=scripted).error
+
+
+def test_a_lookback_finds_late_rows_and_never_lowers_the_mark(load_sales, warehouse):
+    upsert = Upsert("sales", "id", version="modified")
+    looking = replace(SALES, post_load=upsert, lookback=LATE - EARLY)
+    load_sales(1, (1, "a", LATE), entity=looking)
+    too_late = (3, "c", EARLY - timedelta(microseconds=1))
+    assert load_sales(2, (1, "a", LATE), (2, "b", EARLY), too_late, entity=looking).mark == LATE
+    merged = rows_of(warehouse.table("sales").read(), "id", "last_run_id", "was_late")
+    assert merged == [(1, 1, False), (2, 2, True)]
+
+
+def test_an_empty_delta_does_not_count_as_staged(spark, table, warehouse):
+    report = run_load(warehouse, {"sales": table(SALES_SCHEMA)}, [SALES], Run(1))
+    assert rows_of(outcome_table(spark, [report]), "status", "staged_run_id") == [("SUCCESS", None)]
+
+
+@pytest.mark.parametrize("header", [None, ["Id", "Name, long"]])
+@pytest.mark.parametrize("by_path", [True, False])
+def test_a_bad_or_missing_delivery_never_replaces_good_staging(table, warehouse, header, by_path):
+    def deliver(run_id, *contents):
+        folder = warehouse.folder / f"deliveries/{run_id}"
+        files = [(f"inbox/SITES.{n}.csv", content) for n, content in enumerate(contents)]
+        for path, content in files:
+            (folder / path).create(content)
+        sites = Entity("SITES", Kind.FLAT_FILE, flat_files(header, folder if by_path else None))
+        source = {"landed_files": table("file_path string, content binary", *files)}
+        (outcome,) = run_load(warehouse, source, [sites], Run(run_id)).outcomes
+        return outcome.status, outcome.staged.rows_written
+
+    assert deliver(1, b'Id,"Name, long"\n1,a') == ("SUCCESS", 1)
+    # These deliveries are bad on purpose.
+    for run_id, bad in enumerate([[b"<html>Sign in</html>"], [b"Id,Other\n2,b\n3,c"], []], 2):
+        assert deliver(run_id, *bad) == ("Error", 1)
+    assert deliver(5, b'Id,"Name, long"') == ("SUCCESS", 0)
+
+
+def test_restaging_takes_the_batch_that_landed_last_and_refuses_a_damaged_one(table, warehouse):
+    def source(*numbers):
+        return dict.fromkeys(["colours", "sizes", "forms"], table("n bigint", *zip(numbers)))
+
+    run_load(warehouse, source(1), [COLOURS, SIZES, FORMS], Run(1))
+    land_only(warehouse, source(2), [COLOURS, SIZES, FORMS], Run(2))
+    land_only(warehouse, source(3, None), [COLOURS], Run(1))
+    # These files are added on purpose: one is malformed, and the other was never landed.
+    for entity, record in {"SIZES": b'"2","4","5"', "FORMS": b'"2","4"'}.items():
+        batch = warehouse.landing.folder_of(warehouse.landing.newest(entity))
+        (batch / "part-extra").create(b'"run_id","n"\n' + record)
+
+    schemas = dict.fromkeys(["SIZES", "FORMS", "COLOURS"], "run_id int, m double")
+    errors = restage(warehouse, schemas)
+    assert list(errors) == ["SIZES", "FORMS"]
+    assert "part-extra" in errors["SIZES"] and "2 records, but 1" in errors["FORMS"]
+    assert rows_of(warehouse.staging("COLOURS").read(), "run_id", "m") == [(1, None), (1, 3.0)]
+    assert rows_of(warehouse.staging("SIZES").read()) == [(1, 1)]
+    assert [error[0] for error in errors_of(warehouse)] == ["FORMS", "SIZES"]
+
+
+def test_plain_sql_always_sees_the_current_load(spark, load_sales, warehouse):
+    merged = replace(SALES, post_load=Upsert("all_sales", "id", ids_per_range=1))
+    Warehouse(spark, warehouse.folder).expose("shop")
+    load_sales(1, entity=merged)
+    assert rows_of(spark.sql("SELECT id FROM shop.sales")) == []
+    load_sales(2, (1, "a", EARLY), entity=merged)
+    load_sales(3, (2, "b", LATE), entity=merged)
+    assert rows_of(spark.sql("SELECT * FROM shop.sales")) == [(3, 2, "b", LATE)]
+
+    spark.sql("DROP VIEW shop_final.all_sales")
+    later = spark.newSession()
+    Warehouse(later, warehouse.folder).refresh_views()
+    assert rows_of(later.sql("SELECT id FROM shop_final.all_sales")) == [(1,), (2,)]

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from dockhand.operators.joins import lookup
 from dockhand.operators.ordered import GROUP_ROWS_SETTING, OrderedGroups
-from dockhand.plans.entity import Entity, Kind, Run, whole_table
+from dockhand.plans.config import PAYABLES, configured_entities
+from dockhand.plans.entity import Attempt, Entity, Kind, Run, whole_table
 from dockhand.plans.load import run_load
 from dockhand.reports.payables import three_way_match
 from dockhand.runtime import materialize
 from dockhand.sources.documents import orders_modified_since
 from dockhand.sources.tables import open_source
+from dockhand.storage import StoragePath
 from tests.support import at
 
 ROWS = 60_000
@@ -58,6 +60,14 @@ def test_the_type_and_the_mark_reach_the_scan_of_the_wide_rows(spark, sample, pl
     assert "ReadSchema: struct<transaction_id:bigint,visible_at:timestamp_ntz>" in plan
 
 
+def test_every_scan_of_the_configured_bills_has_a_pushed_bound(spark, sample, warehouse, plan_of):
+    bills = configured_entities(StoragePath(spark, PAYABLES))[-1]
+    attempt = Attempt(bills, Run(1), open_source(spark, sample), warehouse, None, at("2025-01-01"))
+    scans = re.findall(r"PushedFilters: (.*)", plan_of(bills.extract(attempt)))
+    bounds = {tuple(re.findall(r"GreaterThanOrEqual\((\w+),", pushed)) for pushed in scans}
+    assert bounds == {("date_last_modified",), ("visible_at",)}
+
+
 def test_matching_documents_takes_one_narrow_scan_and_no_sort_or_join(spark, sample, plan_of):
     plan = plan_of(three_way_match(spark, sample))
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)

@@ -76,6 +76,7 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(table, folder):
     before = stored.current().parts
     assert merge((12, 2), (13, 2), (11, 0)) == ["1"]
     assert merge() == []
+    assert sorted(merge((1, 1), (25, 0))) == ["0", "2"]
     after = stored.current()
     assert [bucket for bucket in after.parts if after.parts[bucket] != before[bucket]] == ["1"]
     assert after.rows_written == 3
@@ -96,7 +97,7 @@ def test_a_bucket_can_be_emptied_but_not_filled_unannounced(table, folder):
 
 def test_a_log_takes_bulk_rows_and_single_records_without_rewriting(table, folder):
     log = AppendLog(folder / "log", "id bigint, time timestamp_ntz")
-    assert (log.read().count(), log.last("id")) == (0, None)
+    assert log.read().count() == 0
     log.append_records([(1, at("2024-03-10 02:30:00.5"))])
     first_files = set(log.read().inputFiles())
     log.append(table("id int", (2,), (2,)))
@@ -120,7 +121,10 @@ def test_landing_a_run_again_replaces_only_that_run_whatever_its_date(table, fol
     assert rows_of(landed) == [(3, "second try"), (5, "later run")]
     assert landing.newest("VENDORS").run_id == 3
     assert landing.newest("ITEMS") is None
-    assert list(map(str, landing.superseded("VENDORS"))) == [str(landing.folder_of(replaced))]
+    plainly_read = folder.spark.read.csv(str(folder / "VENDORS"), header=True)
+    assert rows_of(plainly_read, "run", "value") == rows_of(landed)
+    (superseded,) = landing.superseded("VENDORS")
+    assert superseded.name == f"_replaced-{replaced.attempt}" and superseded.glob("part-*")
     assert "/VENDORS/extract_date=2025-01-01/run=3/" in str(landing.folder_of(replaced))
 
 

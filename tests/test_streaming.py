@@ -5,6 +5,8 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dockhand.sources import strict_csv
+from dockhand.storage import scratch_folder
 from dockhand.streaming.alerts import ErrorBursts, StalledJobs
 from dockhand.streaming.ingest import ExtractIngest
 from dockhand.streaming.orders import OrderBillMatch, PurchaseOrderFact, SubsidiarySpend
@@ -67,6 +69,27 @@ def test_a_running_job_clears_the_versions_it_has_replaced(spark, table, folder)
     assert rows_of(job.result(), "transaction_id") == [(0,), (1,), (2,)]
 
 
+def test_a_single_row_rewrites_a_small_part_of_the_state_and_a_stale_one_none(spark, folder, feed):
+    job = PurchaseOrderFact(spark, folder)
+    feed(job, *((key, ORDER, *[None] * 5, day(1)) for key in range(50_000)))
+    feed(job, (7, ORDER, *[None] * 5, day(2)), (40_000, ORDER, *[None] * 5, day(0)))
+    assert len(feed(job, (7, ORDER, *[None] * 5, day(2)))) == 50_000
+    _, second = folder.glob("documents/v*")
+    assert spark.read.parquet(str(second)).count() < 5000
+
+
+def test_orders_and_bills_come_as_two_streams_and_leave_no_scratch_behind(spark, table, folder):
+    job, scratch = OrderBillMatch(spark, folder / "job"), scratch_folder(spark).parent
+    for number in range(3):
+        arrivals = {"orders": (2 - number, None, None), "bills": (10 + number, None, number)}
+        for inbox, row in arrivals.items():
+            table(job.input_schema, (*row, START)).write.mode("append").parquet(str(folder / inbox))
+    before = scratch.names()
+    job.catch_up(*(job.watch(folder / inbox, files_per_batch=1) for inbox in ("orders", "bills")))
+    assert rows_of(job.result(), "bill_id", "order_id") == [(10, 0), (11, 1), (12, 2)]
+    assert scratch.names() == before
+
+
 def test_spend_is_taken_back_when_an_order_changes(spark, table, folder, feed):
     vendors = table("vendor_id bigint, subsidiary bigint", (1, 10), (2, 20))
     job = SubsidiarySpend(spark, folder, vendors, ids_per_range=2)
@@ -144,3 +167,20 @@ def test_each_landed_file_is_ingested_once_across_restarts(spark, table, folder)
     assert rows_of(job.result()) == [(3, START, 3, 1, 5, 2, None)]
     assert rows_of(job.records(), "vendor_id") == [(None,), (1,), (1,), (1,), (2,)]
     assert rows_of(job.quarantine(), "file_path", "reason") == [(file(3)[0], "broken quoting")]
+
+
+def test_a_large_file_is_parsed_once_in_pieces(spark, folder, feed, configure, monkeypatch):
+    cut, pieces = strict_csv.StrictReader._pieces, []
+
+    def counting(reader, files):
+        pieces.append(cut(reader, files).count())
+        return cut(reader, files)
+
+    monkeypatch.setattr(strict_csv.StrictReader, "_pieces", counting)
+    configure({strict_csv.FILE_BYTES_SETTING: 10_000})
+    records = (extract_record(3, vendor, *[None] * 7) for vendor in range(5000))
+    content = "\n".join([VENDOR_HEADER, *records]).encode()
+    file = "31-12-2024/VENDORS-RunID-3-31122024234000.0.csv", START, content
+    for _ in range(2):
+        assert feed(ExtractIngest(spark, folder), file) == [(3, START, 1, 0, 5000, 5000, None)]
+    assert len(pieces) == 1 and pieces[0] >= 5
