@@ -27,8 +27,12 @@ class VendorSnapshots:
 
     @classmethod
     def from_files(cls, files: DataFrame) -> VendorSnapshots:
-        parsed = parse_vendor_extracts(files)
-        sound = _damage_by_batch(parsed).where(F.col("damaged_files") == 0).select("stamp")
+        return cls.from_parsed(parse_vendor_extracts(files))
+
+    @classmethod
+    def from_parsed(cls, parsed: ParsedFiles) -> VendorSnapshots:
+        damage = _damage_by_batch(parsed.verdicts())
+        sound = damage.where(F.col("damaged_files") == 0).select("stamp")
         numbered = OrderedGroups.of(sound, [], ["stamp"]).running_sum("batch_no", F.lit(1))
         return cls(parsed, materialize(numbered.rows))
 
@@ -42,17 +46,17 @@ class VendorSnapshots:
         """Add the stamp of the snapshot whose number is in the column `batch_no`."""
         return lookup(rows, batch_no, self.batches, "batch_no", {name: "stamp"}, required=required)
 
-    def report_skipped(self, warehouse: Warehouse) -> None:
-        """Publish the table `vendor_batches_skipped`."""
-        skipped = _damage_by_batch(self.parsed).where(F.col("damaged_files") > 0)
-        warehouse.table("vendor_batches_skipped").replace(skipped)
+
+def report_skipped(warehouse: Warehouse, verdicts: DataFrame) -> None:
+    """Publish the table `vendor_batches_skipped`, from the verdicts on all files."""
+    skipped = _damage_by_batch(verdicts).where(F.col("damaged_files") > 0)
+    warehouse.table("vendor_batches_skipped").replace(skipped)
 
 
-def _damage_by_batch(parsed: ParsedFiles) -> DataFrame:
+def _damage_by_batch(verdicts: DataFrame) -> DataFrame:
     damaged_path = F.when(F.col("reason").isNotNull(), F.col("file_path"))
     return (
-        parsed.verdicts()
-        .groupBy("stamp")
+        verdicts.groupBy("stamp")
         .agg(
             F.max("run_id").alias("run_id"),
             F.count("reason").alias("damaged_files"),

@@ -8,16 +8,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockhand.exchange.vendor_extracts import FIELDS, VENDORS
 from dockhand.functions.times import moment
-from dockhand.history.snapshots import VendorSnapshots
+from dockhand.history.snapshots import VendorSnapshots, report_skipped
 from dockhand.operators.filters import equal_to
-from dockhand.operators.joins import lookup, without
+from dockhand.operators.joins import lookup, matching, without
 from dockhand.operators.ordered import OrderedGroups, as_of_join
-from dockhand.operators.projection import conform
+from dockhand.operators.projection import conform, union_all
 from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import materialize
+from dockhand.sources.delivered import extract_files
 from dockhand.sources.documents import current_orders
 from dockhand.sources.stored import StoredTable
+from dockhand.sources.strict_csv import StrictReader
 from dockhand.sources.tables import Source, open_source
 from dockhand.storage import Location
 
@@ -29,6 +32,10 @@ DIMENSION = (
     " payment_terms_id bigint, isinactive string, first_seen timestamp_ntz,"
     " last_seen timestamp_ntz, is_deleted boolean"
 )
+LEDGER = (
+    "file_path string, modified_at timestamp_ntz, run_id int, stamp timestamp_ntz, reason string,"
+    " is_merged boolean"
+)
 
 
 def vendor_snapshot_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,7 +78,7 @@ def vendor_history(
     """
     warehouse = Warehouse(spark, target)
     snapshots = VendorSnapshots.from_files(open_source(spark, source)["landed_files"])
-    snapshots.report_skipped(warehouse)
+    report_skipped(warehouse, snapshots.parsed.verdicts())
 
     by_batch = Window.partitionBy("vendor_id").orderBy("batch_no")
     values = F.struct(*TRACKED)
@@ -92,32 +99,61 @@ def vendor_history(
 def vendor_dimension_merge(
     spark: SparkSession, source: Source, target: Location | None = None
 ) -> DataFrame:
-    """Merge the vendor snapshots in turn into a dimension with lasting keys and soft deletes."""
+    """Merge the vendor snapshots in turn into a dimension with lasting keys and soft deletes.
+
+    Only files that are not merged yet are parsed, of batches in which a file has come, changed or
+    gone since the last call. So late files and repaired batches are merged too, whatever their
+    stamp. While a batch has a damaged file, its unmerged files wait and it is reported as skipped.
+    """
     warehouse = Warehouse(spark, target)
-    snapshots = VendorSnapshots.from_files(open_source(spark, source)["landed_files"])
-    snapshots.report_skipped(warehouse)
-    dimension = warehouse.table("vendor_dimension")
+    dimension, ledger = warehouse.table("vendor_dimension"), warehouse.table("vendor_files")
+    files = extract_files(open_source(spark, source)["landed_files"], VENDORS)
+    waiting, settled = _waiting_and_settled(files, ledger.read(if_missing=LEDGER))
+    parsed = StrictReader(FIELDS).parse(waiting)
+
+    snapshots = VendorSnapshots.from_parsed(parsed)
     vendors = materialize(snapshots.vendors(*TRACKED).hint("rebalance", "batch_no"), ["batch_no"])
     for batch in snapshots.batches.orderBy("batch_no").toLocalIterator():
         merge_snapshot(dimension, vendors.where(equal_to(batch_no=batch.batch_no)), batch.stamp)
+
+    judged = lookup(parsed.verdicts(), "stamp", snapshots.batches, "stamp", {"number": "batch_no"})
+    judged = judged.withColumn("is_merged", F.isnotnull("number")).select(*settled.columns)
+    report_skipped(warehouse, ledger.recreate(settled.union(judged)))
     return dimension.read(if_missing=DIMENSION)
 
 
+def _waiting_and_settled(files: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files to parse now, and the ledger's rows that still hold for the others."""
+    same = ["file_path", "modified_at"]
+    listed = materialize(files.select(*same, "stamp"))
+    changed = union_all([listed.join(ledger, same, "anti"), ledger.join(listed, same, "anti")])
+    unmerged = listed.join(ledger.where("is_merged"), same, "anti")
+    waiting = materialize(matching(unmerged, "stamp", changed, "stamp"))
+    # The bound reaches the scan, which can then skip the contents of the older archive.
+    recent = files.where(F.col("modified_at") >= waiting.agg(F.min("modified_at")).scalar())
+    settled = without(ledger.join(listed, same, "semi"), "file_path", waiting, "file_path")
+    return recent.join(waiting, "file_path", "semi"), settled
+
+
 def merge_snapshot(dimension: StoredTable, snapshot: DataFrame, stamp: datetime) -> None:
-    """Merge one full snapshot, unless the dimension has already seen it or a later one.
+    """Merge a snapshot, or part of one. Neither the order nor a repeat changes what it leaves.
 
-    No row is ever removed, so the next free surrogate key is one more than the number of rows.
+    Only keys depend on the order. No row is ever removed, so the next free key is one more than the
+    number of rows.
     """
     version = dimension.current()
-    if version and datetime.fromisoformat(version.notes["stamp"]) >= stamp:
-        return
     stored, keys_taken = dimension.read(DIMENSION), version.rows_written if version else 0
-
-    found = F.col("incoming").isNotNull()
-    news = {name: F.col("incoming")[name] for name in TRACKED} | {"last_seen": moment(stamp)}
-    updates = {name: F.when(found, new).otherwise(F.col(name)) for name, new in news.items()}
+    newest = max(stamp, datetime.fromisoformat(version.notes["stamp"])) if version else stamp
+
+    seen = F.when(F.isnotnull("incoming"), moment(stamp))
+    is_news, incoming = seen >= F.col("last_seen"), F.col("incoming")
+    updates = {
+        **{name: F.when(is_news, incoming[name]).otherwise(F.col(name)) for name in TRACKED},
+        "first_seen": F.least("first_seen", seen),
+        "last_seen": F.greatest("last_seen", seen),
+    }
     known = lookup(stored, "vendor_id", snapshot, "vendor_id", {"incoming": F.struct(*TRACKED)})
-    known = known.withColumns(updates | {"is_deleted": ~found}).drop("incoming")
+    known = known.withColumns(updates).drop("incoming")
 
     unseen = without(snapshot.select("vendor_id", *TRACKED), "vendor_id", stored, "vendor_id")
     numbered = OrderedGroups.of(unseen, [], ["vendor_id"]).running_sum("vendor_key", F.lit(1))
@@ -126,10 +162,10 @@ def merge_snapshot(dimension: StoredTable, snapshot: DataFrame, stamp: datetime)
             "vendor_key": F.col("vendor_key") + keys_taken,
             "first_seen": moment(stamp),
             "last_seen": moment(stamp),
-            "is_deleted": F.lit(False),
         }
     )
-    dimension.replace(conform(known.unionByName(added), DIMENSION), stamp=stamp.isoformat())
+    merged = union_all([known, added]).withColumn("is_deleted", F.col("last_seen") < moment(newest))
+    dimension.replace(conform(merged, DIMENSION), stamp=newest.isoformat())
 
 
 def orders_vendor_as_of(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,18 +2,22 @@
 
 from dockhand.functions.text import newlines_delete
 from dockhand.history.reconciliation import incremental_load_reconciliation
-from dockhand.history.vendors import merge_snapshot, vendor_history
+from dockhand.history.vendors import merge_snapshot, vendor_dimension_merge, vendor_history
 from dockhand.operators.projection import conform
 from dockhand.plans.load import backfill
 from dockhand.plans.periods import YEARS
-from dockhand.plans.promotion import SCRIPTS, with_scripts
+from dockhand.plans.post_load import with_scripts
+from dockhand.plans.promotion import SCRIPTS, prestage_script_promotion
 from dockhand.plans.purchasing import PURCHASE_ORDERS, VENDORS
 from dockhand.plans.runs import purchase_order_upsert
-from dockhand.plans.snapshots import load_entity
+from dockhand.plans.snapshots import fact_purchase_orders, load_entity
+from dockhand.sources.strict_csv import StrictReader
 from dockhand.sources.tables import open_source
 from dockhand.storage import StoragePath
+from tests.awkward import VENDOR_HEADER, extract_record
 from tests.support import at, rows_of
 
+FILES = "file_path string, modified_at timestamp_ntz, content binary"
 SNAPSHOT = (
     "vendor_id bigint, name string, creditlimit double, payment_terms_id bigint, isinactive string"
 )
@@ -35,6 +39,35 @@ def test_surrogate_keys_outlast_deletion_and_repeated_merges(table, warehouse):
     assert merge(3, (20, None)) == merge(2, (30, "c"), (10, "a")) == final
 
 
+def test_late_files_and_repaired_batches_are_merged_and_only_they_are_parsed(
+    spark, table, warehouse, monkeypatch
+):
+    archive, parse, parsed = {}, StrictReader.parse, []
+
+    def counting(reader, files):
+        parsed.append(files.count())
+        return parse(reader, files)
+
+    def merge(*files):
+        for day, piece, vendor, name in files:
+            path = f"0{day}-01-2024/VENDORS-RunID-{day}-0{day}012024000000.{piece}.csv"
+            content = f"{VENDOR_HEADER}\n{extract_record(day, vendor, name, *[None] * 6)}"
+            archive[path] = path, at(f"2024-02-0{len(parsed) + 1}"), content.encode()
+        rows = table(FILES, *archive.values())
+        merged = vendor_dimension_merge(spark, {"landed_files": rows}, warehouse.folder)
+        skipped = rows_of(warehouse.table("vendor_batches_skipped").read(), "run_id")
+        return rows_of(merged, "vendor_key", "vendor_id", "name", "is_deleted"), skipped
+
+    monkeypatch.setattr(StrictReader, "parse", counting)
+    # The second file is damaged on purpose.
+    first = merge((1, 0, 30, "old"), (1, 1, "x", None), (2, 0, 30, "new"))
+    assert first == merge() == ([(1, 30, "new", False)], [(1,)])
+    late = [(1, 30, "new", False), (2, 20, "late", False)]
+    assert merge((2, 1, 20, "late")) == (late, [(1,)])
+    assert merge((1, 1, 10, "repaired")) == ([*late, (3, 10, "repaired", True)], [])
+    assert parsed == [3, 0, 1, 2]
+
+
 def test_a_batch_with_a_damaged_file_is_reported(spark, awkward, warehouse):
     vendor_history(spark, awkward, warehouse.folder)
     skipped = warehouse.table("vendor_batches_skipped").read()
@@ -58,6 +91,15 @@ def test_the_order_script_merges_deltas_as_the_upsert_does(spark, awkward, wareh
     merged = merged.withColumn("status", newlines_delete("status"))
     assert {row[-1] for row in scripted} == {1, 2}
     assert scripted == rows_of(merged, *columns, "last_run_id")
+    exposure = warehouse.table("vendor_exposure").read().where("orders > 0")
+    by_vendor = merged.dropna(subset=["entity_id"]).groupBy("entity_id").count()
+    assert rows_of(exposure, "vendor_id", "orders") == rows_of(by_vendor)
+
+
+def test_the_order_script_misses_nothing_after_a_load_without_it(spark, sample, warehouse):
+    fact_purchase_orders(spark, sample, warehouse.folder)
+    prestage_script_promotion(spark, sample, warehouse.folder)
+    assert warehouse.table("purchase_orders").read().count() == 118
 
 
 def test_the_vendor_script_inserts_updates_and_retires(spark, table, sample, warehouse):
