@@ -6,36 +6,56 @@ from pyspark.sql import functions as F
 from dockhand.functions.columns import first_that_holds
 from dockhand.functions.times import days_between
 from dockhand.operators.joins import lookup
+from dockhand.operators.ordered import OrderedGroups
+from dockhand.operators.projection import union_all
+from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import materialize
 from dockhand.sources.documents import current_documents, reporting_amount
+from dockhand.sources.stored import StoredTable
 from dockhand.sources.tables import Source, Tables, open_source
+from dockhand.storage import Location
 
 # What is measured on a bill, each with the least spread that counts as normal variation: about a
 # tenth of the amount, and two days. Without one, a vendor of fixed habits would have no spread.
 LEAST_SPREAD = {"amount": 0.1, "days_to_pay": 2.0, "days_since_order": 2.0}
 
-# The vendors of the same type weigh in with as much as this many of the vendor's own bills.
-PEER_WEIGHT = 4
+# Vendors of one type keep similar times, whereas their amounts say nothing about each other.
+SHARED_WITH_PEERS = ("days_to_pay", "days_since_order")
 
+# A norm is taken from the last so many bills, and needs at least so many values among them.
+RECENT_BILLS, LEAST_BILLS = 40, 3
 
-def unusual_bill_scores(spark: SparkSession, source: Source, threshold: float = 4.0) -> DataFrame:
-    """Score each bill's amount and timing against its vendor's other bills.
+# The standard deviation of normal values, in median absolute deviations.
+_DEVIATIONS = 1.4826
 
-    Each `*_z` is a distance from the vendor's norm in standard deviations, and `score` is the
-    largest of them. A bill is no part of its own norm, so an extreme one cannot hide itself, and
-    the norm of a vendor with few bills leans on the vendors of its type. From `threshold` on, a
-    bill `is_unusual` and `reason` names the measure.
+
+def unusual_bill_scores(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    threshold: float = 4.0,
+    retrain: bool = True,
+) -> DataFrame:
+    """Score each bill's amount and timing against the bills that its vendor sent before.
+
+    Each `*_z` is a distance from the median of those, in robust standard deviations, and `score`
+    is the largest. So outliers cannot hide each other, and a later bill never changes a score. A
+    new vendor's timing is compared with that of its type. From `threshold` on, a bill `is_unusual`
+    and `reason` names the measure. The norms after the last bills are stored at `target`; with
+    `retrain=False`, all bills are scored against the norms that are already there.
     """
-    bills = materialize(_measured_bills(open_source(spark, source)))
-    sums = {total: share for name in LEAST_SPREAD for total, share in _shares(name).items()}
-    vendors = bills.groupBy("entity_id", "peer_group")
-    vendors = materialize(vendors.agg(*(F.sum(share).alias(name) for name, share in sums.items())))
-    peers = vendors.groupBy("peer_group")
-    peers = materialize(peers.agg(*(F.sum(name).alias(name) for name in sums)))
-
-    bills = lookup(bills, "entity_id", vendors, "entity_id", {"vendor": F.struct(*sums)})
-    bills = lookup(bills, "peer_group", peers, "peer_group", {"peers": F.struct(*sums)})
-    scored = bills.select(
+    bills = scored = materialize(_measured_bills(open_source(spark, source)))
+    for key, name in {"entity_id": "vendor", "peer_group": "peers"}.items():
+        stored = StoredTable(Warehouse(spark, target).model_folder(f"bill_norms_of_{name}"))
+        if retrain:
+            norms = materialize(_running_norms(bills.dropna(subset=[key]), key))
+            stored.replace(norms.where("is_next").select(key, "norm"))
+            by, norms = "transaction_id", norms.where(~F.col("is_next"))
+        else:
+            by, norms = key, stored.read()
+        scored = lookup(scored, by, norms, by, {name: "norm"})
+
+    scored = scored.select(
         "transaction_id",
         "entity_id",
         "reporting_amount",
@@ -59,6 +79,7 @@ def _measured_bills(tables: Tables) -> DataFrame:
         "created_from_id",
         "trandate",
         "due_date",
+        F.coalesce("trandate", "visible_at").alias("time"),
         reporting_amount().alias("reporting_amount"),
     )
     documents = materialize(documents)
@@ -69,6 +90,7 @@ def _measured_bills(tables: Tables) -> DataFrame:
         "transaction_id",
         "entity_id",
         "reporting_amount",
+        "time",
         # Wrapped, so that the vendors without a type join as one more group.
         F.struct("type").alias("peer_group"),
         (F.signum("reporting_amount") * F.log1p(F.abs("reporting_amount"))).alias("amount"),
@@ -77,22 +99,40 @@ def _measured_bills(tables: Tables) -> DataFrame:
     )
 
 
-def _shares(name: str) -> dict[str, Column]:
-    """What a bill adds to the count, the sum and the sum of squares of a measure."""
-    value = F.col(name)
-    count = value.isNotNull().cast("int")
-    return {f"{name}_count": count, f"{name}_sum": value, f"{name}_squares": value * value}
+def _running_norms(bills: DataFrame, key: str) -> DataFrame:
+    """The `norm` of the bills before each bill of a group, and before the one that `is_next`."""
+    order = ["is_next", "time", "transaction_id"]
+    known = bills.withColumn("is_next", F.lit(False)).select(key, *order, *LEAST_SPREAD)
+    coming = bills.select(key).distinct().withColumn("is_next", F.lit(True))
+    groups = OrderedGroups.of(union_all([known, coming]), [key], order)
+    rows = groups.preceding("earlier", F.struct(*LEAST_SPREAD), RECENT_BILLS).rows
+
+    values = {name: F.sort_array(F.array_compact(f"earlier.{name}")) for name in LEAST_SPREAD}
+    gaps = {f"{name}_gaps": _gaps_to_median(F.col(name)) for name in LEAST_SPREAD}
+    norms = F.struct(*map(_norm, LEAST_SPREAD)).alias("norm")
+    return rows.withColumns(values).withColumns(gaps).select(key, *order, norms)
+
+
+def _gaps_to_median(ordered: Column) -> Column:
+    return F.sort_array(F.transform(ordered, lambda value: F.abs(value - _median(ordered))))
+
+
+def _norm(name: str) -> Column:
+    values, gaps = F.col(name), F.col(f"{name}_gaps")
+    spread = F.greatest(_DEVIATIONS * _median(gaps), F.lit(LEAST_SPREAD[name]))
+    # Few values tend to understate the spread.
+    spread *= 1 + 2 * LEAST_BILLS / F.size(values)
+    norm = F.struct(_median(values).alias("centre"), spread.alias("spread"))
+    return F.when(F.size(values) >= LEAST_BILLS, norm).alias(name)
+
+
+def _median(ordered: Column) -> Column:
+    middle = (F.get(ordered, F.shiftright(F.size(ordered) - less, 1)) for less in (0, 1))
+    return sum(middle) / 2
 
 
 def _z_score(name: str) -> Column:
-    def of_other_bills(group: str) -> list[Column]:
-        others = (F.col(group)[total] - share for total, share in _shares(name).items())
-        return [F.coalesce(total, F.lit(0)) for total in others]
-
-    (count, *totals), (peer_count, *peer_totals) = of_other_bills("vendor"), of_other_bills("peers")
-    mean, mean_square = (
-        (own + PEER_WEIGHT * F.try_divide(peer, peer_count)) / (count + PEER_WEIGHT)
-        for own, peer in zip(totals, peer_totals)
-    )
-    variance = F.greatest(mean_square - mean * mean, F.lit(LEAST_SPREAD[name] ** 2))
-    return (F.col(name) - mean) / F.sqrt(variance)
+    norm = F.col("vendor")[name]
+    if name in SHARED_WITH_PEERS:
+        norm = F.coalesce(norm, F.col("peers")[name])
+    return (F.col(name) - norm["centre"]) / norm["spread"]

@@ -2,22 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockhand.functions.columns import total
 from dockhand.functions.times import moment
-from dockhand.models.store import ModelStore, StoredModel
 from dockhand.operators.joins import lookup
 from dockhand.plans.warehouse import Warehouse
-from dockhand.runtime import small_table
+from dockhand.runtime import materialize_measured
+from dockhand.sources.stored import StoredTable
 from dockhand.sources.tables import Source, open_source, setup_list
 from dockhand.storage import Location
 
-# The model knows the most frequent words, so that its size does not grow with the catalogue.
-VOCABULARY_SIZE = 1 << 18
+# Weights are whole numbers of this fraction, so their sum does not depend on the order of adding.
+_WEIGHT_UNIT = 1e-6
 
 
 def item_category_model(
@@ -38,36 +36,44 @@ def item_category_model(
     is_old = (F.col("created") < moment(cutoff)).eqNullSafe(True)
     is_example = is_old & F.col("known_category_id").isNotNull()
 
-    store = ModelStore(Warehouse(spark, target).model_folder("item_category"), PipelineModel)
-    trained = train_categories(store, items.where(is_example)) if retrain else store.load()
-    suggested = suggest_categories(trained, items.where(~is_example))
-    return suggested.select("item_id", "known_category_id", "predicted_category_id")
+    model = StoredTable(Warehouse(spark, target).model_folder("item_category"))
+    if retrain:
+        train_categories(model, items.where(is_example))
+    return suggest_categories(model, items.where(~is_example))
 
 
-def train_categories(store: ModelStore, items: DataFrame) -> StoredModel:
+def train_categories(model: StoredTable, items: DataFrame) -> None:
     """Fit naive Bayes to items with a `known_category_id`, one of a short setup list.
 
-    The complement form is used because the categories differ much in size.
+    The model is a table with a row for every word, and there a weight for each category. The
+    complement form is used because the categories differ much in size.
     """
-    seen = sorted(row[0] for row in items.select("known_category_id").distinct().collect())
-    labels = small_table(items.sparkSession, enumerate(seen), "label int, category_id bigint")
-    examples = lookup(items, "known_category_id", labels, "category_id", {"label": "label"})
-    counting = CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="words", outputCol="features")
-    learner = Pipeline(stages=[counting, NaiveBayes(modelType="complement")])
-    return store.save(learner.fit(_with_words(examples)) if seen else None, lambda _: labels)
+    category = F.col("known_category_id")
+    categories = sorted(row[0] for row in items.select(category).distinct().collect())
+    elsewhere = {f"not_{at}": F.count_if(category != each) for at, each in enumerate(categories)}
+    by_word = items.withColumn("word", F.explode(_words())).groupBy("word")
+    counts = by_word.agg(F.count("*").alias("uses"), *(n.alias(of) for of, n in elsewhere.items()))
+    counts, totals = materialize_measured(
+        counts, words=F.count("*"), **{name: total(name) for name in elsewhere}
+    )
+    surprises = (F.log((totals[name] + totals["words"]) / (F.col(name) + 1)) for name in elsewhere)
+    weights = F.array(*(surprise / _WEIGHT_UNIT for surprise in surprises)).cast("array<bigint>")
+    model.replace(counts.select("word", weights.alias("weights")), categories=categories)
 
 
-def suggest_categories(trained: StoredModel, items: DataFrame) -> DataFrame:
-    """Add `predicted_category_id`, which is null only if the model had nothing to learn from."""
-    if trained.fitted is None:
-        return items.withColumn("predicted_category_id", F.lit(None).cast("bigint"))
-    predicted = trained.fitted.transform(_with_words(items))
-    predicted = predicted.select(*items.columns, F.col("prediction").cast("int").alias("label"))
-    suggestion = {"predicted_category_id": "category_id"}
-    return lookup(predicted, "label", trained.table, "label", suggestion).drop("label")
+def suggest_categories(model: StoredTable, items: DataFrame) -> DataFrame:
+    """Each item's `predicted_category_id`, null only if the model had nothing to learn from."""
+    words = items.withColumn("word", F.explode(_words()))
+    weighted = lookup(words, "word", model.read(), "word", {"weights": "weights"})
+    candidates = [
+        F.struct(total(F.col("weights")[at]).alias("score"), F.lit(each).cast("bigint").alias("id"))
+        for at, each in enumerate(model.current().notes["categories"])
+    ]
+    best = F.array_max(F.array(*candidates))["id"] if candidates else F.lit(None).cast("bigint")
+    return weighted.groupBy("item_id", "known_category_id").agg(best.alias("predicted_category_id"))
 
 
-def _with_words(items: DataFrame) -> DataFrame:
-    """The end of a text counts as a word too, so that the vocabulary is never empty."""
+def _words() -> Column:
+    """The end of a text counts as a word too, so that every item has one."""
     text = F.upper(F.concat_ws(" ", "name", "salesdescription"))
-    return items.withColumn("words", F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+|\z)")))
+    return F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+|\z)"))

@@ -12,7 +12,6 @@ from dockhand.models.anomalies import unusual_bill_scores
 from dockhand.models.categories import item_category_model
 from dockhand.models.forecasts import delivery_time_model, late_payment_model
 from dockhand.models.segments import vendor_segments
-from dockhand.operators.projection import conform
 from dockhand.sources.tables import open_source
 from tests.support import at, rows_of, run_sql, sample_folder
 
@@ -22,18 +21,6 @@ def history() -> str:
     return sample_folder("sf0.01")
 
 
-@pytest.fixture
-def source_with(spark, table, sample):
-    """The sample source with one table replaced by a few rows; columns left out are null."""
-
-    def build(name, schema, *rows):
-        tables = open_source(spark, sample)
-        tables[name] = conform(table(schema, *rows), tables[name].schema)
-        return tables
-
-    return build
-
-
 def test_delivery_times_beat_the_median_and_a_stored_model_scores_alike(spark, history, folder):
     scored = delivery_time_model(spark, history, folder).toPandas().set_index("transaction_id")
     median = run_sql(
@@ -55,11 +42,15 @@ def test_delivery_times_beat_the_median_and_a_stored_model_scores_alike(spark, h
     assert list(again.predicted_days) == list(scored.predicted_days[again.transaction_id])
 
 
-def test_late_bills_are_ranked_above_punctual_ones(spark, history):
-    scored = late_payment_model(spark, history).toPandas()
+@pytest.mark.parametrize("scale, least", [("sf0.01", 0.62), ("sf0.1", 0.72)])
+def test_late_bills_are_ranked_above_punctual_ones(spark, folder, scale, least):
+    scored = late_payment_model(spark, sample_folder(scale), folder)
+    again = late_payment_model(spark, sample_folder(scale), folder, retrain=False)
+    assert rows_of(again) == rows_of(scored)
+    scored = scored.toPandas()
     late, punctual = scored.was_late.sum(), (~scored.was_late).sum()
     rank_sum = scored.late_probability.rank()[scored.was_late].sum()
-    assert (rank_sum - late * (late + 1) / 2) / (late * punctual) >= 0.62
+    assert (rank_sum - late * (late + 1) / 2) / (late * punctual) >= least
     assert scored.late_probability.between(0, 1).all()
 
 
@@ -76,11 +67,26 @@ def test_forecasts_without_history_are_neutral(spark, source_with):
     assert rows_of(late_payment_model(spark, source)) == [(2, True, 0.5)]
 
 
-def test_most_suggested_categories_are_the_known_ones(spark, history):
-    suggested = item_category_model(spark, history).toPandas()
+@pytest.mark.parametrize("scale, least", [("sf0.01", 0.5), ("sf0.1", 0.72)])
+def test_most_suggested_categories_are_the_known_ones(spark, folder, scale, least):
+    suggested = item_category_model(spark, sample_folder(scale), folder)
+    again = item_category_model(spark, sample_folder(scale), folder, retrain=False)
+    assert rows_of(again) == rows_of(suggested)
+    suggested = suggested.toPandas()
     assert suggested.predicted_category_id.notna().all()
     known = suggested.dropna()
-    assert (known.known_category_id == known.predicted_category_id).mean() >= 0.5
+    assert (known.known_category_id == known.predicted_category_id).mean() >= least
+
+
+def test_the_rarest_of_very_many_words_still_counts(spark, source_with):
+    schema = "item_id bigint, name string, product_category_id bigint, created timestamp_ntz"
+    old = at("2020-01-01")
+    names = [" ".join(f"w{item}x{n}" for n in range(1000)) for item in range(300)]
+    common = [(n, names[n // 2], 1 + n % 2, old) for n in range(600)]
+    rare = [(600, "quill", 1, old), (601, "easel", 2, old)]
+    others = [(602, "quill", None, None), (603, "easel", None, None)]
+    found = item_category_model(spark, source_with("item_master", schema, *common, *rare, *others))
+    assert rows_of(found) == [(602, None, 1), (603, None, 2)]
 
 
 def test_categories_ignore_case_and_line_breaks_and_need_examples(spark, source_with):
@@ -119,24 +125,43 @@ def test_fewer_vendors_than_segments(spark, source_with, amounts):
     assert len({row[4] for row in found}) == len(set(amounts))
 
 
-def test_a_bill_is_judged_by_the_habits_of_its_own_vendor(spark, source_with):
-    def bill(number, vendor, amount, days_to_pay=30):
-        time = at("2025-01-01")
-        return number, vendor, "Bill", amount, 1.0, time, time, time + timedelta(days=days_to_pay)
+def bill(number, vendor, amount, days_to_pay=30):
+    time = at("2025-01-01")
+    return number, vendor, "Bill", amount, 1.0, time, time, time + timedelta(days=days_to_pay)
 
+
+@pytest.fixture
+def score_bills(spark, source_with, folder):
+    def scores(*bills, **options):
+        source = source_with(
+            "transaction_versions",
+            "transaction_id bigint, entity_id bigint, transaction_type string, total_amount double,"
+            " exchange_rate double, visible_at timestamp_ntz, trandate timestamp_ntz,"
+            " due_date timestamp_ntz",
+            *bills,
+        )
+        found = unusual_bill_scores(spark, source, folder, **options).toPandas()
+        return found.set_index("transaction_id").sort_index()
+
+    return scores
+
+
+def test_a_bill_is_judged_by_the_habits_of_its_own_vendor(score_bills):
     small = [bill(number, -1, 100.0 + number) for number in range(100)]
     large = [bill(number, -2, 90_000.0 + number) for number in range(100, 200)]
     planted = [bill(200, -1, 90_000.0), bill(201, -2, 90_000.0, days_to_pay=0)]
-    source = source_with(
-        "transaction_versions",
-        "transaction_id bigint, entity_id bigint, transaction_type string, total_amount double,"
-        " exchange_rate double, visible_at timestamp_ntz, trandate timestamp_ntz,"
-        " due_date timestamp_ntz",
-        *small,
-        *large,
-        *planted,
-        bill(202, None, None),
-    )
-    scores = unusual_bill_scores(spark, source).toPandas().set_index("transaction_id")
+    scores = score_bills(*small, *large, *planted, bill(202, None, None))
     assert len(scores) == 203 and scores.score.notna().all()
     assert scores.reason[scores.is_unusual].to_dict() == {200: "amount", 201: "days_to_pay"}
+
+
+def test_outliers_hide_neither_each_other_nor_the_next_from_the_stored_norms(score_bills):
+    usual = [bill(number, -1, 100.0 + number) for number in range(12)]
+    before = score_bills(*usual, bill(12, -1, 90_000.0))
+    after = score_bills(*usual, bill(12, -1, 90_000.0), bill(13, -1, 90_000.0))
+    assert list(after.index[after.is_unusual]) == [12, 13]
+    assert list(after.score[:-1]) == list(before.score)
+
+    new_vendor = bill(16, -2, 5.0, days_to_pay=0)
+    later = score_bills(bill(14, -1, 90_000.0), bill(15, -1, 104.0), new_vendor, retrain=False)
+    assert later.reason[later.is_unusual].to_dict() == {14: "amount", 16: "days_to_pay"}
