@@ -1,41 +1,30 @@
 """Finding the texts that are one or two typing errors apart, without comparing all pairs.
 
-Each text gets a set of keys, chosen so that two close texts always share one. Only texts that share
-a key are compared, so the result is exact.
+A text's keys are what remains after deleting up to two characters. Two close texts always share
+one, so comparing only those that do is exact. The texts behind a key are near each other too, so
+their number is limited by the alphabet and not by the table.
 
-A short text's keys are what remains after deleting up to two characters. The texts behind one such
-key are near each other too, so their number is limited by the alphabet and not by the table.
-A long text would have too many deletions. Its keys are what remains after removing four of nine
-classes of characters, because two edits involve at most four characters.
+Few deletions are needed. Two close texts differ right after their common beginning and right before
+their common ending, and nowhere else. So a character is only deleted at a fork: a place up to which
+another text runs alike, from the front or from the back, and then goes on differently.
 """
 
-import string
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockhand.operators.joins import lookup
-from dockhand.runtime import spread
+from dockhand.runtime import materialize, spread
 
-ALPHABET = string.ascii_lowercase + string.digits
 MAX_EDITS = 2
-LONG_TEXT = 48
-CHARACTER_CLASSES = 9
 
 
 def close_texts(texts: DataFrame) -> DataFrame:
     """Each pair `(text, other_text, distance)` that is within the edits that both allow, once.
 
-    `texts` has the columns `id`, `text` and `edits` (1 or 2). The texts are distinct and consist
-    of lower-case ASCII letters and digits. They are read several times, so `materialize` them.
+    `texts` has the columns `id`, `text` and `edits` (1 or 2). The texts are distinct. They are read
+    several times, so `materialize` them.
     """
-    length = F.length("text")
-    widened = spread(texts)
-    # Texts around the limit get both kinds of keys, since a partner may lie on either side.
-    keys = _deletion_keys(widened.where(length < LONG_TEXT + MAX_EDITS)).union(
-        _class_keys(widened.where(length >= LONG_TEXT))
-    )
+    keys = materialize(deletion_keys(texts))
     candidates = (
         keys.join(keys.withColumnRenamed("id", "other_id").hint("merge"), "key")
         .where(F.col("id") < F.col("other_id"))
@@ -52,36 +41,43 @@ def close_texts(texts: DataFrame) -> DataFrame:
     )
 
 
-def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """Deleting at position 0 deletes nothing. The second deletion lies before the first.
-
-    Within a run of one character every position gives the same key, so only its ends are used.
-    """
-    text, first, second = F.col("text"), F.col("first"), F.col("second")
+def deletion_keys(texts: DataFrame) -> DataFrame:
+    """Each text's `id` with each of its keys. Deleting at a place outside it deletes nothing."""
+    text, first = F.col("text"), F.col("first")
+    # Where the common beginning and ending overlap, the two characters to delete are neighbours.
+    seconds = F.filter(F.array_append("from_back", first + 1), lambda second: second > first)
+    return (
+        texts.join(_forks(spread(texts)), "id")
+        .withColumn("first", F.explode(F.array_append("from_front", 0)))
+        .withColumn("second", F.when(F.col("edits") > 1, seconds).otherwise(F.array()))
+        .withColumn("second", F.explode(F.array_append("second", 0)))
+        .select("id", F.xxhash64(_deleted(_deleted(text, F.col("second")), first)).alias("key"))
+        .distinct()
+    )
 
-    def run_ends_after(position: Column) -> Column:
-        here, following = (F.substr(text, position + step, F.lit(1)) for step in (0, 1))
-        return (position <= 0) | (here != following)
 
-    last_second = F.greatest(F.when(F.col("edits") > 1, first - 1), F.lit(0))
-    return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .where(run_ends_after(first))
-        .withColumn("shorter", _deleted(text, first))
-        .withColumn("second", F.explode(F.sequence(F.lit(0), last_second)))
-        .where(run_ends_after(second - 1))
-        .select("id", F.xxhash64(_deleted(F.col("shorter"), second)).alias("key"))
+def _forks(texts: DataFrame) -> DataFrame:
+    """Per `id`, the places (from 1) of its forks `from_front` and `from_back`."""
+    is_back, step = F.col("is_back"), F.col("step")
+    walks = (
+        texts.withColumn("is_back", F.explode(F.lit([False, True])))
+        .withColumn("text", F.when(is_back, F.reverse("text")).otherwise(F.col("text")))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
+        .select(
+            "id",
+            "is_back",
+            F.when(is_back, F.length("text") + 1 - step).otherwise(step).alias("place"),
+            F.xxhash64("is_back", F.left("text", step - 1)).alias("so_far"),
+            F.ascii(F.substr("text", step, F.lit(1))).alias("next"),
+        )
+    )
+    ways = walks.groupBy("so_far").agg((F.min("next") < F.max("next")).alias("forks"))
+    at_forks = walks.join(materialize(ways.where("forks").drop("forks")), "so_far", "left_semi")
+    return at_forks.groupBy("id").agg(
+        F.collect_list(F.when(~is_back, F.col("place"))).alias("from_front"),
+        F.collect_list(F.when(is_back, F.col("place"))).alias("from_back"),
     )
 
 
 def _deleted(text: Column, position: Column) -> Column:
     return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
-
-
-def _class_keys(texts: DataFrame) -> DataFrame:
-    classes = [ALPHABET[start::CHARACTER_CLASSES] for start in range(CHARACTER_CLASSES)]
-    removals = " ".join("".join(chosen) for chosen in combinations(classes, 2 * MAX_EDITS))
-    remainder = F.call_function("translate", F.col("text"), F.col("removed"), F.lit(""))
-    return texts.withColumn("removed", F.explode(F.split(F.lit(removals), " "))).select(
-        "id", F.xxhash64("removed", remainder).alias("key")
-    )

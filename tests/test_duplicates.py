@@ -5,9 +5,10 @@ import string
 from itertools import combinations
 
 import duckdb
+from pyspark.sql import functions as F
 
 from dockhand.definitions import definition
-from dockhand.operators.similarity import LONG_TEXT
+from dockhand.operators.similarity import deletion_keys
 from dockhand.quality.duplicates import (
     BEARERS_PER_BLOCK,
     MOST_HOLDERS,
@@ -27,7 +28,7 @@ def mistyped(name: str, generator: random.Random) -> str:
 
 def test_no_close_pair_is_missed_at_any_length(spark, table):
     generator, names = random.Random(5), [None, "", "Short Co", "short co"]
-    for length in (10, 11, 19, 20, 21, 30, LONG_TEXT - 1, LONG_TEXT, LONG_TEXT + 2, 70, 1500):
+    for length in (10, 11, 19, 20, 21, 30, 47, 48, 50, 70, 1500):
         for alphabet in ("ab", string.ascii_letters + string.digits):
             name = "".join(generator.choices(alphabet, k=length))
             names += [name, f" {name.swapcase()}."] + [mistyped(name, generator) for _ in range(8)]
@@ -40,6 +41,15 @@ def test_no_close_pair_is_missed_at_any_length(spark, table):
     assert_same_table(similar_vendor_names(spark, {"vendor_master": vendors}).toArrow(), expected)
 
 
+def test_names_with_a_long_shared_beginning_have_few_keys_and_candidates(table):
+    generator = random.Random(1)
+    endings = {"".join(generator.choices(string.ascii_lowercase, k=7)) for _ in range(8000)}
+    texts = ((n, "kelvarpapermill" * 4 + ending, 2) for n, ending in enumerate(endings))
+    sizes = deletion_keys(table("id bigint, text string, edits int", *texts)).groupBy("key").count()
+    keys, matches = sizes.agg(F.sum("count"), F.sum(F.expr("count * (count - 1) / 2"))).first()
+    assert keys < 30 * 8000 and matches < 8000
+
+
 def test_the_pairs_of_a_common_name_are_all_listed_once(spark, table):
     many = 2 * BEARERS_PER_BLOCK + 1
     names = ["Kelvar Paper Mill"] * many + ["Kelvar Paper Mills"] * many
