@@ -1,7 +1,7 @@
 """Bringing a stored closure up to date by walking only the part of the tree that moved.
 
 A closure is a table `(node, distance, ancestor)` of the nodes that reach a root, each of which is
-its own ancestor at distance 0.
+its own ancestor at distance 0. It is stored in ranges of nodes.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from dockhand.operators.chains import ORPHAN, ROOT, ancestor_pairs, follow_links
 from dockhand.operators.joins import lookup, matching, without
 from dockhand.runtime import materialize
-from dockhand.sources.stored import StoredTable
+from dockhand.sources.stored import BucketedTable
+
+CLOSURE = "node bigint, distance int, ancestor bigint"
 
 
 def closure(node_links: DataFrame) -> DataFrame:
@@ -18,29 +20,39 @@ def closure(node_links: DataFrame) -> DataFrame:
     return ancestor_pairs(chains.where(F.col("ending") == ROOT))
 
 
-def refresh_closure(table: StoredTable, node_links: DataFrame) -> DataFrame:
+def store_closure(table: BucketedTable, node_links: DataFrame) -> None:
+    """Fill a new table, whose key is `node`, with the closure of these links."""
+    table.add(closure(node_links))
+
+
+def refresh_closure(table: BucketedTable, node_links: DataFrame) -> DataFrame:
     """Make the stored closure that of these links, and return the pairs that changed.
 
     The result has `node`, `ancestor`, `change` (`added`, `removed` or `moved`), `old_distance` and
-    `new_distance`. Nodes may have come, gone, or joined or left a cycle.
+    `new_distance`. Nodes may have come, gone, or joined or left a cycle. Only the ranges with a
+    changed pair are rewritten.
     """
-    stored = table.read()
+    stored = table.read(if_missing=CLOSURE)
     affected = materialize(_affected_nodes(stored, node_links))
     kept = without(stored, "node", affected, "node")
     affected_links = materialize(matching(node_links, "node", affected, "node"))
     rebuilt = materialize(_rebuilt(affected_links, kept))
-    table.replace(kept.unionByName(rebuilt))
 
     replaced = matching(stored, "node", affected, "node")
     before = replaced.withColumnRenamed("distance", "old_distance")
     after = rebuilt.withColumnRenamed("distance", "new_distance")
     old, new = F.col("old_distance"), F.col("new_distance")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")
-    return (
+    changes = materialize(
         before.join(after, ["node", "ancestor"], "full")
         .where(~old.eqNullSafe(new))
         .select("node", "ancestor", change.alias("change"), old, new)
     )
+    if ranges := table.buckets_of(changes):
+        same = table.read_buckets(ranges, stored.schema).join(changes, ["node", "ancestor"], "anti")
+        news = changes.select("node", "ancestor", new.alias("distance")).dropna()
+        table.replace_buckets(ranges, same.unionByName(news).select(*stored.columns))
+    return changes
 
 
 def _affected_nodes(stored: DataFrame, node_links: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 
 from dockhand.hierarchies.bridges import EMPLOYEES, build_bridge
 from dockhand.hierarchies.health import unreachable_nodes
-from dockhand.hierarchies.refresh import closure, refresh_closure
+from dockhand.hierarchies.refresh import refresh_closure, store_closure
 from dockhand.operators.chains import first_stretches, follow_links
 from dockhand.operators.components import connected_components
+from dockhand.sources.stored import BucketedTable
 from tests.support import in_order, rows_of
 
 LINKS = "node bigint, parent bigint"
@@ -81,12 +82,12 @@ def test_unreachable_nodes_are_traced_to_their_cause_around_long_cycles(table):
     assert rows_of(unreachable_nodes(table(LINKS, *parents.items()))) == in_order(expected)
 
 
-def test_a_refreshed_closure_equals_a_rebuilt_one(table, warehouse):
+def test_a_refreshed_closure_equals_a_rebuilt_one(table, folder):
     before, elsewhere = random_parents(seed=5), random_parents(seed=6, size=160)
     after = elsewhere | {node: parent for node, parent in before.items() if node % 7}
     del after[40], after[90]
-    stored = warehouse.table("closure")
-    stored.replace(closure(table(LINKS, *before.items())))
+    stored = BucketedTable(folder, "node", ids_per_range=20)
+    store_closure(stored, table(LINKS, *before.items()))
 
     changes = refresh_closure(stored, table(LINKS, *after.items()))
 
@@ -98,6 +99,14 @@ def test_a_refreshed_closure_equals_a_rebuilt_one(table, warehouse):
     assert rows_of(changes, "node", "ancestor", "old_distance", "new_distance") == differing
 
 
+def test_moving_one_node_rewrites_only_its_own_range(table, folder):
+    parents = {0: None} | dict.fromkeys(range(1, 100), 0)
+    stored = BucketedTable(folder, "node", ids_per_range=10)
+    store_closure(stored, table(LINKS, *parents.items()))
+    refresh_closure(stored, table(LINKS, *(parents | {55: 1}).items()))
+    assert (stored.current().rows_written, stored.read().count()) == (21, 200)
+
+
 def test_components_match_merging_sets(table):
     generator = random.Random(7)
     path = generator.sample(range(200), 200)
