@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockhand.operators.chains import ROOT, follow_links, links
 from dockhand.operators.filters import MODIFIED, equal_to, is_root, modified_since
+from dockhand.operators.joins import matching
 from dockhand.operators.projection import (
     Role,
     RolesByType,
@@ -69,11 +70,10 @@ def location_self_rows(spark: SparkSession, source: Source) -> DataFrame:
     """A bridge's level 0 alone: each location that reaches a root, once, as its own parent."""
     locations = open_source(spark, source)["locations"]
     chains = follow_links(links(locations, "location_id", "parent_id").distinct())
-    return chains.where(F.col("ending") == ROOT).select(
-        F.col("node").alias("location_id"),
-        F.col("node").alias("parent_id"),
-        F.lit(0).alias("level"),
-    )
+    rooted = matching(locations, "location_id", chains.where(F.col("ending") == ROOT), "node")
+    as_parent = {"location_id": "parent_id", "name": "parent_name", "address": "parent_address"}
+    parent = (F.col(own).alias(name) for own, name in as_parent.items())
+    return rooted.select(*as_parent).distinct().select("*", *parent, F.lit(0).alias("level"))
 
 
 def approval_limit_table(spark: SparkSession, source: Source) -> DataFrame:
