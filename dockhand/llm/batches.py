@@ -20,6 +20,8 @@ from dockhand.storage import scratch_folder
 # a time. A single longer text is never cut.
 SLICE_BYTES = 1 << 21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(text: ColumnOrName) -> Column:
     """The text as every operator reads it: null is empty, and an invalid byte is U+FFFD."""
@@ -36,8 +38,14 @@ def per_slice(compute: Callable[[pa.Array], pa.Array], values: Column, result_ty
 
 
 def arrow_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-    """A column function that gets and returns Arrow arrays."""
-    ship_library(SparkSession.active().sparkContext)
+    """A column function that gets and returns Arrow arrays.
+
+    Unless the session has its own setting, Spark is asked for batches no larger than a slice.
+    """
+    spark = SparkSession.active()
+    ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     return F.arrow_udf(compute, result_type)
 
 
