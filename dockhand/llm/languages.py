@@ -54,7 +54,7 @@ def train_language_model(
     """
     labelled = documents.select(
         whole_text(text_column).alias("text"), F.col(language_column).cast("string").alias("lang")
-    ).dropna()
+    ).dropna(subset=["lang"])
     found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
