@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -26,17 +27,15 @@ _SENTENCE_END = re.compile(r"""[.!?…।؟\n。！？](?:(?<=[\n。！？])\s*|
 # In scripts that are written without spaces, every character counts as a word.
 _CLASSES = r"\s", r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 _BLANK, _OWN_WORD = 1, 2
-# A long sentence is divided before about one word in so many.
-_DIVIDING_WORDS = 12
 
 
 @dataclass(frozen=True)
 class SpanRule:
     """A span has at least `sentences` sentences and `words` words, so stock phrases are none.
 
-    A sentence of more than `long_sentence` words counts as several. It is divided before words
-    that are picked by their spelling alone, so a passage is also found in text without full stops,
-    or where it was pasted into the middle of another sentence.
+    A sentence of `long_sentence` words or more counts as several: each stretch of that many words
+    is divided before the one with the least hash. With the defaults, a repeated passage is thus
+    always found from 50 words on if it begins or ends with a sentence, and otherwise from 70.
     """
 
     sentences: int = 2
@@ -125,12 +124,10 @@ class _Sentences:
         ends = [found.end() for found in _SENTENCE_END.finditer(text)]
 
         # Sentences are numbered runs of words, so white space alone is never one.
-        bounds = np.searchsorted(words, [0, *ends, len(text)])
-        sizes = np.diff(bounds)
-        spellings = np.add.reduceat(codes * is_solid, words, dtype=np.uint32)
-        divides = np.repeat(sizes > rule.long_sentence, sizes) & (spellings % _DIVIDING_WORDS == 0)
-        starts_sentence = np.append(divides, True)
-        starts_sentence[bounds] = True
+        starts_sentence = np.zeros(len(words) + 1, bool)
+        starts_sentence[np.searchsorted(words, [0, *ends, len(text)])] = True
+        hashes = np.add.reduceat(codes * is_solid, words, dtype=np.uint32) * np.uint32(0x9E3779B1)
+        starts_sentence[_dividers(hashes, starts_sentence[:-1].cumsum(), rule.long_sentence)] = True
         bounds = np.flatnonzero(starts_sentence)
 
         self._text, self._codes, self._is_solid = text, codes, is_solid
@@ -166,6 +163,15 @@ class _Sentences:
         return "".join(parts) + self._text[position:], removed
 
 
+def _dividers(hashes: np.ndarray, sentences: np.ndarray, width: int) -> np.ndarray:
+    """The word with the least hash in each stretch of `width` words of one sentence."""
+    starts = np.arange(max(len(hashes) - width + 1, 0))
+    starts = starts[sentences[starts] == sentences[starts + width - 1]]
+    if not len(starts):
+        return starts
+    return starts + sliding_window_view(hashes, width)[starts].argmin(axis=1)
+
+
 def _spans(bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """Each span's first sentence and the one after its last, given the words before each."""
     numbers = np.arange(len(bounds))

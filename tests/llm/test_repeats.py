@@ -68,6 +68,19 @@ def test_passages_are_found_in_mid_sentence_without_full_stops_or_without_spaces
             assert text.startswith(prose(number, 3)) and text.endswith(prose(number + 50, 3))
 
 
+def test_every_passage_of_fifty_words_is_found_whatever_its_sentences(cleaned):
+    generator, texts = random.Random(3), []
+    for seed in range(200):
+        words = prose(seed, 20).replace(".", "").split()[:50]
+        for place in [49, *generator.sample(range(49), seed % 4)]:
+            words[place] += "."
+        texts += [" ".join([prose(host + seed, 2)[:-1], *words, "and on"]) for host in (1000, 2000)]
+    result = cleaned(*texts, "again " * 100)
+    assert result[:-1:2] == texts[::2] and result[-1] == "again"
+    for before, after in zip(texts[1::2], result[1::2]):
+        assert len(after.split()) <= len(before.split()) - 30
+
+
 def test_a_very_long_text_loses_its_own_repeats(cleaned):
     long = prose(7, 20_000)
     assert cleaned(f"{long} {long}") == [long]
