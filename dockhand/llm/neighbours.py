@@ -20,6 +20,7 @@ from dockhand.runtime import materialize
 
 # A shard or a block of queries is made smaller where it would hold more numbers than this.
 _MOST_COMPONENTS = 1 << 23
+_FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
 
 def build_index(
@@ -72,8 +73,7 @@ def search_index(
     ship_library(index.sparkSession.sparkContext)
     queries = materialize(_dealt(_usable(queries, id_column, vector_column), "block", block_rows))
     tile = ["dimensions", "shard", "block"]
-    asked = queries.join(materialize(index.select("dimensions", "shard").distinct()), "dimensions")
-    known = index.join(materialize(queries.select("dimensions", "block").distinct()), "dimensions")
+    asked, known = _once_for_each(queries, "shard", index), _once_for_each(index, "block", queries)
     found = (
         asked.groupBy(*tile)
         .cogroup(known.groupBy(*tile))
@@ -107,16 +107,24 @@ def _dealt(vectors: DataFrame, name: str, group_rows: int) -> DataFrame:
     return sized.select(*vectors.columns, number)
 
 
+def _once_for_each(rows: DataFrame, name: str, others: DataFrame) -> DataFrame:
+    """A copy of every row for each numbered group of the others that have its length."""
+    last = materialize(others.groupBy("dimensions").agg(F.max(name).alias(name)))
+    return rows.join(last, "dimensions").withColumn(name, F.explode(F.sequence(F.lit(0), name)))
+
+
 def _search_shard(
     queries: pa.Table, shard: pa.Table, count: int, beam: int, skip_own_id: bool
 ) -> pa.Table:
+    if not len(queries) or not len(shard):
+        return _FOUND.empty_table()
     shard = shard.sort_by([("node", "ascending"), ("id", "ascending")])
     _, firsts, copies = np.unique(shard["node"], return_index=True, return_counts=True)
     nodes, ids = shard.take(firsts), shard["id"].to_numpy()
     vectors, links = _matrix(nodes), nodes["neighbours"].combine_chunks()
     graph = SmallWorld(_directions(vectors), links.flatten().to_numpy(), offsets_of(links))
 
-    found = {"query_id": [], "id": [], "score": []}
+    found = {name: [] for name in _FOUND.names}
     # The graph compares in single precision, so more nodes than needed are scored exactly.
     rescored = 2 * count + 8
     for start in range(0, len(queries), graph.batch_size):
@@ -134,7 +142,7 @@ def _search_shard(
             for negated, candidate in sorted(candidates)[:count]:
                 for column, value in zip(found.values(), (query_id, candidate, -negated)):
                     column.append(value)
-    return pa.table(found, pa.schema(zip(found, (pa.int64(), pa.int64(), pa.float64()))))
+    return pa.table(found, _FOUND)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
