@@ -3,6 +3,9 @@
 Each word has a segment tree whose leaves hold the rank and the place of its adjacent pairs, and
 whose other nodes hold the lesser of their children. The root is then the leftmost pair of lowest
 rank. Merging it changes three leaves, so a word of n bytes takes O(n log n) however long it is.
+
+These are column functions: repeated rows get equal results, an empty table stays empty, and other
+columns do not matter.
 """
 
 import numpy as np

@@ -4,6 +4,9 @@ What a page itself marks as furniture is set aside. Each remaining paragraph ear
 length and its commas and passes them to its containers, fewer to each one further up. A
 container's points are discounted by its share of linked text. The best container is kept, together
 with those of its siblings that read like more of the same.
+
+Each page is read on its own and whole, however long or deep, so repeated rows get equal texts, an
+empty table stays empty, and other columns do not matter.
 """
 
 import re

@@ -3,10 +3,14 @@
 A word's script narrows its candidates to the languages that were seen written in it. Each of them
 scores the word by its letters and letter triples. The Viterbi path over those scores, which pays
 a penalty for every change of language, labels the spans.
+
+Each row is identified on its own and whole, however long, so repeated rows get equal results, an
+empty table stays empty, and other columns do not matter.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -40,6 +44,7 @@ _GRAM_BITS = 16
 _GRAMS = 1 << _GRAM_BITS
 # The weight that all languages together have in each one's frequencies.
 _SMOOTHING = 0.01
+_WORDS_AT_ONCE = 1 << 14
 
 _RESULT = "lang string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
 
@@ -65,8 +70,9 @@ def train_language_model(
             grams, scripts = np.split(counters[languages.index(language)], [_GRAMS])
             for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language))):
                 words = _Words(texts)
-                grams += np.bincount(words.grams.ravel(), minlength=_GRAMS)
                 np.add.at(scripts, words.scripts, words.sizes)
+                for _, hashes in words.grams():
+                    grams += np.bincount(hashes.ravel(), minlength=_GRAMS)
 
     counters = total_counts(spread(labelled), (len(languages), _GRAMS + len(_CLASSES) + 1), count)
     model = LanguageModel.from_counts(languages, *np.split(counters, [_GRAMS], axis=1))
@@ -141,11 +147,12 @@ class LanguageModel:
     def _scores(self, words: _Words) -> np.ndarray:
         """By language and word. A last row takes the words for which there is no candidate."""
         scores = np.full((len(self.languages) + 1, len(words.sizes)), -np.inf, np.float32)
-        first_letters = np.cumsum(words.sizes) - words.sizes
-        for row, weights, uses_script in zip(scores, self.weights, self.uses_script):
-            if (is_candidate := uses_script[words.scripts]).any():
-                sums = np.add.reduceat(weights.take(words.grams).sum(axis=0), first_letters)
-                np.copyto(row, sums, where=is_candidate)
+        for some, hashes in words.grams():
+            first_letters = np.cumsum(words.sizes[some]) - words.sizes[some]
+            for row, weights, uses_script in zip(scores, self.weights, self.uses_script):
+                if (is_candidate := uses_script[words.scripts[some]]).any():
+                    sums = np.add.reduceat(weights.take(hashes).sum(axis=0), first_letters)
+                    np.copyto(row[some], sums, where=is_candidate)
         scores[-1, ~self.uses_script.any(axis=0)[words.scripts]] = 0
         return scores
 
@@ -193,14 +200,19 @@ class _Words:
         self.scripts = classes[self.starts]
         self.text_starts = np.cumsum(np.append(1, pc.utf8_length(texts).to_numpy() + 1))
         self.bounds = np.searchsorted(self.starts, self.text_starts)
-
-        # Every letter gives two grams: itself, and itself between its neighbours in the word.
-        is_letter = classes > 0
-        letters = _lower_case().take(codes) * is_letter
-        singles = letters[1:-1] * np.uint32(0x9E3779B1)
-        triples = (singles + letters[:-2] + 1) * np.uint32(0x85EBCA77) + letters[2:]
-        hashes = np.stack([singles, triples * np.uint32(0xC2B2AE3D)]) >> 32 - _GRAM_BITS
-        self.grams = hashes.compress(is_letter[1:-1], axis=1).astype(np.intp)
+        self._codes, self._classes = codes, classes
+
+    def grams(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Ranges of words, with two hashes per letter: of itself, and of it with its neighbours."""
+        for first in range(0, len(self.starts), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            around = slice(self.starts[first] - 1, self.starts[some][-1] + self.sizes[some][-1] + 1)
+            is_letter = self._classes[around] > 0
+            letters = _lower_case().take(self._codes[around]) * is_letter
+            singles = letters[1:-1] * np.uint32(0x9E3779B1)
+            triples = (singles + letters[:-2] + 1) * np.uint32(0x85EBCA77) + letters[2:]
+            hashes = np.stack([singles, triples * np.uint32(0xC2B2AE3D)]) >> 32 - _GRAM_BITS
+            yield some, hashes.compress(is_letter[1:-1], axis=1).astype(np.intp)
 
 
 @cache

@@ -2,7 +2,8 @@
 
 Only documents that are longer than a sequence are cut. The pieces are dealt at random into shards
 of even size. In each shard they are placed, longest first, into the tightest sequence that still
-has room, which a segment tree over the remaining capacities finds in logarithmic time.
+has room, which a segment tree over the remaining capacities finds in logarithmic time. An empty
+table gives no pieces and no sequences.
 """
 
 import math

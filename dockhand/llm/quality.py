@@ -4,6 +4,9 @@ In the Bradley-Terry model every document has a merit, here a weighted sum of it
 chance that one is preferred to another is the logistic function of the difference. So the weights
 are those of least logistic loss on the feature differences of preferred pairs. Pairs only fix an
 order, and a quantile of the merits of the whole corpus then sets the bar.
+
+A score depends only on the whole text, however long, so equal texts tie. Repeated rows each count
+towards the quantile, an empty corpus gives a model that passes all, and other columns are not read.
 """
 
 from __future__ import annotations

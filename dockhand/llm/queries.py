@@ -42,7 +42,7 @@ def token_counts(
     counted = spread(_texts(spark, source)).select(
         "doc_id",
         F.octet_length(whole_text("text")).cast("bigint").alias("n_bytes"),
-        token_count("text", _vocabulary(spark, tokenizer)).alias("n_tokens"),
+        token_count("text", vocabulary_of(spark, tokenizer)).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
@@ -64,7 +64,7 @@ def packed_pieces(
     spark: SparkSession, source: Source, tokenizer: Location | None = None, end_id: int = 0
 ) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens, with its ids' CRC-32."""
-    pieces = token_pieces(_texts(spark, source), _vocabulary(spark, tokenizer), end_id=end_id)
+    pieces = token_pieces(_texts(spark, source), vocabulary_of(spark, tokenizer), end_id=end_id)
     return pack(pieces.withColumn("ids_crc32", F.crc32(bpe.id_bytes("ids"))).drop("ids"))
 
 
@@ -89,7 +89,7 @@ def token_digests(
     spark: SparkSession, source: Source, tokenizer: Location | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of their decoded text."""
-    vocabulary = _vocabulary(spark, tokenizer)
+    vocabulary = vocabulary_of(spark, tokenizer)
     ids = bpe.encode("text", vocabulary).alias("ids")
     return (
         spread(_texts(spark, source))
@@ -123,6 +123,11 @@ def quality_model(spark: SparkSession, source: Source) -> tuple[DataFrame, Quali
     return corpus, QualityModel.from_labels(corpus, labels)
 
 
+def vocabulary_of(spark: SparkSession, tokenizer: Location | None = None) -> Broadcast[Vocabulary]:
+    """The vocabulary of a tokenizer file, by default of TOKENIZER_FILE."""
+    return load_vocabulary(spark, tokenizer or f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
+
+
 def held_out() -> Column:
     """Whether a document is in the quarter on which models are measured. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
@@ -130,7 +135,3 @@ def held_out() -> Column:
 
 def _texts(spark: SparkSession, source: Source) -> DataFrame:
     return open_source(spark, source)["documents"].select("doc_id", "text")
-
-
-def _vocabulary(spark: SparkSession, tokenizer: Location | None) -> Broadcast[Vocabulary]:
-    return load_vocabulary(spark, tokenizer or f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")

@@ -60,7 +60,8 @@ def remove_repeated_passages(
     them, stay exactly as they are, and a text that is wholly repeated becomes empty.
 
     `removed_column` is added or replaced. It lists `start` and `end` in code points of the given
-    text. Other columns are kept. The documents are read twice, and their texts shuffled once.
+    text. Other columns are kept, and an empty table stays empty. The documents are read twice, and
+    their texts shuffled once.
     """
 
     def hash_spans(texts: pa.Array) -> pa.Array:
@@ -96,7 +97,9 @@ def remove_repeated_passages(
 
     marked, finding = with_findings(documents, key, winners)
     lost_some = ~F.coalesce(F.col(finding)["all"], F.lit(False))
-    cut_text = arrow_function(cut, _CUT_DDL)(F.when(lost_some, text), F.col(finding)["won"])
+    # Otherwise Spark would cut every text once more for a later filter on the result.
+    cut_once = arrow_function(cut, _CUT_DDL).asNondeterministic()
+    cut_text = cut_once(F.when(lost_some, text), F.col(finding)["won"])
     changes = {
         text_column: F.coalesce(F.col(finding)["text"], text_column),
         removed_column: F.col(finding)["removed"],

@@ -3,6 +3,9 @@
 All documents keep the same shingles, so a sketch is a sample that grows with its text. The sketch
 of several texts is the union of theirs, and the share of one sketch that lies in another estimates
 the same share of their shingles, however unequal the two texts are. Only built-in functions run.
+
+Each text is sketched on its own and whole, however long, so repeated rows get equal sketches, an
+empty table stays empty, and other columns do not matter.
 """
 
 from collections.abc import Sequence

@@ -4,6 +4,9 @@ The splitter marks where words end. A second transducer reads the marked bytes.
 end of the current word whose tokens later bytes could still change, and each transition carries
 the number of tokens that it settles. Both run over chunks whose state maps are composed by a
 prefix scan, so counting is a table lookup per byte and no token is ever built.
+
+Each row is counted on its own and whole, however long, so repeated rows get equal counts, an empty
+table stays empty, and other columns do not matter.
 """
 
 from functools import lru_cache
