@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from dockhand.llm.documents import unused_name
 from dockhand.llm.languages import identify_language
+from dockhand.llm.packing import pack, token_pieces
 from dockhand.llm.quality import PASS_SCORE, text_features
-from dockhand.llm.queries import language_model, packed_pieces, quality_model
+from dockhand.llm.queries import language_model, quality_model, vocabulary_of
 from dockhand.llm.repeats import remove_repeated_passages
 from dockhand.llm.simhash import drop_near_duplicates
 from dockhand.runtime import materialize
@@ -19,6 +20,8 @@ from dockhand.sources.tables import open_source
 
 # The share of a document's letters that must be in one learned language.
 LEAST_LANGUAGE_SHARE = 0.5
+# The token that follows every document.
+END_ID = 0
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +54,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each of their pieces its place in a training sequence."""
-    return packed_pieces(spark, {"documents": docs})
+    """Tokenize the documents, and give each piece, with its `ids`, its place in a sequence."""
+    return pack(token_pieces(docs.select("doc_id", "text"), vocabulary_of(spark), end_id=END_ID))
 
 
 STAGES = [
