@@ -22,6 +22,7 @@ from dockhand.plans.job_log import RunMode
 from dockhand.plans.warehouse import Warehouse
 from dockhand.sources.database import Database
 from dockhand.sources.delivered import parse_delivery, parse_flat_files, read_delivery
+from dockhand.sources.strict_csv import reason_rank
 from dockhand.sources.tables import Tables
 from dockhand.storage import Location
 
@@ -177,7 +178,7 @@ def flat_files(header: Sequence[str] | None = None, path: Location | None = None
         rejected = warehouse.quarantine(name).replace(parsed.rejected(), run_id=attempt.run.run_id)
         attempt.job.info(f"{rejected.rows_written} file(s) rejected.")
         if path and rejected.rows_written:
-            file_path, reason = parsed.rejected().drop("content").first()
+            file_path, reason = parsed.rejected().drop("content").orderBy(reason_rank()).first()
             raise ValueError(f"{file_path} cannot be loaded: {reason}")
 
         records, staged = first_column_last(parsed.records()), warehouse.staging(name).current()

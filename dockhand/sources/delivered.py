@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from dockhand.functions.columns import column
 from dockhand.functions.numbers import digits_to_integer
 from dockhand.functions.times import day_of, text_to_timestamp
-from dockhand.sources.strict_csv import FLAT_FILE, ParsedFiles, StrictReader
+from dockhand.operators.ordered import OrderedGroups
+from dockhand.runtime import materialize
+from dockhand.sources.strict_csv import (
+    FLAT_FILE,
+    RECORDS_PER_PIECE,
+    ParsedFiles,
+    StrictReader,
+    max_file_bytes,
+)
 from dockhand.storage import Location, StoragePath
 
 # An extract's path: dd-MM-yyyy/ENTITY-RunID-RUN-ddMMyyyyHHmmss.PIECE.csv
@@ -32,12 +40,44 @@ def read_delivered_files(spark: SparkSession, folder: Location, stream: bool = F
 
 
 def read_delivery(spark: SparkSession, path: Location) -> DataFrame:
-    """One file, or all files below a folder whatever they are called, with their whole paths."""
+    """One flat file, or all below a folder whatever they are called, as `file_path` and `content`.
+
+    No task ever holds a large file. It is read by lines, and comes as many pieces
+    `<path>#<number>`, each of which is its header with some of its records.
+    """
     if not StoragePath(spark, path).exists():
         raise FileNotFoundError(f"Nothing was delivered at {path}")
-    literal_path = re.sub(r"[][*?{}\\]", r"\\\g<0>", str(path))
+    literal_path, limit = re.sub(r"[][*?{}\\]", r"\\\g<0>", str(path)), max_file_bytes(spark)
+    file_path = F.col("_metadata.file_path").alias("file_path")
     files = spark.read.load(literal_path, "binaryFile", recursiveFileLookup=True)
-    return files.select(F.col("path").alias("file_path"), "content")
+    small = files.where(F.col("length") <= limit).select(file_path, "content")
+    if files.where(F.col("length") > limit).isEmpty():
+        return small
+    lines = spark.read.text(literal_path, lineSep="\n", recursiveFileLookup=True)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
+    lines = lines.where(F.col("_metadata.file_size") > limit)
+    return small.union(_pieces(materialize(lines.select(file_path, place.alias("place"), "value"))))
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Gather lines into pieces. One can only start where an even number of quotes has gone by."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    may_start = (F.col("quotes_so_far") - quotes) % 2 == 0
+    starts = may_start & (F.xxhash64("place") % RECORDS_PER_PIECE == 0)
+    placed = (
+        OrderedGroups.of(lines, ["file_path"], ["place"])
+        .running_sum("quotes_so_far", quotes)
+        .last_known("piece", F.when(starts, F.col("place")))
+        .rows
+    )
+    line = F.struct("place", "value")
+    headers = materialize(lines.groupBy("file_path").agg(F.min(line).alias("header")))
+    pieces = placed.repartition("file_path", "piece").groupBy("file_path", "piece")
+    pieces = pieces.agg(F.collect_list(line).alias("lines")).join(headers, "file_path")
+    records = F.array_remove(F.sort_array("lines"), F.col("header"))
+    text = F.concat_ws("\n", "header.value", records["value"], F.lit(""))
+    name = F.concat_ws("#", "file_path", "piece.number").alias("file_path")
+    return materialize(pieces.select(name, text.cast("binary").alias("content")))
 
 
 def extract_files(files: DataFrame, entity: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,6 +110,15 @@ class ParsedFiles:
         return self.rows.where(F.col("reason").isNotNull()).select("file_path", "reason", "content")
 
 
+def max_file_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(FILE_BYTES_SETTING, str(DEFAULT_FILE_BYTES)))
+
+
+def reason_rank() -> Column:
+    """The place of `reason` among the REASONS."""
+    return F.array_position(F.lit(list(REASONS)), F.col("reason"))
+
+
 def header_names() -> Column:
     """The names in the header of a file's `content`: its first line split at commas, unquoted."""
     return F.split(F.replace(_header_line(), F.lit('"')), ",")
@@ -129,8 +138,7 @@ class StrictReader:
 
     def parse(self, files: DataFrame, with_records: bool = True) -> ParsedFiles:
         """Parse a table with a unique `file_path` and a `content`, once for any number of uses."""
-        limit = int(files.sparkSession.conf.get(FILE_BYTES_SETTING, str(DEFAULT_FILE_BYTES)))
-        is_large = F.length("content") > limit
+        is_large = F.length("content") > max_file_bytes(files.sparkSession)
         # Large files go through this pass without their content, just to be noticed.
         unless_large = F.when(~is_large, F.col("content"))
         marked = files.withColumns({"large": is_large, "content": unless_large})
@@ -178,7 +186,7 @@ class StrictReader:
         pieces = self._pieces(files).repartition("file_path", "piece")
         rows = self._parse_each(pieces, with_records).rows
         parsed = ParsedFiles(materialize(rows.drop("content")))
-        first_reason = F.min_by("reason", F.array_position(F.lit(list(REASONS)), F.col("reason")))
+        first_reason = F.min_by("reason", reason_rank())
         verdicts = materialize(
             parsed.verdicts()
             .groupBy("file_path")

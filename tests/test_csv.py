@@ -14,8 +14,14 @@ from dockhand.exchange.vendor_extracts import (
     staging_load_newest,
 )
 from dockhand.functions.columns import column
+from dockhand.operators.ordered import GROUP_ROWS_SETTING
 from dockhand.sources import extracts, strict_csv
-from dockhand.sources.delivered import parse_flat_files, read_delivered_files
+from dockhand.sources.delivered import (
+    parse_delivery,
+    parse_flat_files,
+    read_delivered_files,
+    read_delivery,
+)
 from dockhand.sources.extracts import ExtractFormat
 from tests.awkward import TEXTS, VENDOR_HEADER, extract_record
 from tests.support import at, in_order, rows_of
@@ -201,6 +207,20 @@ def test_flat_files_are_read_from_a_folder_with_any_text(spark, tmp_path, either
     assert rejected == [("inbox/NOTES.2.csv", "unexpected header")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_no_task_holds_a_large_file_of_a_delivery(spark, tmp_path, configure, line_end):
+    small_limits = {strict_csv.FILE_BYTES_SETTING: 300_000, GROUP_ROWS_SETTING: 1000}
+    configure(small_limits | {"spark.sql.files.maxPartitionBytes": 100_000})
+    texts = [text for text in tricky_texts(40_000) if text]
+    records = ('{:05},"{}"'.format(n, text.replace('"', '""')) for n, text in enumerate(texts))
+    (tmp_path / "large").write_bytes(line_end.join(["Id,Text", *records]).encode())
+    (tmp_path / "small").write_bytes(b"Id,Text\n99999,last")
+    pieces = read_delivery(spark, tmp_path)
+    assert pieces.where("length(content) > 300000").isEmpty()
+    expected = [*((f"{n:05}", text) for n, text in enumerate(texts)), ("99999", "last")]
+    assert rows_of(parse_delivery(pieces).records()) == expected
+
+
 def test_without_a_declared_header_the_most_common_one_counts(table):
     contents = [b"", b"", b"", b"<html>Sign in</html>", b"Id,Name\n1,a", b'"Id","Name"\n2,b']
     files = ((f"inbox/F.{n}.csv", at("2024-01-01"), content) for n, content in enumerate(contents))
