@@ -30,10 +30,11 @@ _FURNITURE_TAGS = set(
 )
 _ADVERT_WORDS = set("ad ads advert advertisement advertising promo sponsor sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | set(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disclaimer discussion footer header login masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup recommended related replies reply "
-    "search share sharing sidebar signup social subscribe toolbar widget".split()
+    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies copyright dialog disclaimer discussion feedback foot footer gdpr header login "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "recommended related replies reply respond responses search share sharing side sidebar signup "
+    "social subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 # A name such as "has-sidebar" or "tag-social" does not say what the element is.
@@ -44,8 +45,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # The share of a paragraph's points that each container gets, from the nearest up.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SHORT_PARAGRAPH = 25
+# For holding a title, and for being named like content.
+_HINT_POINTS = 5
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
-_MENU_LINK_DENSITY = 0.5
+# More than this share of linked text makes a menu.
+_MENU_LINKS = 0.5
 
 
 def main_text(page: ColumnOrName) -> Column:
@@ -88,10 +92,13 @@ class _Article:
     def text(self) -> str:
         best, kept = self._best_container(), set()
         for element in self._tree.elements:
-            is_chosen = element is best or element.parent in kept or self._goes_with(element, best)
-            if is_chosen and not self._is_menu(element):
+            is_chosen = element.parent in kept or self._goes_with(element, best)
+            if element is best or is_chosen and not self._is_menu(element):
                 kept.add(element)
-        return "\n\n".join(each.text for each in self._blocks if each.text and each.owner in kept)
+        blocks = (block for block in self._blocks if block.text and block.owner in kept)
+        if self._is_menu(best):
+            blocks = (each for each in blocks if each.linked_chars <= _MENU_LINKS * len(each.text))
+        return "\n\n".join(block.text for block in blocks)
 
     def _best_container(self) -> Element:
         body, *others = self._tree.elements
@@ -111,8 +118,10 @@ class _Article:
                     container = nearest[container.parent]
 
         def score(element: Element) -> float:
-            points = received[element] + 5 * bool(self._titles(element))
-            return (2 * points + 5 if _is_content(element) else points) * self._unlinked(element)
+            has_title, is_content = bool(self._titles(element)), _is_content(element)
+            weight = 4 if element.tag == "article" and has_title else 1 + is_content
+            points = received[element] + _HINT_POINTS * (has_title + is_content)
+            return weight * points * self._unlinked(element)
 
         return self._widened(max(received, key=score, default=body))
 
@@ -141,7 +150,7 @@ class _Article:
 
     def _is_menu(self, element: Element) -> bool:
         is_group = element.tag in {"ul", "ol", "dl", "table", *_CONTAINERS} - _DECLARED_CONTENT
-        return is_group and 1 - self._unlinked(element) > _MENU_LINK_DENSITY
+        return is_group and 1 - self._unlinked(element) > _MENU_LINKS
 
     def _unlinked(self, element: Element) -> float:
         return 1 - self._linked(element) / max(self._chars(element), 1)

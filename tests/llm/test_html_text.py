@@ -71,6 +71,11 @@ LAYOUTS = {
         "<div><div class=a><p>First<p>one</div>x</div><div><div class=b><p>Other<p>one</div>x",
         ["First", "one"],
     ),
+    "a titled article beside longer unnamed text": (
+        f"<main><article><h1>Title</h1><p>{ONE}</article><div>{f'<p>{NOISE}' * 5}</div></main>",
+        ["Title", ONE],
+    ),
+    "a paragraph among many links": (f"<a href=/>Home</a>{LINKS}<p>{ONE}</p>{LINKS}", [ONE]),
     "nothing but furniture": (f"<nav>{NOISE}</nav>{LINKS}<footer>{NOISE}</footer>", []),
     "plain text": ("Just  text", ["Just text"]),
 }
