@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextvars import Context
 from functools import cache
 from importlib.resources import files
 from itertools import pairwise
@@ -109,7 +110,8 @@ def ship_library(context: SparkContext) -> None:
                 waiting += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    path = scratch_folder(SparkSession.active()) / "dockhand-tasks.zip"
+    # An empty context has no brief scratch space: executors that start later need the file too.
+    path = Context().run(scratch_folder, SparkSession.active()) / "dockhand-tasks.zip"
     path.create(content.getvalue())
     context.addPyFile(path.qualified())
 
