@@ -57,10 +57,12 @@ def near_duplicate_groups(
     and an empty table gives no rows.
     """
     key = document_key(id_column, text_column)
-    grouped = _grouped(documents, key, simhash(text_column, shingle_words), max_distance)
-    return grouped.select(
-        F.col("key.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id")
-    )
+    rows = materialize(_fingerprinted(documents, key, simhash(text_column, shingle_words)))
+    distinct = _with_components(rows, max_distance)
+    firsts = materialize(_firsts(distinct))
+    merged = lookup(distinct, "component", firsts, "component", {"component_id": F.col("key.id")})
+    grouped = rows.join(materialize(merged.select("fingerprint", "component_id")), "fingerprint")
+    return grouped.select(F.col("key.id").alias(id_column), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -77,25 +79,27 @@ def drop_near_duplicates(
     id and text, one stays. The documents are read twice.
     """
     key = document_key(id_column, text_column)
-    grouped = _grouped(documents, key, simhash(text_column, shingle_words), max_distance)
-    later = grouped.where(F.col("key") != F.col("first")).select("key").distinct()
-    marked, is_later = with_findings(documents, key, later.withColumn("finding", F.lit(True)))
-    return marked.where(F.isnull(is_later)).drop(is_later)
+    rows = _fingerprinted(documents, key, simhash(text_column, shingle_words))
+    firsts = _firsts(_with_components(rows, max_distance))
+    marked, is_first = with_findings(documents, key, firsts.withColumn("finding", F.lit(True)))
+    return marked.where(F.col(is_first)).drop(is_first)
 
 
-def _grouped(documents: DataFrame, key: Column, fingerprint: Column, distance: int) -> DataFrame:
-    """Each row's `key` and `fingerprint`, and `first`, the least key of its group."""
-    rows = materialize(spread(documents).select(key.alias("key"), fingerprint.alias("fingerprint")))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    links = hamming_links(distinct.select("fingerprint"), distance)
+def _fingerprinted(documents: DataFrame, key: Column, fingerprint: Column) -> DataFrame:
+    return spread(documents).select(key.alias("key"), fingerprint.alias("fingerprint"))
+
+
+def _with_components(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct `fingerprint` with its least `key`, and the `component` that it is part of."""
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("key")))
+    links = hamming_links(distinct.select("fingerprint"), max_distance)
     components = connected_components(links, "one", "other")
+    linked = lookup(distinct, "fingerprint", components, "node", {"component": "component"})
+    return linked.withColumn("component", F.coalesce("component", "fingerprint"))
+
 
-    linked = lookup(components, "node", distinct, "fingerprint", {"first": "first"})
-    firsts = materialize(linked.groupBy("component").agg(F.min("first").alias("first")))
-    renamed = components.join(firsts, "component")
-    merged = lookup(distinct, "fingerprint", renamed, "node", {"linked": "first"})
-    first = {"first": F.coalesce("linked", "first")}
-    return lookup(rows, "fingerprint", materialize(merged), "fingerprint", first)
+def _firsts(distinct: DataFrame) -> DataFrame:
+    return distinct.groupBy("component").agg(F.min("key").alias("key"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
