@@ -362,7 +362,7 @@ def items(owner: str = ITEM_OWNER) -> Entity:
 def _purchase_orders(attempt: Attempt) -> DataFrame:
     layout = attempt.entity.layout
     columns = [*layout, MODIFIED] if isinstance(layout, Mapping) else None
-    return orders_modified_since(attempt.tables, attempt.mark, attempt.run.as_of, columns)
+    return orders_modified_since(attempt.tables, attempt.since, attempt.run.as_of, columns)
 
 
 _PURCHASE_ORDER_LAYOUT = {

@@ -9,6 +9,7 @@ from dockhand.hierarchies.bridges import employee_bridge_legacy, subsidiary_brid
 from dockhand.hierarchies.dated import employee_bridge_history
 from dockhand.monitoring.outcomes import run_summary
 from dockhand.plans.purchasing import ITEM_OWNER
+from dockhand.plans.runs import purchase_order_lookback_load
 from dockhand.plans.snapshots import dim_employees, dim_items
 from dockhand.recipes.rows import location_self_rows
 from dockhand.reports.payables import duplicate_bills, order_cycle_times, payables_aging
@@ -130,6 +131,18 @@ def test_self_rows_carry_the_attributes_at_both_ends(spark, source_with):
     assert rows_of(location_self_rows(spark, source)) == [(1, "a", "A", 1, "a", "A", 0)]
 
 
+def test_the_lookback_reaches_late_orders_up_to_its_bound(spark, source_with):
+    source = source_with(
+        "transaction_versions",
+        "transaction_id int, transaction_type string, visible_at timestamp_ntz,"
+        " date_last_modified timestamp_ntz",
+        *[(1, ORDER, day(0), day(0)), (2, ORDER, day(2), day(-90)), (3, ORDER, day(2), day(-90.1))],
+    )
+    fact = purchase_order_lookback_load(spark, source, run_times=[day(1), day(3)])
+    found = rows_of(fact, "transaction_id", "last_run_id", "was_late")
+    assert found == [(1, 1, False), (2, 2, True)]
+
+
 def test_bills_age_by_what_is_still_owed(spark, documents):
     source = documents(
         "created_from_id int, total_amount double, due_date timestamp_ntz",
