@@ -25,8 +25,9 @@ SHARED_WITH_PEERS = ("days_to_pay", "days_since_order")
 # A norm is taken from the last so many bills, and needs at least so many values among them.
 RECENT_BILLS, LEAST_BILLS = 40, 3
 
-# The standard deviation of normal values, in median absolute deviations.
-_DEVIATIONS = 1.4826
+# Three quarters of normal values lie within so many standard deviations of their median. Half of
+# them would say too little about a vendor that has two habits.
+_USUAL_SHARE, _USUAL_DEVIATIONS = 0.75, 1.1503
 
 
 def unusual_bill_scores(
@@ -119,7 +120,8 @@ def _gaps_to_median(ordered: Column) -> Column:
 
 def _norm(name: str) -> Column:
     values, gaps = F.col(name), F.col(f"{name}_gaps")
-    spread = F.greatest(_DEVIATIONS * _median(gaps), F.lit(LEAST_SPREAD[name]))
+    usual_gap = F.get(gaps, (_USUAL_SHARE * (F.size(gaps) - 1)).cast("int"))
+    spread = F.greatest(usual_gap / _USUAL_DEVIATIONS, F.lit(LEAST_SPREAD[name]))
     # Few values tend to understate the spread.
     spread *= 1 + 2 * LEAST_BILLS / F.size(values)
     norm = F.struct(_median(values).alias("centre"), spread.alias("spread"))
