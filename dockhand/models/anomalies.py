@@ -123,7 +123,7 @@ def _norm(name: str) -> Column:
     usual_gap = F.get(gaps, (_USUAL_SHARE * (F.size(gaps) - 1)).cast("int"))
     spread = F.greatest(usual_gap / _USUAL_DEVIATIONS, F.lit(LEAST_SPREAD[name]))
     # Few values tend to understate the spread.
-    spread *= 1 + 2 * LEAST_BILLS / F.size(values)
+    spread *= 1 + 4 * LEAST_BILLS / F.size(values)
     norm = F.struct(_median(values).alias("centre"), spread.alias("spread"))
     return F.when(F.size(values) >= LEAST_BILLS, norm).alias(name)
 

@@ -165,3 +165,7 @@ def test_outliers_hide_neither_each_other_nor_the_next_from_the_stored_norms(sco
     new_vendor = bill(16, -2, 5.0, days_to_pay=0)
     later = score_bills(bill(14, -1, 90_000.0), bill(15, -1, 104.0), new_vendor, retrain=False)
     assert later.reason[later.is_unusual].to_dict() == {14: "amount", 16: "days_to_pay"}
+
+
+def test_few_ordinary_bills_are_unusual(spark, history):
+    assert 0 < unusual_bill_scores(spark, history).toPandas().is_unusual.mean() < 0.05
