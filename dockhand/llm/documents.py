@@ -25,6 +25,8 @@ def with_findings(documents: DataFrame, key: Column, findings: DataFrame) -> tup
     once, and no key is hot.
     """
     key_name, finding_name = unused_name(documents, "key"), unused_name(documents, "finding")
+    # A stored key has nullable fields. Left to the join, that cast would cost a second shuffle.
+    key = key.cast(findings.schema["key"].dataType)
     distinct = documents.withColumn(key_name, key).dropDuplicates([key_name])
     findings = findings.select(F.col("key").alias(key_name), F.col("finding").alias(finding_name))
     return distinct.join(findings, key_name, "left").drop(key_name), finding_name
