@@ -4,16 +4,19 @@ All documents keep the same shingles, so a sketch is a sample that grows with it
 of several texts is the union of theirs, and the share of one sketch that lies in another estimates
 the same share of their shingles, however unequal the two texts are. Only built-in functions run.
 
+A very short text may have no hash below the threshold. It then keeps its least one, since all such
+texts would otherwise have the same fingerprint.
+
 Each text is sketched on its own and whole, however long, so repeated rows get equal sketches, an
 empty table stays empty, and other columns do not matter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockhand.functions.columns import ColumnOrName
+from dockhand.functions.columns import ColumnOrName, column
 from dockhand.llm.batches import whole_text
 
 SHINGLE_WORDS = 5
@@ -26,7 +29,7 @@ def sketch(text: ColumnOrName, *, scale: int = SCALE, shingle_words: int = SHING
     """The sorted distinct 63-bit shingle hashes that lie in the lowest 1/`scale` of their range.
 
     Letter case and the kind of white space do not matter, and a text with too few words is one
-    shingle. A null text and one without words have an empty sketch, as a very short one may.
+    shingle. Only a null text and one without words have an empty sketch.
     """
 
     def kept_hashes(words: Column) -> Column:
@@ -35,32 +38,39 @@ def sketch(text: ColumnOrName, *, scale: int = SCALE, shingle_words: int = SHING
         kept = F.sort_array(F.array_distinct(downsample(hashes, scale)))
         return F.when(F.size(words) > 0, kept).otherwise(F.array())
 
-    words = F.array_remove(F.split(F.lower(whole_text(text)), r"[\h\v]"), "")
-    # As the argument of a lambda, the words are split once and not again for every shingle.
-    return F.transform(F.array(words), kept_hashes)[0]
+    return _using(F.array_remove(F.split(F.lower(whole_text(text)), r"[\h\v]"), ""), kept_hashes)
 
 
 def downsample(hashes: ColumnOrName, scale: int) -> Column:
     """The sketch that the same text would have at a larger scale."""
-    if scale < 1:
-        raise ValueError("The scale must be at least 1")
-    return F.filter(hashes, lambda value: value <= _LARGEST_HASH // scale)
+    threshold = _threshold(scale)
 
+    def lowest(values: Column) -> Column:
+        least = F.array_min(values)
+        below = F.filter(values, lambda value: value <= threshold)
+        return F.when(least > threshold, F.array(least)).otherwise(below)
 
-def merge(one: ColumnOrName, other: ColumnOrName) -> Column:
-    """The sketch of the shingles of both."""
-    return F.sort_array(F.array_union(one, other))
+    return _using(column(hashes), lowest)
 
 
-def merge_groups(rows: DataFrame, keys: Sequence[str], hashes: ColumnOrName) -> DataFrame:
-    """The merged sketch of each group, as one row per `hash`: it may be too large for one cell."""
-    return rows.select(*keys, F.explode(hashes).alias("hash")).distinct()
+def merge(one: ColumnOrName, other: ColumnOrName, scale: int = SCALE) -> Column:
+    """The sketch of the shingles of both, from sketches of this scale or a smaller one."""
+    return F.sort_array(downsample(F.array_union(one, other), scale))
+
+
+def merge_groups(
+    rows: DataFrame, keys: Sequence[str], hashes: ColumnOrName, scale: int = SCALE
+) -> DataFrame:
+    """Each group's hashes below the threshold, one row per `hash`: they may not fit in one cell."""
+    each_hash = rows.select(*keys, F.explode_outer(hashes).alias("hash"))
+    return each_hash.where(F.col("hash") <= _threshold(scale)).distinct()
 
 
 def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """The estimated share of the shingles of `part` that `whole` has too, from 0 to 1.
 
-    An empty sketch is no evidence: it is contained only in another empty one. Null gives null.
+    The estimate rests on one shingle in `scale`, so a part of few words needs a small scale. An
+    empty sketch is contained only in another empty one. Null gives null.
     """
     return F.coalesce(F.try_divide(_shared(part, whole), F.size(part)), _are_empty(part, whole))
 
@@ -77,6 +87,17 @@ def to_text(hashes: ColumnOrName) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
+def _threshold(scale: int) -> int:
+    if scale < 1:
+        raise ValueError("The scale must be at least 1")
+    return _LARGEST_HASH // scale
+
+
+def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """As the argument of a lambda, the value is evaluated once, however often it is used."""
+    return F.transform(F.array(value), compute)[0]
+
+
 def _hash(shingle: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(shingle), 1)
 

@@ -38,6 +38,22 @@ def test_empty_sketches_are_alike_only_among_themselves(compare):
     assert compare("", prose(1)) == compare(prose(1), None) == compare(prose(1), prose(2)) == (0, 0)
 
 
+def test_very_short_texts_have_fingerprints_of_their_own(evaluate, compare):
+    texts = [f"note {number}" for number in range(200)]
+    assert len(set(evaluate(sketches.to_text(sketch("text")), texts))) == len(texts)
+    assert compare("thank you", "not found", scale=10**6) == (0, 0)
+    assert compare("thank you", "Thank  you", scale=10**6) == (1, 1)
+
+
+def test_merging_keeps_a_hash_above_the_threshold_only_if_there_is_no_other(table):
+    texts = (prose(seed).split()[:7] for seed in range(100))
+    rows = (map(" ".join, (words[:5], words[1:], words)) for words in texts)
+    parts = table("head string, tail string, whole string", *map(tuple, rows))
+    found = parts.select(sketches.merge(sketch("head"), sketch("tail")), sketch("whole")).collect()
+    assert all(merged == whole for merged, whole in found)
+    assert {whole[0] < 2**63 / sketches.SCALE for _, whole in found} == {True, False}
+
+
 def test_case_spacing_and_repeats_do_not_change_a_sketch(evaluate):
     texts = [None, "", "Two words", " two\t\nWORDS\xa0", "a a a a a", "a a a a a a a"]
     found = evaluate(sketches.to_text(sketch("text", scale=1)), texts)
