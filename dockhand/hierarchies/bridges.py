@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhand.functions.text import person_name
-from dockhand.operators.chains import ROOT, ancestor_pairs, follow_links, links
+from dockhand.operators.chains import ROOT, ancestor_pairs, follow_links, follow_to_roots, links
 from dockhand.operators.filters import is_root
 from dockhand.operators.joins import lookup, with_parent
 from dockhand.operators.projection import union_all
@@ -234,7 +234,8 @@ def _q_level() -> Column:
 
 def _checked_chains(nodes: DataFrame, tree: Hierarchy, with_lineage: bool) -> DataFrame:
     refuse_repeated_ids(nodes, tree.key)
-    return follow_links(links(nodes, tree.key, tree.parent_key), with_lineage=with_lineage)
+    follow = follow_to_roots if with_lineage else follow_links
+    return follow(links(nodes, tree.key, tree.parent_key))
 
 
 def _recreate(

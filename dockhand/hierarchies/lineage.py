@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhand.functions.text import code_label
-from dockhand.operators.chains import CYCLE, ORPHAN, ROOT, ancestor_pairs, follow_links, links
+from dockhand.operators.chains import (
+    CYCLE,
+    ORPHAN,
+    ROOT,
+    ancestor_pairs,
+    follow_links,
+    follow_to_roots,
+    links,
+)
 from dockhand.operators.joins import lookup
 from dockhand.runtime import materialize
 from dockhand.sources.documents import current_documents
@@ -14,7 +22,7 @@ from dockhand.sources.tables import Source, open_source, setup_list
 def item_closure(spark: SparkSession, source: Source) -> DataFrame:
     """Each item that reaches a root, paired with every proper ancestor, and their root."""
     items = open_source(spark, source)["item_master"]
-    chains = follow_links(links(items, "item_id", "parent_id"), with_lineage=True)
+    chains = follow_to_roots(links(items, "item_id", "parent_id"))
     pairs = ancestor_pairs(chains.where(F.col("ending") == ROOT), "top")
     return pairs.where(F.col("distance") > 0).select(
         F.col("node").alias("item_id"),

@@ -7,7 +7,7 @@ its own ancestor at distance 0. It is stored in ranges of nodes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockhand.operators.chains import ORPHAN, ROOT, ancestor_pairs, follow_links
+from dockhand.operators.chains import ORPHAN, ROOT, ancestor_pairs, follow_links, follow_to_roots
 from dockhand.operators.joins import lookup, matching, without
 from dockhand.runtime import materialize
 from dockhand.sources.stored import BucketedTable
@@ -16,7 +16,7 @@ CLOSURE = "node bigint, distance int, ancestor bigint"
 
 
 def closure(node_links: DataFrame) -> DataFrame:
-    chains = follow_links(node_links, with_lineage=True)
+    chains = follow_to_roots(node_links)
     return ancestor_pairs(chains.where(F.col("ending") == ROOT))
 
 

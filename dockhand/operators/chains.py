@@ -35,13 +35,22 @@ def follow_links(node_links: DataFrame, *, with_lineage: bool = False) -> DataFr
     The links are read several times, so `materialize` them if they are costly to compute.
     """
     walks, _ = _walk(node_links, with_lineage)
-    has_ended = F.col("ending").isNotNull()
-    found = (name for name in ("top", "depth", "lineage") if name in walks.columns)
-    return walks.select(
-        "node",
-        F.coalesce("ending", F.lit(CYCLE)).alias("ending"),
-        *(F.when(has_ended, F.col(name)).alias(name) for name in found),
-    )
+    return _as_chains(walks)
+
+
+def follow_to_roots(node_links: DataFrame) -> DataFrame:
+    """Like `follow_links` with lineage, but only the chains that end at a ROOT have one.
+
+    The lineages along a chain grow with the square of its length. So if any chain is long, orphans
+    and cycles are first found without them, and set aside.
+    """
+    is_rooted = F.col("ending") == ROOT
+    stretches, longer = first_stretches(node_links)
+    if not longer:
+        return _as_chains(stretches).withColumn("lineage", F.when(is_rooted, F.col("lineage")))
+    chains = follow_links(node_links)
+    rooted = materialize(matching(node_links, "node", chains.where(is_rooted), "node"))
+    return follow_links(rooted, with_lineage=True).unionByName(chains.where(~is_rooted), True)
 
 
 def first_stretches(
@@ -72,6 +81,16 @@ def cut_cycles(node_links: DataFrame, chains: DataFrame) -> DataFrame:
     return materialize(marked.withColumn("parent", F.when(F.isnull("cycle"), F.col("parent"))))
 
 
+def _as_chains(walks: DataFrame) -> DataFrame:
+    has_ended = F.col("ending").isNotNull()
+    found = (name for name in ("top", "depth", "lineage") if name in walks.columns)
+    return walks.select(
+        "node",
+        F.coalesce("ending", F.lit(CYCLE)).alias("ending"),
+        *(F.when(has_ended, F.col(name)).alias(name) for name in found),
+    )
+
+
 def _cycle_members(endless_links: DataFrame) -> DataFrame:
     """Of nodes whose chains never end, those on a cycle: `node`, and `cycle`, its least member.
 

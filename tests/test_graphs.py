@@ -7,7 +7,7 @@ import pytest
 from dockhand.hierarchies.bridges import EMPLOYEES, build_bridge
 from dockhand.hierarchies.health import unreachable_nodes
 from dockhand.hierarchies.refresh import refresh_closure, store_closure
-from dockhand.operators.chains import first_stretches, follow_links
+from dockhand.operators.chains import first_stretches, follow_links, follow_to_roots
 from dockhand.operators.components import connected_components
 from dockhand.sources.stored import BucketedTable
 from tests.support import in_order, rows_of
@@ -64,6 +64,17 @@ def test_a_chain_just_beyond_the_reach_is_not_mistaken_for_a_cycle(table, length
     assert rows_of(chains, "node", "top", "depth") == expected
 
 
+@pytest.mark.parametrize("orphans", [20, 3000])
+def test_only_chains_that_reach_a_root_get_a_lineage(table, orphans):
+    parents = random_parents(seed=3) | {node: node - 1 for node in range(2000, 2000 + orphans)}
+    expected = [(node, "orphan", None) for node in range(2000, 2000 + orphans)]
+    for node in random_parents(seed=3):
+        lineage, ending = walk(parents, node)
+        expected.append((node, ending, lineage if ending == "root" else None))
+    chains = follow_to_roots(table(LINKS, *parents.items()))
+    assert rows_of(chains, "node", "ending", "lineage") == in_order(expected)
+
+
 def test_no_links_give_no_chains(table):
     assert follow_links(table(LINKS), with_lineage=True).count() == 0
 
