@@ -28,19 +28,29 @@ _SENTENCE_END = re.compile(r"""[.!?…।؟\n。！？](?:(?<=[\n。！？])\s*|
 _CLASSES = r"\s", r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 _BLANK, _OWN_WORD = 1, 2
 
+# A repeated passage of so many words must hold a span, even if both its ends are in mid-sentence.
+PASSAGE_WORDS = 50
+
 
 @dataclass(frozen=True)
 class SpanRule:
     """A span has at least `sentences` sentences and `words` words, so stock phrases are none.
 
     A sentence of `long_sentence` words or more counts as several: each stretch of that many words
-    is divided before the one with the least hash. With the defaults, a repeated passage is thus
-    always found from 50 words on if it begins or ends with a sentence, and otherwise from 70.
+    is divided before the one with the least hash. So copies of a passage are divided alike, except
+    for up to that many words at each end. Unless it is given, `long_sentence` is the most that
+    leaves `words` words between those ends in a passage of PASSAGE_WORDS. With the defaults that
+    is 10, and a repeated passage is always found from 50 words on, wherever it begins and ends.
     """
 
     sentences: int = 2
     words: int = 30
-    long_sentence: int = 20
+    long_sentence: int | None = None
+
+    @property
+    def stretch(self) -> int:
+        """The number of words from which a sentence is divided."""
+        return self.long_sentence or max((PASSAGE_WORDS - self.words) // 2, 1)
 
 
 def remove_repeated_passages(
@@ -82,6 +92,8 @@ def remove_repeated_passages(
         .select("key", F.size("hashes").alias("spans"), "hashes")
         .select("key", "spans", F.posexplode_outer("hashes").alias("span", "hash"))
         .where(F.isnotnull("hash"))
+        # One span per document is enough to carry their number, and zeros compress in the shuffle.
+        .withColumn("spans", F.when(F.col("span") == 0, F.col("spans")).otherwise(0))
     )
     winners = (
         spans.groupBy("hash")
@@ -130,7 +142,7 @@ class _Sentences:
         starts_sentence = np.zeros(len(words) + 1, bool)
         starts_sentence[np.searchsorted(words, [0, *ends, len(text)])] = True
         hashes = np.add.reduceat(codes * is_solid, words, dtype=np.uint32) * np.uint32(0x9E3779B1)
-        starts_sentence[_dividers(hashes, starts_sentence[:-1].cumsum(), rule.long_sentence)] = True
+        starts_sentence[_dividers(hashes, starts_sentence[:-1].cumsum(), rule.stretch)] = True
         bounds = np.flatnonzero(starts_sentence)
 
         self._text, self._codes, self._is_solid = text, codes, is_solid

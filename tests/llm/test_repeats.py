@@ -1,6 +1,7 @@
 """Removing repeated passages, against a search through all runs of sentences."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -81,6 +82,24 @@ def test_every_passage_of_fifty_words_is_found_whatever_its_sentences(cleaned):
         assert len(after.split()) <= len(before.split()) - 30
 
 
+@pytest.mark.parametrize("length", [50, 51, 69])
+def test_passages_that_begin_and_end_in_mid_sentence_are_found(cleaned, length):
+    texts = []
+    for seed, (head, tail) in enumerate(product(range(1, 25), repeat=2)):
+        words = prose(seed, 30).replace(".", "").split()[:length]
+        for place in (head - 1, length - tail - 1):
+            words[place] += "."
+        for host in "ab":
+            own = [f"{host}{seed}x{number}" for number in range(24)]
+            texts.append(" ".join([*own[:12], *words, *own[12:]]))
+    result = cleaned(*texts)
+    assert result[::2] == texts[::2]
+    for text, left in zip(texts[1::2], result[1::2]):
+        before, after = text.split(), left.split()
+        assert len(after) <= len(before) - 30
+        assert after[:12] == before[:12] and after[-12:] == before[-12:]
+
+
 def test_a_very_long_text_loses_its_own_repeats(cleaned):
     long = prose(7, 20_000)
     assert cleaned(f"{long} {long}") == [long]
