@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from dockhand.functions.columns import first_that_holds
 from dockhand.functions.times import days_between
+from dockhand.models.medians import earlier_medians
 from dockhand.operators.joins import lookup
-from dockhand.operators.ordered import OrderedGroups
 from dockhand.operators.projection import union_all
 from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import materialize
@@ -22,8 +22,8 @@ LEAST_SPREAD = {"amount": 0.1, "days_to_pay": 2.0, "days_since_order": 2.0}
 # Vendors of one type keep similar times, whereas their amounts say nothing about each other.
 SHARED_WITH_PEERS = ("days_to_pay", "days_since_order")
 
-# A norm is taken from the last so many bills, and needs at least so many values among them.
-RECENT_BILLS, LEAST_BILLS = 40, 3
+# A norm is taken from all earlier bills, and needs at least so many values among them.
+LEAST_BILLS = 3
 
 # Three quarters of normal values lie within so many standard deviations of their median. Half of
 # them would say too little about a vendor that has two habits.
@@ -105,32 +105,17 @@ def _running_norms(bills: DataFrame, key: str) -> DataFrame:
     order = ["is_next", "time", "transaction_id"]
     known = bills.withColumn("is_next", F.lit(False)).select(key, *order, *LEAST_SPREAD)
     coming = bills.select(key).distinct().withColumn("is_next", F.lit(True))
-    groups = OrderedGroups.of(union_all([known, coming]), [key], order)
-    rows = groups.preceding("earlier", F.struct(*LEAST_SPREAD), RECENT_BILLS).rows
-
-    values = {name: F.sort_array(F.array_compact(f"earlier.{name}")) for name in LEAST_SPREAD}
-    gaps = {f"{name}_gaps": _gaps_to_median(F.col(name)) for name in LEAST_SPREAD}
-    norms = F.struct(*map(_norm, LEAST_SPREAD)).alias("norm")
-    return rows.withColumns(values).withColumns(gaps).select(key, *order, norms)
-
-
-def _gaps_to_median(ordered: Column) -> Column:
-    return F.sort_array(F.transform(ordered, lambda value: F.abs(value - _median(ordered))))
+    rows = earlier_medians(union_all([known, coming]), key, order, [*LEAST_SPREAD], _USUAL_SHARE)
+    return rows.select(key, *order, F.struct(*map(_norm, LEAST_SPREAD)).alias("norm"))
 
 
 def _norm(name: str) -> Column:
-    values, gaps = F.col(name), F.col(f"{name}_gaps")
-    usual_gap = F.get(gaps, (_USUAL_SHARE * (F.size(gaps) - 1)).cast("int"))
-    spread = F.greatest(usual_gap / _USUAL_DEVIATIONS, F.lit(LEAST_SPREAD[name]))
+    earlier = F.col(name)
+    spread = F.greatest(earlier["gap"] / _USUAL_DEVIATIONS, F.lit(LEAST_SPREAD[name]))
     # Few values tend to understate the spread.
-    spread *= 1 + 4 * LEAST_BILLS / F.size(values)
-    norm = F.struct(_median(values).alias("centre"), spread.alias("spread"))
-    return F.when(F.size(values) >= LEAST_BILLS, norm).alias(name)
-
-
-def _median(ordered: Column) -> Column:
-    middle = (F.get(ordered, F.shiftright(F.size(ordered) - less, 1)) for less in (0, 1))
-    return sum(middle) / 2
+    spread *= 1 + 4 * LEAST_BILLS / earlier["count"]
+    norm = F.struct(earlier["median"].alias("centre"), spread.alias("spread"))
+    return F.when(earlier["count"] >= LEAST_BILLS, norm).alias(name)
 
 
 def _z_score(name: str) -> Column:

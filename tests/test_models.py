@@ -11,7 +11,9 @@ from dockhand.definitions import definition
 from dockhand.models.anomalies import unusual_bill_scores
 from dockhand.models.categories import item_category_model
 from dockhand.models.forecasts import delivery_time_model, late_payment_model
+from dockhand.models.medians import BIN_WIDTH, earlier_medians
 from dockhand.models.segments import vendor_segments
+from dockhand.operators.ordered import GROUP_ROWS_SETTING
 from dockhand.sources.tables import open_source
 from tests.support import at, rows_of, run_sql, sample_folder
 
@@ -167,5 +169,42 @@ def test_outliers_hide_neither_each_other_nor_the_next_from_the_stored_norms(sco
     assert later.reason[later.is_unusual].to_dict() == {14: "amount", 16: "days_to_pay"}
 
 
+def test_a_run_of_outliers_does_not_outweigh_a_long_history(score_bills):
+    usual = [bill(number, -1, 100.0 + number % 20) for number in range(3000)]
+    outliers = [bill(number, -1, 90_000.0, days_to_pay=0) for number in range(3000, 3060)]
+    scores = score_bills(*usual, *outliers, bill(3060, -2, 5.0, days_to_pay=0))
+    assert list(scores.index[scores.is_unusual]) == list(range(3000, 3061))
+
+    new_vendor = bill(3, -3, 5.0, days_to_pay=0)
+    later = score_bills(bill(1, -1, 90_000.0), bill(2, -1, 104.0), new_vendor, retrain=False)
+    assert later.reason[later.is_unusual].to_dict() == {1: "amount", 3: "days_to_pay"}
+
+
+def test_medians_cover_all_earlier_rows_however_a_group_is_divided(table, configure):
+    generator, rows = np.random.default_rng(1), []
+    for number in range(600):
+        days = float(generator.choice([0, 30, 31, 60])) if number % 3 else None
+        rows.append((max(number % 20 - 16, 0), number, generator.normal(number / 100), days))
+    frame = table("key int, number int, amount double, days double", *rows)
+
+    def summaries():
+        found = earlier_medians(frame, "key", ["number"], ["amount", "days"], 0.75)
+        return sorted(found.collect(), key=lambda row: row.number)
+
+    undivided = summaries()
+    configure({GROUP_ROWS_SETTING: 70})
+    assert summaries() == undivided and len(undivided) == len(rows)
+    for found in undivided:
+        for column, error in ((2, BIN_WIDTH), (3, 0)):
+            earlier = [row[column] for row in rows[: found.number] if row[0] == found.key]
+            values = np.array([value for value in earlier if value is not None])
+            if not len(values):
+                assert found[column] == (0, None, None)
+                continue
+            gaps = abs(values - np.median(values))
+            expected = len(values), np.median(values), np.quantile(gaps, 0.75, method="lower")
+            assert np.allclose(tuple(found[column]), expected, rtol=0, atol=error)
+
+
 def test_few_ordinary_bills_are_unusual(spark, history):
     assert 0 < unusual_bill_scores(spark, history).toPandas().is_unusual.mean() < 0.05
