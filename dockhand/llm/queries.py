@@ -4,6 +4,7 @@ A corpus is a folder of `<table>.parquet`, or a mapping of DataFrames: `document
 lang), `labels` (doc_id, quality), `embeddings` (vec_id, embedding), `pages` (page_id, url, html).
 """
 
+import json
 import os
 
 from pyspark import Broadcast
@@ -13,20 +14,25 @@ from pyspark.sql import functions as F
 from dockhand.llm import bpe
 from dockhand.llm.batches import whole_text
 from dockhand.llm.html_text import main_text
+from dockhand.llm.infilling import Infilling
 from dockhand.llm.languages import LanguageModel, identify_language, train_language_model
 from dockhand.llm.neighbours import build_index, search_index
 from dockhand.llm.packing import pack, token_pieces
 from dockhand.llm.quality import PASS_SCORE, QualityModel, text_features
 from dockhand.llm.repeats import remove_repeated_passages
+from dockhand.llm.sharding import ShardTree, assign_shards
 from dockhand.llm.simhash import near_duplicate_groups
 from dockhand.llm.token_counts import token_count
 from dockhand.llm.vocabulary import Vocabulary, load_vocabulary
+from dockhand.llm.whitening import Whitening, is_usable
 from dockhand.runtime import materialize, spread
 from dockhand.sources.tables import Source, open_source
 from dockhand.storage import Location
 
 # The tokenizer that is used unless another is given, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# What a document takes in a shard beside its text: its id.
+ID_BYTES = 8
 
 
 def simhash_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -110,6 +116,63 @@ def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
 
 
+def infilling_digests(
+    spark: SparkSession, source: Source, infilling: Infilling = Infilling()
+) -> DataFrame:
+    """How each document is cut and rearranged, and the SHA-256 of that and of the restored text."""
+    examples = infilling.apply(spread(_texts(spark, source))).select("doc_id", "example.*")
+    return examples.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restore("text", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(
+    spark: SparkSession, source: Source, components: int = 4, steps: int = 256
+) -> DataFrame:
+    """Each embedding's leading whitened components, after rounding down to 1/`steps`.
+
+    Every distinct list of entries counts once in the fit, and `n` is their number. `deviation` is
+    a vector's squared distance from their mean, times n². It is exact, or null if it overflows.
+    """
+    usable = open_source(spark, source)["embeddings"].where(is_usable("embedding"))
+    whole = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * steps))
+    rounded = materialize(usable.select("vec_id", whole.alias("vector")))
+    distinct = materialize(rounded.select("vector").distinct())
+    whitening = Whitening.fit(distinct, "vector", components)
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    by_component = rounded.withColumn("deviation", _deviation("vector", whitening)).select(
+        "vec_id", "deviation", F.posexplode(whitening.transform("vector")).alias("at", "whitened")
+    )
+    return by_component.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(whitening.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, "vector")).alias("identity_error"),
+    )
+
+
+def document_shards(spark: SparkSession, source: Source, count: int = 24) -> DataFrame:
+    """Each document's shard and slot, by its id alone, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    described = _texts(spark, source).select(
+        "doc_id",
+        (F.length(text).cast("bigint") + ID_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    assigned = assign_shards(described, ShardTree.even(count))
+    return assigned.withColumn("grown_shard", ShardTree.even(count + 1).shard_of("doc_id"))
+
+
 def language_model(spark: SparkSession, source: Source) -> Broadcast[LanguageModel]:
     """The languages as they are learned from the documents that are not held out."""
     return train_language_model(open_source(spark, source)["documents"].where(~held_out()))
@@ -133,5 +196,20 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
 
 
+def _deviation(vector: str, whitening: Whitening) -> Column:
+    """The sum of (count * entry - the dimension's total)², in whole numbers."""
+    exact = [total if isinstance(total, int) else None for total in whitening.sums]
+    totals = F.from_json(F.lit(json.dumps(exact)), "array<bigint>")
+
+    def gap(entry: Column, total: Column) -> Column:
+        scaled = F.try_multiply(F.coalesce(entry, F.lit(0)), F.lit(whitening.count))
+        return F.try_subtract(scaled, total)
+
+    def add_square(so_far: Column, value: Column) -> Column:
+        return F.try_add(so_far, F.try_multiply(value, value))
+
+    return F.aggregate(F.zip_with(vector, totals, gap), F.lit(0).cast("bigint"), add_square)
+
+
 def _texts(spark: SparkSession, source: Source) -> DataFrame:
     return open_source(spark, source)["documents"].select("doc_id", "text")
