@@ -16,7 +16,7 @@ from dockhand.plans.entity import Entity, Run
 from dockhand.plans.load import LoadError, land_only, next_run_id, reprocess, run_load
 from dockhand.plans.post_load import with_scripts
 from dockhand.plans.purchasing import ENTITIES
-from dockhand.plans.restaging import restage
+from dockhand.plans.restaging import bulk_load, restage
 from dockhand.plans.warehouse import Warehouse
 from dockhand.session import build_session
 from dockhand.sources.delivered import read_delivered_files
@@ -103,6 +103,20 @@ def _parser() -> argparse.ArgumentParser:
     from_landing.add_argument("--entities", required=True, help="names, separated by commas")
     from_landing.set_defaults(command=_restage)
 
+    verify = commands.add_parser("verify", help="compare landed files with their digests")
+    verify.add_argument("--target", required=True, help="the warehouse's folder")
+    verify.add_argument("--entities", required=True, help="names, separated by commas")
+    verify.set_defaults(command=_verify)
+
+    bulk = commands.add_parser("bulk-load", help="stage a delivered extract, plain or gzip")
+    bulk.add_argument("path", help="a file of any size, or a folder of files")
+    bulk.add_argument("--target", required=True, help="the warehouse's folder")
+    bulk.add_argument("--entity", required=True, help="the staging table to replace")
+    bulk.add_argument("--columns", required=True, help="such as 'run_id int, name string'")
+    bulk.add_argument("--run-id", type=int, help="default: the next one")
+    bulk.add_argument("--delimiter", default=",")
+    bulk.set_defaults(command=_bulk_load)
+
     sql = commands.add_parser("sql", help="query the warehouse's current tables")
     sql.add_argument("query")
     sql.add_argument("--target", required=True, help="the warehouse's folder")
@@ -174,6 +188,21 @@ def _restage(arguments: argparse.Namespace) -> None:
         raise LoadError("\n".join(f"{entity}: {error}" for entity, error in errors.items()))
 
 
+def _verify(arguments: argparse.Namespace) -> None:
+    landing = Warehouse(build_session(), arguments.target).landing
+    batches = [batch for name in arguments.entities.split(",") for batch in landing.batches(name)]
+    if findings := [finding for batch in batches for finding in landing.damage(batch)]:
+        raise LoadError("\n".join(findings))
+    print(f"{sum(batch.digests is not None for batch in batches)} batch(es) match their digests.")
+
+
+def _bulk_load(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.target)
+    delivery = arguments.entity, arguments.columns, arguments.path
+    rows = bulk_load(warehouse, *delivery, arguments.run_id, arguments.delimiter)
+    print(f"{rows:,} row(s) staged.")
+
+
 def _query(arguments: argparse.Namespace) -> None:
     spark = build_session()
     Warehouse(spark, arguments.target).expose(arguments.schema)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from dockhand.plans.job_log import RunMode
 from dockhand.plans.warehouse import Warehouse
 from dockhand.sources.database import Database
 from dockhand.sources.delivered import parse_delivery, parse_flat_files, read_delivery
-from dockhand.sources.strict_csv import reason_rank
+from dockhand.sources.stored import Version
+from dockhand.sources.strict_csv import ParsedFiles, reason_rank
 from dockhand.sources.tables import Tables
 from dockhand.storage import Location
 
@@ -55,7 +57,10 @@ class Run:
 
 @dataclass(frozen=True)
 class Attempt:
-    """One run's work on one entity. `mark` is where an incremental entity has to continue."""
+    """One run's work on one entity. `mark` is where an incremental entity has to continue.
+
+    An extract may leave `side_jobs`, which run while its rows are being written.
+    """
 
     entity: Entity
     run: Run
@@ -63,6 +68,7 @@ class Attempt:
     warehouse: Warehouse
     job: Job
     mark: datetime | None = None
+    side_jobs: list[Callable[[], object]] = field(default_factory=list)
 
     @property
     def since(self) -> datetime | None:
@@ -96,8 +102,7 @@ class Entity:
     lookback: timedelta = timedelta(0)
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
-            raise ValueError(f"{self.name!r} cannot name a folder and a table")
+        check_name(self.name)
         if self.lookback < timedelta(0):
             raise ValueError("A lookback cannot be negative")
 
@@ -106,6 +111,11 @@ class Entity:
         return getattr(self.post_load, "targets", ())
 
 
+def check_name(name: str) -> None:
+    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        raise ValueError(f"{name!r} cannot name a folder and a table")
+
+
 def whole_table(name: str) -> Extract:
     """Extract a source table as it is. An incremental entity takes its rows from the mark on."""
 
@@ -164,9 +174,10 @@ def database_query(database: Database, sql: str, slice_by: str | None = None) ->
 def flat_files(header: Sequence[str] | None = None, path: Location | None = None) -> Extract:
     """Extract delivered CSV files as text, and put the unsound ones into quarantine.
 
-    The file or folder at `path` is one delivery, which must be sound as a whole. Without a path,
-    the entity's files in the source's inbox are read, and unsound ones are skipped. Either way,
-    staged rows are never replaced for lack of a sound file, or under an undeclared new header.
+    The file or folder at `path` is one delivery, which must be sound as a whole. Its files may
+    have any size and name, and may be compressed with gzip. Without a path, the entity's files in
+    the source's inbox are read, and unsound ones are skipped. Either way, staged rows are never
+    replaced for lack of a sound file, or under an undeclared new header.
     """
 
     def extract(attempt: Attempt) -> DataFrame:
@@ -175,17 +186,28 @@ def flat_files(header: Sequence[str] | None = None, path: Location | None = None
             parsed = parse_flat_files(attempt.tables["landed_files"], name, header)
         else:
             parsed = parse_delivery(read_delivery(warehouse.spark, path), header)
-        rejected = warehouse.quarantine(name).replace(parsed.rejected(), run_id=attempt.run.run_id)
-        attempt.job.info(f"{rejected.rows_written} file(s) rejected.")
-        if path and rejected.rows_written:
-            file_path, reason = parsed.rejected().drop("content").orderBy(reason_rank()).first()
-            raise ValueError(f"{file_path} cannot be loaded: {reason}")
+        records = first_column_last(parsed.records())
+        if refusal := refusal_of(parsed, records, warehouse.staging(name).current()):
+            _quarantine(attempt, parsed)
+            raise ValueError(refusal)
+        attempt.side_jobs.append(partial(_quarantine, attempt, parsed))
+        return records
 
-        records, staged = first_column_last(parsed.records()), warehouse.staging(name).current()
+    def refusal_of(parsed: ParsedFiles, records: DataFrame, staged: Version | None) -> str | None:
+        if path:
+            rejected = parsed.rejected().drop("content")
+            if worst := rejected.orderBy(reason_rank(), "file_path").first():
+                return f"{worst.file_path} cannot be loaded: {worst.reason}"
         if (staged or path) and parsed.verdicts().where(F.isnull("reason")).isEmpty():
-            raise ValueError("No sound file was delivered")
+            return "No sound file was delivered"
         if staged and not header and records.drop(RUN_ID).columns != staged.schema.names[1:]:
-            raise ValueError(f"The columns have changed to {records.columns}; declare the header")
-        return records
+            return f"The columns have changed to {records.columns}; declare the header"
+        return None
 
     return extract
+
+
+def _quarantine(attempt: Attempt, parsed: ParsedFiles) -> None:
+    quarantine = attempt.warehouse.quarantine(attempt.entity.name)
+    rejected = quarantine.replace(parsed.rejected(), run_id=attempt.run.run_id)
+    attempt.job.info(f"{rejected.rows_written} file(s) rejected.")

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -216,16 +217,17 @@ class _EntityLoad:
             self._mark = marks.current(entity.name, entity.targets) or entity.first_mark
 
     def _extract(self) -> None:
-        entity = self._entity
+        entity, attempt = self._entity, self._attempt()
         with self._job.phase(EXTRACT):
-            rows, observation = entity.extract(self._attempt()), None
+            rows, observation = entity.extract(attempt), None
             if entity.mark_column:
                 # Taken in passing, and before the layout cuts off fractions of a second.
                 newest = F.max(column(entity.mark_column).cast("timestamp_ntz"))
                 rows, observation = measured(rows, newest=newest)
             if entity.layout:
                 rows = normalize(rows, entity.layout)
-            self._draft = self._staging.draft(stamp_run(rows, self._run.run_id))
+            write = partial(self._staging.draft, stamp_run(rows, self._run.run_id))
+            self._draft, *_ = concurrently(self._warehouse.spark, [write, *attempt.side_jobs])
             if observation and self._draft.rows_written:
                 self._newest_extracted = observation.get["newest"]
 

@@ -29,7 +29,9 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Compute rows once into a table in the shared scratch folder, and read them from there.
 
     This cuts the lineage and survives the loss of executors. Later joins also see a plain scan of
@@ -37,7 +39,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = str(scratch_folder(spark))
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**options or {}).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -74,8 +76,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Sche
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side, and return their results in order."""
+    if len(jobs) == 1:
+        return [jobs[0]()]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

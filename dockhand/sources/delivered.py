@@ -1,4 +1,7 @@
-"""CSV files that others delivered, as a table `(file_path, modified_at, content)`."""
+"""CSV files that others delivered, as a table with one row for each `file_path`.
+
+Such a table has the files' `modified_at`, and either their `content` or their place on storage.
+"""
 
 import re
 from collections.abc import Sequence
@@ -8,76 +11,42 @@ from pyspark.sql import functions as F
 
 from dockhand.functions.columns import column
 from dockhand.functions.numbers import digits_to_integer
+from dockhand.functions.text import repair_utf8
 from dockhand.functions.times import day_of, text_to_timestamp
-from dockhand.operators.ordered import OrderedGroups
-from dockhand.runtime import materialize
-from dockhand.sources.strict_csv import (
-    FLAT_FILE,
-    RECORDS_PER_PIECE,
-    ParsedFiles,
-    StrictReader,
-    max_file_bytes,
-)
+from dockhand.sources.dialects import FLAT_FILE
+from dockhand.sources.files import are_on_storage, data_files, listing
+from dockhand.sources.pieces import OpenFiles
+from dockhand.sources.strict_csv import ParsedFiles, StrictReader
 from dockhand.storage import Location, StoragePath
 
-# An extract's path: dd-MM-yyyy/ENTITY-RunID-RUN-ddMMyyyyHHmmss.PIECE.csv
+# An extract's path before its suffix: dd-MM-yyyy/ENTITY-RunID-RUN-ddMMyyyyHHmmss.PIECE
 _EXTRACT_PATH = (
     r"\A(?<fd>\d\d)-(?<fm>\d\d)-(?<fy>\d{4})/(?<entity>[A-Z_]+)-RunID-(?<run>\d+)-"
-    r"(?<d>\d\d)(?<m>\d\d)(?<y>\d{4})(?<h>\d\d)(?<min>\d\d)(?<s>\d\d)\.\d+\.csv\z"
+    r"(?<d>\d\d)(?<m>\d\d)(?<y>\d{4})(?<h>\d\d)(?<min>\d\d)(?<s>\d\d)\.\d+"
 )
 
 
 def read_delivered_files(spark: SparkSession, folder: Location, stream: bool = False) -> DataFrame:
-    """The CSV files below a folder as a table or a stream, with paths relative to the folder."""
-    root = StoragePath(spark, folder).qualified()
-    reader = (spark.readStream if stream else spark.read).format("binaryFile")
-    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
+    """List the files below a folder as a table or a stream, with paths relative to the folder.
+
+    No file is opened, so a job reads only those that it chooses by their paths.
+    """
+    root = StoragePath(spark, folder)
+    prefix = f"{root.qualified()}/"
+    if not stream:
+        return listing(spark, root.files(), prefix)
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint")
+    return reader.load(prefix, "binaryFile", recursiveFileLookup=True).select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        F.col("path").alias("location"),
+        F.col("length").alias("size"),
     )
 
 
 def read_delivery(spark: SparkSession, path: Location) -> DataFrame:
-    """One flat file, or all below a folder whatever they are called, as `file_path` and `content`.
-
-    No task ever holds a large file. It is read by lines, and comes as many pieces
-    `<path>#<number>`, each of which is its header with some of its records.
-    """
-    if not StoragePath(spark, path).exists():
-        raise FileNotFoundError(f"Nothing was delivered at {path}")
-    literal_path, limit = re.sub(r"[][*?{}\\]", r"\\\g<0>", str(path)), max_file_bytes(spark)
-    file_path = F.col("_metadata.file_path").alias("file_path")
-    files = spark.read.load(literal_path, "binaryFile", recursiveFileLookup=True)
-    small = files.where(F.col("length") <= limit).select(file_path, "content")
-    if files.where(F.col("length") > limit).isEmpty():
-        return small
-    lines = spark.read.text(literal_path, lineSep="\n", recursiveFileLookup=True)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
-    lines = lines.where(F.col("_metadata.file_size") > limit)
-    return small.union(_pieces(materialize(lines.select(file_path, place.alias("place"), "value"))))
-
-
-def _pieces(lines: DataFrame) -> DataFrame:
-    """Gather lines into pieces. One can only start where an even number of quotes has gone by."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    may_start = (F.col("quotes_so_far") - quotes) % 2 == 0
-    starts = may_start & (F.xxhash64("place") % RECORDS_PER_PIECE == 0)
-    placed = (
-        OrderedGroups.of(lines, ["file_path"], ["place"])
-        .running_sum("quotes_so_far", quotes)
-        .last_known("piece", F.when(starts, F.col("place")))
-        .rows
-    )
-    line = F.struct("place", "value")
-    headers = materialize(lines.groupBy("file_path").agg(F.min(line).alias("header")))
-    pieces = placed.repartition("file_path", "piece").groupBy("file_path", "piece")
-    pieces = pieces.agg(F.collect_list(line).alias("lines")).join(headers, "file_path")
-    records = F.array_remove(F.sort_array("lines"), F.col("header"))
-    text = F.concat_ws("\n", "header.value", records["value"], F.lit(""))
-    name = F.concat_ws("#", "file_path", "piece.number").alias("file_path")
-    return materialize(pieces.select(name, text.cast("binary").alias("content")))
+    """List one delivered file, or all below a folder, whatever they are called."""
+    return listing(spark, data_files(StoragePath(spark, path)))
 
 
 def extract_files(files: DataFrame, entity: str | None = None) -> DataFrame:
@@ -85,10 +54,10 @@ def extract_files(files: DataFrame, entity: str | None = None) -> DataFrame:
 
     Files with the same entity, run and stamp are one batch. An entity's name must match exactly.
     """
-    path = F.col("file_path")
+    path, pattern = F.col("file_path"), _EXTRACT_PATH + _suffix(files)
 
     def part(template: str) -> Column:
-        return F.regexp_replace(path, _EXTRACT_PATH, template)
+        return F.regexp_replace(path, pattern, template)
 
     if entity is not None:
         files = files.where(path.contains(f"/{entity}-RunID-"))
@@ -98,37 +67,49 @@ def extract_files(files: DataFrame, entity: str | None = None) -> DataFrame:
         "run_id": digits_to_integer(part("${run}"), "int"),
         "stamp": text_to_timestamp(part("${y}-${m}-${d} ${h}:${min}:${s}")),
     }
-    return files.where(path.rlike(_EXTRACT_PATH)).withColumns(parts).dropna(subset=list(parts))
+    return files.where(path.rlike(pattern)).withColumns(parts).dropna(subset=list(parts))
 
 
 def parse_flat_files(
     files: DataFrame, name: str, header: Sequence[str] | None = None
 ) -> ParsedFiles:
     """Read the files `inbox/<name>.csv` and `inbox/<name>.<piece>.csv`; see `parse_delivery`."""
-    prefix, path = f"inbox/{name}.", F.col("file_path")
-    is_piece = path.startswith(prefix) & path.rlike(rf"\A{re.escape(prefix)}(\d+\.)?csv\z")
+    prefix, path = f"inbox/{name}", F.col("file_path")
+    pattern = rf"\A{re.escape(prefix)}(\.\d+)?{_suffix(files)}"
+    is_piece = path.startswith(prefix) & path.rlike(pattern)
     return parse_delivery(files.where(is_piece), header)
 
 
-def parse_delivery(files: DataFrame, header: Sequence[str] | None = None) -> ParsedFiles:
+def parse_delivery(
+    files: DataFrame | OpenFiles, header: Sequence[str] | None = None
+) -> ParsedFiles:
     """Read the flat files that have this header as all-text records, and reject the others.
 
     Without a given header, the most common one among the files counts. Columns are named after
     it: `Custom Form Id` becomes `custom_form_id`.
     """
-    header = header or _most_common_header(files)
+    opened = OpenFiles.of(files, FLAT_FILE)
+    header = header or _most_common_header(opened)
     names = ("_".join(re.findall(r"\w+", (title or "").lower())) for title in header)
     fields = {name or f"column_{number}": column for number, name in enumerate(names, 1)}
     if len(fields) != len(header):
         raise ValueError(f"The header {list(header)} repeats a column name")
-    return StrictReader(fields, FLAT_FILE, header).parse(files)
+    return StrictReader(fields, FLAT_FILE, header).parse(opened)
+
+
+def _suffix(files: DataFrame) -> str:
+    """Only files on storage can be compressed."""
+    return r"\.csv(?:\.gz)?\z" if are_on_storage(files) else r"\.csv\z"
 
 
-def _most_common_header(files: DataFrame) -> list[str]:
+def _most_common_header(opened: OpenFiles) -> list[str]:
     """Empty files have none, and neither have web pages that came in place of the data."""
-    headers = files.groupBy(FLAT_FILE.header().alias("names")).count()
+    names = FLAT_FILE.first_record(repair_utf8("content")).alias("names")
+    headers = opened.files.groupBy(names).count()
     usable = headers.where(F.array_join("names", "").rlike(r"\A\s*+[^<]"))
-    most_common = usable.orderBy(F.desc("count"), F.desc(F.size("names")), "names").first()
-    if most_common is None:
-        raise ValueError("No delivered file starts with a header")
-    return most_common.names
+    if most_common := usable.orderBy(F.desc("count"), F.desc(F.size("names")), "names").first():
+        return most_common.names
+    if opened.pieces is not None:
+        if unread := opened.pieces.select("file_path", "defect").dropna().first():
+            raise ValueError(f"{unread.file_path} cannot be loaded: {unread.defect}")
+    raise ValueError("No delivered file starts with a header")

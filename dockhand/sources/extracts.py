@@ -5,15 +5,15 @@ before each backslash and quote. A null is a bare empty field, which keeps it ap
 """
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockhand.functions.columns import column
-from dockhand.runtime import Schema, as_struct, measured
+from dockhand.runtime import Schema, measured
+from dockhand.sources.dialects import EXTRACT, Dialect
 from dockhand.storage import Location
 
 # A file with line breaks in its values is read by one task, so files are kept to this many records.
@@ -35,6 +35,10 @@ class ExtractFormat:
         if len(self.delimiter) != 1 or self.delimiter in '"\\\r\n':
             raise ValueError("The delimiter is one character, and no quote, backslash or line end")
 
+    @property
+    def dialect(self) -> Dialect:
+        return replace(EXTRACT, delimiter=self.delimiter)
+
     def write(self, rows: DataFrame, folder: Location) -> int:
         """Write rows as part files in a new folder, and return their number.
 
@@ -44,30 +48,20 @@ class ExtractFormat:
         """
         counted, observation = measured(rows, rows=F.count("*"))
         placeholder = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).alias("line"))
-        lines = placeholder.union(counted.select(self._record(rows.schema)))
+        lines = placeholder.union(counted.select(self.record(rows.schema)))
 
-        header = self.delimiter.join(map(_quoted, rows.columns))
+        header = self.header(rows.schema)
         header_if_first = F.when(F.monotonically_increasing_id() % RECORDS_PER_FILE == 0, header)
         writer = lines.select(F.concat_ws("\n", header_if_first, "line").alias("text")).write
         writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(str(folder), self.compression)
         return observation.get["rows"]
 
     def read(self, spark: SparkSession, schema: Schema, *folders: Location) -> DataFrame:
-        """Load files by position into the declared schema. A malformed record fails the job."""
-        return self._read(spark, schema, folders, mode="FAILFAST")
-
-    def read_noting_damage(
-        self, spark: SparkSession, schema: Schema, folder: Location
-    ) -> DataFrame:
-        """Like `read`, but a malformed record only has the path of its file in `damaged_file`."""
-        widened = T.StructType([*as_struct(schema), T.StructField("damaged_file", T.StringType())])
-        rows = self._read(spark, widened, [folder], columnNameOfCorruptRecord="damaged_file")
-        path = F.when(F.isnotnull("damaged_file"), rows.metadataColumn("_metadata")["file_path"])
-        return rows.withColumn("damaged_file", path)
-
-    def _read(
-        self, spark: SparkSession, schema: Schema, folders: Sequence[Location], **options: str
-    ) -> DataFrame:
+        """Read back files that were just written, by position, with Spark's own CSV reader.
+
+        A record of the wrong width or type fails the job, but broken quoting goes unnoticed. Files
+        that may be damaged belong with the `StrictReader`, in this format's `dialect`.
+        """
         return spark.read.csv(
             [str(folder) for folder in folders],
             schema=schema,
@@ -77,11 +71,14 @@ class ExtractFormat:
             multiLine=True,
             # The default null marker is empty text, which would turn `""` into null as well.
             nullValue=uuid.uuid4().hex,
-            **options,
+            mode="FAILFAST",
         )
 
-    def _record(self, schema: T.StructType) -> Column:
-        """One loop quotes all values; an expression for each is too much code for the JIT."""
+    def header(self, schema: T.StructType) -> str:
+        return self.delimiter.join(map(_quoted, schema.names))
+
+    def record(self, schema: T.StructType) -> Column:
+        """A row as text. One loop quotes all values; an expression each would overtax the JIT."""
         for each in schema:
             if isinstance(each.dataType, _UNPRINTABLE_TYPES):
                 raise TypeError(f"An extract cannot hold {each.simpleString()}")

@@ -4,12 +4,13 @@
 
 An attempt replaces all earlier ones of its entity and run, whatever their dates. Those stay on
 storage as `_replaced-<id>`, and an unfinished one is `_draft-<id>`. Spark, Hive and their like skip
-such names, so a plain CSV read of an entity's folder gets every row once.
+such names, so a plain CSV read of an entity's folder gets every row once. An attempt's manifest has
+a digest of each of its files, by which any later change to them is found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
@@ -20,14 +21,18 @@ from pyspark.sql.types import StructType
 from dockhand.operators.projection import stamp_run, union_all
 from dockhand.runtime import rising_id
 from dockhand.sources.extracts import ExtractFormat
-from dockhand.storage import StoragePath
+from dockhand.sources.files import data_files, digests
+from dockhand.storage import StoragePath, StoredFile
 
 MANIFEST = "_landed.json"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One attempt at landing an entity's extract for a run. Later attempts have greater ids."""
+    """One attempt at landing an entity's extract for a run. Later attempts have greater ids.
+
+    `digests` are by file name, and None for a batch that was landed before they were recorded.
+    """
 
     entity: str
     extract_date: date
@@ -36,6 +41,7 @@ class Batch:
     rows: int
     schema: StructType
     extract_format: ExtractFormat
+    digests: Mapping[str, str] | None = None
 
     def to_json(self) -> dict[str, Any]:
         return vars(self) | {
@@ -68,9 +74,8 @@ class LandingArea:
         stamped, attempt = stamp_run(rows, run_id), rising_id()
         folder = self._run_folder(entity, extract_date, run_id) / f"_draft-{attempt}"
         count = self.extract_format.write(stamped, folder)
-        return Batch(
-            entity, extract_date, run_id, attempt, count, stamped.schema, self.extract_format
-        )
+        written = count, stamped.schema, self.extract_format, _digests_in(folder)
+        return Batch(entity, extract_date, run_id, attempt, *written)
 
     def publish(self, batch: Batch) -> Batch:
         earlier = (self.folder / batch.entity).glob(f"*/run={batch.run_id}/attempt=*")
@@ -83,13 +88,32 @@ class LandingArea:
 
     def batches(self, entity: str) -> list[Batch]:
         """The entity's batch of each run, in the order in which they landed."""
-        by_run = {batch.run_id: batch for batch in self._attempts(entity)}
+        attempts = (Batch.from_json(manifest.read_json()) for manifest in self._manifests(entity))
+        by_run = {batch.run_id: batch for batch in attempts}
         return sorted(by_run.values(), key=lambda batch: batch.attempt)
 
     def newest(self, entity: str) -> Batch | None:
         """The batch that landed last. After re-processing, that is not the greatest run's."""
-        batches = self.batches(entity)
-        return batches[-1] if batches else None
+        manifests = self._manifests(entity)
+        return Batch.from_json(manifests[-1].read_json()) if manifests else None
+
+    def files_of(self, batch: Batch) -> list[StoredFile]:
+        """The data files that are in a batch's folder now."""
+        return _files_in(self.folder_of(batch))
+
+    def damage(self, batch: Batch) -> list[str]:
+        """A sentence for each of a batch's files that has changed, gone or come since it landed."""
+        if batch.digests is None:
+            return []
+        folder, landed = self.folder_of(batch), batch.digests
+        found = _digests_in(folder)
+        changed = {name for name in found.keys() & landed.keys() if found[name] != landed[name]}
+        findings = {
+            "has changed since it landed": changed,
+            "is missing": landed.keys() - found.keys(),
+            "was never landed": found.keys() - landed.keys(),
+        }
+        return sorted(f"{folder / n} {what}" for what, names in findings.items() for n in names)
 
     def superseded(self, entity: str) -> list[StoragePath]:
         """The folders of replaced attempts, for a retention job to clear."""
@@ -113,7 +137,16 @@ class LandingArea:
     def _run_folder(self, entity: str, day: date, run_id: int) -> StoragePath:
         return self.folder / f"{entity}/extract_date={day}/run={run_id}"
 
-    def _attempts(self, entity: str) -> list[Batch]:
+    def _manifests(self, entity: str) -> list[StoragePath]:
+        """In the order of their attempts, which the names of their folders give."""
         manifests = (self.folder / entity).glob(f"extract_date=*/run=*/attempt=*/{MANIFEST}")
-        attempts = (Batch.from_json(manifest.read_json()) for manifest in manifests)
-        return sorted(attempts, key=lambda batch: batch.attempt)
+        return sorted(manifests, key=lambda path: int(path.parent.name.removeprefix("attempt=")))
+
+
+def _files_in(folder: StoragePath) -> list[StoredFile]:
+    return [file for file in data_files(folder) if file.name != MANIFEST]
+
+
+def _digests_in(folder: StoragePath) -> dict[str, str]:
+    prefix, found = f"{folder.qualified()}/", digests(folder.spark, _files_in(folder))
+    return {location.removeprefix(prefix): digest for location, digest in found.items()}

@@ -1,91 +1,50 @@
 """Reading CSV files that may be damaged, each of which is accepted or rejected whole.
 
 Spark's CSV reader mends broken quoting without a word, so files are instead checked and split by
-regular expressions. A file is parsed in the task that reads it, without a shuffle. A large one is
-only cut into pieces there, and its pieces are parsed by many tasks.
+regular expressions. A small file in a table's cell is parsed in the task that reads it, without a
+shuffle. Large cells and files on storage are cut into pieces first, which many tasks parse by the
+same expressions. So neither size nor compression changes a file's rows or its verdict.
 """
 
 from __future__ import annotations
 
 import operator
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockhand.functions.printed import read_printed
 from dockhand.functions.text import first_line, repair_utf8
 from dockhand.operators.joins import lookup
 from dockhand.operators.projection import union_all
-from dockhand.runtime import materialize, materialize_measured, spread
-
-# The session setting for the largest file that one task parses alone, and its default.
-FILE_BYTES_SETTING = "spark.dockhand.csv.maxFileBytes"
-DEFAULT_FILE_BYTES = 8 << 20
-RECORDS_PER_PIECE = 1000
-
-# Why a file is rejected. Where several reasons apply, the first of them is given.
-REASONS = EMPTY, OTHER_HEADER, BROKEN_QUOTING, WRONG_WIDTH, UNREADABLE = (
-    "empty file",
-    "unexpected header",
-    "broken quoting",
-    "wrong number of fields",
-    "unreadable value",
+from dockhand.runtime import Schema, as_struct, materialize, materialize_measured, spread
+from dockhand.sources.blocks import Limits, cell_blocks
+from dockhand.sources.dialects import (
+    BROKEN_QUOTING,
+    EMPTY,
+    EXTRACT,
+    OTHER_HEADER,
+    REASONS,
+    UNREADABLE,
+    WRONG_WIDTH,
+    Dialect,
 )
+from dockhand.sources.pieces import OpenFiles, record_pieces
 
 # A file's fields in order: each name with the function that types its text, or gives null.
 Fields = Mapping[str, Callable[[Column], Column]]
 
 
-@dataclass(frozen=True)
-class Dialect:
-    """A CSV syntax as regular expressions. They are possessive, so any length takes linear time."""
-
-    field: str
-    record_break: str
-    # Inside quotes, this character makes the next one literal.
-    escape: str
-    null_fields: tuple[str, ...]
-
-    def record(self, width: int | None = None) -> str:
-        """The pattern of a record with this many fields, or with any number."""
-        further_fields = "*+" if width is None else f"{{{width - 1}}}+"
-        return f"{self.field}(?:,{self.field}){further_fields}"
-
-    def value(self, field: Column) -> Column:
-        """A well-formed field without its quoting."""
-        inside = field.substr(F.lit(2), F.length(field) - 2)
-        unescaped = F.regexp_replace(inside, f"(?s){re.escape(self.escape)}(.)", "$1")
-        return (
-            F.when(field.isin(*self.null_fields), None)
-            .when(~field.startswith('"'), field)
-            .when(inside.contains(self.escape), unescaped)
-            .otherwise(inside)
-        )
-
-    def header(self) -> Column:
-        """The first line of a file's `content`, read like a record; no names if it is none."""
-        line = F.regexp_replace(_header_line(), r"\A\uFEFF", "")
-        fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({self.field})"))
-        is_record = line.rlike(rf"\A{self.record()}\z")
-        return F.when(is_record, F.transform(fields, self.value)).otherwise(F.array())
-
-
-EXTRACT = Dialect(
-    field=r'(?:"(?:[^"\\]++|\\.)*+")?+',
-    record_break=r"\r?\n",
-    escape="\\",
-    null_fields=("",),
-)
-FLAT_FILE = Dialect(
-    field=r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)',
-    record_break=r"(?:\r?\n)++",
-    escape='"',
-    null_fields=("", '""'),
-)
+def fields_of(schema: Schema) -> Fields:
+    """The fields of a file that is loaded by position into these columns."""
+    columns = as_struct(schema)
+    if len({name.lower() for name in columns.names}) < len(columns):
+        raise ValueError(f"The schema repeats a column name: {columns.names}")
+    return {each.name: partial(read_printed, data_type=each.dataType) for each in columns}
 
 
 @dataclass(frozen=True)
@@ -93,7 +52,8 @@ class ParsedFiles:
     """The files' verdicts and records in one table, each row with the columns of its file.
 
     Every file has one row whose `record` is null. There, `reason` says why it was rejected, and
-    only then is its `content` kept; `records` counts the records of a sound file.
+    only then is its `content` kept, or the beginning of a large file that stays on storage.
+    `records` counts the records of a sound file.
     """
 
     rows: DataFrame
@@ -110,10 +70,6 @@ class ParsedFiles:
         return self.rows.where(F.col("reason").isNotNull()).select("file_path", "reason", "content")
 
 
-def max_file_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(FILE_BYTES_SETTING, str(DEFAULT_FILE_BYTES)))
-
-
 def reason_rank() -> Column:
     """The place of `reason` among the REASONS."""
     return F.array_position(F.lit(list(REASONS)), F.col("reason"))
@@ -121,49 +77,53 @@ def reason_rank() -> Column:
 
 def header_names() -> Column:
     """The names in the header of a file's `content`: its first line split at commas, unquoted."""
-    return F.split(F.replace(_header_line(), F.lit('"')), ",")
-
-
-def _header_line() -> Column:
-    return repair_utf8(first_line(F.col("content").cast("string")))
+    line = repair_utf8(first_line(F.col("content").cast("string")))
+    return F.split(F.replace(line, F.lit('"')), ",")
 
 
 @dataclass(frozen=True)
 class StrictReader:
-    """Reads fields by position. The first line is skipped, and only checked against a `header`."""
+    """Reads fields by position. A file's header is skipped, and only checked against `header`."""
 
     fields: Fields
     dialect: Dialect = EXTRACT
     header: Sequence[str] | None = None
 
-    def parse(self, files: DataFrame, with_records: bool = True) -> ParsedFiles:
-        """Parse a table with a unique `file_path` and a `content`, once for any number of uses."""
-        is_large = F.length("content") > max_file_bytes(files.sparkSession)
+    def parse(self, files: DataFrame | OpenFiles, with_records: bool = True) -> ParsedFiles:
+        """Parse a table of files with a unique `file_path`, once for any number of uses."""
+        opened = OpenFiles.of(files, self.dialect)
+        if opened.pieces is not None:
+            return ParsedFiles(self._parse_in_pieces(opened.files, opened.pieces, with_records))
+
+        cells = opened.files
+        is_large = F.length("content") > Limits.of(cells.sparkSession).file_bytes
         # Large files go through this pass without their content, just to be noticed.
         unless_large = F.when(~is_large, F.col("content"))
-        marked = files.withColumns({"large": is_large, "content": unless_large})
+        marked = cells.withColumns({"large": is_large, "content": unless_large})
         rows, seen = materialize_measured(
-            self._parse_each(spread(marked), with_records).rows, any_large=F.bool_or("large")
+            self._parse_whole(spread(marked), with_records).rows, any_large=F.bool_or("large")
         )
         parts = [rows.where(~F.col("large")).drop("large")]
         if seen["any_large"]:
-            parts += self._parse_in_pieces(files.where(is_large), with_records)
+            large = cells.where(is_large)
+            pieces = record_pieces(cell_blocks(large), self.dialect)
+            parts.append(self._parse_in_pieces(large, pieces, with_records))
         return ParsedFiles(union_all(parts))
 
     def schema_for(self, files: DataFrame) -> StructType:
         """The schema of the rows that `parse` gives, without reading anything."""
-        return self._parse_each(files, with_records=True).rows.schema
+        return self._parse_whole(files, with_records=True).rows.schema
 
-    def _parse_each(self, files: DataFrame, with_records: bool) -> ParsedFiles:
-        """Parse every file in one piece."""
+    def parse_pieces(self, pieces: DataFrame, with_records: bool = True) -> ParsedFiles:
+        """Parse every piece as if it were a file. Nothing is read yet, and nothing is stored."""
         stages = {
             "text": repair_utf8("content"),
-            "defect": self._defect(F.col("text")),
+            "defect": F.coalesce("defect", self._defect(F.col("text"))),
             "values": F.when(F.col("defect").isNull(), self._values(F.col("text"))),
             "typed": self._typed_records(F.col("values")),
             "reason": F.coalesce("defect", self._unreadable(F.col("values"), F.col("typed"))),
         }
-        staged = files
+        staged = pieces
         for name, value in stages.items():
             staged = _with_evaluated(staged, name, value)
 
@@ -174,17 +134,22 @@ class StrictReader:
             "records": F.when(is_sound, F.array_size("typed").cast("bigint")),
         }
         kept = F.when(is_sound & F.lit(with_records), F.array_prepend("typed", None))
-        file_columns = [name for name in files.columns if name != "content"]
+        file_columns = pieces.drop("is_first", "defect", "content").columns
         rows = staged.withColumns(verdict).select(
             *file_columns, *verdict, F.explode_outer(kept).alias("record")
         )
         count = F.when(F.col("record").isNull(), F.col("records"))
         return ParsedFiles(rows.withColumn("records", count))
 
-    def _parse_in_pieces(self, files: DataFrame, with_records: bool) -> list[DataFrame]:
+    def _parse_whole(self, files: DataFrame, with_records: bool) -> ParsedFiles:
+        as_piece = {"is_first": F.lit(True), "defect": F.lit(None)}
+        return self.parse_pieces(files.withColumns(as_piece), with_records)
+
+    def _parse_in_pieces(
+        self, files: DataFrame, pieces: DataFrame, with_records: bool
+    ) -> DataFrame:
         """The verdict rows and the record rows. A file is sound if all its pieces are."""
-        pieces = self._pieces(files).repartition("file_path", "piece")
-        rows = self._parse_each(pieces, with_records).rows
+        rows = self.parse_pieces(spread(pieces), with_records).rows
         parsed = ParsedFiles(materialize(rows.drop("content")))
         first_reason = F.min_by("reason", reason_rank())
         verdicts = materialize(
@@ -193,50 +158,38 @@ class StrictReader:
             .agg(first_reason.alias("reason"), F.sum("records").alias("records"))
         )
         is_sound = F.col("reason").isNull()
-        verdict = {"reason": "reason", "records": F.when(is_sound, F.col("records"))}
-        decided = lookup(files, "file_path", verdicts, "file_path", verdict)
-        records = parsed.rows.where(F.col("record").isNotNull()).drop("piece")
-        return [
-            materialize(decided.withColumn("content", F.when(~is_sound, F.col("content")))),
-            lookup(records, "file_path", verdicts.where(is_sound), "file_path", {}, required=True),
-        ]
-
-    def _pieces(self, files: DataFrame) -> DataFrame:
-        """Cut files after whole records, into numbered pieces that each begin with the header.
-
-        From a record with broken quoting on, the rest of a file is one piece.
-        """
-        line_end = self.dialect.record_break
-        records = f"(?:{self.dialect.record()}{line_end}){{1,{RECORDS_PER_PIECE}}}+"
-        next_piece = rf"(?s)\G((?:\A[^\r\n]*+{line_end})?+(?:{records}|.*+))"
-        texts = _with_evaluated(files, "text", repair_utf8("content"))
-        texts = _with_evaluated(texts, "header", F.concat(first_line("text"), F.lit("\n")))
-        cut = F.posexplode(F.regexp_extract_all("text", F.lit(next_piece))).alias("piece", "part")
-        header = F.when(F.col("piece") > 0, F.col("header"))
-        content = F.concat_ws("", header, "part").cast("binary")
-        return texts.select("*", cut).withColumn("content", content).select(*files.columns, "piece")
+        sound = files.drop("content").join(verdicts.where(is_sound), "file_path")
+        rejected = files.join(verdicts.where(~is_sound).drop("records"), "file_path")
+        decided = materialize(union_all([sound, rejected]))
+        records, accepted = parsed.rows.where(F.isnotnull("record")), decided.where(is_sound)
+        of_file = {name: name for name in files.drop("file_path", "content").columns}
+        kept = lookup(records, "file_path", accepted, "file_path", of_file, required=True)
+        return union_all([decided, kept])
 
     def _defect(self, text: Column) -> Column:
-        """What is wrong with a file's structure, or null."""
+        """What is wrong with a piece's structure, or null."""
+        dialect = self.dialect
 
         def consists_of(record: str) -> Column:
-            line_end = self.dialect.record_break
-            return text.rlike(rf"(?s)\A[^\r\n]*+(?:{line_end}(?!\z){record})*+(?:{line_end})?\z")
+            end = dialect.record_break
+            return text.rlike(rf"(?s)\A{dialect.header}(?:{end}(?!\z){record})*+(?:{end})?\z")
 
-        defect = F.when(text == "", EMPTY)
+        defect = F.when(text.isin("", "\N{BOM}"), EMPTY)
         if self.header is not None:
-            defect = defect.when(self.dialect.header() != F.lit(list(self.header)), OTHER_HEADER)
+            is_other = dialect.first_record(text) != F.lit(list(self.header))
+            defect = defect.when(F.col("is_first") & is_other, OTHER_HEADER)
         return (
-            defect.when(consists_of(self.dialect.record(len(self.fields))), None)
-            .when(consists_of(self.dialect.record()), WRONG_WIDTH)
+            defect.when(consists_of(dialect.record(len(self.fields))), None)
+            .when(consists_of(dialect.record()), WRONG_WIDTH)
             .otherwise(BROKEN_QUOTING)
         )
 
     def _values(self, text: Column) -> Column:
-        """All values of a well-formed file in one array, without their quoting."""
+        """All values of a well-formed piece in one array, without their quoting."""
         dialect = self.dialect
-        next_field = rf"(?s)\G(?:\A[^\r\n]*+)?+(?:,|{dialect.record_break}(?!\z))({dialect.field})"
-        return F.transform(F.regexp_extract_all(text, F.lit(next_field)), dialect.value)
+        before = rf"(?:\A{dialect.header})?+(?:{dialect.separator}|{dialect.record_break}(?!\z))"
+        fields = F.regexp_extract_all(text, F.lit(rf"(?s)\G{before}({dialect.field})"))
+        return F.transform(fields, dialect.value)
 
     def _typed_records(self, values: Column) -> Column:
         def record(start: Column) -> Column:

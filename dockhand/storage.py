@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import cache, cached_property
 from typing import Any
 
@@ -20,6 +22,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _BRIEF_SCRATCH: ContextVar[StoragePath | None] = ContextVar("brief_scratch", default=None)
 
 
+@dataclass(frozen=True)
+class StoredFile:
+    """A file as a listing describes it. Its location is absolute, and its time is in UTC."""
+
+    location: str
+    size: int
+    modified_at: datetime
+
+    @property
+    def name(self) -> str:
+        return self.location.rpartition("/")[2]
+
+
 class StoragePath:
     """A file or folder. Only listings and small control files go through it, never table rows."""
 
@@ -61,6 +76,18 @@ class StoragePath:
         """The names of what lies in this folder, sorted, without hidden or unfinished files."""
         return [path.name for path in self.glob("[!._]*")]
 
+    def files(self) -> list[StoredFile]:
+        """This file, or every file below this folder, whatever it is called, sorted."""
+        found, waiting = [], [self._path]
+        while waiting:
+            for status in self._file_system.listStatus(waiting.pop()):
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+                    continue
+                time = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+                found.append(StoredFile(status.getPath().toString(), status.getLen(), time))
+        return sorted(found, key=lambda file: file.location)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

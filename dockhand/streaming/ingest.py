@@ -9,6 +9,7 @@ from dockhand.functions.times import day_of
 from dockhand.operators.joins import without
 from dockhand.runtime import materialize, small_table
 from dockhand.sources.delivered import extract_files
+from dockhand.sources.files import are_on_storage
 from dockhand.sources.strict_csv import ParsedFiles, StrictReader
 from dockhand.storage import Location
 from dockhand.streaming.job import StreamingJob
@@ -18,7 +19,8 @@ class ExtractIngest(StreamingJob):
     """Appends each sound vendor extract to a typed table, and keeps a tally per landed batch.
 
     Parsed files are stored by the day of their stamp. A file that is already there is passed over,
-    so each counts exactly once. Large files are parsed in pieces, by many tasks.
+    so each counts exactly once. Large files are parsed in pieces, by many tasks. The stream may
+    also be a listing of files on storage, plain or compressed, which no task then holds whole.
     """
 
     input_schema = "file_path string, modified_at timestamp_ntz, content binary"
@@ -68,3 +70,6 @@ class ExtractIngest(StreamingJob):
     def quarantine(self) -> DataFrame:
         """The rejected files, with their reasons and contents."""
         return ParsedFiles(self._parsed.read(if_missing=self._schema)).rejected()
+
+    def _needed_columns(self, stream: DataFrame) -> DataFrame:
+        return stream if are_on_storage(stream) else super()._needed_columns(stream)

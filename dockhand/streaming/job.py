@@ -46,7 +46,7 @@ class StreamingJob(ABC):
 
         Without an interval, the query stops by itself once all arrivals are processed.
         """
-        declared = self._combined(*streams).select(*as_struct(self.input_schema).names)
+        declared = self._needed_columns(self._combined(*streams))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = declared.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         return writer.start(checkpointLocation=str(self.folder / "progress"))
@@ -75,6 +75,9 @@ class StreamingJob(ABC):
         """The job's streams as one, with the columns of `input_schema`."""
         return stream
 
+    def _needed_columns(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*as_struct(self.input_schema).names)
+
     def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
         with brief_scratch(self.spark):
             self.apply(batch)

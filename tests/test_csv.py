@@ -16,13 +16,16 @@ from dockhand.exchange.vendor_extracts import (
 from dockhand.functions.columns import column
 from dockhand.operators.ordered import GROUP_ROWS_SETTING
 from dockhand.sources import extracts, strict_csv
+from dockhand.sources.blocks import FILE_BYTES_SETTING
 from dockhand.sources.delivered import (
     parse_delivery,
     parse_flat_files,
     read_delivered_files,
     read_delivery,
 )
+from dockhand.sources.dialects import EXTRACT, FLAT_FILE
 from dockhand.sources.extracts import ExtractFormat
+from dockhand.sources.pieces import OpenFiles
 from tests.awkward import TEXTS, VENDOR_HEADER, extract_record
 from tests.support import at, in_order, rows_of
 
@@ -31,10 +34,9 @@ RECORD = '"1","7","Ada",,"007","1.5","2","No","2024-02-29 10:00:00"'
 
 
 @pytest.fixture(params=["whole", "in pieces"])
-def either_way(request, configure, monkeypatch):
+def either_way(request, configure):
     if request.param == "in pieces":
-        configure({strict_csv.FILE_BYTES_SETTING: 1})
-        monkeypatch.setattr(strict_csv, "RECORDS_PER_PIECE", 2)
+        configure({FILE_BYTES_SETTING: 1})
 
 
 def vendor_file(body: str, run: int = 1, piece: int = 0, day: int = 1, header=VENDOR_HEADER):
@@ -163,7 +165,7 @@ def read_by_hand(body: str, is_flat: bool) -> list[list[str | None]] | None:
     return records
 
 
-@pytest.mark.parametrize("dialect", [strict_csv.EXTRACT, strict_csv.FLAT_FILE])
+@pytest.mark.parametrize("dialect", [EXTRACT, FLAT_FILE])
 def test_random_files_are_read_as_by_hand(table, either_way, dialect):
     # Most of these files are damaged on purpose.
     parts = ['"a","b"\n', ",\r\n", '"\n",""\n'] * 3 + ['"', '""', "\\", ",", "\n", "\r", "x", '"y"']
@@ -171,7 +173,7 @@ def test_random_files_are_read_as_by_hand(table, either_way, dialect):
     bodies = {str(n): "".join(generator.choices(parts, k=n % 9)) for n in range(3000)}
     sound = {}
     for path, body in bodies.items():
-        records = read_by_hand(body, dialect is strict_csv.FLAT_FILE)
+        records = read_by_hand(body, dialect is FLAT_FILE)
         if records is not None and all(len(record) == 2 for record in records):
             sound[path] = records
     assert 500 < len(sound) < 2500
@@ -209,16 +211,17 @@ def test_flat_files_are_read_from_a_folder_with_any_text(spark, tmp_path, either
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_no_task_holds_a_large_file_of_a_delivery(spark, tmp_path, configure, line_end):
-    small_limits = {strict_csv.FILE_BYTES_SETTING: 300_000, GROUP_ROWS_SETTING: 1000}
+    small_limits = {FILE_BYTES_SETTING: 30_000, GROUP_ROWS_SETTING: 10}
     configure(small_limits | {"spark.sql.files.maxPartitionBytes": 100_000})
     texts = [text for text in tricky_texts(40_000) if text]
     records = ('{:05},"{}"'.format(n, text.replace('"', '""')) for n, text in enumerate(texts))
     (tmp_path / "large").write_bytes(line_end.join(["Id,Text", *records]).encode())
     (tmp_path / "small").write_bytes(b"Id,Text\n99999,last")
-    pieces = read_delivery(spark, tmp_path)
+    files = read_delivery(spark, tmp_path)
+    pieces = OpenFiles.of(files, FLAT_FILE).pieces
     assert pieces.where("length(content) > 300000").isEmpty()
     expected = [*((f"{n:05}", text) for n, text in enumerate(texts)), ("99999", "last")]
-    assert rows_of(parse_delivery(pieces).records()) == expected
+    assert rows_of(parse_delivery(files).records()) == expected
 
 
 def test_without_a_declared_header_the_most_common_one_counts(table):
@@ -229,7 +232,7 @@ def test_without_a_declared_header_the_most_common_one_counts(table):
 
 
 def test_a_header_is_read_with_the_quoting_of_records(table, either_way):
-    content = '\N{BOM}Id,"Name, long","The ""x""",\n1,"a,b",c,d'.encode()
+    content = '\N{BOM}"Id","Name,\r\n\nlong","The ""x""",\n1,"a,b",c,d'.encode()
     records = parse_flat_files(table(FILES, ("inbox/F.csv", None, content)), "F").records()
     assert records.columns == ["id", "name_long", "the_x", "column_4"]
     assert rows_of(records) == [("1", "a,b", "c", "d")]

@@ -270,7 +270,7 @@ def test_restaging_takes_the_batch_that_landed_last_and_refuses_a_damaged_one(ta
     schemas = dict.fromkeys(["SIZES", "FORMS", "COLOURS"], "run_id int, m double")
     errors = restage(warehouse, schemas)
     assert list(errors) == ["SIZES", "FORMS"]
-    assert "part-extra" in errors["SIZES"] and "2 records, but 1" in errors["FORMS"]
+    assert all("part-extra was never landed" in error for error in errors.values())
     assert rows_of(warehouse.staging("COLOURS").read(), "run_id", "m") == [(1, None), (1, 3.0)]
     assert rows_of(warehouse.staging("SIZES").read()) == [(1, 1)]
     assert [error[0] for error in errors_of(warehouse)] == ["FORMS", "SIZES"]

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dockhand.sources import strict_csv
+from dockhand.sources import blocks, strict_csv
 from dockhand.storage import scratch_folder
 from dockhand.streaming.alerts import ErrorBursts, StalledJobs
 from dockhand.streaming.ingest import ExtractIngest
@@ -170,14 +170,14 @@ def test_each_landed_file_is_ingested_once_across_restarts(spark, table, folder)
 
 
 def test_a_large_file_is_parsed_once_in_pieces(spark, folder, feed, configure, monkeypatch):
-    cut, pieces = strict_csv.StrictReader._pieces, []
+    cut, pieces = strict_csv.record_pieces, []
 
-    def counting(reader, files):
-        pieces.append(cut(reader, files).count())
-        return cut(reader, files)
+    def counting(blocks, dialect):
+        pieces.append(cut(blocks, dialect).count())
+        return cut(blocks, dialect)
 
-    monkeypatch.setattr(strict_csv.StrictReader, "_pieces", counting)
-    configure({strict_csv.FILE_BYTES_SETTING: 10_000})
+    monkeypatch.setattr(strict_csv, "record_pieces", counting)
+    configure({blocks.FILE_BYTES_SETTING: 10_000})
     records = (extract_record(3, vendor, *[None] * 7) for vendor in range(5000))
     content = "\n".join([VENDOR_HEADER, *records]).encode()
     file = "31-12-2024/VENDORS-RunID-3-31122024234000.0.csv", START, content
