@@ -1,17 +1,15 @@
 """The joins that denormalise a table.
 
-None of them forces a broadcast. Each is a plain equi-join against the few columns it needs, so
-Spark broadcasts a side that it has measured as small and otherwise splits hot keys at run time.
-Splitting needs both sides to be shuffled for the join: `materialize` a looked-up table that comes
-straight from an aggregation by the same key.
+Each is an equi-join against the few columns that it needs. Spark broadcasts a looked-up table that
+it knows to be small. Against any other, hot and null keys are dealt over many tasks; see `skew`.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from dockhand.functions.columns import ColumnOrName, column
+from dockhand.operators.skew import join_evenly
 
 _MATCH = "_match"
 
@@ -24,15 +22,17 @@ def lookup(
     take: Mapping[str, ColumnOrName],
     *,
     required: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns in `take` (new name → expression over `table`) from the matching row.
 
-    A null or unmatched key gives nulls, or drops the row if the match is `required`.
+    A null or unmatched key gives nulls, or drops the row if the match is `required`. Where `rows`
+    come out of other joins, `keys_from` can name the table before them, for finding the hot keys.
     """
     taken = (column(value).alias(name) for name, value in take.items())
     matches = table.select(column(table_key).alias(_MATCH), *taken)
     how = "inner" if required else "left"
-    return rows.join(matches, column(key) == F.col(_MATCH), how).drop(_MATCH)
+    return join_evenly(rows, key, matches, _MATCH, how, keys_from).drop(_MATCH)
 
 
 def lookup_roles(
@@ -42,9 +42,10 @@ def lookup_roles(
 
     All roles read the same two columns, so Spark ships the table once and reuses it.
     """
+    labelled = rows
     for name, key in roles.items():
-        rows = lookup(rows, key, table, table_key, {name: label})
-    return rows
+        labelled = lookup(labelled, key, table, table_key, {name: label}, keys_from=rows)
+    return labelled
 
 
 def with_parent(
@@ -75,6 +76,6 @@ def without(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> Dat
 def _filter_by_key(
     rows: DataFrame, key: str, others: DataFrame, other_key: str, how: str
 ) -> DataFrame:
-    # Spark cannot split the right side of these joins, so its repeats are removed first.
+    # Only the rows' side is split at hot keys, so the other side's repeats are removed first.
     keys = others.select(column(other_key).alias(_MATCH)).distinct()
-    return rows.join(keys, column(key) == F.col(_MATCH), how)
+    return join_evenly(rows, key, keys, _MATCH, how)

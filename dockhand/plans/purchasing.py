@@ -285,9 +285,12 @@ def _items(attempt: Attempt, owner: str) -> DataFrame:
     catalogue = tables["item_master"]
     rows = items_of(tables, catalogue.where(modified_since()), owner)
     rows = without(rows, "item_id", setup_list(tables, "TAX_ITEMS"), "item_id")
-    rows = lookup(rows, "parent_id", catalogue, "item_id", {"parent_name": "name"})
-    rows = lookup(rows, "vendor_id", tables["vendor_master"], "vendor_id", {"vendor_name": "name"})
-    rows = lookup(rows, "location_id", tables["locations"], "location_id", {"locations": "name"})
+    for name, key, table, table_key in [
+        ("parent_name", "parent_id", catalogue, "item_id"),
+        ("vendor_name", "vendor_id", tables["vendor_master"], "vendor_id"),
+        ("locations", "location_id", tables["locations"], "location_id"),
+    ]:
+        rows = lookup(rows, key, table, table_key, {name: "name"}, keys_from=catalogue)
     rows = lookup_roles(
         rows,
         {f"{role}_account_number": f"{role}_account_id" for role in ITEM_ACCOUNT_ROLES},

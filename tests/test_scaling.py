@@ -6,17 +6,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from dockhand.operators.joins import lookup
+from dockhand.operators.joins import lookup, lookup_roles, matching, without
 from dockhand.operators.ordered import GROUP_ROWS_SETTING, OrderedGroups
 from dockhand.plans.config import PAYABLES, configured_entities
 from dockhand.plans.entity import Attempt, Entity, Kind, Run, whole_table
 from dockhand.plans.load import run_load
 from dockhand.reports.payables import three_way_match
-from dockhand.runtime import materialize
 from dockhand.sources.documents import orders_modified_since
 from dockhand.sources.tables import open_source
 from dockhand.storage import StoragePath
-from tests.support import at
+from tests.support import at, rows_of
 
 ROWS = 60_000
 
@@ -77,9 +76,29 @@ def test_matching_documents_takes_one_narrow_scan_and_no_sort_or_join(spark, sam
     assert "Sort" not in plan and "Join" not in plan
 
 
-def test_a_lookup_in_an_aggregate_splits_its_hot_key(skewed):
-    sizes = materialize(skewed.groupBy("key").count())
-    assert largest_task_share(lookup(skewed, "key", sizes, "key", {"size": "count"}), "id") < 0.15
+@pytest.mark.parametrize("off", ["forceOptimizeSkewedJoin", "skewJoin.enabled", "enabled"])
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_lookup_in_an_aggregate_splits_its_hot_key(skewed, configure, off, hot):
+    configure({f"spark.sql.adaptive.{off}": False, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
+    rows = skewed.withColumn("key", F.expr(f"if(key = 0, {hot}, key)"))
+    sizes = rows.groupBy("key").count()
+    assert largest_task_share(lookup(rows, "key", sizes, "key", {"size": "count"}), "size") < 0.15
+
+
+def test_split_joins_give_the_rows_of_plain_ones(spark, skewed, plan_of):
+    rows = skewed.selectExpr("id", "CASE id % 8 WHEN 2 THEN NULL WHEN 4 THEN -1 ELSE key END AS key")
+    names = spark.range(0, ROWS, 3).union(spark.sql("VALUES 0, NULL")).selectExpr("int(id) AS number")
+    names, is_match = names.withColumn("name", F.hex("number")), F.col("key") == F.col("number")
+    split = {
+        "left": lookup_roles(rows, {"name": "key"}, names, "number", "name"),
+        "inner": lookup(rows, "key", names, "number", {"name": "name"}, required=True),
+        "semi": matching(rows, "key", names, "number"),
+        "anti": without(rows, "key", names, "number"),
+    }
+    for how, result in split.items():
+        assert "_salt" in plan_of(result)
+        assert rows_of(result) == rows_of(rows.join(names, is_match, how).drop("number"))
+    assert "_salt" not in plan_of(lookup(rows, "id", names, "number", {"name": "name"}))
 
 
 def test_a_running_sum_splits_its_hot_group(skewed):
