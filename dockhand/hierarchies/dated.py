@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhand.functions.times import moment
+from dockhand.operators.intervals import overlap_join
 from dockhand.operators.ordered import OrderedGroups, consecutive_series
 from dockhand.operators.projection import union_all
 from dockhand.plans.warehouse import Warehouse
@@ -77,14 +78,14 @@ def _rooted_walks(periods: DataFrame) -> DataFrame:
     rooted = []
     while True:
         walks, seen = materialize_measured(walks, open=F.count_if(is_open))
-        onward = union_all([*rooted, walks]).toDF(*(f"next_{name}" for name in walks.columns))
+        onward = union_all([*rooted, walks])
         rooted.append(walks.where(~is_open))
         if not seen["open"]:
             return union_all(rooted)
-        since, until = F.greatest("since", "next_since"), F.least("until", "next_until")
+        taken = {"further": "lineage", "beyond": "above"}
         walks = (
-            walks.join(onward.hint("merge"), F.col("above") == F.col("next_node"))
-            .where((since < until) & ~F.arrays_overlap("lineage", "next_lineage"))
-            .select("node", F.concat("lineage", "next_lineage"), "next_above", since, until)
+            overlap_join(walks, "above", onward, "node", taken, identity=["node", "since"])
+            .where(~F.arrays_overlap("lineage", "further"))
+            .select("node", F.concat("lineage", "further"), "beyond", "since", "until")
             .toDF(*walks.columns)
         )
