@@ -11,7 +11,7 @@ from dockhand.hierarchies import bridges, dated, health, lineage
 from dockhand.history import orders, reconciliation, vendors
 from dockhand.models import anomalies, categories, forecasts, segments
 from dockhand.monitoring import messages, outcomes
-from dockhand.plans import promotion, runs, snapshots
+from dockhand.plans import archiving, promotion, runs, snapshots
 from dockhand.quality import duplicates, integrity, profiles
 from dockhand.recipes import lookups, rows, values
 from dockhand.reports import approvals, payables, rates, rollups, spend
@@ -32,6 +32,7 @@ JOBS = _jobs_in(
     runs,
     snapshots,
     promotion,
+    archiving,
     bridges,
     dated,
     health,

@@ -29,6 +29,7 @@ names exceptions to that. Without either, all columns pass unchanged.
 Every batch replaces the entity's staging table. `merge` also merges it into a final table, and
 `database_table` truncates and loads that table of the `[target_database]`, which is set like
 `[database]`. The entity's script comes last. Relative paths start at the file's own folder.
+`keyed_merge` merges a fact under the surrogate keys of a dimension; it has the fields of KeyedMerge.
 """
 
 import os
@@ -52,6 +53,7 @@ from dockhand.plans.entity import (
     whole_table,
 )
 from dockhand.plans.post_load import CopyToDatabase, Upsert, followed_by, with_scripts
+from dockhand.plans.surrogates import KeyedMerge
 from dockhand.sources.database import Database
 from dockhand.storage import StoragePath
 
@@ -110,6 +112,7 @@ class _EntitySettings:
     roles: Mapping[str, str] = field(default_factory=dict)
     lookback_days: float = 0
     merge: Mapping[str, Any] | None = None
+    keyed_merge: Mapping[str, str] | None = None
     database_table: str | None = None
 
     def entity(
@@ -126,6 +129,8 @@ class _EntitySettings:
         )
         if self.merge is not None:
             entity = followed_by(entity, Upsert(**{"table": name.lower(), **self.merge}))
+        if self.keyed_merge is not None:
+            entity = followed_by(entity, KeyedMerge(**{"table": name.lower(), **self.keyed_merge}))
         if self.database_table:
             if target is None:
                 raise ValueError("database_table needs a [target_database]")

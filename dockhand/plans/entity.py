@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockhand.functions.columns import column
 from dockhand.functions.times import moment
@@ -59,7 +60,8 @@ class Run:
 class Attempt:
     """One run's work on one entity. `mark` is where an incremental entity has to continue.
 
-    An extract may leave `side_jobs`, which run while its rows are being written.
+    An extract may leave `side_jobs`, which run while its rows are being written. Post-load work
+    finds those rows as the `batch`.
     """
 
     entity: Entity
@@ -68,8 +70,24 @@ class Attempt:
     warehouse: Warehouse
     job: Job
     mark: datetime | None = None
+    batch: Version | None = None
     side_jobs: list[Callable[[], object]] = field(default_factory=list)
 
+    def rows(self) -> DataFrame:
+        """The stamped rows of the batch."""
+        return self.warehouse.staging(self.entity.name).read_version(self.batch)
+
+    def carry_on(self, work: Callable[[Attempt], object]) -> None:
+        """Do post-load work. After an empty delta, only work that `wants_empty_delta` is done."""
+        is_empty_delta = self.entity.mark_column and not self.batch.rows_written
+        if not is_empty_delta or getattr(work, "wants_empty_delta", False):
+            work(self)
+
+    def announce(self, work: Callable[[Attempt], object] | None, columns: StructType) -> None:
+        """Let post-load work that can `admit` columns refuse these, before any row is written."""
+        if admit := getattr(work, "admit", None):
+            admit(self, columns)
+
     @property
     def since(self) -> datetime | None:
         """Where the extract starts: at the mark, less the entity's lookback."""

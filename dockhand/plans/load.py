@@ -203,9 +203,8 @@ class _EntityLoad:
             self._job.fail(self._error)
 
     def _attempt(self) -> Attempt:
-        return Attempt(
-            self._entity, self._run, self._tables, self._warehouse, self._job, self._mark
-        )
+        work = self._entity, self._run, self._tables, self._warehouse, self._job
+        return Attempt(*work, self._mark, self._draft)
 
     def _is_empty_delta(self) -> bool:
         """An empty snapshot empties its staging table, whereas an empty delta changes nothing."""
@@ -226,6 +225,7 @@ class _EntityLoad:
                 rows, observation = measured(rows, newest=newest)
             if entity.layout:
                 rows = normalize(rows, entity.layout)
+            attempt.announce(entity.post_load, rows.schema)
             write = partial(self._staging.draft, stamp_run(rows, self._run.run_id))
             self._draft, *_ = concurrently(self._warehouse.spark, [write, *attempt.side_jobs])
             if observation and self._draft.rows_written:
@@ -247,9 +247,9 @@ class _EntityLoad:
             self._job.info(f"{staged.rows_written} row(s) staged.")
 
     def _run_post_load(self) -> None:
-        if self._entity.post_load and not self._is_empty_delta():
+        if self._entity.post_load:
             self._job.stage = "post-load"
-            self._entity.post_load(self._attempt())
+            self._attempt().carry_on(self._entity.post_load)
 
     def _commit(self) -> None:
         entity, marks = self._entity, self._warehouse.marks

@@ -9,13 +9,17 @@ steps(entity, step_no, label, table_name, step_rows) AS (
     UNION ALL
     SELECT entity, 2, 'apply changes', noun || 's', size FROM dimensions
     UNION ALL
-    SELECT 'PURCHASE_ORDERS', 1, 'find touched vendors', 'touched_vendors',
+    SELECT 'PURCHASE_ORDERS', 1, 'merge the delta', 'purchase_orders', count(*) FROM delta
+    UNION ALL
+    SELECT 'PURCHASE_ORDERS', 2, 'total the touched ranges', 'vendor_range_totals',
+           count(DISTINCT (entity_id, floor(transaction_id / 4096)))
+    FROM delta WHERE entity_id IS NOT NULL
+    UNION ALL
+    SELECT 'PURCHASE_ORDERS', 3, 'find touched vendors', 'touched_vendors',
            count(DISTINCT entity_id)
     FROM delta
     UNION ALL
-    SELECT 'PURCHASE_ORDERS', 2, 'merge the delta', 'purchase_orders', count(*) FROM delta
-    UNION ALL
-    SELECT 'PURCHASE_ORDERS', 3, 'refresh vendor exposure', 'vendor_exposure',
+    SELECT 'PURCHASE_ORDERS', 4, 'refresh vendor exposure', 'vendor_exposure',
            count(DISTINCT entity_id)
     FROM delta
 )

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dockhand.operators.filters import equal_to
 from dockhand.plans.entity import Entity, Kind, Run, whole_table
 from dockhand.plans.load import next_run_id, run_load
-from dockhand.plans.post_load import SqlScript, Step, with_scripts
+from dockhand.plans.post_load import SqlScript, with_scripts
 from dockhand.plans.purchasing import EMPLOYEES, ITEMS, PURCHASE_ORDERS, VENDORS
+from dockhand.plans.steps import Step
 from dockhand.plans.warehouse import Warehouse
 from dockhand.sources.documents import orders_modified_since
 from dockhand.sources.tables import Source
@@ -105,8 +106,9 @@ def prestage_script_promotion(
     """Load vendors, employees, items and orders through their scripts; list each step's rows.
 
     A dimension's script types the staged text, keeps the rows that are new or changed, and retires
-    the ones that vanished. The fact's script merges its delta and refreshes the totals of the
-    vendors concerned. It also gets the orders that loads without it have staged in the meantime.
+    the ones that vanished. The fact's script merges its delta, totals the id ranges that it touched,
+    and refreshes the vendors concerned from those totals, so it never reads the rest of the fact.
+    It also gets the orders that loads without it have staged in the meantime.
     """
     warehouse = Warehouse(spark, target)
     entities = [VENDORS, EMPLOYEES, ITEMS, PURCHASE_ORDERS]

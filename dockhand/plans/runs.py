@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from dockhand.operators.filters import equal_to
+from dockhand.operators.joins import lookup
 from dockhand.operators.projection import Role, stamp_run, union_all
 from dockhand.operators.versions import latest
 from dockhand.plans.config import SETTLEMENTS, configured_entities
@@ -22,6 +23,7 @@ from dockhand.plans.load import (
 from dockhand.plans.periods import HALF_YEARS, QUARTERS, YEARS
 from dockhand.plans.post_load import Upsert
 from dockhand.plans.purchasing import EMPLOYEE_RECORDS, ENTITIES, PURCHASE_ORDERS, VENDOR_RECORDS
+from dockhand.plans.surrogates import KeyedMerge
 from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import ddl, small_table
 from dockhand.sources.tables import Source, open_source
@@ -47,6 +49,18 @@ MERGED_ORDERS = replace(
     post_load=Upsert(ORDER_FACT, "transaction_id"),
 )
 
+# The same orders, merged into a fact that refers to its vendors by surrogate keys.
+VENDOR_KEYS = KeyedMerge(
+    table="keyed_orders",
+    key="transaction_id",
+    reference="entity_id",
+    snapshot_entity=VENDOR_RECORDS.name,
+    dimension="vendor_members",
+    member_id="vendor_id",
+    member_key="vendor_key",
+)
+KEYED_ORDERS = replace(MERGED_ORDERS, name="KEYED_ORDERS", post_load=VENDOR_KEYS)
+
 ORDERS_BY_COUNTRY_AND_DEPARTMENT = """
     SELECT country, department_id, count(*) AS orders,
            coalesce(sum(total_amount * exchange_rate), 0) AS amount
@@ -173,6 +187,25 @@ def purchase_order_lookback_load(
     return warehouse.table(merge.table).read(if_missing=f"{ORDER_FACT_SCHEMA}, was_late boolean")
 
 
+def late_arriving_dimension_load(
+    spark: SparkSession,
+    source: Source,
+    target: Location | None = None,
+    run_times: Sequence[datetime] = (HALF_YEARS[0], *YEARS),
+) -> DataFrame:
+    """Backfill orders under lasting vendor keys, with placeholders for vendors that come later.
+
+    Each order is listed with its member's key and name, the run that made the key, and the run in
+    which the vendor arrived, if it has. Orders without a vendor have the key 0.
+    """
+    warehouse = Warehouse(spark, target)
+    backfill(warehouse, source, [VENDOR_RECORDS, KEYED_ORDERS], run_times)
+    members, orders = (warehouse.table(name).read() for name in VENDOR_KEYS.targets)
+    orders = orders.select("transaction_id", "entity_id", "total_amount", "vendor_key")
+    described = {"vendor_name": "name", "key_run": "key_run", "arrived_run": "arrived_run"}
+    return lookup(orders, "vendor_key", members, "vendor_key", described)
+
+
 def configured_warehouse_load(
     spark: SparkSession,
     source: Source,

@@ -3,11 +3,9 @@ SELECT CAST(entity_id AS BIGINT) AS vendor_id
 FROM staged_purchase_orders
 WHERE entity_id IS NOT NULL
 UNION
-SELECT known.entity_id
-FROM purchase_orders known
-LEFT SEMI JOIN staged_purchase_orders delta
-    ON known.transaction_id = CAST(delta.transaction_id AS BIGINT)
-WHERE known.entity_id IS NOT NULL
+SELECT entity_id
+FROM replaced_purchase_orders
+WHERE entity_id IS NOT NULL
 UNION
 SELECT vendor_id
 FROM vendor_exposure exposure JOIN vendors USING (vendor_id)

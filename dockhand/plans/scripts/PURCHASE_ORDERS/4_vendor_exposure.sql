@@ -1,11 +1,10 @@
 -- refresh vendor exposure
 -- merge by: vendor_id
+-- ranges of vendor_range_totals: touched_vendors.vendor_id
 WITH totals AS (
-    SELECT entity_id AS vendor_id,
-           count(*) AS orders,
-           sum(amount_unbilled * exchange_rate) AS unbilled
-    FROM purchase_orders LEFT SEMI JOIN touched_vendors ON entity_id = vendor_id
-    GROUP BY entity_id
+    SELECT vendor_id, sum(orders) AS orders, sum(unbilled) AS unbilled
+    FROM vendor_range_totals
+    GROUP BY vendor_id
 )
 SELECT vendor_id, name, creditlimit, coalesce(orders, 0) AS orders, unbilled,
        unbilled > creditlimit AS is_over_limit

@@ -33,13 +33,17 @@ BUCKETS = 16_384
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table. `parts` names the folders that hold its rows, below the table's own."""
+    """One state of a table. `parts` names the folders that hold its rows, below the table's own.
+
+    One that `awaits` a file, named from the table's folder, counts only once that file exists.
+    """
 
     name: str
     schema: StructType
     parts: Mapping[str, str]
     rows_written: int
     notes: Mapping[str, Any]
+    awaits: str | None = None
 
 
 class StoredTable:
@@ -56,7 +60,9 @@ class StoredTable:
         for folder in reversed(self._version_folders()):
             if (folder / MANIFEST).exists():
                 manifest = (folder / MANIFEST).read_json()
-                return Version(**{**manifest, "schema": StructType.fromJson(manifest["schema"])})
+                version = Version(**{**manifest, "schema": StructType.fromJson(manifest["schema"])})
+                if version.awaits is None or (self.folder / version.awaits).exists():
+                    return version
         return None
 
     def read(self, if_missing: Schema | None = None) -> DataFrame:
@@ -165,7 +171,7 @@ class BucketedTable(StoredTable):
         return self.publish(self.draft_buckets(buckets, rows, **notes))
 
     def draft_buckets(self, buckets: Sequence[str], rows: DataFrame, **notes: Any) -> Version:
-        draft = self._draft_in_buckets(rows, notes)
+        draft = self.draft_in_buckets(rows, notes)
         if strays := sorted(draft.parts.keys() - set(buckets)):
             raise ValueError(f"Rows belong to buckets that are not being replaced: {strays}")
         parts, replaced = self._current_parts(), self._parts_in(buckets)
@@ -174,7 +180,7 @@ class BucketedTable(StoredTable):
 
     def add(self, rows: DataFrame) -> Version:
         """Add rows to their buckets, all or none, without rewriting earlier ones."""
-        draft = self._draft_in_buckets(rows, {})
+        draft = self.draft_in_buckets(rows, {})
         added = {f"{bucket}/{draft.name}": part for bucket, part in draft.parts.items()}
         return self.publish(dataclasses.replace(draft, parts=self._current_parts() | added))
 
@@ -198,7 +204,8 @@ class BucketedTable(StoredTable):
             self.replace_buckets(changed, resolve(stacked), **notes)
         return buckets
 
-    def _draft_in_buckets(self, rows: DataFrame, notes: Mapping[str, Any]) -> Version:
+    def draft_in_buckets(self, rows: DataFrame, notes: Mapping[str, Any]) -> Version:
+        """An unpublished version of just these rows, with a part for each of their buckets."""
         name = self._next_version_name()
         bucketed = rows.withColumn("_bucket", self.bucket).hint("rebalance", "_bucket")
         rows_written = self._write(bucketed, name, "_bucket")

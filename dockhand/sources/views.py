@@ -15,11 +15,16 @@ def create_schema(name: str, folder: StoragePath) -> None:
 def define_view(schema: str, table: StoredTable, columns: StructType) -> None:
     """Create or replace a view that is named after the table. Without a version, it is empty."""
     version = table.current()
+    present, source = [], "WHERE false"
     if version and version.parts:
         folders = f"{table.folder.qualified()}/{{{','.join(version.parts.values())}}}"
-        body = f"SELECT {', '.join(map(quoted, columns.names))} FROM parquet.{quoted(folders)}"
-    else:
-        typed = (f"NULL::{each.dataType.simpleString()} AS {quoted(each.name)}" for each in columns)
-        body = f"SELECT {', '.join(typed)} WHERE false"
+        present, source = columns.names, f"FROM parquet.{quoted(folders)}"
+        # Older files of a table that has gained columns lack them.
+        if version.notes.get("was_widened"):
+            source += " WITH (mergeSchema = true)"
+            present = table.spark.sql(f"SELECT * {source}").columns
+    nulls = {each.name: f"NULL::{each.dataType.simpleString()} AS " for each in columns}
+    values = (("" if name in present else null) + quoted(name) for name, null in nulls.items())
+    body = f"SELECT {', '.join(values)} {source}"
     name = f"{quoted(schema)}.{quoted(table.folder.name)}"
     table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body}")

@@ -11,9 +11,10 @@ from dockhand.operators.filters import BEGINNING
 from dockhand.operators.projection import Role
 from dockhand.plans.entity import Entity, Kind, Run, flat_files, whole_table
 from dockhand.plans.load import LoadError, land_only, next_run_id, reprocess, run_load
-from dockhand.plans.post_load import SqlScript, Step, Upsert
+from dockhand.plans.post_load import SqlScript, Upsert
 from dockhand.plans.restaging import restage
 from dockhand.plans.runs import landed_batches, outcome_table
+from dockhand.plans.steps import Merge, Step
 from dockhand.plans.warehouse import Warehouse
 from tests.support import at, rows_of
 
@@ -209,7 +210,7 @@ def test_a_target_gets_the_rows_of_the_loads_that_left_it_out(load_sales, wareho
 
 
 def test_a_merging_step_leaves_the_files_of_other_ids_as_they_are(load_sales, warehouse):
-    step = Step("notes", "SELECT id, note FROM staged_sales", merge_key="id")
+    step = Merge("notes", "SELECT id, note FROM staged_sales", keys=["id"])
     scripted = replace(SALES, post_load=SqlScript([step]))
     load_sales(1, (1, "a", EARLY), (2, "b", EARLY), (10**6, "far", EARLY), entity=scripted)
     before = set(warehouse.table("notes").read().inputFiles())
