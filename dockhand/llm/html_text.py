@@ -1,97 +1,162 @@
 """The main text of web pages, found by scoring the tree of their elements.
 
-What a page itself marks as furniture is set aside. Each remaining paragraph earns points for its
-length and its commas and passes them to its containers, fewer to each one further up. A
-container's points are discounted by its share of linked text. The best container is kept, together
-with those of its siblings that read like more of the same.
+Each paragraph earns points for its length and its commas and passes them to its containers, fewer
+to each one further up, and fewer from inside what is named like furniture. A container's points are
+discounted by its share of linked text. The best container is kept, together with those of its
+siblings that read like more of the same. Only then is furniture left out, and only from inside what
+is kept, so no name of a wrapper can cost a page its article.
 
 Each page is read on its own and whole, however long or deep, so repeated rows get equal texts, an
 empty table stays empty, and other columns do not matter.
 """
 
-import re
 from collections import defaultdict
-from collections.abc import Iterable
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from dockhand.functions.columns import ColumnOrName
 from dockhand.llm.batches import per_slice, whole_text
-from dockhand.llm.page_tree import HEADINGS, Block, Element, PageTree
+from dockhand.llm.page_marks import DECLARED_CONTENT, TRUST, Mark, is_content, is_muted, marks_of
+from dockhand.llm.page_tree import HEADINGS, Block, Element, PageTree, Totals
 
 _CONTAINERS = {"article", "body", "center", "div", "form", "main", "section", "td"}
-_DECLARED_CONTENT = {"article", "main"}
-# Tags, and words in a class, id or role, that mark furniture and that mark content.
-_FURNITURE_TAGS = set(
-    "aside audio button canvas dialog fieldset footer form header label menu nav object select svg "
-    "template video".split()
-)
-_ADVERT_WORDS = set("ad ads advert advertisement advertising promo sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | set(
-    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies copyright dialog disclaimer discussion feedback foot footer gdpr header login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "recommended related replies reply respond responses search share sharing side sidebar signup "
-    "social subscribe toolbar topbar widget".split()
-)
-_CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
-# A name such as "has-sidebar" or "tag-social" does not say what the element is.
-_MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of a paragraph's points that each container gets, from the nearest up.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SHORT_PARAGRAPH = 25
 # For holding a title, and for being named like content.
 _HINT_POINTS = 5
+# A page whose best container lies in furniture and scores less than this has no article.
+_LEAST_DOUBTED_SCORE = 1
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 # More than this share of linked text makes a menu.
 _MENU_LINKS = 0.5
+# In an article's header, a shorter block that is no sentence is a byline or a date.
+_LEAD_CHARS, _SENTENCE_ENDS = 80, tuple(".!?…。！？")
 
 
 def main_text(page: ColumnOrName) -> Column:
     """The article in a whole HTML page: its blocks in page order, joined by two line feeds.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, hidden elements
-    and reader comments are left out; the article's own headings stay. Character entities are
-    decoded, and white space inside a block becomes one space. Of equally good containers the first
-    wins. A null page, or one without an article, gives the empty text.
+    and reader comments are left out; the article's own headings and lead stay. Character entities
+    are decoded, and white space inside a block becomes one space. Of equally good containers the
+    first wins. A null page, or one without an article, gives the empty text.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([_Article(each).text() for each in pages.to_pylist()], pa.string())
+        return pa.array(map(article_text, pages.to_pylist()), pa.string())
 
     return per_slice(extract, whole_text(page), "string")
 
 
-class _Totals:
-    """A number for each block, summed over the blocks of any element in constant time."""
+def article_text(page: str) -> str:
+    """The `main_text` of one page."""
+    tree = PageTree(page, is_muted)
+    marks = marks_of(tree)
+    trust = inherited_trust(tree, marks)
+    scores = container_scores(tree, trust)
+    best = max(scores, key=scores.get, default=None)
+    if best is None or trust[best] <= TRUST[Mark.FURNITURE] and scores[best] < _LEAST_DOUBTED_SCORE:
+        return ""
+    return _Article(tree, _without_furniture(tree, marks, best)).text_around(best)
+
+
+def container_scores(tree: PageTree, trust: dict[Element, float]) -> dict[Element, float]:
+    """The score of every container that gets any points, in the order in which they get them."""
+    body, *others = tree.elements
+    nearest: dict[Element | None, Element | None] = {None: None, body: body}
+    for element in others:
+        # A division around a single block is only a paragraph by another name.
+        is_container = element.tag in _CONTAINERS and (
+            element.end - element.first > 1 or is_content(element)
+        )
+        nearest[element] = element if is_container else nearest[element.parent]
+
+    received = defaultdict(float)
+    for block in tree.blocks:
+        container, points = nearest[block.owner], trust[block.owner] * _points(block)
+        for share in _SHARES:
+            if container and points:
+                received[container] += share * points
+                container = nearest[container.parent]
+
+    chars = Totals(trust[block.owner] * len(block.text) for block in tree.blocks)
+    linked = Totals(trust[block.owner] * block.linked_chars for block in tree.blocks)
+    titles = Totals(trust[block.owner] * (block.owner.tag == "h1") for block in tree.blocks)
+
+    def score(element: Element) -> float:
+        title = 0 if element is body else min(titles(element), trust[element])
+        named = is_content(element)
+        weight = 4 if element.tag == "article" and title else 1 + named
+        points = received[element] + _HINT_POINTS * (title + named * trust[element])
+        return weight * points * (1 - linked(element) / (chars(element) or 1))
+
+    return {element: score(element) for element in received}
+
+
+def inherited_trust(tree: PageTree, marks: dict[Element, Mark]) -> dict[Element, float]:
+    """Doubts multiply on the way down. The main element starts afresh, wherever it lies."""
+    trust = {}
+    for element in tree.elements:
+        inherited = 1 if element.tag in ("body", "main") else trust[element.parent]
+        trust[element] = inherited * TRUST[marks.get(element)]
+    return trust
+
+
+def _points(block: Block) -> float:
+    if len(block.text) < _SHORT_PARAGRAPH:
+        return len(block.text) / _SHORT_PARAGRAPH
+    return 1 + sum(map(block.text.count, ",，、،")) + min(len(block.text) // 100, 3)
+
+
+def _without_furniture(tree: PageTree, marks: dict[Element, Mark], best: Element) -> list[Block]:
+    """The blocks, of which those in marked elements are emptied, unless these lie around `best`.
 
-    def __init__(self, numbers: Iterable[float]):
-        self._before = list(accumulate(numbers, initial=0))
+    A wrapper that holds most of an unnamed container's text is spared too, and so are the headings
+    and the lead in a header that lies in content.
+    """
+    around, above = set(), best
+    while above:
+        around.add(above)
+        above = above.parent
+    chars = Totals(len(block.text) - block.linked_chars for block in tree.blocks)
+    most = float("inf") if is_content(best) else chars(best) / 2
+
+    furniture, in_content, in_header = set(), set(), set()
+    for element in tree.elements:
+        mark = None if element in around else marks.get(element)
+        is_own_header = mark is Mark.HEADER and element.parent in in_content
+        is_spared = is_own_header or mark is Mark.WRAPPER and chars(element) > most
+        if element.parent in furniture or mark and not is_spared:
+            furniture.add(element)
+        if is_own_header or element.parent in in_header:
+            in_header.add(element)
+        if element.parent in in_content or element.tag in _CONTAINERS and is_content(element):
+            in_content.add(element)
 
-    def __call__(self, element: Element) -> float:
-        return self._before[element.end] - self._before[element.first]
+    def stays(block: Block) -> bool:
+        is_lead = len(block.text) >= _LEAD_CHARS or block.text.endswith(_SENTENCE_ENDS)
+        is_byline = block.owner in in_header and block.owner.tag not in HEADINGS and not is_lead
+        return block.owner not in furniture and not is_byline
+
+    return [block if stays(block) else Block(block.owner, "", 0) for block in tree.blocks]
 
 
 class _Article:
-    def __init__(self, page: str):
-        self._tree = tree = PageTree(page, lambda inline: _is_furniture(inline, _ADVERT_WORDS))
-        furniture = _furniture(tree)
-        self._blocks = [
-            Block(each.owner, "", 0) if each.owner in furniture else each for each in tree.blocks
-        ]
-        self._chars = _Totals(len(block.text) for block in self._blocks)
-        self._linked = _Totals(block.linked_chars for block in self._blocks)
-        self._points = _Totals(map(_points, self._blocks))
-        self._titles = _Totals(each.owner.tag == "h1" and each.text != "" for each in self._blocks)
-
-    def text(self) -> str:
-        best, kept = self._best_container(), set()
-        for element in self._tree.elements:
+    """Gathers what belongs with the best container, from the blocks that are no furniture."""
+
+    def __init__(self, tree: PageTree, blocks: list[Block]):
+        self._elements, self._blocks = tree.elements, blocks
+        self._chars = Totals(len(block.text) for block in blocks)
+        self._linked = Totals(block.linked_chars for block in blocks)
+        self._points = Totals(map(_points, blocks))
+        self._titles = Totals(each.owner.tag == "h1" and each.text != "" for each in blocks)
+
+    def text_around(self, container: Element) -> str:
+        best, kept = self._widened(container), set()
+        for element in self._elements:
             is_chosen = element.parent in kept or self._goes_with(element, best)
             if element is best or is_chosen and not self._is_menu(element):
                 kept.add(element)
@@ -100,31 +165,6 @@ class _Article:
             blocks = (each for each in blocks if each.linked_chars <= _MENU_LINKS * len(each.text))
         return "\n\n".join(block.text for block in blocks)
 
-    def _best_container(self) -> Element:
-        body, *others = self._tree.elements
-        nearest: dict[Element | None, Element | None] = {None: None, body: body}
-        for element in others:
-            # A division around a single block is only a paragraph by another name.
-            holds = element.end - element.first > 1 or _is_content(element)
-            is_container = element.tag in _CONTAINERS and holds
-            nearest[element] = element if is_container else nearest[element.parent]
-
-        received = defaultdict(float)
-        for block in self._blocks:
-            container, points = nearest[block.owner], _points(block)
-            for share in _SHARES:
-                if container and points:
-                    received[container] += share * points
-                    container = nearest[container.parent]
-
-        def score(element: Element) -> float:
-            has_title, is_content = bool(self._titles(element)), _is_content(element)
-            weight = 4 if element.tag == "article" and has_title else 1 + is_content
-            points = received[element] + _HINT_POINTS * (has_title + is_content)
-            return weight * points * self._unlinked(element)
-
-        return self._widened(max(received, key=score, default=body))
-
     def _widened(self, best: Element) -> Element:
         """The article that a container is part of, or else its outermost bare wrapper."""
         above = best
@@ -143,80 +183,18 @@ class _Article:
         is_alike = look == (best.tag, best.attributes.get("class"))
         needed = max(_SIBLING_POINTS, _SIBLING_SHARE * self._points(best))
         is_strong = self._points(element) * self._unlinked(element) >= needed
-        if best.tag in _DECLARED_CONTENT:
-            return is_alike and is_strong or element.tag == "h1" and not self._titles(best)
-        is_more = is_alike and look != ("div", None) or _is_content(element)
+        if best.tag in DECLARED_CONTENT:
+            return is_alike and is_strong or element.tag == "h1" and not self._has_title(best)
+        is_more = is_alike and look != ("div", None) or is_content(element)
         return is_strong or is_more or element.tag not in _CONTAINERS
 
+    def _has_title(self, element: Element) -> bool:
+        opening = self._blocks[element.first].owner.tag
+        return opening == "h2" and element.parent.tag != "main" or bool(self._titles(element))
+
     def _is_menu(self, element: Element) -> bool:
-        is_group = element.tag in {"ul", "ol", "dl", "table", *_CONTAINERS} - _DECLARED_CONTENT
+        is_group = element.tag in {"ul", "ol", "dl", "table", *_CONTAINERS} - DECLARED_CONTENT
         return is_group and 1 - self._unlinked(element) > _MENU_LINKS
 
     def _unlinked(self, element: Element) -> float:
         return 1 - self._linked(element) / max(self._chars(element), 1)
-
-
-def _points(block: Block) -> float:
-    if len(block.text) < _SHORT_PARAGRAPH:
-        return len(block.text) / _SHORT_PARAGRAPH
-    return 1 + sum(map(block.text.count, ",，、،")) + min(len(block.text) // 100, 3)
-
-
-def _furniture(tree: PageTree) -> set[Element]:
-    """The elements that are furniture or lie in it.
-
-    Whatever they are called, the main element and its wrappers are spared, and so is a wrapper
-    around a title and most of the prose. So are the headings in the header of an article.
-    """
-    prose = _Totals(len(block.text) - block.linked_chars for block in tree.blocks)
-    titles = _Totals(block.owner.tag == "h1" for block in tree.blocks)
-    half_of_all = prose(tree.elements[0]) / 2
-    spared = {
-        element
-        for element in tree.elements
-        if titles(element) and prose(element) > half_of_all and not _is_header(element)
-    }
-    main = next((element for element in tree.elements if element.tag == "main"), None)
-    while main:
-        spared.add(main)
-        main = main.parent
-
-    furniture, in_article, in_article_header = set(), set(), set()
-    for element in tree.elements:
-        if element.parent in in_article_header:
-            if element.tag not in HEADINGS:
-                in_article_header.add(element)
-        elif element.parent in furniture:
-            furniture.add(element)
-        elif element not in spared and _is_furniture(element):
-            heads_article = _is_header(element) and element.parent in in_article
-            (in_article_header if heads_article else furniture).add(element)
-        elif element.tag in _DECLARED_CONTENT or element.parent in in_article:
-            in_article.add(element)
-    return furniture | in_article_header
-
-
-def _is_furniture(element: Element, words: set[str] = _FURNITURE_WORDS) -> bool:
-    attributes = element.attributes
-    return (
-        element.tag in _FURNITURE_TAGS
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        or not words.isdisjoint(_name_words(element))
-    )
-
-
-def _is_header(element: Element) -> bool:
-    return element.tag == "header" or "header" in _name_words(element)
-
-
-def _is_content(element: Element) -> bool:
-    return element.tag in _DECLARED_CONTENT or not _CONTENT_WORDS.isdisjoint(_name_words(element))
-
-
-def _name_words(element: Element) -> list[str]:
-    # The id of a heading is mostly made from its text.
-    naming = ("class", "role") if element.tag in HEADINGS else ("class", "role", "id", "itemprop")
-    names = " ".join(filter(None, map(element.attributes.get, naming)))
-    return [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))] if names else []

@@ -8,8 +8,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 # Kinds of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -67,6 +68,16 @@ class Block:
     linked_chars: int
 
 
+class Totals:
+    """A number for each block, summed over the blocks of any element in constant time."""
+
+    def __init__(self, numbers: Iterable[float]):
+        self._before = list(accumulate(numbers, initial=0))
+
+    def __call__(self, element: Element) -> float:
+        return self._before[element.end] - self._before[element.first]
+
+
 class PageTree:
     """The block `elements`, parents first, and the `blocks`, both in page order.
 

@@ -1,8 +1,12 @@
 """The main text of made-up pages, in the layouts that sites use."""
 
+import random
+
 import pytest
 
-from dockhand.llm.html_text import main_text
+from dockhand.llm.html_text import container_scores, inherited_trust, main_text
+from dockhand.llm.page_marks import is_muted, marks_of
+from dockhand.llm.page_tree import PageTree
 from dockhand.llm.queries import page_texts
 from tests.llm.texts import prose, with_clashing_columns
 from tests.support import rows_of
@@ -11,6 +15,8 @@ ONE, TWO, THREE, NOISE = (prose(seed, 5).replace(". ", ", ") for seed in range(4
 PARAGRAPHS = f"<p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
 ARTICLE = [ONE, "Yes.", TWO]
 LINKS = f"<ul>{'<li><a href=/x>Another story, with a long title, that you may like</a>' * 9}</ul>"
+COMMENTS = f"<li><p>{NOISE}</p><p>{NOISE}</p></li>" * 30
+TOPICS = ["related-work", "side-effects", "binary-search", "discussion", "social-insects"]
 
 LAYOUTS = {
     "named by tags": (
@@ -77,6 +83,49 @@ LAYOUTS = {
     ),
     "a paragraph among many links": (f"<a href=/>Home</a>{LINKS}<p>{ONE}</p>{LINKS}", [ONE]),
     "nothing but furniture": (f"<nav>{NOISE}</nav>{LINKS}<footer>{NOISE}</footer>", []),
+    "nothing but named furniture": ('<div class="footer"><p>About us<p>All rights reserved', []),
+    "in a wrapper that is named after its sidebar": (
+        f'<div class="content-sidebar-wrap"><article><h2>Title</h2>{PARAGRAPHS}</article>'
+        f'<div class="sidebar"><p>{NOISE}<p>{NOISE}</div></div><div>Made of recycled bits</div>',
+        ["Title", *ARTICLE],
+    ),
+    "in such a wrapper, above much longer comments": (
+        f'<div class="content-sidebar-wrap"><article><h1>Title</h1>{PARAGRAPHS}</article></div>'
+        f'<div id="comments"><ol>{COMMENTS}</ol></div>',
+        ["Title", *ARTICLE],
+    ),
+    "unnamed and untitled in a doubtful wrapper": (
+        f'<div class="widget Blog"><div>{PARAGRAPHS}</div></div><footer>{NOISE}</footer>',
+        ARTICLE,
+    ),
+    "inside one large form, with a lesser title": (
+        f"<form><nav>{LINKS}</nav><div><h2>Title</h2>{PARAGRAPHS}</div></form>"
+        "<div>All rights reserved, now and for ever.</div>",
+        ["Title", *ARTICLE],
+    ),
+    "open for comments, below the site's name": (
+        f'<h1>Site</h1><article class="post comments-open"><h2>Title</h2>{PARAGRAPHS}</article>',
+        ["Title", *ARTICLE],
+    ),
+    "in sections whose ids come from their topics": (
+        f"<article><p>{ONE}" + "".join(f"<section id={id}><p>{id}<p>{TWO}</section>" for id in TOPICS),
+        [ONE, *(text for topic in TOPICS for text in (topic, TWO))],
+    ),
+    "with a lead and the head of a table": (
+        f"<article><header><h1>Title</h1><p>3 May</p><p>In short, yes.</p></header>{PARAGRAPHS}"
+        '<table><tr class="header"><td>Year<tr><td>1999</table><form><p>Your email</form></article>',
+        ["Title", "In short, yes.", *ARTICLE, "Year", "1999"],
+    ),
+    "with comments under other names": (
+        f'<div><h1>Title</h1>{PARAGRAPHS}<ol class="commentlist">{COMMENTS}</ol>'
+        f'<div id="disqus_thread">{COMMENTS}</div></div>',
+        ["Title", *ARTICLE],
+    ),
+    "with comments that only a heading announces": (
+        f"<div><div><h1>Title</h1>{PARAGRAPHS}<h3>Leave a reply</h3><p>{NOISE}<h2>More</h2>"
+        f"<p>{THREE}</div><div><h3>3 Comments</h3><div><ul>{COMMENTS}</ul></div></div></div>",
+        ["Title", *ARTICLE, "More", THREE],
+    ),
     "plain text": ("Just  text", ["Just text"]),
 }
 
@@ -87,6 +136,46 @@ def test_the_article_is_found(evaluate, layout):
     assert evaluate(main_text("text"), [page]) == ["\n\n".join(blocks)]
 
 
+def random_node(generator: random.Random, depth: int) -> tuple:
+    """A division as `(name, children)`, or a paragraph as `(text, is_link)`."""
+    if depth == 0 or generator.random() < 0.3:
+        return "".join(generator.choices("abcdefgh,", k=generator.randint(1, 400))), generator.random() < 0.2
+    name = generator.choice(["", "", "post", "sidebar", "comments"])
+    return name, [random_node(generator, depth - 1) for _ in range(generator.randint(2, 3))]
+
+
+def markup(node: tuple) -> str:
+    if isinstance(node[1], list):
+        return f'<div class="{node[0]}">{"".join(map(markup, node[1]))}</div>'
+    return f"<p><a href=/>{node[0]}</a></p>" if node[1] else f"<p>{node[0]}</p>"
+
+
+def score_recursively(node: tuple, trust: float, scores: list[float]) -> list[tuple]:
+    """Add the scores of a node's divisions, and return its paragraphs with their depths below it."""
+    name, children = node
+    if not isinstance(children, list):
+        return [(*node, trust, -1)]
+    trust *= {"sidebar": 1 / 8, "comments": 1 / 1024}.get(name, 1)
+    below = [(*rest, depth + 1) for c in children for *rest, depth in score_recursively(c, trust, scores)]
+    points = 5 * trust * (name == "post")
+    for text, _, weight, depth in below:
+        own = len(text) / 25 if len(text) < 25 else 1 + text.count(",") + min(len(text) // 100, 3)
+        points += own * weight * [1, 1 / 2, 1 / 6, 1 / 9, 1 / 12, 0, 0][depth]
+    chars = [(len(text) * weight, is_link) for text, is_link, weight, _ in below]
+    unlinked = sum(size for size, is_link in chars if not is_link) / sum(size for size, _ in chars)
+    scores.append(points * (1 + (name == "post")) * unlinked)
+    return below
+
+
+def test_random_trees_are_scored_as_by_plain_recursion():
+    for seed in range(200):
+        node, expected = random_node(random.Random(seed), 6), []
+        score_recursively(("", [node]), 1, expected)
+        tree = PageTree(markup(node), is_muted)
+        found = container_scores(tree, inherited_trust(tree, marks_of(tree)))
+        assert sorted(found.values()) == pytest.approx(sorted(expected), abs=1e-9)
+
+
 def test_very_long_deep_and_broken_pages_are_read_whole(evaluate):
     # All but the first are damaged on purpose.
     pages = [f"<p>{ONE}" * 10_000, "<div><b>" * 30_000 + "deep", "</i>" * 30_000 + "stray"]
