@@ -1,26 +1,50 @@
 """Approximate nearest neighbours by cosine: a small-world graph per shard, with results merged.
 
-Vectors are dealt into shards of bounded size by a hash of id and vector, so neither a dense
-cluster nor a common vector makes a shard large. Every query searches every shard, in blocks of
-bounded size, and Spark keeps the best of what the shards found.
+Vectors are divided into cells around centroids. A cell is one shard, or is dealt into several by a
+hash of id and vector, so neither a dense cluster nor a common vector makes a shard large. A query
+searches the shards of the cells near it, in blocks of bounded size, and Spark keeps the best of what
+they found. Equal queries are searched once.
 
 A row takes no part if its id is null, or its vector is null, empty or zero or has a null or
 non-finite component. Rows that repeat both id and vector count once. Vectors are only compared
 with those of the same length. Other columns are not read, and empty tables give empty results.
 """
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockhand.llm.batches import offsets_of, ship_library
+from dockhand.llm.batches import offsets_of
+from dockhand.llm.cells import TRIALS, Cells, directions, matrix_of
 from dockhand.llm.small_world import NO_NODE, SmallWorld
+from dockhand.operators.joins import lookup
 from dockhand.runtime import materialize
+from dockhand.workers import ship_library
 
 # A shard or a block of queries is made smaller where it would hold more numbers than this.
 _MOST_COMPONENTS = 1 << 23
-_FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+# Cells come out uneven, so on average they fill only this share of a shard.
+_CELL_FILL = 0.8
+_LEAST_SAMPLED_PER_CELL = 16
+
+_CELL = ["dimensions", "cell"]
+_FOUND = pa.schema({"question": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+
+
+@dataclass(frozen=True)
+class Index:
+    """The cells, and a table that can be stored, with a row for every vector that takes part.
+
+    Its columns are `dimensions`, `cell`, `shard`, `node`, `id`, `vector` and `neighbours`, the
+    node's links in all its layers as one flat array. Equal vectors in a shard share a node.
+    """
+
+    cells: Cells
+    rows: DataFrame
 
 
 def build_index(
@@ -31,11 +55,13 @@ def build_index(
     shard_rows: int = 16_384,
     degree: int = 16,
     beam: int = 64,
-) -> DataFrame:
-    """The index, as a table that can be stored: one row for every vector that takes part.
+    sample_rows: int = 131_072,
+    cell_recall: float = 0.985,
+) -> Index:
+    """Index every row. Only the centroids are fitted on a sample, of at most `sample_rows`.
 
-    Its columns are `dimensions`, `shard`, `node`, `id`, `vector` and `neighbours`, the node's links
-    in all its layers as one flat array. Equal vectors in a shard share a node.
+    There is at most one cell for 16 sampled rows; beyond that, cells get more shards. Queries will
+    visit as many cells as it takes to reach `cell_recall` of the true neighbours of trial rows.
     """
     if degree < 2:
         raise ValueError("The degree must be at least 2")
@@ -43,19 +69,22 @@ def build_index(
     def index_shard(rows: pa.Table) -> pa.Table:
         distinct, numbers = np.unique(_matrix(rows), axis=0, return_inverse=True)
         order = np.random.default_rng(0).permutation(len(distinct))
-        graph = SmallWorld.build(_directions(distinct[order]), degree, beam)
+        graph = SmallWorld.build(directions(distinct[order]), degree, beam)
         nodes = np.argsort(order)[numbers.ravel()]
         links = pa.ListArray.from_arrays(graph.offsets, graph.neighbours).take(nodes)
         return rows.append_column("node", [nodes]).append_column("neighbours", links)
 
     ship_library(vectors.sparkSession.sparkContext)
-    sharded = _dealt(_usable(vectors, id_column, vector_column), "shard", shard_rows)
+    distinct = materialize(_usable(vectors, id_column, vector_column).distinct())
+    cells, placed = _in_cells(distinct, shard_rows, sample_rows, cell_recall)
+    sharded = _dealt(placed, "shard", shard_rows)
     schema = f"{sharded.schema.toDDL()}, node bigint, neighbours array<int>"
-    return materialize(sharded.groupBy("dimensions", "shard").applyInArrow(index_shard, schema))
+    graphs = sharded.groupBy(*_CELL, "shard").applyInArrow(index_shard, schema)
+    return Index(cells, materialize(graphs))
 
 
 def search_index(
-    index: DataFrame,
+    index: Index,
     queries: DataFrame,
     *,
     count: int = 5,
@@ -70,21 +99,67 @@ def search_index(
     The score is the exact cosine of the given vectors in double precision, and ties go to the
     smaller id. Queries that share an id share one ranking. A wider `beam` finds more, more slowly.
     """
-    ship_library(index.sparkSession.sparkContext)
-    queries = materialize(_dealt(_usable(queries, id_column, vector_column), "block", block_rows))
-    tile = ["dimensions", "shard", "block"]
-    asked, known = _once_for_each(queries, "shard", index), _once_for_each(index, "block", queries)
+    ship_library(queries.sparkSession.sparkContext)
+    queries = _usable(queries, id_column, vector_column).distinct()
+    only_id = F.when((F.count("*") == 1) & F.lit(skip_own_id), F.min("id")).alias("id")
+    distinct = queries.groupBy("dimensions", "vector").agg(only_id)
+    # The numbers are stored before they are used, so a repeated task cannot change them.
+    questions = materialize(distinct.withColumn("question", F.monotonically_increasing_id()))
+
+    visited = F.explode(index.cells.visited(_cell_sizes(index), 2 * count + 1))
+    visits = _dealt(materialize(questions.withColumn("cell", visited)), "block", block_rows)
+    asked = _once_for_each(visits, "shard", index.rows)
+    known, tile = _once_for_each(index.rows, "block", visits), [*_CELL, "shard", "block"]
     found = (
         asked.groupBy(*tile)
         .cogroup(known.groupBy(*tile))
         .applyInArrow(
-            lambda block, shard: _search_shard(block, shard, count, beam, skip_own_id),
-            "query_id bigint, id bigint, score double",
+            lambda block, shard: _search_shard(block, shard, count + 1, beam),
+            "question bigint, id bigint, score double",
         )
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
-    return ranked.where(F.col("rank") <= count)
+    best = materialize(_nearest(found, "question", count + 1).join(questions.drop("id"), "question"))
+    queries = queries.select(F.col("id").alias("query_id"), "vector")
+    answers = lookup(queries, "vector", best, "vector", {"id": "id", "score": "score"}, required=True)
+    if skip_own_id:
+        answers = answers.where(F.col("id") != F.col("query_id"))
+    ranked = _nearest(answers.drop("vector"), "query_id", count)
+    return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")
+
+
+def _nearest(found: DataFrame, asker: str, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(asker).orderBy(F.desc("score"), "id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _in_cells(
+    vectors: DataFrame, shard_rows: int, sample_rows: int, recall: float
+) -> tuple[Cells, DataFrame]:
+    """Cells for the vectors of the most common length, and all vectors with their `cell`."""
+    lengths = vectors.groupBy("dimensions").count().orderBy(F.desc("count"), "dimensions")
+    dimensions, total = lengths.first() or (1, 0)
+    most_rows = math.ceil(_MOST_COMPONENTS / dimensions)
+    shard_rows, sample_rows = min(shard_rows, most_rows), min(sample_rows, most_rows)
+    count = min(math.ceil(total / shard_rows / _CELL_FILL), sample_rows // _LEAST_SAMPLED_PER_CELL)
+    if total <= shard_rows or count < 2:
+        return Cells(np.zeros((1, dimensions))), vectors.withColumn("cell", F.lit(0))
+
+    draw = F.xxhash64("vector", "id")
+    drawn = vectors.where((F.col("dimensions") == dimensions) & (F.pmod(draw, total) < sample_rows))
+    sample = directions(_matrix(drawn.orderBy(draw).limit(sample_rows).select("vector").toArrow()))
+    cells = Cells.fit(sample, count)
+    placed = materialize(vectors.withColumn("cell", cells.home()))
+    # The first rows of the sample have seeded the centroids, so the last are the fairer trials.
+    return cells.reaching(recall, sample[-TRIALS:], placed), placed
+
+
+def _cell_sizes(index: Index) -> np.ndarray:
+    count, dimensions = index.cells.centroids.shape
+    sizes = np.zeros(count, np.int64)
+    fitting = index.rows.where(F.col("dimensions") == dimensions)
+    for cell, rows in fitting.groupBy("cell").count().collect() if count > 1 else ():
+        sizes[cell] = rows
+    return sizes
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -99,30 +174,28 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def _dealt(vectors: DataFrame, name: str, group_rows: int) -> DataFrame:
-    """The distinct rows, each with the number of a group of about `group_rows` of equal length."""
+    """The rows, each with the number of a group of about `group_rows` in its cell."""
     rows = F.least(F.lit(group_rows), F.ceil(_MOST_COMPONENTS / F.col("dimensions")))
-    sizes = vectors.groupBy("dimensions").agg(F.ceil(F.count("*") / rows).alias("groups"))
+    sizes = vectors.groupBy(*_CELL).agg(F.ceil(F.count("*") / rows).alias("groups"))
     number = F.pmod(F.xxhash64("id", "vector"), "groups").alias(name)
-    sized = vectors.distinct().join(materialize(sizes), "dimensions")
-    return sized.select(*vectors.columns, number)
+    return vectors.join(materialize(sizes), _CELL).select(*vectors.columns, number)
 
 
 def _once_for_each(rows: DataFrame, name: str, others: DataFrame) -> DataFrame:
-    """A copy of every row for each numbered group of the others that have its length."""
-    last = materialize(others.groupBy("dimensions").agg(F.max(name).alias(name)))
-    return rows.join(last, "dimensions").withColumn(name, F.explode(F.sequence(F.lit(0), name)))
+    """A copy of every row for each numbered group of the others in its cell."""
+    last = materialize(others.groupBy(*_CELL).agg(F.max(name).alias(name)))
+    return rows.join(last, _CELL).withColumn(name, F.explode(F.sequence(F.lit(0), name)))
 
 
-def _search_shard(
-    queries: pa.Table, shard: pa.Table, count: int, beam: int, skip_own_id: bool
-) -> pa.Table:
+def _search_shard(queries: pa.Table, shard: pa.Table, count: int, beam: int) -> pa.Table:
+    """A query's `id`, if it has one, is the row that it must not find."""
     if not len(queries) or not len(shard):
         return _FOUND.empty_table()
     shard = shard.sort_by([("node", "ascending"), ("id", "ascending")])
     _, firsts, copies = np.unique(shard["node"], return_index=True, return_counts=True)
     nodes, ids = shard.take(firsts), shard["id"].to_numpy()
     vectors, links = _matrix(nodes), nodes["neighbours"].combine_chunks()
-    graph = SmallWorld(_directions(vectors), links.flatten().to_numpy(), offsets_of(links))
+    graph = SmallWorld(directions(vectors), links.flatten().to_numpy(), offsets_of(links))
 
     found = {name: [] for name in _FOUND.names}
     # The graph compares in single precision, so more nodes than needed are scored exactly.
@@ -130,29 +203,24 @@ def _search_shard(
     for start in range(0, len(queries), graph.batch_size):
         batch = queries.slice(start, graph.batch_size)
         asked = _matrix(batch)
-        near_nodes = graph.search(_directions(asked), max(beam, rescored))[:, :rescored]
-        for query_id, query, near in zip(batch["id"].to_pylist(), asked, near_nodes):
+        near_nodes = graph.search(directions(asked), max(beam, rescored))[:, :rescored]
+        askers = zip(batch["question"].to_pylist(), batch["id"].to_pylist())
+        for (question, own_id), query, near in zip(askers, asked, near_nodes):
             near = near[near != NO_NODE]
             candidates = (
                 (-score, candidate)
                 for node, score in zip(near, _cosines(query, vectors[near]).tolist())
                 for candidate in ids[firsts[node] :][: min(copies[node], count + 1)].tolist()
-                if not (skip_own_id and candidate == query_id)
+                if candidate != own_id
             )
             for negated, candidate in sorted(candidates)[:count]:
-                for column, value in zip(found.values(), (query_id, candidate, -negated)):
+                for column, value in zip(found.values(), (question, candidate, -negated)):
                     column.append(value)
     return pa.table(found, _FOUND)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors, each scaled by a power of two: that is exact, and no square can overflow."""
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    return matrix_of(rows["vector"].combine_chunks())
 
 
 def _cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:

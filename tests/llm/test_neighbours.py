@@ -5,11 +5,12 @@ import math
 import numpy as np
 import pytest
 
+from dockhand.llm import neighbours
 from dockhand.llm.neighbours import build_index, search_index
 from dockhand.llm.queries import nearest_neighbours
 from dockhand.llm.small_world import NO_NODE, SmallWorld
 from tests.llm.texts import with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, sample_folder
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -37,7 +38,7 @@ def test_merged_shards_reach_the_recall_with_exact_scores(table):
     vectors = unit_vectors(3000, 64) * np.arange(1, 3001)[:, None]
     rows = table(VECTORS, *enumerate(vectors.tolist()))
     index = build_index(rows, shard_rows=1000)
-    assert index.count() == 3000 and index.select("shard").distinct().count() == 3
+    assert index.rows.count() == 3000 and index.rows.select("cell").distinct().count() == 4
     found = rows_of(search_index(index, rows.where("vec_id % 50 = 0"), block_rows=25, beam=64))
     assert [row[:2] for row in found] == [(q, r) for q in range(0, 3000, 50) for r in range(1, 6)]
 
@@ -47,14 +48,48 @@ def test_merged_shards_reach_the_recall_with_exact_scores(table):
     assert np.mean([n in np.argsort(-cosines[q])[:5] for q, _, n, _ in found]) >= 0.95
 
 
+def recall_of(found: list[tuple], vectors: np.ndarray, every: int) -> float:
+    unit, asked = vectors / np.linalg.norm(vectors, axis=1)[:, None], range(0, len(vectors), every)
+    assert [row[:2] for row in found] == [(query, rank) for query in asked for rank in range(1, 6)]
+    exact = {query: np.argsort(-unit @ unit[query])[1:6] for query in asked}
+    return np.mean([near in exact[query] for query, _, near, _ in found])
+
+
+def test_the_query_reaches_the_recall_with_its_own_settings(spark):
+    folder = sample_folder("sf0.1")
+    rows = rows_of(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding")
+    vectors = np.array([vector for _, vector in rows])
+    assert recall_of(rows_of(nearest_neighbours(spark, folder)), vectors, 50) >= 0.98
+
+
+def test_the_rows_sent_to_searches_grow_with_clustered_data_and_not_its_square(table, monkeypatch):
+    copy, sent = neighbours._once_for_each, []
+
+    def counting(*arguments):
+        copies = copy(*arguments)
+        sent.append(copies.count())
+        return copies
+
+    monkeypatch.setattr(neighbours, "_once_for_each", counting)
+    for count in (1500, 6000):
+        generator = np.random.default_rng(count)
+        topics = generator.normal(size=(count // 50, 16))
+        vectors = generator.choice(topics, count) + 0.2 * generator.normal(size=(count, 16))
+        rows = table(VECTORS, *enumerate(vectors.tolist()))
+        index = build_index(rows, shard_rows=250)
+        found = rows_of(search_index(index, rows.where("vec_id % 5 = 0"), block_rows=20, beam=32))
+        assert index.rows.count() == count and recall_of(found, vectors, 5) >= 0.95
+    assert sent[2] < 6 * sent[0] and sent[3] < 6 * sent[1]
+
+
 def test_ties_among_very_many_copies_go_to_the_smallest_ids(table):
     vectors = unit_vectors(1500, 8)
     vectors[::3] = vectors[0]
     rows = table(VECTORS, *enumerate(vectors.tolist()))
     index = build_index(rows, shard_rows=500)
-    assert max(size for _, size in rows_of(index.groupBy("shard").count())) < 580
-    found = search_index(index, rows.where("vec_id = 6"))
-    assert rows_of(found, "rank", "vec_id") == list(enumerate([0, 3, 9, 12, 15], 1))
+    assert max(size for *_, size in rows_of(index.rows.groupBy("cell", "shard").count())) < 580
+    found = search_index(index, rows.where("vec_id IN (6, 99)"))
+    assert [row[2] for row in rows_of(found)] == [0, 3, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, table):
