@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockhand.llm import bpe
+from dockhand.llm import bpe, sketches
 from dockhand.llm.batches import whole_text
 from dockhand.llm.html_text import main_text
 from dockhand.llm.infilling import Infilling
@@ -53,6 +53,26 @@ def token_counts(
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def fingerprint_likeness(texts: DataFrame) -> DataFrame:
+    """Each `text`'s fingerprint, compared with those of its `edited_text` and its `next_text`.
+
+    `near_*` estimates the resemblance, and `contained_in_*` the share of the text that they have.
+    """
+    sources = {"own": "text", "edited": "edited_text", "next": "next_text"}
+    sketched = texts.withColumns({name: sketches.sketch(text) for name, text in sources.items()})
+    return sketched.select(
+        "doc_id",
+        F.length(whole_text("text")).cast("bigint").alias("n_chars"),
+        F.sha2(whole_text("edited_text"), 256).alias("edited_sha256"),
+        sketches.to_text("own").alias("fingerprint"),
+        sketches.to_text("edited").alias("edited_fingerprint"),
+        sketches.resemblance("own", "edited").alias("near_edited"),
+        sketches.resemblance("own", "next").alias("near_next"),
+        sketches.containment("own", "edited").alias("contained_in_edited"),
+        sketches.containment("own", "next").alias("contained_in_next"),
+    )
+
+
 def nearest_neighbours(spark: SparkSession, source: Source, every: int = 50) -> DataFrame:
     """The five nearest other rows, among all, for each row whose id is a multiple of `every`."""
     vectors = open_source(spark, source)["embeddings"]
@@ -111,8 +131,9 @@ def token_digests(
 
 def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's quality score and whether it passes. Held-out labels taught nothing."""
-    corpus, model = quality_model(spark, source)
-    scored = corpus.select("doc_id", held_out(), model.score("features").alias("score"))
+    corpus = corpus_features(spark, source)
+    score = quality_model(spark, source, corpus).score("features")
+    scored = corpus.select("doc_id", held_out(), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
 
 
@@ -178,12 +199,15 @@ def language_model(spark: SparkSession, source: Source) -> Broadcast[LanguageMod
     return train_language_model(open_source(spark, source)["documents"].where(~held_out()))
 
 
-def quality_model(spark: SparkSession, source: Source) -> tuple[DataFrame, QualityModel]:
-    """The features of all documents, and the model learned from labels that are not held out."""
+def corpus_features(spark: SparkSession, source: Source) -> DataFrame:
+    """The `doc_id` and quality `features` of all documents, stored."""
     features = text_features("text").alias("features")
-    corpus = materialize(spread(_texts(spark, source)).select("doc_id", features))
-    labels = open_source(spark, source)["labels"].where(~held_out())
-    return corpus, QualityModel.from_labels(corpus, labels)
+    return materialize(spread(_texts(spark, source)).select("doc_id", features))
+
+
+def quality_model(spark: SparkSession, source: Source, features: DataFrame) -> QualityModel:
+    """The model that the corpus's features give with the labels that are not held out."""
+    return QualityModel.from_labels(features, open_source(spark, source)["labels"].where(~held_out()))
 
 
 def vocabulary_of(spark: SparkSession, tokenizer: Location | None = None) -> Broadcast[Vocabulary]:

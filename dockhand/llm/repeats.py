@@ -67,7 +67,8 @@ def remove_repeated_passages(
     earlier in its own. White space is ignored in comparing, and spans are known by a 64-bit hash.
     Null ids come last, and equal ids are ordered by a hash of the text. Rows that repeat both id
     and text are one document and give one row. Texts without a repeat, null and empty ones among
-    them, stay exactly as they are, and a text that is wholly repeated becomes empty.
+    them, stay exactly as they are, and a text that is wholly repeated becomes empty. A very long
+    text is searched whole, like any other.
 
     `removed_column` is added or replaced. It lists `start` and `end` in code points of the given
     text. Other columns are kept, and an empty table stays empty. The documents are read twice, and

@@ -2,7 +2,7 @@
 
 Documents are linked when their fingerprints differ in at most `max_distance` bits, and a group is
 all that is connected by links. Equal fingerprints are merged first, so any number of copies costs
-the search one row.
+the search one row. A very long text is fingerprinted whole, like any other.
 """
 
 from itertools import islice, repeat
@@ -76,7 +76,7 @@ def drop_near_duplicates(
     """Exactly one row of each group, with all its columns: the one with the smallest id.
 
     Null ids come last, and equal ids are decided by a hash of the text. Of rows that repeat both
-    id and text, one stays. The documents are read twice.
+    id and text, one stays. An empty table stays empty. The documents are read twice.
     """
     key = document_key(id_column, text_column)
     rows = _fingerprinted(documents, key, simhash(text_column, shingle_words))

@@ -33,12 +33,14 @@ def sketch(text: ColumnOrName, *, scale: int = SCALE, shingle_words: int = SHING
     """
 
     def kept_hashes(words: Column) -> Column:
+        """Each word comes as its hash, so that its letters are read once and not once a shingle."""
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
         hashes = F.transform(starts, lambda start: _hash(F.slice(words, start, shingle_words)))
         kept = F.sort_array(F.array_distinct(downsample(hashes, scale)))
         return F.when(F.size(words) > 0, kept).otherwise(F.array())
 
-    return _using(F.array_remove(F.split(F.lower(whole_text(text)), r"[\h\v]"), ""), kept_hashes)
+    words = F.array_remove(F.split(F.lower(whole_text(text)), r"[\h\v]"), "")
+    return _using(F.transform(words, lambda word: F.xxhash64(word)), kept_hashes)
 
 
 def downsample(hashes: ColumnOrName, scale: int) -> Column:
@@ -66,13 +68,17 @@ def merge_groups(
     return each_hash.where(F.col("hash") <= _threshold(scale)).distinct()
 
 
-def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def containment(part: ColumnOrName, whole: ColumnOrName, scale: int = SCALE) -> Column:
     """The estimated share of the shingles of `part` that `whole` has too, from 0 to 1.
 
-    The estimate rests on one shingle in `scale`, so a part of few words needs a small scale. An
-    empty sketch is contained only in another empty one. Null gives null.
+    The estimate rests on one shingle in `scale`, so a part of few words needs a small scale. It is
+    null if there is no evidence: the part has only its least hash, and the whole would not have
+    kept that even if it had it. An empty sketch is contained only in another. Null gives null.
     """
-    return F.coalesce(F.try_divide(_shared(part, whole), F.size(part)), _are_empty(part, whole))
+    least = F.array_min(part)
+    is_unknown = (least > _threshold(scale)) & (least > F.array_min(whole))
+    share = F.coalesce(F.try_divide(_shared(part, whole), F.size(part)), _are_empty(part, whole))
+    return F.when(is_unknown, None).otherwise(share)
 
 
 def resemblance(one: ColumnOrName, other: ColumnOrName) -> Column:

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhand.functions.columns import ColumnOrName, column
-from dockhand.llm.batches import per_slice, ship_library, slices
+from dockhand.llm.batches import per_slice, slices
 from dockhand.llm.eigen import leading_eigenpairs
+from dockhand.workers import ship_library
 
 # Longer vectors are refused. At this length, a covariance matrix takes 128 MB.
 MAX_DIMENSIONS = 4096

@@ -1,6 +1,9 @@
 """Language identification: the best path, spans, and accuracy on held-out documents."""
 
 import itertools
+import re
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -34,6 +37,47 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert tuple(labels[start:end]) == paths[np.argmax(sums - 0.8 * switches)]
 
 
+def test_the_query_agrees_with_plain_counts_and_a_search_of_all_paths(spark, table):
+    def words(text: str) -> list[str]:
+        return re.findall(r"\w+", text.lower())
+
+    def grams(word: str) -> list[str]:
+        return [*word, *(f" {word} "[start : start + 3] for start in range(len(word)))]
+
+    corpus = {language: prose(0, 400, language) for language in ("en", "fr")}
+    counts = {lang: Counter(g for w in words(text) for g in grams(w)) for lang, text in corpus.items()}
+
+    @cache
+    def score(word: str, language: str) -> float:
+        shares = [{lang: each[gram] / each.total() for lang, each in counts.items()} for gram in grams(word)]
+        return sum(np.log(0.99 * s[language] + 0.01 * (sum(s.values()) + 2**-16) / 3) for s in shares)
+
+    def by_hand(text: str) -> tuple[str, float]:
+        def total(path: tuple) -> float:
+            switches = sum(a != b for a, b in itertools.pairwise(path))
+            return sum(map(score, words(text), path)) - 30 * switches
+
+        best = max(itertools.product(corpus, repeat=len(words(text))), key=total)
+        letters = Counter(language for word, language in zip(words(text), best) for _ in word)
+        language = max(["fr", "en"], key=letters.__getitem__)
+        return language, letters[language] / letters.total()
+
+    mixed = [" ".join(words(prose(n, 3))[: n % 8] + words(prose(n, 3, "fr"))[n % 8 : 8]) for n in range(40)]
+    taught = [(None, text, language) for language, text in corpus.items()]
+    documents = table(LABELLED, *taught, *((n, text, None) for n, text in enumerate(mixed)))
+    found = document_languages(spark, {"documents": documents}).dropna(subset="doc_id")
+    expected = [(n, *by_hand(text)) for n, text in enumerate(mixed)]
+    assert rows_of(found, "doc_id", "lang_pred", "score") == expected
+    assert sum(share < 1 for _, _, share in expected) > 10
+
+
+def test_a_tie_goes_to_the_language_with_more_training_text(table, evaluate):
+    for often, seldom in itertools.permutations(["aa", "zz"]):
+        rows = table(LABELLED, *((None, "same words", lang) for lang in (often, often, seldom)))
+        found = identify_language("text", train_language_model(rows))["lang"]
+        assert evaluate(found, ["some word"]) == [often]
+
+
 def test_a_mixed_text_is_labelled_span_by_span(evaluate, model):
     parts = [prose(1, 4), prose(2, 12, "fr"), prose(3, 1, "ru"), "γεια σου.", prose(4, 2)]
     text = "😀 " + " ".join(parts)

@@ -55,6 +55,8 @@ def test_shards_stay_even_and_tight_when_a_third_of_the_rows_are_one_row(table):
 def test_sequences_hold_every_id_of_every_row(table, tokenizer, vocabulary):
     texts = [None, "", " a" * 15, " a" * 16, " a" * 31, prose(1, 300), "twice", "twice"]
     documents = with_clashing_columns(table(DOCUMENTS, *zip([1, 2, 3, 4, 5, None, 7, 7], texts)))
+    outputs = "piece start length ids offset sequence_id".split()
+    documents = documents.selectExpr("*", *(f"'stale' AS `{name}`" for name in outputs))
     packed = pack(token_pieces(documents, vocabulary, end_id=50256, capacity=16), capacity=16)
     assert set(CLASHING) < set(packed.columns) and max(fills_of(packed)) == 16
     built = dict(rows_of(sequences(packed), "sequence_id", "ids"))

@@ -1,10 +1,12 @@
 """The pipeline, stage by stage, on a made-up corpus with one planted case of each kind."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dockhand.runtime import materialize, small_table
-from tests.llm.texts import prose, with_clashing_columns
+from dockhand.sources.tables import open_source
+from tests.llm.texts import DOCUMENTS, prose, with_clashing_columns
 from tests.support import rows_of
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -50,12 +52,30 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
 
 
 def test_the_run_packs_all_tokens_of_what_was_kept(spark, corpus, tokenizer):
-    packed = corpus_pipeline.run(spark, corpus)
+    tables = open_source(spark, corpus)
+    bare = {"documents": tables["documents"].drop("source", "n_chars"), "labels": tables["labels"]}
+    packed = corpus_pipeline.run(spark, bare)
     kept = {None: prose(70)} | CLEAN | {63: prose(63)}
     expected = [(n, len(tokenizer.encode(text).ids) + 1) for n, text in kept.items()]
     assert rows_of(packed.groupBy("doc_id").sum("length")) == expected
 
 
+def test_a_very_long_text_goes_through_every_stage_whole(spark, table, corpus, tokenizer):
+    text = prose(67, 8000)
+    outputs = dict.fromkeys("piece start length ids offset sequence_id removed".split(), F.lit("x"))
+    docs = with_clashing_columns(table(DOCUMENTS, (67, text))).withColumns(outputs)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, corpus))
+        assert rows_of(docs, "text", *outputs) == [(text, *"x" * len(outputs))]
+    pieces = rows_of(corpus_pipeline.pack_sequences(spark, docs, corpus), "piece", "ids")
+    assert [n for _, ids in pieces for n in ids] == [*tokenizer.encode(text).ids, 0]
+
+
+def test_an_empty_corpus_gives_no_sequences(spark, table):
+    empty = {"documents": table(SCHEMA), "labels": table("doc_id bigint, quality int")}
+    assert corpus_pipeline.run(spark, empty).collect() == []
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_accepts_an_empty_table(spark, table, corpus, stage):
     assert stage(spark, table(SCHEMA), corpus).collect() == []

@@ -28,6 +28,26 @@ def test_the_weights_behind_noisy_preferences_are_recovered_and_the_bar_is_a_qua
     assert 0.29 < rejected / 8000 <= 0.3
 
 
+def test_weights_bar_and_scores_are_those_of_plain_gradient_descent_and_sorting(table):
+    generator = np.random.default_rng(2)
+    better, worse = generator.normal(size=(2, 300, len(FEATURES))) * (np.arange(len(FEATURES)) > 0)
+    better[:, 1:4] += 0.5
+    scales = np.maximum(np.sqrt(((better - worse) ** 2).mean(axis=0)), 0.01)
+    differences, weights = (better - worse) / scales, np.zeros(len(FEATURES))
+    for _ in range(3000):
+        weights += (differences.T / (1 + np.exp(differences @ weights))).mean(axis=1) - weights / 1000
+
+    pairs = table("better array<double>, worse array<double>", *zip(better.tolist(), worse.tolist()))
+    corpus = table("doc_id int, features array<double>", *enumerate(worse.tolist()))
+    model = QualityModel.from_preferences(corpus, pairs, reject_share=0.25)
+    assert model.weights == pytest.approx(weights / scales, abs=1e-6)
+    merits = worse @ (weights / scales)
+    assert np.sort(merits)[74] - 2 / 64 <= model.bar <= np.sort(merits)[75]
+    odds = np.exp(merits - model.bar) * PASS_SCORE / (1 - PASS_SCORE)
+    scores = [score for _, score in rows_of(corpus.select("doc_id", model.score("features")))]
+    assert scores == pytest.approx(odds / (1 + odds), abs=1e-5)
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark):
     tables = open_source(spark, sample_folder("sf0.01"))
     scores = quality_scores(spark, tables)

@@ -109,7 +109,7 @@ def test_null_and_repeated_ids_rows_and_texts(table):
     other = prose(1)
     rows = [(None, PASSAGE), (7, PASSAGE), (7, PASSAGE), (7, other), (1, None), (2, ""), (3, " ")]
     documents = with_clashing_columns(table(DOCUMENTS, *rows))
-    result = remove_repeated_passages(documents)
+    result = remove_repeated_passages(documents.selectExpr("*", "'stale' AS removed"))
     assert result.drop("removed").dtypes == documents.dtypes
     assert rows_of(result, "doc_id", "text") == in_order([(None, ""), *rows[2:]])
     assert remove_repeated_passages(documents.limit(0)).collect() == []

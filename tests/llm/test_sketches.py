@@ -1,9 +1,13 @@
 """Scaled sketches, against the exact sets of shingles."""
 
+import hashlib
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
 from dockhand.llm import sketches
+from dockhand.llm.queries import fingerprint_likeness
 from dockhand.llm.sketches import sketch
 from tests.llm.texts import DOCUMENTS, prose, with_clashing_columns
 from tests.support import rows_of
@@ -19,7 +23,7 @@ def compare(table):
     def measures(one, other, scale=sketches.SCALE):
         pair = table("one string, other string", (one, other))
         pair = pair.select(*(sketch(name, scale=scale).alias(name) for name in pair.columns))
-        both = sketches.containment("one", "other"), sketches.resemblance("one", "other")
+        both = sketches.containment("one", "other", scale), sketches.resemblance("one", "other")
         return tuple(pair.select(*both).first())
 
     return measures
@@ -41,10 +45,29 @@ def test_empty_sketches_are_alike_only_among_themselves(compare):
 def test_very_short_texts_have_fingerprints_of_their_own(evaluate, compare):
     texts = [f"note {number}" for number in range(200)]
     assert len(set(evaluate(sketches.to_text(sketch("text")), texts))) == len(texts)
-    assert compare("thank you", "not found", scale=10**6) == (0, 0)
+    both_ways = {compare(*pair, scale=10**6) for pair in permutations(["thank you", "not found"])}
+    assert both_ways == {(0, 0), (None, 0)}
     assert compare("thank you", "Thank  you", scale=10**6) == (1, 1)
 
 
+def test_a_short_opening_is_found_in_its_text_or_unknown_but_never_denied(table):
+    texts = [prose(seed) for seed in range(200)]
+    pairs = table("part string, whole string", *((" ".join(t.split()[:12]), t) for t in texts))
+    found = pairs.select(sketches.containment(sketch("part"), sketch("whole")))
+    assert set(rows_of(found)) == {(None,), (1.0,)}
+
+
+def test_a_text_is_compared_with_its_edited_and_its_next_one(table):
+    text, edited = f"{prose(1, 300)} {prose(2, 300)}", f"{prose(1, 300)} {prose(3, 300)}"
+    schema = f"{DOCUMENTS}, edited_text string, next_text string"
+    rows = table(schema, (None, None, None, None), (1, text, edited, prose(3)))
+    blank, found = fingerprint_likeness(with_clashing_columns(rows)).orderBy("doc_id").collect()
+    assert blank == (None, 0, hashlib.sha256().hexdigest(), "", "", 1, 1, 1, 1)
+    assert found[:3] == (1, len(text), hashlib.sha256(edited.encode()).hexdigest())
+    assert found[5:] == pytest.approx((1 / 3, 0, 1 / 2, 0), abs=0.05)
+    assert fingerprint_likeness(table(schema)).collect() == []
+
+
 def test_merging_keeps_a_hash_above_the_threshold_only_if_there_is_no_other(table):
     texts = (prose(seed).split()[:7] for seed in range(100))
     rows = (map(" ".join, (words[:5], words[1:], words)) for words in texts)
