@@ -3,6 +3,7 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus. The two filters learn their models from that folder. All stages but the last return the
 columns that they were given, and all accept null ids and texts, repeated rows and empty tables.
+Only `doc_id` and `text` are needed, and every text is read whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,10 @@ from dockhand.llm.documents import unused_name
 from dockhand.llm.languages import identify_language
 from dockhand.llm.packing import pack, token_pieces
 from dockhand.llm.quality import PASS_SCORE, text_features
-from dockhand.llm.queries import language_model, quality_model, vocabulary_of
+from dockhand.llm.queries import corpus_features, language_model, quality_model, vocabulary_of
 from dockhand.llm.repeats import remove_repeated_passages
 from dockhand.llm.simhash import drop_near_duplicates
-from dockhand.runtime import materialize
+from dockhand.runtime import materialize, spread
 from dockhand.sources.tables import open_source
 
 # The share of a document's letters that must be in one learned language.
@@ -25,9 +26,17 @@ END_ID = 0
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, and with them those without words."""
-    _, model = quality_model(spark, sf_dir)
-    return docs.where(model.score(text_features("text")) >= PASS_SCORE)
+    """Drop the documents that the quality classifier rejects, and with them those without words.
+
+    If they are the corpus itself, the features on which the model is fitted also serve to score.
+    """
+    if not docs.sameSemantics(open_source(spark, sf_dir)["documents"]):
+        model = quality_model(spark, sf_dir, corpus_features(spark, sf_dir))
+        return docs.where(model.score(text_features("text")) >= PASS_SCORE)
+    features = unused_name(docs, "features")
+    described = materialize(spread(docs).withColumn(features, text_features("text")))
+    model = quality_model(spark, sf_dir, described.selectExpr("doc_id", f"{features} AS features"))
+    return described.where(model.score(features) >= PASS_SCORE).drop(features)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,15 +51,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occurred before and correct `n_chars`. A document that loses all goes."""
+    """Cut passages that occurred before, and correct any `n_chars`. A text that loses all goes."""
     removed = unused_name(docs, "removed")
     was_cut = F.size(removed) > 0
-    return (
-        remove_repeated_passages(docs, removed_column=removed)
-        .where(~was_cut | (F.col("text") != ""))
-        .withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
-        .drop(removed)
-    )
+    cut = remove_repeated_passages(docs, removed_column=removed)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(was_cut, length).otherwise(F.col("n_chars")))
+    return cut.where(~was_cut | (F.col("text") != "")).drop(removed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
