@@ -74,18 +74,18 @@ class Cells:
         """With the margin that finds this share of the trials' neighbours among all placed rows."""
         shared = placed.sparkSession.sparkContext.broadcast(trials)
         # Each trial finds itself too.
-        count = _TRIAL_NEIGHBOURS + 1
+        count, names = _TRIAL_NEIGHBOURS + 1, ["trial", "score", "cell"]
 
         def nearest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked = shared.value
-            scores, cells = np.zeros((len(asked), 0), np.float32), np.zeros((len(asked), 0), np.int32)
+            scores, cells = (np.zeros((len(asked), 0), kind) for kind in (np.float32, np.int32))
             for part in (part for batch in batches for part in _in_parts(batch)):
                 scores = np.hstack([scores, asked @ directions(matrix_of(part["vector"])).T])
                 cells = np.hstack([cells, np.tile(part["cell"].to_numpy(), (len(asked), 1))])
                 best = np.argpartition(-scores, min(count, scores.shape[1]) - 1)[:, :count]
                 scores, cells = (np.take_along_axis(each, best, 1) for each in (scores, cells))
             numbers = np.repeat(np.arange(len(asked)), scores.shape[1])
-            yield pa.record_batch({"trial": numbers, "score": scores.ravel(), "cell": cells.ravel()})
+            yield pa.record_batch([numbers, scores.ravel(), cells.ravel()], names)
 
         fitting = placed.where(F.size("vector") == trials.shape[1]).select("vector", "cell")
         found = fitting.mapInArrow(nearest_in_task, "trial bigint, score float, cell int")

@@ -2,8 +2,8 @@
 
 Vectors are divided into cells around centroids. A cell is one shard, or is dealt into several by a
 hash of id and vector, so neither a dense cluster nor a common vector makes a shard large. A query
-searches the shards of the cells near it, in blocks of bounded size, and Spark keeps the best of what
-they found. Equal queries are searched once.
+searches the shards of the cells near it, in blocks of bounded size, and Spark keeps the best of
+what they found. Equal queries are searched once.
 
 A row takes no part if its id is null, or its vector is null, empty or zero or has a null or
 non-finite component. Rows that repeat both id and vector count once. Vectors are only compared
@@ -118,9 +118,9 @@ def search_index(
             "question bigint, id bigint, score double",
         )
     )
-    best = materialize(_nearest(found, "question", count + 1).join(questions.drop("id"), "question"))
-    queries = queries.select(F.col("id").alias("query_id"), "vector")
-    answers = lookup(queries, "vector", best, "vector", {"id": "id", "score": "score"}, required=True)
+    best = _nearest(found, "question", count + 1).join(questions.drop("id"), "question")
+    askers, answer = queries.selectExpr("id AS query_id", "vector"), {"id": "id", "score": "score"}
+    answers = lookup(askers, "vector", materialize(best), "vector", answer, required=True)
     if skip_own_id:
         answers = answers.where(F.col("id") != F.col("query_id"))
     ranked = _nearest(answers.drop("vector"), "query_id", count)

@@ -207,7 +207,8 @@ def corpus_features(spark: SparkSession, source: Source) -> DataFrame:
 
 def quality_model(spark: SparkSession, source: Source, features: DataFrame) -> QualityModel:
     """The model that the corpus's features give with the labels that are not held out."""
-    return QualityModel.from_labels(features, open_source(spark, source)["labels"].where(~held_out()))
+    labels = open_source(spark, source)["labels"]
+    return QualityModel.from_labels(features, labels.where(~held_out()))
 
 
 def vocabulary_of(spark: SparkSession, tokenizer: Location | None = None) -> Broadcast[Vocabulary]:

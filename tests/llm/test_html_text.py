@@ -108,12 +108,13 @@ LAYOUTS = {
         ["Title", *ARTICLE],
     ),
     "in sections whose ids come from their topics": (
-        f"<article><p>{ONE}" + "".join(f"<section id={id}><p>{id}<p>{TWO}</section>" for id in TOPICS),
+        f"<article><p>{ONE}"
+        + "".join(f"<section id={topic}><p>{topic}<p>{TWO}</section>" for topic in TOPICS),
         [ONE, *(text for topic in TOPICS for text in (topic, TWO))],
     ),
     "with a lead and the head of a table": (
         f"<article><header><h1>Title</h1><p>3 May</p><p>In short, yes.</p></header>{PARAGRAPHS}"
-        '<table><tr class="header"><td>Year<tr><td>1999</table><form><p>Your email</form></article>',
+        '<table><tr class="header"><td>Year<tr><td>1999</table><form><p>Your email</form>',
         ["Title", "In short, yes.", *ARTICLE, "Year", "1999"],
     ),
     "with comments under other names": (
@@ -139,7 +140,8 @@ def test_the_article_is_found(evaluate, layout):
 def random_node(generator: random.Random, depth: int) -> tuple:
     """A division as `(name, children)`, or a paragraph as `(text, is_link)`."""
     if depth == 0 or generator.random() < 0.3:
-        return "".join(generator.choices("abcdefgh,", k=generator.randint(1, 400))), generator.random() < 0.2
+        text = "".join(generator.choices("abcdefgh,", k=generator.randint(1, 400)))
+        return text, generator.random() < 0.2
     name = generator.choice(["", "", "post", "sidebar", "comments"])
     return name, [random_node(generator, depth - 1) for _ in range(generator.randint(2, 3))]
 
@@ -151,12 +153,13 @@ def markup(node: tuple) -> str:
 
 
 def score_recursively(node: tuple, trust: float, scores: list[float]) -> list[tuple]:
-    """Add the scores of a node's divisions, and return its paragraphs with their depths below it."""
+    """Add the scores of a node's divisions, and return its paragraphs with their depths."""
     name, children = node
     if not isinstance(children, list):
         return [(*node, trust, -1)]
     trust *= {"sidebar": 1 / 8, "comments": 1 / 1024}.get(name, 1)
-    below = [(*rest, depth + 1) for c in children for *rest, depth in score_recursively(c, trust, scores)]
+    parts = [score_recursively(child, trust, scores) for child in children]
+    below = [(*paragraph, depth + 1) for part in parts for *paragraph, depth in part]
     points = 5 * trust * (name == "post")
     for text, _, weight, depth in below:
         own = len(text) / 25 if len(text) < 25 else 1 + text.count(",") + min(len(text) // 100, 3)

@@ -41,16 +41,20 @@ def test_the_query_agrees_with_plain_counts_and_a_search_of_all_paths(spark, tab
     def words(text: str) -> list[str]:
         return re.findall(r"\w+", text.lower())
 
-    def grams(word: str) -> list[str]:
-        return [*word, *(f" {word} "[start : start + 3] for start in range(len(word)))]
+    def grams(text: str) -> list[str]:
+        triples = [f" {word} "[n : n + 3] for word in words(text) for n in range(len(word))]
+        return triples + [triple[1] for triple in triples]
 
     corpus = {language: prose(0, 400, language) for language in ("en", "fr")}
-    counts = {lang: Counter(g for w in words(text) for g in grams(w)) for lang, text in corpus.items()}
+    counts = {lang: Counter(grams(text)) for lang, text in corpus.items()}
 
     @cache
     def score(word: str, language: str) -> float:
-        shares = [{lang: each[gram] / each.total() for lang, each in counts.items()} for gram in grams(word)]
-        return sum(np.log(0.99 * s[language] + 0.01 * (sum(s.values()) + 2**-16) / 3) for s in shares)
+        def chance(gram: str) -> float:
+            shares = {lang: each[gram] / each.total() for lang, each in counts.items()}
+            return 0.99 * shares[language] + 0.01 * (sum(shares.values()) + 2**-16) / 3
+
+        return sum(np.log(chance(gram)) for gram in grams(word))
 
     def by_hand(text: str) -> tuple[str, float]:
         def total(path: tuple) -> float:
@@ -62,7 +66,8 @@ def test_the_query_agrees_with_plain_counts_and_a_search_of_all_paths(spark, tab
         language = max(["fr", "en"], key=letters.__getitem__)
         return language, letters[language] / letters.total()
 
-    mixed = [" ".join(words(prose(n, 3))[: n % 8] + words(prose(n, 3, "fr"))[n % 8 : 8]) for n in range(40)]
+    both = [(words(prose(n, 3)), words(prose(n, 3, "fr")), n % 8) for n in range(40)]
+    mixed = [" ".join(english[:cut] + french[cut:8]) for english, french, cut in both]
     taught = [(None, text, language) for language, text in corpus.items()]
     documents = table(LABELLED, *taught, *((n, text, None) for n, text in enumerate(mixed)))
     found = document_languages(spark, {"documents": documents}).dropna(subset="doc_id")

@@ -35,9 +35,11 @@ def test_weights_bar_and_scores_are_those_of_plain_gradient_descent_and_sorting(
     scales = np.maximum(np.sqrt(((better - worse) ** 2).mean(axis=0)), 0.01)
     differences, weights = (better - worse) / scales, np.zeros(len(FEATURES))
     for _ in range(3000):
-        weights += (differences.T / (1 + np.exp(differences @ weights))).mean(axis=1) - weights / 1000
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        weights += (differences.T * upsets).mean(axis=1) - weights / 1000
 
-    pairs = table("better array<double>, worse array<double>", *zip(better.tolist(), worse.tolist()))
+    preferences = zip(better.tolist(), worse.tolist())
+    pairs = table("better array<double>, worse array<double>", *preferences)
     corpus = table("doc_id int, features array<double>", *enumerate(worse.tolist()))
     model = QualityModel.from_preferences(corpus, pairs, reject_share=0.25)
     assert model.weights == pytest.approx(weights / scales, abs=1e-6)

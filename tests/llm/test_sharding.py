@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import product
 
 import pytest
 import xxhash
@@ -114,7 +115,7 @@ def test_a_hot_key_is_numbered_by_many_tasks(spark, configure):
 
 def test_the_query_places_every_odd_row_without_python(spark, table, capsys):
     texts = [None, "", "é😀", prose(1) * 3000]
-    rows = [*((doc_id, text) for doc_id in (None, 1, 1, -5) for text in texts), *enumerate("a" * 99)]
+    rows = [*product([None, 1, 1, -5], texts), *enumerate("a" * 99)]
     result = document_shards(spark, {"documents": with_clashing_columns(table(DOCUMENTS, *rows))})
     encoded = ((doc_id, (text or "").encode()) for doc_id, text in rows)
     expected = ((doc_id, len(text) + 8, zlib.crc32(text), "key") for doc_id, text in encoded)
