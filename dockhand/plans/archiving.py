@@ -1,4 +1,4 @@
-"""Moving closed documents into an archive, by a script that updates, inserts, deletes and merges."""
+"""Archiving closed documents, by a script that updates, inserts, deletes and merges."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,10 +9,11 @@ from dockhand.operators.filters import equal_to
 from dockhand.operators.projection import union_all
 from dockhand.operators.versions import latest_whole
 from dockhand.plans.changes import IdRanges, Transaction
-from dockhand.plans.entity import Entity, Kind, Run, whole_table
+from dockhand.plans.entity import Run
 from dockhand.plans.load import FailureHandler, log_failure, next_run_id, run_load
 from dockhand.plans.periods import HALF_YEARS
-from dockhand.plans.post_load import SqlScript
+from dockhand.plans.post_load import SqlScript, followed_by
+from dockhand.plans.promotion import VENDOR_MASTER
 from dockhand.plans.steps import Delete, Insert, Merge, Step, Update
 from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import small_table
@@ -68,8 +69,7 @@ def post_load_row_changes(
         _start_tables(warehouse, tables)
     for cutoff in cutoffs:
         script = SqlScript(steps, parameters={"cutoff": cutoff})
-        vendors = Entity("VENDOR_MASTER", Kind.DIMENSION, whole_table("vendor_master"), post_load=script)
-        run = Run(next_run_id(warehouse))
+        vendors, run = followed_by(VENDOR_MASTER, script), Run(next_run_id(warehouse))
         if error := run_load(warehouse, tables, [vendors], run).error:
             on_failure(error)
         reports.append(_step_report(warehouse, run, script))
@@ -78,10 +78,10 @@ def post_load_row_changes(
 
 def _start_tables(warehouse: Warehouse, tables: Tables) -> None:
     documents = latest_whole(tables["transaction_versions"], ["transaction_id"], "visible_at")
-    changes = Transaction(warehouse)
+    changes, no_totals = Transaction(warehouse), small_table(warehouse.spark, [], TOTALS)
     changes.table("documents").replace(documents, IdRanges("transaction_id"))
     changes.table("archive").replace(documents.limit(0))
-    changes.table("totals").replace(small_table(warehouse.spark, [], TOTALS), IdRanges("currency_id"))
+    changes.table("totals").replace(no_totals, IdRanges("currency_id"))
     changes.commit()
 
 
@@ -90,6 +90,5 @@ def _step_report(warehouse: Warehouse, run: Run, script: SqlScript) -> DataFrame
     counts = [(name, table.read().count()) for name, table in tables.items() if table.current()]
     sizes = small_table(warehouse.spark, counts, "table_name string, table_rows bigint")
     steps = warehouse.audit.steps.read().where(equal_to(run_id=run.run_id, outcome="done"))
-    return steps.join(sizes, "table_name", "left").selectExpr(
-        "run_id", "step_no", "label", "step_rows AS affected_rows", "nvl(table_rows, 0) AS table_rows"
-    )
+    sized = steps.join(sizes, "table_name", "left").fillna({"table_rows": 0})
+    return sized.selectExpr("run_id", "step_no", "label", "step_rows affected_rows", "table_rows")

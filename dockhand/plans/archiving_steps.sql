@@ -1,5 +1,5 @@
--- The steps of `runs(run_id, cutoff, archived_before, archived_after)`, which the including statement
--- defines. The last two are the cutoffs that have taken effect before and after a run.
+-- The steps of `runs(run_id, cutoff, archived_before, archived_after)`, which the including
+-- statement defines. The last two are the cutoffs that have taken effect before and after a run.
 WITH documents AS (
     SELECT d.closed, d.payment_terms_id IS NULL AND v.payment_terms_id IS NOT NULL AS gets_terms,
            CASE WHEN transaction_type IS NOT NULL AND d.currency_id IS NOT NULL

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockhand.functions.columns import column
+from dockhand.operators.merging import MergeRule, one_per_key
 from dockhand.operators.projection import conform, union_all
 from dockhand.plans.warehouse import Warehouse
-from dockhand.runtime import Schema, as_struct, materialize, measured, rising_id, small_table
+from dockhand.runtime import Schema, as_struct, rising_id, small_table
 from dockhand.sources.stored import IDS_PER_RANGE, BucketedTable, StoredTable, Version
 
 # Keys that are no numbers are hashed into this many sections.
@@ -62,7 +63,7 @@ class Drift:
 
 
 class Transaction:
-    """Changes to several tables. One that is `declared` has just those columns, and starts empty."""
+    """Changes to several tables. A `declared` one has just those columns, and starts empty."""
 
     def __init__(
         self, warehouse: Warehouse, declared: Mapping[str, Schema] | None = None, **notes: Any
@@ -80,8 +81,9 @@ class Transaction:
         """Every new version waits for one and the same file, which is created last."""
         changed = {name: each.version for name, each in self._tables.items() if each.is_changed}
         signal = f"commits/{rising_id()}" if len(changed) > 1 else None
+        awaited = signal and f"../../{signal}"
         for name, version in changed.items():
-            self._warehouse.table(name).publish(replace(version, awaits=signal and f"../../{signal}"))
+            self._warehouse.table(name).publish(replace(version, awaits=awaited))
         if signal:
             (self._warehouse.folder / signal).create(b"")
 
@@ -89,7 +91,9 @@ class Transaction:
 class WorkingTable:
     """A table with the changes that a transaction has made so far. Each returns its row count."""
 
-    def __init__(self, stored: StoredTable, declared: T.StructType | None, notes: Mapping[str, Any]):
+    def __init__(
+        self, stored: StoredTable, declared: T.StructType | None, notes: Mapping[str, Any]
+    ):
         self._stored, self._declared, self._notes = stored, declared, notes
         self.version: Version | None = stored.current()
         self.is_changed = False
@@ -110,7 +114,7 @@ class WorkingTable:
         return self._stored.read_version(replace(self.version, parts=self._parts_in(sections)))
 
     def rows_near(self, ids: DataFrame) -> DataFrame:
-        """The whole id ranges in which the values of a one-column table lie; without a layout, all."""
+        """The whole sections in which the ids of a one-column table lie."""
         if self.layout is None:
             return self.rows()
         return self.rows(self.layout.store(self._stored).buckets_of(ids.toDF(self.layout.key)))
@@ -120,7 +124,7 @@ class WorkingTable:
         return union_all([self.rows([]), *self._replaced])
 
     def lay_out(self, layout: IdRanges) -> None:
-        """Keep the table in these ranges from now on, which may take one rewrite of all its rows."""
+        """Keep the table in these ranges from now on, which may take a rewrite of all its rows."""
         if layout != self.layout:
             self.layout = layout
             if self.version:
@@ -162,47 +166,35 @@ class WorkingTable:
         """Like `update`, but a row for which `mark` gives any `new` is deleted."""
         return self._rewrite(chosen, mark, lambda pairs: pairs.where("new IS NULL").select("old.*"))
 
-    def merge(
-        self,
-        delta: DataFrame,
-        keys: Sequence[str],
-        *,
-        deletes: Column | None = None,
-        version: str | None = None,
-        first_wins: Collection[str] = (),
-    ) -> int:
-        """Insert the rows with new keys, overwrite those that differ, and count both.
+    def merge(self, delta: DataFrame, rule: MergeRule) -> int:
+        """Merge a delta by the rule, and count the rows that are new, changed or deleted.
 
         Exact repeats in the delta count once. A null key, or two different rows with one key, is an
-        error. Columns that the delta lacks keep their values, and those in `first_wins` keep any
-        that they have. A delta row for which `deletes` holds deletes its key's row instead. With a
-        `version` column, a row that is stored in the same version is left alone.
+        error. Columns that are new in the delta are added.
         """
+        keys = rule.keys
         delta, schema = self._fitted(delta)
         if self.layout is None:
             self.lay_out(IdRanges(_best_range_key(delta, keys)))
+        # Unless the layout follows one of the keys, a key's row can be in any section.
         is_ranged = self.layout.key.lower() in map(str.lower, keys)
         section = self._section if is_ranged else F.lit(0)
-        delta, touched = _one_per_key(delta, keys, section)
-        is_deleted = F.lit(False) if deletes is None else F.coalesce(deletes, F.lit(False))
-        incoming = delta.select(*map(column, keys), F.struct("*").alias("_new"), is_deleted.alias("_gone"))
+        delta, seen = one_per_key(delta, keys, touched=F.collect_set(section))
 
-        old, new = F.col("_old"), F.col("_new")
-        merged = F.struct(*(_merged_value(f.name, delta.columns, first_wins) for f in schema))
-        is_same = F.coalesce(old[version] == new[version], F.lit(False)) if version else F.lit(False)
-        after = F.when(new.isNull() | is_same, old).when(~F.col("_gone"), merged)
+        def sections(numbers: Sequence[int]) -> list[str] | None:
+            return _names(numbers) if is_ranged else None
 
         def paired(numbers: Sequence[int], how: str) -> DataFrame:
-            stored = self.rows(_names(numbers) if is_ranged else None) if self.schema else delta.limit(0)
-            known = conform(stored, schema).select(*map(column, keys), F.struct("*").alias("_old"))
-            return known.join(incoming.where(section.isin(list(numbers))), list(keys), how)
+            stored = self.rows(sections(numbers)) if self.schema else delta.limit(0)
+            news = delta.where(section.isin(list(numbers)))
+            return rule.before_and_after(conform(stored, schema), news, how)
 
-        changes = paired(touched, "right").where(~after.eqNullSafe(old))
+        changes = paired(seen["touched"], "right").where("NOT _before <=> _after")
         count, changed = _count_and_sections(changes, section)
-        self._replaced.append(changes.where(old.isNotNull()).select("_old.*"))
+        self._replaced.append(changes.where(F.isnotnull("_before")).select("_before.*"))
         if count:
-            rows = paired(changed, "full").select(after.alias("_row")).dropna().select("_row.*")
-            self._write(rows, instead_of=_names(changed) if is_ranged else None)
+            rows = paired(changed, "full").where(F.isnotnull("_after")).select("_after.*")
+            self._write(rows, instead_of=sections(changed))
         elif self.version is None or schema.names != self.schema.names:
             self.insert(delta.limit(0))
         return count
@@ -224,7 +216,8 @@ class WorkingTable:
 
     def _fitted(self, rows: DataFrame) -> tuple[DataFrame, T.StructType]:
         """The rows under the table's names and types, and its schema once they are in it."""
-        fields = {each.name.lower(): each for each in [*(self._declared or ()), *(self.schema or ())]}
+        known = [*(self._declared or ()), *(self.schema or ())]
+        fields = {each.name.lower(): each for each in known}
         added = [each for each in rows.schema if each.name.lower() not in fields]
         if added and self._declared:
             raise ValueError(f"The table has no columns named {[each.name for each in added]}")
@@ -268,36 +261,10 @@ def _best_range_key(rows: DataFrame, keys: Sequence[str]) -> str:
     return min(fields, key=lambda each: not isinstance(each.dataType, T.IntegralType)).name
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], section: Column) -> tuple[DataFrame, list[int]]:
-    """The distinct rows, stored, and their sections. One pass also checks the keys."""
-    key, row = F.struct(*map(column, keys)), F.struct("*")
-    by_key = rows.groupBy(*map(column, keys)).agg(F.min(row).alias("_row"), F.max(row).alias("_other"))
-    checked, observation = measured(
-        by_key,
-        sections=F.collect_set(section),
-        lacks_key=F.bool_or(F.array_contains(F.array(*(column(k).isNull() for k in keys)), True)),
-        conflict=F.min(F.when(~F.col("_row").eqNullSafe(F.col("_other")), F.to_json(key))),
-    )
-    distinct = materialize(checked.select("_row.*"))
-    seen = observation.get
-    if seen["lacks_key"]:
-        raise ValueError(f"A row with a null in {', '.join(keys)} cannot be merged")
-    if seen["conflict"]:
-        raise ValueError(f"Different rows with the key {seen['conflict']} cannot be merged")
-    return distinct, list(seen["sections"])
-
-
 def _count_and_sections(rows: DataFrame, section: Column) -> tuple[int, list[int]]:
-    """A table has a bounded number of sections, so the list is short however many rows there are."""
+    """A table has a bounded number of sections, so their list is short for any number of rows."""
     return rows.agg(F.count("*"), F.collect_set(section)).first()
 
 
-def _merged_value(name: str, delivered: Collection[str], first_wins: Collection[str]) -> Column:
-    old, new = F.col("_old")[name], F.col("_new")[name]
-    if name not in delivered:
-        return old.alias(name)
-    return (F.coalesce(old, new) if name in first_wins else new).alias(name)
-
-
 def _names(numbers: Sequence[int]) -> list[str]:
     return list(map(str, numbers))

@@ -29,7 +29,7 @@ names exceptions to that. Without either, all columns pass unchanged.
 Every batch replaces the entity's staging table. `merge` also merges it into a final table, and
 `database_table` truncates and loads that table of the `[target_database]`, which is set like
 `[database]`. The entity's script comes last. Relative paths start at the file's own folder.
-`keyed_merge` merges a fact under the surrogate keys of a dimension; it has the fields of KeyedMerge.
+`keyed_merge` merges a fact under the surrogate keys of a dimension; see `KeyedMerge`.
 """
 
 import os

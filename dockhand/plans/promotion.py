@@ -19,6 +19,8 @@ from dockhand.storage import Location, StoragePath
 # The scripts that come with the library, one folder per entity.
 SCRIPTS = f"file:{Path(__file__).parent / 'scripts'}"
 
+VENDOR_MASTER = Entity("VENDOR_MASTER", Kind.DIMENSION, whole_table("vendor_master"))
+
 VENDOR_TOTALS = (
     Step(
         "priced orders",
@@ -78,9 +80,8 @@ def post_load_steps(
     The steps read `staged_orders` and `staged_vendor_master`, which keep the source's types.
     """
     warehouse = Warehouse(spark, target)
-    vendors = Entity("VENDOR_MASTER", Kind.DIMENSION, whole_table("vendor_master"))
     run = Run(next_run_id(warehouse))
-    run_load(warehouse, source, [vendors, orders_with(steps)], run).raise_on_failure()
+    run_load(warehouse, source, [VENDOR_MASTER, orders_with(steps)], run).raise_on_failure()
     return warehouse.table(steps[-1].table_name).read()
 
 
@@ -106,7 +107,7 @@ def prestage_script_promotion(
     """Load vendors, employees, items and orders through their scripts; list each step's rows.
 
     A dimension's script types the staged text, keeps the rows that are new or changed, and retires
-    the ones that vanished. The fact's script merges its delta, totals the id ranges that it touched,
+    the ones that vanished. The fact's script merges its delta, totals the id ranges it touched,
     and refreshes the vendors concerned from those totals, so it never reads the rest of the fact.
     It also gets the orders that loads without it have staged in the meantime.
     """

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
-from functools import partial
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockhand.functions.columns import quoted
+from dockhand.operators.merging import MergeRule
 from dockhand.plans.changes import IdRanges, WorkingTable
 from dockhand.sources.stored import IDS_PER_RANGE
 
@@ -72,11 +71,11 @@ class Merge(Step):
     """
 
     keys: Sequence[str]
-    delete_when: str | None = None
+    delete_when: str = "false"
 
     def apply(self, table: WorkingTable, evaluate: Evaluate) -> int:
-        deletes = F.expr(self.delete_when) if self.delete_when else None
-        return self._laid_out(table).merge(evaluate(self.sql), self.keys, deletes=deletes)
+        rule = MergeRule(self.keys, self.delete_when)
+        return self._laid_out(table).merge(evaluate(self.sql), rule)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -126,15 +125,16 @@ def step_from_file(table: str, sql: str) -> Step:
         label = first_line[2:].strip() if has_label else table
         return kind(label, sql.rstrip().removesuffix(";"), table, ranges=ranges, **options)
     except (KeyError, TypeError, ValueError) as error:
-        raise ValueError(f"The comments of a step for {table} do not fit together: {given}") from error
+        raise ValueError(f"The comments for {table} do not fit together: {given}") from error
 
 
-def _choice(table: str, condition: str, new: str, evaluate: Evaluate) -> tuple[DataFrame, Any]:
+def _choice(
+    table: str, condition: str, new: str, evaluate: Evaluate
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """The rows that meet a condition, and what pairs any rows of the table with their new values.
 
     Subqueries always see the whole table, also while only some of its ranges are being rewritten.
     """
-    name = quoted(table)
-    pairs = f"SELECT struct(*) AS old, CASE WHEN ({condition}\n) THEN {new} END AS new"
-    paired = partial(evaluate, f"{pairs} FROM _rewritten AS {name}")
-    return evaluate(f"SELECT * FROM {name} WHERE ({condition}\n)"), lambda rows: paired(_rewritten=rows)
+    name, holds = quoted(table), f"({condition}\n)"
+    pairs = f"SELECT struct(*) AS old, CASE WHEN {holds} THEN {new} END AS new FROM _some AS {name}"
+    return evaluate(f"SELECT * FROM {name} WHERE {holds}"), lambda rows: evaluate(pairs, _some=rows)

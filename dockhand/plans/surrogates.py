@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockhand.functions.columns import column
 from dockhand.operators.joins import lookup, without
+from dockhand.operators.merging import MergeRule
 from dockhand.operators.ordered import OrderedGroups
 from dockhand.operators.projection import RUN_ID
 from dockhand.plans.changes import IdRanges, Transaction, WorkingTable
@@ -52,15 +53,16 @@ class KeyedMerge:
 
         created = self._add_keys(members, snapshot, delta, run_id)
         arrived = snapshot.withColumn("arrived_run", F.lit(run_id))
-        filled = members.merge(arrived, [self.member_id], first_wins=["arrived_run"])
+        filled = members.merge(arrived, MergeRule([self.member_id], first_wins=["arrived_run"]))
         attempt.job.info(f"{created} key(s) made, and {filled} member(s) filled in or changed.")
 
         found = {self.member_key: self.member_key}
         nearby = members.rows_near(delta.select(column(self.reference)))
         keyed = lookup(delta, self.reference, nearby, self.member_id, found)
         keyed = keyed.withColumn(self.member_key, F.coalesce(self.member_key, F.lit(NO_MEMBER)))
-        attempt.job.info(f"{changes.table(self.table).merge(keyed, [self.key])} row(s) merged.")
+        merged = changes.table(self.table).merge(keyed, MergeRule([self.key]))
         changes.commit()
+        attempt.job.info(f"{merged} row(s) merged into {self.table}.")
 
     def _add_keys(
         self, members: WorkingTable, snapshot: DataFrame, delta: DataFrame, run_id: int

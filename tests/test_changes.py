@@ -57,14 +57,14 @@ def test_steps_change_rows_as_a_list_would_be_changed(table, warehouse, load, la
         Update("move", "id + 100 AS ID, id AS size", "stock", where="colour = 'red' AND id < 20"),
         Delete("drop", "colour <> 'blue' AND id IN (SELECT size FROM stock)", "stock"),
         Insert("add", "SELECT 'new' AS colour FROM replaced_stock WHERE id = 2", "stock"),
-        Merge("mix", "SELECT id, size FROM staged_news", "stock", keys=["id"], delete_when="size < 0"),
+        Merge("stock", "SELECT id, size FROM staged_news", keys=["id"], delete_when="size < 0"),
         Delete("idle", "size = :absent", "stock"),
     ]
     script = SqlScript(steps, parameters={"absent": 999})
     assert load(script, "id bigint, size int", *news, *news).error is None
 
     moved = [row for row in rows if row[1] == "red" and row[0] and row[0] < 20]
-    rows = [(n + 100, colour, n) if (n, colour, s) in moved else (n, colour, s) for n, colour, s in rows]
+    rows = [(row[0] + 100, "red", row[0]) if row in moved else row for row in rows]
     sizes = {size for _, _, size in rows}
     dropped = [row for row in rows if row[1] not in (None, "blue") and row[0] in sizes]
     added = [(None, "new", None) for row in moved + dropped if row[0] == 2]

@@ -27,7 +27,8 @@ def test_overlaps_are_those_among_all_pairs(table, configure, monkeypatch, large
     configure({"spark.sql.adaptive.coalescePartitions.enabled": largest_group > 10})
     monkeypatch.setattr(intervals, "_NUMBERS_AT_ONCE", 3)
     generator, times = random.Random(2), [None, *range(40)]
-    rows = [(n, generator.choice([None, *"abcz"]), *generator.choices(times, k=2)) for n in range(600)]
+    keys = generator.choices([None, *"abcz"], k=600)
+    rows = [(n, key, *generator.choices(times, k=2)) for n, key in enumerate(keys)]
     periods = [
         (since, key, since, until)
         for key in [None, *"abcd"]
