@@ -35,8 +35,8 @@ def read_delivered_files(spark: SparkSession, folder: Location, stream: bool = F
     prefix = f"{root.qualified()}/"
     if not stream:
         return listing(spark, root.files(), prefix)
-    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint")
-    return reader.load(prefix, "binaryFile", recursiveFileLookup=True).select(
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.load(prefix, "binaryFile", schema, recursiveFileLookup=True).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
         F.col("path").alias("location"),

@@ -1,5 +1,6 @@
 """The command line, and entities from a configuration file."""
 
+import gzip
 import re
 from pathlib import Path
 
@@ -84,13 +85,17 @@ def test_a_job_takes_parameters_and_writes_its_result_to_a_new_folder(spark, sam
     assert rows_of(written) == rows_of(JOBS["payables_aging"](spark, sample, at("2024-10-01")))
 
 
-def test_extracts_are_streamed_from_a_folder_of_csv_files(spark, tmp_path):
+def test_extracts_are_streamed_from_a_folder_of_csv_files(spark, tmp_path, configure):
+    # With this, Spark refuses to read any of the files whole.
+    configure({"spark.sql.sources.binaryFile.maxLength": 1})
     file = tmp_path / "landed/31-12-2024/VENDORS-RunID-3-31122024234000.1.csv"
     file.parent.mkdir(parents=True)
     file.write_text(VENDOR_HEADER + '\n"3","7",,,,,,,')
+    packed = gzip.compress(file.read_bytes().replace(b'"7"', b'"8"'))
+    file.with_name(file.name.replace(".1.csv", ".2.csv.gz")).write_bytes(packed)
     folders = ["--files", str(tmp_path / "landed"), "--target", str(tmp_path / "job")]
     assert main(["stream", "extract_ingest", *folders]) == 0
-    assert rows_of(ExtractIngest(spark, tmp_path / "job").records(), "vendor_id") == [(7,)]
+    assert rows_of(ExtractIngest(spark, tmp_path / "job").records(), "vendor_id") == [(7,), (8,)]
 
 
 def test_only_replaced_folders_are_listed_as_superseded(sample, warehouse, capsys):
