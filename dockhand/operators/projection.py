@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from enum import Enum
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,13 +81,14 @@ def normalize(rows: DataFrame, layout: Layout | RolesByType) -> DataFrame:
     if isinstance(layout, RolesByType):
         layout = {each.name: layout.role_of(each) for each in rows.schema}
     integers = {each.name for each in rows.schema if isinstance(each.dataType, T.IntegralType)}
+    return rows.select(*(_treated(name, role, name in integers) for name, role in layout.items()))
 
-    def treated(name: str, role: Role) -> Column:
-        if role is Role.ID and name in integers:
-            return column(name).cast("string")
-        return _TREATMENTS[role](name)
 
-    return rows.select(*(treated(name, role).alias(name) for name, role in layout.items()))
+@lru_cache(maxsize=4096)
+def _treated(name: str, role: Role, is_integer: bool) -> Column:
+    """Declaring an expression takes many calls into the JVM, and every run needs the same ones."""
+    is_printed = role is Role.ID and is_integer
+    return (column(name).cast("string") if is_printed else _TREATMENTS[role](name)).alias(name)
 
 
 def insert_constants(rows: DataFrame, constants: Iterable[Constant]) -> DataFrame:

@@ -6,13 +6,11 @@ The other table's rows of such a key are copied to every salt. Null is counted l
 has nothing to be copied.
 """
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhand.functions.columns import column
-from dockhand.runtime import materialize, measured
+from dockhand.runtime import fits_one_task, materialize, measured, size_setting
 
 # No key with fewer rows is worth splitting, however many tasks there are.
 _LEAST_HOT_ROWS = 1000
@@ -66,19 +64,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
 
 
 def _may_overload_a_task(rows: DataFrame, table: DataFrame) -> bool:
-    spark = rows.sparkSession
-    if rows.isStreaming or _stored_bytes(rows) <= _size(spark, "adaptive.advisoryPartitionSizeInBytes"):
+    if rows.isStreaming or fits_one_task(rows):
         return False
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) > _size(spark, "autoBroadcastJoinThreshold")
-
-
-def _stored_bytes(rows: DataFrame) -> int:
-    """The size of all that a plan reads. Spark's own estimate multiplies sizes at every join."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
-
-
-def _size(spark: SparkSession, setting: str) -> int:
-    number, unit = re.match(r"(-?\d+)(\w?)", spark.conf.get(f"spark.sql.{setting}").lower()).groups()
-    return int(number) << 10 * "bkmgtp".index(unit)
+    return int(str(estimate)) > size_setting(rows.sparkSession, "autoBroadcastJoinThreshold")

@@ -84,18 +84,19 @@ def run_load(
 ) -> RunReport:
     """Load dimensions, then flat files, then facts, and report on each.
 
-    An entity that fails is skipped while the others carry on, except that no fact is loaded if a
-    dimension failed. Entities of one kind are staged side by side. Their post-load steps then run
-    in the order of `entities`, so later steps can rely on earlier ones.
+    All are extracted side by side first. An entity that fails is skipped while the others carry on,
+    except that no fact is landed or loaded if a dimension failed. Once a kind is staged, its
+    post-load steps run in the order of `entities`, so later steps can rely on earlier ones.
     """
     if len({entity.name.lower() for entity in entities}) < len(entities):
         raise ValueError("A run can load each entity only once")
     tables = open_source(warehouse.spark, source)
+    all_loads = [_EntityLoad(warehouse, tables, entity, run) for entity in entities]
+    concurrently(warehouse.spark, [load.prepare for load in all_loads])
     outcomes: list[Outcome] = []
     failed_dimensions: list[str] = []
     for kind in Kind:
-        of_kind = (entity for entity in entities if entity.kind is kind)
-        loads = [_EntityLoad(warehouse, tables, entity, run) for entity in of_kind]
+        loads = [load for load, entity in zip(all_loads, entities) if entity.kind is kind]
         if kind is Kind.FACT and failed_dimensions:
             for load in loads:
                 load.block(failed_dimensions)
@@ -163,6 +164,7 @@ class _EntityLoad:
         self._newest_extracted: datetime | None = None
         self._staging = warehouse.staging(entity.name)
         self._draft: Version | None = None
+        self._staged: Version | None = None
         self._batch: Batch | None = None
         self._error: str | None = None
         self._step(self._read_mark)
@@ -173,9 +175,15 @@ class _EntityLoad:
 
         self._step(refuse)
 
-    def stage(self) -> None:
+    def prepare(self) -> None:
+        """Do all that depends on no other entity."""
         self._step(self._extract)
-        self._step(self._land)
+        if self._entity.kind is not Kind.FACT:
+            self._step(self._land)
+
+    def stage(self) -> None:
+        if self._batch is None:
+            self._step(self._land)
         self._step(self._replace_staging)
 
     def finish(self) -> Outcome:
@@ -190,7 +198,8 @@ class _EntityLoad:
         return self._outcome()
 
     def _outcome(self) -> Outcome:
-        return Outcome(self._entity, self._batch, self._staging.current(), self._mark, self._error)
+        staged = self._staged or self._staging.current()
+        return Outcome(self._entity, self._batch, staged, self._mark, self._error)
 
     def _step(self, work: Callable[[], None]) -> None:
         if self._error is not None:
@@ -243,8 +252,8 @@ class _EntityLoad:
             return
         with self._job.phase(LOAD):
             notes = {"run_id": self._run.run_id, "attempt": self._batch.attempt}
-            staged = self._staging.publish(replace(self._draft, notes=notes))
-            self._job.info(f"{staged.rows_written} row(s) staged.")
+            self._staged = self._staging.publish(replace(self._draft, notes=notes))
+            self._job.info(f"{self._staged.rows_written} row(s) staged.")
 
     def _run_post_load(self) -> None:
         if self._entity.post_load:

@@ -1,9 +1,11 @@
 """Small helpers for running multi-step Spark jobs."""
 
+import re
 import threading
 import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -19,9 +21,17 @@ Schema = StructType | str
 
 CONCURRENT_JOBS = 8
 
+# Write options for folders that only this library reads, which needs no _SUCCESS file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def as_struct(schema: Schema) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _parsed(schema) if isinstance(schema, str) else schema
+
+
+@lru_cache(maxsize=256)
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -39,7 +49,7 @@ def materialize(
     """
     spark = rows.sparkSession
     folder = str(scratch_folder(spark))
-    rows.write.options(**options or {}).partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**UNMARKED, **options or {}).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -64,6 +74,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that a plan reads is no more than Spark aims to give a single task.
+
+    The sizes of its inputs are added up, since Spark's own estimate multiplies them at every join.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return sum(sizes) <= size_setting(rows.sparkSession, "adaptive.advisoryPartitionSizeInBytes")
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """One of Spark SQL's settings, in bytes."""
+    number, unit = re.match(r"(-?\d+)(\w?)", spark.conf.get(f"spark.sql.{name}").lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit)
+
+
 def arrow_table(rows: Iterable[Sequence[Any]], schema: Schema) -> pa.Table:
     arrow_schema = to_arrow_schema(as_struct(schema))
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]

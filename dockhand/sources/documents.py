@@ -10,6 +10,7 @@ from dockhand.functions.times import moment
 from dockhand.operators.filters import BEGINNING, equal_to, modified_since
 from dockhand.operators.joins import lookup
 from dockhand.operators.versions import latest, latest_whole
+from dockhand.runtime import fits_one_task
 from dockhand.sources.tables import Tables
 
 # Document types as the source spells them. Other spellings are other types.
@@ -75,14 +76,14 @@ def orders_modified_since(
 
     The type and the mark are pushed into the scan of the wide rows. To drop the versions that were
     since replaced, two columns are read of the rows that came after the oldest of them. What is
-    shuffled therefore grows with the recent changes, not with the table. Give `columns` if only
-    some are wanted.
+    shuffled therefore grows with the recent changes, not with the table. A small table is spared
+    the search for that oldest version. Give `columns` if only some are wanted.
     """
     versions = visible_versions(tables, as_of)
     candidates = versions.where(equal_to(transaction_type=PURCHASE_ORDER))
     if mark is not None:
         candidates = candidates.where(modified_since(mark))
-    if mark is not None and mark > BEGINNING:
+    if mark is not None and mark > BEGINNING and not fits_one_task(versions):
         oldest = candidates.agg(F.min("visible_at")).scalar()
         versions = versions.where(F.col("visible_at") > oldest)
     by_document = versions.groupBy(F.col("transaction_id").alias("newest_id"))

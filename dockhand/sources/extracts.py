@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockhand.functions.columns import column
+from dockhand.functions.columns import quoted
 from dockhand.runtime import Schema, measured
 from dockhand.sources.dialects import EXTRACT, Dialect
 from dockhand.storage import Location
@@ -82,7 +82,8 @@ class ExtractFormat:
         for each in schema:
             if isinstance(each.dataType, _UNPRINTABLE_TYPES):
                 raise TypeError(f"An extract cannot hold {each.simpleString()}")
-        values = F.array(*(column(name).cast("string") for name in schema.names))
+        texts = ", ".join(f"string({quoted(name)})" for name in schema.names)
+        values = F.expr(f"array({texts})")
         return F.array_join(F.transform(values, _field), self.delimiter, null_replacement="")
 
 

@@ -6,8 +6,10 @@ Spark reads one with such a name under an alias, through a mount table of Hadoop
 """
 
 import re
+import zlib
 from collections.abc import Mapping, Sequence
 from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +33,8 @@ _ALIASES_PER_SCAN = 1024
 
 # The prime below which a digest's weighted sum stays, so that no product overflows.
 _MODULUS = 2**31 - 1
-# Up to this many bytes, one task takes all digests faster than a shuffle could start.
-_FEW_BYTES = 16 << 20
+# So few files and bytes in all are digested in this process, sooner than a job could start.
+_FEW_FILES, _FEW_BYTES = 16, 2 << 20
 
 
 def data_files(path: StoragePath) -> list[StoredFile]:
@@ -102,23 +104,35 @@ def digests(spark: SparkSession, files: Sequence[StoredFile]) -> dict[str, str]:
     It consists of the file's size, its number of lines, the sum of their CRC-32s, and that sum
     weighted by line number. Many tasks can take their shares of these, wherever they split it.
     """
-    lines = stored_lines(spark, [each.location for each in files])
-    if sum(each.size for each in files) <= _FEW_BYTES:
-        lines = lines.coalesce(1)
-    numbered = lines.selectExpr("*", "crc32(line) crc", "monotonically_increasing_id() number")
-    sums = "count(*)", "min(number)", "sum(crc)", f"sum(number % {_MODULUS} * crc % {_MODULUS})"
-    splits = sorted(numbered.groupBy("uri", "split").agg(*map(F.expr, sums)).collect())
+    if len(files) <= _FEW_FILES and sum(each.size for each in files) <= _FEW_BYTES:
+        shares = [_sums_of_file(StoragePath(spark, each.location)) for each in files if each.size]
+    else:
+        shares = _sums_by_split(stored_lines(spark, [each.location for each in files]))
 
     found = {}
-    for uri, of_file in groupby(splits, key=lambda split: split.uri):
+    for location, of_file in groupby(sorted(shares), itemgetter(0)):
         count = plain = weighted = 0
         for _, _, own_count, first_number, own_plain, own_weighted in of_file:
             weighted += own_weighted + (count - first_number) * own_plain
             count, plain = count + own_count, plain + own_plain
-        found[location_of(uri)] = f"-{count}-{plain:x}-{weighted % _MODULUS:x}"
+        found[location] = f"-{count}-{plain:x}-{weighted % _MODULUS:x}"
     return {each.location: f"{each.size}{found.get(each.location, '')}" for each in files}
 
 
+def _sums_by_split(lines: DataFrame) -> list[tuple]:
+    """Location, split, its number of lines, the number that its first was given, and both sums."""
+    numbered = lines.selectExpr("*", "crc32(line) crc", "monotonically_increasing_id() number")
+    sums = "count(*)", "min(number)", "sum(crc)", f"sum(number % {_MODULUS} * crc % {_MODULUS})"
+    splits = numbered.groupBy("uri", "split").agg(*map(F.expr, sums)).collect()
+    return [(location_of(uri), *others) for uri, *others in splits]
+
+
+def _sums_of_file(file: StoragePath) -> tuple:
+    text = file.read_bytes().removeprefix("\N{BOM}".encode()).removesuffix(b"\n")
+    crcs = list(map(zlib.crc32, text.split(b"\n")))
+    return file.uri, 0, len(crcs), 0, sum(crcs), sum(n * crc for n, crc in enumerate(crcs))
+
+
 def _is_marker(file: StoredFile) -> bool:
     return bool(_MARKER.fullmatch(file.name))
 

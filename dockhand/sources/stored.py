@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from dockhand.functions.columns import ColumnOrName, column
 from dockhand.operators.projection import conform
-from dockhand.runtime import Schema, arrow_table, measured, small_table
+from dockhand.runtime import UNMARKED, Schema, arrow_table, measured, small_table
 from dockhand.storage import StoragePath
 
 MANIFEST = "_published.json"
@@ -134,7 +134,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, name: str, *partition_by: str) -> int:
         counted, observation = measured(rows, rows=F.count("*"))
-        counted.write.partitionBy(*partition_by).parquet(str(self.folder / name))
+        writer = counted.write.options(**UNMARKED).partitionBy(*partition_by)
+        writer.parquet(str(self.folder / name))
         self._own_versions[name] = None
         return observation.get["rows"]
 

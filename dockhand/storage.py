@@ -36,7 +36,7 @@ class StoredFile:
 
 
 class StoragePath:
-    """A file or folder. Only listings and small control files go through it, never table rows."""
+    """A file or folder. Only listings and small files go through it, never a table that grows."""
 
     def __init__(self, spark: SparkSession, uri: Location):
         self.spark = spark
@@ -88,13 +88,16 @@ class StoragePath:
                 found.append(StoredFile(status.getPath().toString(), status.getLen(), time))
         return sorted(found, key=lambda file: file.location)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def read_json(self) -> Any:
         return json.loads(self.read_text())
 
@@ -130,7 +133,7 @@ class StoragePath:
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return _path_class(self.spark.sparkContext)(self.uri)
 
     @cached_property
     def _file_system(self):
@@ -169,6 +172,11 @@ def brief_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@cache
+def _path_class(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path")
+
+
 @cache
 def _application_folder(context: SparkContext, shared: str) -> str:
     return StoragePath(SparkSession.active(), shared).new_temporary_folder().uri

@@ -51,6 +51,14 @@ def largest_task_share(rows, column: str) -> float:
     return tasks.value_counts().max() / ROWS
 
 
+def test_in_a_large_table_only_recent_versions_can_replace_an_order(spark, awkward, configure):
+    tables = open_source(spark, awkward)
+    as_small = orders_modified_since(tables, at("2025-01-01"))
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    as_large = orders_modified_since(tables, at("2025-01-01"))
+    assert not as_large.sameSemantics(as_small) and rows_of(as_large) == rows_of(as_small) != []
+
+
 def test_the_type_and_the_mark_reach_the_scan_of_the_wide_rows(spark, sample, plan_of):
     plan = plan_of(orders_modified_since(open_source(spark, sample), at("2025-01-01")))
     pushed = re.findall(r"PushedFilters: (.*)", plan)[0]
@@ -79,15 +87,16 @@ def test_matching_documents_takes_one_narrow_scan_and_no_sort_or_join(spark, sam
 @pytest.mark.parametrize("off", ["forceOptimizeSkewedJoin", "skewJoin.enabled", "enabled"])
 @pytest.mark.parametrize("hot", ["0", "NULL"])
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(skewed, configure, off, hot):
-    configure({f"spark.sql.adaptive.{off}": False, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
+    configure({f"spark.sql.adaptive.{off}": False})
     rows = skewed.withColumn("key", F.expr(f"if(key = 0, {hot}, key)"))
     sizes = rows.groupBy("key").count()
     assert largest_task_share(lookup(rows, "key", sizes, "key", {"size": "count"}), "size") < 0.15
 
 
 def test_split_joins_give_the_rows_of_plain_ones(spark, skewed, plan_of):
-    rows = skewed.selectExpr("id", "CASE id % 8 WHEN 2 THEN NULL WHEN 4 THEN -1 ELSE key END AS key")
-    names = spark.range(0, ROWS, 3).union(spark.sql("VALUES 0, NULL")).selectExpr("int(id) AS number")
+    rows = skewed.selectExpr("id", "CASE id % 8 WHEN 2 THEN NULL WHEN 4 THEN -1 ELSE key END key")
+    names = spark.range(0, ROWS, 3).union(spark.sql("VALUES 0, NULL")).selectExpr("int(id) number")
     names, is_match = names.withColumn("name", F.hex("number")), F.col("key") == F.col("number")
     split = {
         "left": lookup_roles(rows, {"name": "key"}, names, "number", "name"),

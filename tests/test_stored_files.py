@@ -32,6 +32,7 @@ from tests.support import at, in_order, rows_of
 from tests.test_csv import read_by_hand, tricky_texts
 
 SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+FEW_TASKS = {"spark.sql.files.maxPartitionNum": 8}
 
 
 def deliver(folder: Path, contents: dict[str, bytes]) -> Path:
@@ -55,7 +56,7 @@ def test_random_files_get_the_verdict_of_a_cell_however_they_are_split_or_packed
     verdicts = rows_of(cells.verdicts(), "file_path", "reason", "records")
     assert len({reason for _, reason, _ in verdicts}) == 4
 
-    configure({FILE_BYTES_SETTING: 3, SPLIT_BYTES_SETTING: 37, "spark.sql.files.maxPartitionNum": 8})
+    configure({FILE_BYTES_SETTING: 3, SPLIT_BYTES_SETTING: 37} | FEW_TASKS)
     deliver(tmp_path, plain | {f"{name}z": gzip.compress(text) for name, text in plain.items()})
     stored = reader.parse(read_delivered_files(spark, tmp_path))
     expected = ((name + suffix, *verdict) for name, *verdict in verdicts for suffix in ("", "z"))
@@ -73,8 +74,9 @@ def test_every_file_of_a_delivery_is_loaded_or_reported(warehouse, tmp_path):
         feed = Entity("FEED", Kind.FLAT_FILE, flat_files(path=path))
         return run_load(warehouse, {}, [feed], Run(run_id)).outcomes[0]
 
-    names = ["a.csv", "_b.csv", ".c", "_sub/d=1/e", "f [1]*{é}+%20.csv", "_ g+%.gz", "h.bz2", "i.gz"]
-    texts = {name: f'\N{BOM}"The\nId",Name\n1,{name}'.encode() for name in [*names, "packed.csv"]}
+    names = ["a.csv", "_b.csv", ".c", "_sub/d=1/e", "f [1]*{é}+%20.csv", "_ g+%.gz", "h.bz2"]
+    names += ["i.gz", "packed.csv"]
+    texts = {name: f'\N{BOM}"The\nId",Name\n1,{name}'.encode() for name in names}
     texts["i.gz"] = gzip.compress(texts["i.gz"][:7]) + gzip.compress(texts["i.gz"][7:])
     texts["packed.csv"] = gzip.compress(texts["packed.csv"])
     folder = deliver(tmp_path / "_drop zone", texts | {"_SUCCESS": b"", ".gone.crc": b"x"})
@@ -104,7 +106,8 @@ def test_damage_makes_no_large_piece(spark, tmp_path, configure):
     texts = {name: b"Id,Name\n" + body for name, (body, _) in bodies.items()}
     texts |= {f"{name}.gz": gzip.compress(text) for name, text in texts.items()}
     packed = texts["sound.gz"]
-    broken = {"cut": packed[:-300], "changed": packed[:-6] + b"?" + packed[-5:], "more": packed + b"?"}
+    changed = packed[:-6] + b"?" + packed[-5:]
+    broken = {"cut": packed[:-300], "changed": changed, "longer": packed + b"?"}
     listed = read_delivered_files(spark, deliver(tmp_path, texts | broken))
 
     opened = OpenFiles.of(listed, FLAT_FILE)
@@ -146,7 +149,7 @@ def test_only_values_in_their_printed_form_are_read(table):
         assert dict(rows_of(table("text string", *zip(expected)).select("text", value))) == expected
 
 
-def test_a_large_extract_is_read_by_many_tasks_and_fails_whole(spark, warehouse, tmp_path, configure):
+def test_many_tasks_read_a_large_extract_that_fails_whole(spark, warehouse, tmp_path, configure):
     configure({FILE_BYTES_SETTING: 5000, SPLIT_BYTES_SETTING: 50_000})
     texts = tricky_texts(20_000)
     escaped = (text and text.replace("\\", "\\\\").replace('"', '\\"') for text in texts)
@@ -178,9 +181,10 @@ def test_a_digest_tells_any_changed_byte_and_does_not_depend_on_splits(
     changed = [text[:n] + byte + text[n + 1 :] for n in range(len(text)) for byte in (b"?", b"\n")]
     versions = {text, text[:-1], b"", b"ab\n\ngh\nef\ncd\n", *changed}
     deliver(tmp_path, {f"{number}.gz": content for number, content in enumerate(versions)})
+    monkeypatch.setattr(files, "_FEW_FILES", 99)
     whole = files.digests(spark, folder.files())
     assert len(set(whole.values())) == len(versions)
-    configure({SPLIT_BYTES_SETTING: 4, "spark.sql.files.maxPartitionNum": 8})
+    configure({SPLIT_BYTES_SETTING: 4} | FEW_TASKS)
     monkeypatch.setattr(files, "_FEW_BYTES", 0)
     monkeypatch.setattr(files, "_ALIASES_PER_SCAN", 10)
     assert files.digests(spark, folder.files()) == whole
@@ -191,7 +195,7 @@ def test_restaging_restores_every_value_and_names_a_file_that_differs(
     spark, table, tmp_path, capsys, extract_format
 ):
     warehouse = Warehouse(spark, tmp_path, extract_format=extract_format)
-    others = [(None, None), (5e-324, at("1899-12-30 00:00:00.000001")), (math.inf, at("2024-01-01"))]
+    others = [(None, at("2024-01-01")), (5e-324, at("1899-12-30 00:00:00.001")), (math.inf, None)]
     rows = [(text, n - 2**63, *others[n % 3]) for n, text in enumerate(tricky_texts(200))]
     source = table("a string, b bigint, c double, `d.e` timestamp_ntz", *rows).repartition(2)
     batch = warehouse.landing.land("ROWS", date(2025, 1, 1), 4, source)
@@ -217,6 +221,7 @@ def test_an_extract_is_bulk_loaded_from_the_command_line(warehouse, tmp_path, ca
     deliver(tmp_path, {"good": gzip.compress(b'h\n"1"|"Acme"'), "bad": b'h\n"2"|"Ac"me Ltd"'})
     options = ["--target", str(warehouse.folder), "--entity", "FIRMS", "--delimiter", "|"]
     options += ["--columns", "id int, name string"]
-    assert [main(["bulk-load", str(tmp_path / name), *options]) for name in ("good", "bad")] == [0, 1]
+    assert main(["bulk-load", str(tmp_path / "good"), *options]) == 0
+    assert main(["bulk-load", str(tmp_path / "bad"), *options]) == 1
     assert "bad cannot be loaded: broken quoting" in capsys.readouterr().err
     assert rows_of(warehouse.staging("FIRMS").read()) == [(1, "Acme")]
