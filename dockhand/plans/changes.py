@@ -117,7 +117,8 @@ class WorkingTable:
         """The whole sections in which the ids of a one-column table lie."""
         if self.layout is None:
             return self.rows()
-        return self.rows(self.layout.store(self._stored).buckets_of(ids.toDF(self.layout.key)))
+        keys, _ = self._fitted(ids.toDF(self.layout.key))
+        return self.rows(self.layout.store(self._stored).buckets_of(keys))
 
     def replaced_rows(self) -> DataFrame:
         """The rows that were overwritten or deleted, as they stood just before."""

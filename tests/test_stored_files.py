@@ -4,6 +4,7 @@ Most files here are damaged on purpose.
 """
 
 import gzip
+import json
 import math
 import random
 from datetime import date
@@ -217,6 +218,22 @@ def test_restaging_restores_every_value_and_names_a_file_that_differs(
     assert f"{header_only.name} is missing" in capsys.readouterr().err
 
 
+def test_a_batch_without_digests_is_still_read_strictly(table, warehouse):
+    warehouse.landing.land("FIRMS", date(2025, 1, 1), 1, table("name string", ("Acme",)))
+    (manifest,) = Path(warehouse.folder.uri).glob("landing/FIRMS/*/*/*/_landed.json")
+    manifest.with_name("._landed.json.crc").unlink()
+    manifest.write_text(json.dumps(json.loads(manifest.read_text()) | {"digests": None}))
+    complaints = {
+        b'"1","Northern Su': "extra cannot be loaded: broken quoting",
+        b'"1","Ac"me Ltd"': "extra cannot be loaded: broken quoting",
+        b'"1","Acme"': "has 2 records, but 1 were landed",
+    }
+    for record, complaint in complaints.items():
+        deliver(manifest.parent, {"extra": b'"run_id","name"\n' + record})
+        assert complaint in restage(warehouse, {"FIRMS": None})["FIRMS"]
+    assert warehouse.staging("FIRMS").current() is None
+
+
 def test_an_extract_is_bulk_loaded_from_the_command_line(warehouse, tmp_path, capsys):
     deliver(tmp_path, {"good": gzip.compress(b'h\n"1"|"Acme"'), "bad": b'h\n"2"|"Ac"me Ltd"'})
     options = ["--target", str(warehouse.folder), "--entity", "FIRMS", "--delimiter", "|"]

@@ -7,13 +7,21 @@ import pytest
 
 from dockhand.hierarchies.bridges import employee_bridge_legacy, subsidiary_bridge
 from dockhand.hierarchies.dated import employee_bridge_history
-from dockhand.monitoring.outcomes import run_summary
+from dockhand.monitoring.messages import step_volume_outliers
+from dockhand.monitoring.outcomes import entity_failure_streaks, phase_durations, run_summary
 from dockhand.plans.purchasing import ITEM_OWNER
 from dockhand.plans.runs import purchase_order_lookback_load
 from dockhand.plans.snapshots import dim_employees, dim_items
 from dockhand.recipes.rows import location_self_rows
-from dockhand.reports.payables import duplicate_bills, order_cycle_times, payables_aging
-from dockhand.reports.spend import split_orders
+from dockhand.reports.payables import (
+    bill_audit_sample,
+    duplicate_bills,
+    missed_payment_discounts,
+    order_cycle_times,
+    payables_aging,
+)
+from dockhand.reports.rates import exchange_rate_fill
+from dockhand.reports.spend import purchase_order_star, split_orders, vendor_spend_concentration
 from tests.support import at, rows_of
 
 ORDER, RECEIPT, BILL, PAYMENT = "Purchase Order", "Item Receipt", "Bill", "Bill Payment"
@@ -209,3 +217,114 @@ def test_a_run_is_summed_up_with_its_breach_of_the_gate(spark, source_with):
     )
     summary = rows_of(run_summary(spark, source))
     assert summary == [(1, 3, 1, 1, 1, 1, 2, True), (2, 0, 0, 0, 0, 0, 0, False)]
+
+
+def test_an_order_is_reported_even_where_its_dimensions_are_missing(spark, source_with, documents):
+    source_with("vendor_master", "vendor_id int, name string, subsidiary int", (1, "Acme", 2))
+    source_with("subsidiaries", "subsidiary_id int, name string", (2, "North"))
+    source_with("employees", "employee_id int, name string", (3, "Ada"))
+    source = documents(
+        "entity_id int, created_by_id int, po_approver_id int, trandate timestamp_ntz,"
+        " total_amount int, exchange_rate double",
+        (1, ORDER, 1, 3, 4, day(0.9), 10, 1.5),
+        (2, ORDER, 9, 9, None, None, 10, None),
+        (3, BILL, 1, 3, 3, day(0), 10, 1.0),
+    )
+    assert rows_of(purchase_order_star(spark, source)) == [
+        (1, date(2025, 1, 1), "Acme", "North", "Ada", *[None] * 4, 15.0, 1),
+        (2, *[None] * 9, 2),
+    ]
+
+
+def test_a_missing_rate_is_the_last_one_of_the_latest_day_that_has_any(spark, documents):
+    source = documents(
+        "currency_id int, trandate timestamp_ntz, total_amount int, exchange_rate double",
+        (1, BILL, 1, day(0.9), 1, 2.0),
+        (2, ORDER, 1, day(0.5), 1, 3.0),
+        (3, BILL, 1, day(0.1), 10, None),
+        (4, BILL, 1, day(400), None, None),
+        (5, BILL, 1, day(-1), 10, None),
+        (6, BILL, 2, day(1), 10, None),
+    )
+    filled = [(3, 1, date(2025, 1, 1), 3.0, 30.0), (4, 1, date(2025, 1, 1), 3.0, None)]
+    unfilled = [(5, 1, None, None, None), (6, 2, None, None, None)]
+    assert rows_of(exchange_rate_fill(spark, source)) == filled + unfilled
+
+
+def test_a_band_ends_once_the_vendors_before_have_reached_its_share(spark, documents):
+    amounts = [(9, 50), (9, 30), (9, -7), (4, 5), (3, 5), (8, 10), (None, 99)]
+    orders = ((number, ORDER, *amount, 1) for number, amount in enumerate(amounts))
+    source = documents("entity_id int, total_amount int, exchange_rate int", *orders)
+    assert rows_of(vendor_spend_concentration(spark, source)) == [
+        (3, 500, 3, 0.95, "B"),
+        (4, 500, 4, 1.0, "C"),
+        (8, 1000, 2, 0.9, "B"),
+        (9, 8000, 1, 0.8, "A"),
+    ]
+
+
+def test_a_discount_lasts_to_the_end_of_its_last_day(spark, source_with, documents):
+    terms = "payment_terms_id int, percentage_discount int, discount_days int"
+    source_with("payment_terms", terms, (1, 2, 10), (2, 0, 10))
+    source = documents(
+        "entity_id int, payment_terms_id int, trandate timestamp_ntz, closed timestamp_ntz,"
+        " total_amount int, exchange_rate int",
+        (1, BILL, 7, 1, day(0), day(10.9), 100, 1),
+        (2, BILL, 7, 1, day(0.9), day(11), 100, 3),
+        (3, BILL, 7, 1, day(0), None, 100, 1),
+        (4, BILL, 8, 2, day(0), day(30), 100, 1),
+        (5, BILL, None, 1, day(0), day(1), 50, 1),
+    )
+    expected = [(None, 1, 1.0, 0, 0.0), (7, 2, 8.0, 1, 6.0)]
+    assert rows_of(missed_payment_discounts(spark, source)) == expected
+
+
+def test_a_bill_is_drawn_once_for_every_interval_that_ends_in_it(spark, documents):
+    amounts = enumerate([30_000, 20_000, -5, 1, 120_000, 29_998], 1)
+    bills = ((number, BILL, amount, 1) for number, amount in amounts)
+    found = bill_audit_sample(spark, documents("total_amount int, exchange_rate int", *bills))
+    expected = [(2, 5_000_000, 1), (5, 17_000_100, 2)]
+    assert rows_of(found, "transaction_id", "cumulative_cents", "hits") == expected
+
+
+@pytest.fixture
+def job_events(source_with):
+    """A source whose jobs are normal attempts at one entity, with these names and times."""
+
+    def build(*jobs):
+        rows = [
+            (job, name, time, job * 10, "VENDORS", "Normal")
+            for job, events in enumerate(jobs, 1)
+            for name, time in [("OPEN", None), *events]
+        ]
+        schema = "event_id int, job_id int, event_name string, event_time timestamp_ntz, runid int"
+        numbered = ((number, *row) for number, row in enumerate(rows))
+        return source_with("job_events", f"{schema}, entity string, run_mode string", *numbered)
+
+    return build
+
+
+def test_phases_count_in_whole_seconds_and_only_when_they_end_after_their_start(spark, job_events):
+    ends = [NEW_YEAR + timedelta(seconds=seconds) for seconds in (0.9, 2.5, 7, 60, -0.5)]
+    jobs = ([("LandStart", NEW_YEAR), ("LANDEND", end)] for end in [*ends, None])
+    found = rows_of(phase_durations(spark, job_events(*jobs)))
+    assert found == [("VENDORS", "landing", date(2025, 1, 1), 4, 2, 60, 60)]
+
+
+def test_a_streak_lasts_through_errors_and_silence_until_a_success(spark, job_events):
+    error, completed = ("error", None), ("COMPLETED", NEW_YEAR)
+    source = job_events([error], [], [error, completed], [completed], [completed, error])
+    expected = [("VENDORS", 1, 10, 20, 2, 30), ("VENDORS", 5, 50, 50, 1, None)]
+    assert rows_of(entity_failure_streaks(spark, source)) == expected
+
+
+def test_a_step_is_flagged_beyond_three_times_the_median_of_the_five_before(spark, source_with):
+    counts = enumerate([10, 900, 10, 12, 11, 33, 37, 3])
+    source = source_with(
+        "message_log",
+        "runid int, message_timestamp timestamp_ntz, target_table string, message_stage string,"
+        " message_desc string",
+        *((run, day(run), "VENDORS", "merge", f"{rows} row(s) affected.") for run, rows in counts),
+    )
+    found = rows_of(step_volume_outliers(spark, source), "runid", "baseline", "direction")
+    assert found == [(6, 12, "high"), (7, 12, "low")]
