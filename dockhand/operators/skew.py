@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhand.functions.columns import column
-from dockhand.runtime import fits_one_task, materialize, measured, size_setting
+from dockhand.runtime import fits_one_task, materialize, measured, will_be_broadcast
 
 # No key with fewer rows is worth splitting, however many tasks there are.
 _LEAST_HOT_ROWS = 1000
@@ -33,7 +33,8 @@ def join_evenly(
     """
     matches = column(key) == column(table_key)
     counted = rows if keys_from is None else keys_from
-    hot = _hot_keys(counted, key) if _may_overload_a_task(counted, table) else None
+    is_safe = rows.isStreaming or fits_one_task(counted) or will_be_broadcast(table)
+    hot = None if is_safe else _hot_keys(counted, key)
     if hot is None:
         return rows.join(table, matches, how)
 
@@ -61,10 +62,3 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
         return None
     salts = F.ceil(4 * F.col("count") / share).alias(_SALTS)
     return frequent.where(F.col("count") > share).select(_KEY, salts)
-
-
-def _may_overload_a_task(rows: DataFrame, table: DataFrame) -> bool:
-    if rows.isStreaming or fits_one_task(rows):
-        return False
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) > size_setting(rows.sparkSession, "autoBroadcastJoinThreshold")

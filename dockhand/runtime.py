@@ -81,10 +81,16 @@ def fits_one_task(rows: DataFrame) -> bool:
     """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
-    return sum(sizes) <= size_setting(rows.sparkSession, "adaptive.advisoryPartitionSizeInBytes")
+    return sum(sizes) <= _size_setting(rows.sparkSession, "adaptive.advisoryPartitionSizeInBytes")
 
 
-def size_setting(spark: SparkSession, name: str) -> int:
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows a table to be so small that the other side of a join can stay put."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _size_setting(table.sparkSession, "autoBroadcastJoinThreshold")
+
+
+def _size_setting(spark: SparkSession, name: str) -> int:
     """One of Spark SQL's settings, in bytes."""
     number, unit = re.match(r"(-?\d+)(\w?)", spark.conf.get(f"spark.sql.{name}").lower()).groups()
     return int(number) << 10 * "bkmgtp".index(unit)

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockhand.operators.joins import lookup
 from dockhand.operators.projection import union_all
-from dockhand.runtime import materialize, materialize_measured
+from dockhand.runtime import materialize, materialize_measured, will_be_broadcast
 from dockhand.sources.dialects import BAD_GZIP, LONG_RECORD
 from dockhand.sources.files import location_of, stored_lines
 from dockhand.workers import ship_library
@@ -83,6 +83,11 @@ class Limits:
         return min(1 << 20, self.file_bytes, self.record_bytes)
 
 
+def store_blocks(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows so large that a task must read them a few at a time."""
+    return materialize(rows, options=_SMALL_ROW_GROUPS)
+
+
 def cell_blocks(files: DataFrame) -> DataFrame:
     """The blocks of non-empty files whose `content` is a cell."""
     size = Limits.of(files.sparkSession).block_bytes
@@ -96,7 +101,7 @@ def cell_blocks(files: DataFrame) -> DataFrame:
         "defect": F.lit(None).cast("string"),
         "content": F.encode("text", BYTEWISE),
     }
-    return materialize(blocks.withColumns(described).select(BLOCK.names), options=_SMALL_ROW_GROUPS)
+    return store_blocks(blocks.withColumns(described).select(BLOCK.names))
 
 
 def stored_blocks(files: DataFrame) -> DataFrame:
@@ -121,6 +126,8 @@ def stored_blocks(files: DataFrame) -> DataFrame:
             "content": F.when(F.isnull("defect"), F.substr("content", F.lit(1), true_bytes)),
         }
     )
+    if not will_be_broadcast(facts):
+        read = store_blocks(read)
     no_text = {"position": 0, "is_first": True, "is_whole": True, "content": b""}
     parts = [
         read.where(~F.col("is_gzip")),
@@ -171,8 +178,7 @@ def _mapped(
         for row in make_rows(batches):
             yield pa.record_batch([[value] for value in row], schema)
 
-    made = rows.mapInArrow(make_batches, from_arrow_schema(schema))
-    return materialize(made, options=_SMALL_ROW_GROUPS)
+    return store_blocks(rows.mapInArrow(make_batches, from_arrow_schema(schema)))
 
 
 def _gather(batches: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[tuple]:

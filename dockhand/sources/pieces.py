@@ -4,7 +4,7 @@ Line breaks may be data, so what a block of lines holds depends on whether it st
 That is the only state to carry, since a backslash before a line feed is used up by it. Every block
 is therefore read under both assumptions, and a running sum over these small summaries says which
 one is true. Whole records stay in their block. Only a record that spans blocks, a *seam*, is
-shuffled, and only after it has proved to be short enough and to have an end. So a stray quote
+gathered, and only after it has proved to be short enough and to have an end. So a stray quote
 gathers nothing, and nothing after a file's first impossible quote is parsed.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from dockhand.operators.joins import matching
 from dockhand.operators.ordered import OrderedGroups
 from dockhand.operators.projection import union_all
-from dockhand.runtime import materialize, spread
-from dockhand.sources.blocks import BYTEWISE, Limits, stored_blocks
+from dockhand.runtime import materialize, spread, will_be_broadcast
+from dockhand.sources.blocks import BYTEWISE, Limits, store_blocks, stored_blocks
 from dockhand.sources.dialects import LONG_RECORD, Dialect
 from dockhand.sources.files import are_on_storage
 
@@ -78,10 +78,10 @@ def record_pieces(blocks: DataFrame, dialect: Dialect) -> DataFrame:
         return ready
 
     ranges = _ranges(_true_readings(materialize(_both_readings(spread(uncut), dialect))))
-    records = _cut_out(uncut, ranges.where(F.isnull("seam")))
+    parts = _cut_out(uncut, ranges)
     in_order = F.sort_array(F.collect_list(F.struct("position", "content")))["content"]
     seams = (
-        _cut_out(uncut, ranges.where(F.isnotnull("seam")))
+        parts.where(F.isnotnull("seam"))
         .groupBy(_SEAM_KEY)
         .agg(
             F.bool_or("is_first").alias("is_first"),
@@ -89,7 +89,7 @@ def record_pieces(blocks: DataFrame, dialect: Dialect) -> DataFrame:
             F.array_join(in_order.cast("array<string>"), "").cast("binary").alias("content"),
         )
     )
-    pieces = records.select(_PIECE).union(materialize(seams.select(_PIECE)))
+    pieces = parts.where(F.isnull("seam")).select(_PIECE).union(store_blocks(seams.select(_PIECE)))
     header = F.when(F.col("is_first"), b"").otherwise(b"\n")
     return union_all([ready, pieces.withColumn("content", F.concat(header, "content"))])
 
@@ -183,8 +183,10 @@ def _ranges(readings: DataFrame) -> DataFrame:
 
 
 def _cut_out(blocks: DataFrame, ranges: DataFrame) -> DataFrame:
+    """If the ranges are too many to be sent to the blocks, those are shuffled to them, once."""
     cut = {
         "is_first": F.col("is_first") & (F.col("start") == 0),
         "content": F.substr("content", F.col("start") + 1, "bytes"),
     }
-    return blocks.drop("defect").join(ranges, _BLOCK_KEY).withColumns(cut)
+    parts = blocks.drop("defect").join(ranges, _BLOCK_KEY).withColumns(cut)
+    return parts if will_be_broadcast(ranges) else store_blocks(parts)

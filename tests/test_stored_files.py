@@ -95,6 +95,7 @@ def test_every_file_of_a_delivery_is_loaded_or_reported(warehouse, tmp_path):
 
 def test_damage_makes_no_large_piece(spark, tmp_path, configure):
     configure({FILE_BYTES_SETTING: 2000, RECORD_BYTES_SETTING: 50_000, SPLIT_BYTES_SETTING: 90_000})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     bare, quoted = b"1,abc\n" * 30_000, b'1,"abc"\n' * 20_000
     bodies = {
         "never closed": (b'0,"x\n' + bare[:30_000], "broken quoting"),
