@@ -16,7 +16,7 @@ from dockhand.llm.quality import PASS_SCORE, text_features
 from dockhand.llm.queries import corpus_features, language_model, quality_model, vocabulary_of
 from dockhand.llm.repeats import remove_repeated_passages
 from dockhand.llm.simhash import drop_near_duplicates
-from dockhand.runtime import materialize, spread
+from dockhand.runtime import materialize
 from dockhand.sources.tables import open_source
 
 # The share of a document's letters that must be in one learned language.
@@ -28,15 +28,10 @@ END_ID = 0
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, and with them those without words.
 
-    If they are the corpus itself, the features on which the model is fitted also serve to score.
+    Their features are computed again after the fit, so that no text has to be stored or shuffled.
     """
-    if not docs.sameSemantics(open_source(spark, sf_dir)["documents"]):
-        model = quality_model(spark, sf_dir, corpus_features(spark, sf_dir))
-        return docs.where(model.score(text_features("text")) >= PASS_SCORE)
-    features = unused_name(docs, "features")
-    described = materialize(spread(docs).withColumn(features, text_features("text")))
-    model = quality_model(spark, sf_dir, described.selectExpr("doc_id", f"{features} AS features"))
-    return described.where(model.score(features) >= PASS_SCORE).drop(features)
+    model = quality_model(spark, sf_dir, corpus_features(spark, sf_dir))
+    return docs.where(model.score(text_features("text")) >= PASS_SCORE)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
