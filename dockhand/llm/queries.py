@@ -53,13 +53,17 @@ def token_counts(
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def with_own_sketch(texts: DataFrame) -> DataFrame:
+    """Add the sketch of each `text` as `own`."""
+    return texts.withColumn("own", sketches.sketch("text"))
+
+
 def fingerprint_likeness(texts: DataFrame) -> DataFrame:
-    """Each `text`'s fingerprint, compared with those of its `edited_text` and its `next_text`.
+    """Each text's `own` sketch, compared with that of its `edited_text` and with the `next` sketch.
 
     `near_*` estimates the resemblance, and `contained_in_*` the share of the text that they have.
     """
-    sources = {"own": "text", "edited": "edited_text", "next": "next_text"}
-    sketched = texts.withColumns({name: sketches.sketch(text) for name, text in sources.items()})
+    sketched = texts.withColumn("edited", sketches.sketch("edited_text"))
     return sketched.select(
         "doc_id",
         F.length(whole_text("text")).cast("bigint").alias("n_chars"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockhand.llm import sketches
-from dockhand.llm.queries import fingerprint_likeness
+from dockhand.llm.queries import fingerprint_likeness, with_own_sketch
 from dockhand.llm.sketches import sketch
 from tests.llm.texts import DOCUMENTS, prose, with_clashing_columns
 from tests.support import rows_of
@@ -61,11 +61,12 @@ def test_a_text_is_compared_with_its_edited_and_its_next_one(table):
     text, edited = f"{prose(1, 300)} {prose(2, 300)}", f"{prose(1, 300)} {prose(3, 300)}"
     schema = f"{DOCUMENTS}, edited_text string, next_text string"
     rows = table(schema, (None, None, None, None), (1, text, edited, prose(3)))
+    rows = with_own_sketch(rows).withColumn("next", sketch("next_text"))
     blank, found = fingerprint_likeness(with_clashing_columns(rows)).orderBy("doc_id").collect()
     assert blank == (None, 0, hashlib.sha256().hexdigest(), "", "", 1, 1, 1, 1)
     assert found[:3] == (1, len(text), hashlib.sha256(edited.encode()).hexdigest())
     assert found[5:] == pytest.approx((1 / 3, 0, 1 / 2, 0), abs=0.05)
-    assert fingerprint_likeness(table(schema)).collect() == []
+    assert fingerprint_likeness(rows.limit(0)).collect() == []
 
 
 def test_merging_keeps_a_hash_above_the_threshold_only_if_there_is_no_other(table):
