@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhand.llm.batches import total_counts
-from dockhand.runtime import materialize
+from dockhand.operators.joins import without
+from dockhand.operators.skew import join_evenly
+from dockhand.runtime import materialize, materialize_measured
 
 BITS = 64
 MAX_DISTANCE = 6
@@ -38,7 +40,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     `fingerprints` has one column of distinct `fingerprint` values, and is read several times.
     Buckets that would cost more to scan than to list a fingerprint's surroundings are not scanned.
     Two fingerprints that miss each other for that reason have both run into such a bucket, and
-    they meet halfway instead. So no link is lost, and the work per fingerprint is bounded.
+    they meet halfway instead. So no link is lost, and the work per fingerprint is bounded. Only
+    near such a bucket can probes be hot, and those are then dealt over many tasks.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The distance must be from 0 to {MAX_DISTANCE}")
@@ -47,24 +50,25 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     probes = fingerprints.mapInArrow(
         lambda batches: (each for batch in batches for each in shared.value.probes(_values(batch))),
         "part int, bucket bigint, one bigint",
-    )
+    ).select(F.struct("part", "bucket").alias("probed"), "one")
 
     buckets = (F.col("fingerprint").bitwiseAND(_signed(bits)) for bits in plan.partitions)
     index = fingerprints.select(
         F.posexplode(F.array(*buckets)).alias("part", "bucket"), F.col("fingerprint").alias("other")
-    )
+    ).select(F.struct("part", "bucket").alias("home"), "other")
     halfway = _flips(range(BITS), math.ceil(max_distance / 2))
-    sizes = index.groupBy("part", "bucket").count()
-    crowded = materialize(sizes.where(F.col("count") > PROBE_COST * len(halfway)).drop("count"))
-    # A crowded bucket is replaced by a single row without a fingerprint.
-    targets = index.join(crowded, ["part", "bucket"], "left_anti").unionByName(crowded, True)
+    too_full = index.groupBy("home").count().where(F.col("count") > PROBE_COST * len(halfway))
+    crowded, seen = materialize_measured(too_full.select("home"), buckets=F.count("*"))
 
-    distance = F.bit_count(F.col("one").bitwiseXOR(F.col("other")))
-    found = materialize(
-        probes.join(targets, ["part", "bucket"])
-        .where(F.isnull("other") | distance.between(1, max_distance))
-        .select("one", "other")
-    )
+    is_close = F.bit_count(F.col("one").bitwiseXOR(F.col("other"))).between(1, max_distance)
+    if not seen["buckets"]:
+        candidates = probes.join(index, F.col("probed") == F.col("home"))
+        return candidates.where(is_close).select("one", "other")
+
+    # A crowded bucket is replaced by a single row without a fingerprint.
+    targets = without(index, "home", crowded, "home").unionByName(crowded, True)
+    candidates = join_evenly(probes, "probed", targets, "home", "inner")
+    found = materialize(candidates.where(F.isnull("other") | is_close).select("one", "other"))
     crowd = found.where(F.isnull("other")).select("one").distinct()
     return found.dropna().union(_meeting_halfway(crowd, halfway, max_distance // 2))
 

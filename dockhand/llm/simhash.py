@@ -2,7 +2,8 @@
 
 Documents are linked when their fingerprints differ in at most `max_distance` bits, and a group is
 all that is connected by links. Equal fingerprints are merged first, so any number of copies costs
-the search one row. A very long text is fingerprinted whole, like any other.
+the search one row, and many tasks share in telling the copies their group. A very long text is
+fingerprinted whole, like any other.
 """
 
 from itertools import islice, repeat
@@ -61,7 +62,8 @@ def near_duplicate_groups(
     distinct = _with_components(rows, max_distance)
     firsts = materialize(_firsts(distinct))
     merged = lookup(distinct, "component", firsts, "component", {"component_id": F.col("key.id")})
-    grouped = rows.join(materialize(merged.select("fingerprint", "component_id")), "fingerprint")
+    groups = materialize(merged.select("fingerprint", "component_id"))
+    grouped = lookup(rows, "fingerprint", groups, "fingerprint", {"component_id": "component_id"})
     return grouped.select(F.col("key.id").alias(id_column), "fingerprint", "component_id")
 
 

@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from dockhand.llm import hamming
 from dockhand.llm.queries import simhash_groups
 from dockhand.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
+from dockhand.runtime import materialize
 from tests.llm.texts import DOCUMENTS, prose, with_clashing_columns
 from tests.support import in_order, rows_of
 
@@ -108,6 +109,34 @@ def test_a_dense_crowd_is_connected_without_listing_its_pairs(table):
     assert len(links) < 130 * len(values)
 
 
+@pytest.fixture
+def nothing_is_small(configure):
+    """Spark neither broadcasts nor splits a join by itself, as it may not for a large corpus."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": 1})
+
+
+def test_hot_buckets_lose_no_link_when_they_are_dealt_over_tasks(table, nothing_is_small):
+    # Each differs from zero in three bits, so a good part of them share every empty partition.
+    generator = random.Random(7)
+    values = {sum(1 << bit for bit in generator.sample(range(63), 3)) for _ in range(5000)}
+    values |= {-1, -2, -16}
+    fingerprints = materialize(table("fingerprint bigint", *zip(values)))
+    links = rows_of(hamming.hamming_links(fingerprints, 2).distinct())
+    every = np.array(sorted(values))
+    close = np.argwhere(np.bitwise_count((every[:, None] ^ every).view(np.uint64)) <= 2)
+    assert least_connected(values, links) == least_connected(values, every[close].tolist())
+
+
+def test_a_large_group_of_copies_is_dealt_over_tasks(table, nothing_is_small, capsys):
+    texts = [f"text {n * (n % 3)}" for n in range(4500)]
+    groups = near_duplicate_groups(table(DOCUMENTS, *enumerate(texts)))
+    groups.explain()
+    assert "_salt" in capsys.readouterr().out
+    firsts = {text: n for n, text in reversed(list(enumerate(texts)))}
+    assert rows_of(groups, "doc_id", "component_id") == list(enumerate(map(firsts.get, texts)))
+
+
 def test_groups_are_the_components_of_close_fingerprints(spark, table):
     originals = [prose(seed, 60) for seed in range(6)]
     texts = [f"{text} {'more ' * (n % 3)}end{n}" for text in originals for n in range(25)]
