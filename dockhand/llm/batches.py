@@ -44,9 +44,9 @@ def arrow_function(compute: Callable[..., pa.Array], result_type: str) -> Callab
     return F.arrow_udf(compute, result_type)
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of an array of texts or lists, of about SLICE_BYTES bytes or elements."""
-    cuts = np.flatnonzero(np.diff(offsets_of(values)[:-1] // SLICE_BYTES)) + 1
+def slices(values: pa.Array, size: int | None = None) -> Iterator[pa.Array]:
+    """Consecutive parts of texts or lists, of about `size` or SLICE_BYTES bytes or elements."""
+    cuts = np.flatnonzero(np.diff(offsets_of(values)[:-1] // (size or SLICE_BYTES))) + 1
     for start, end in pairwise([0, *cuts, len(values)]):
         yield values[start:end]
 

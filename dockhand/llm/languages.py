@@ -45,6 +45,8 @@ _GRAMS = 1 << _GRAM_BITS
 # The weight that all languages together have in each one's frequencies.
 _SMOOTHING = 0.01
 _WORDS_AT_ONCE = 1 << 14
+# The bytes of the texts that are scored together, times the number of languages.
+_SCORED_AT_ONCE = 1 << 24
 
 _RESULT = "lang string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
 
@@ -117,6 +119,11 @@ class LanguageModel:
         )
 
     def identify(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
+        """Every word has a score per language, so with more languages, fewer texts go together."""
+        parts = slices(texts, _SCORED_AT_ONCE // (len(self.languages) + 1))
+        return pa.concat_arrays([self._identify_together(part, switch_penalty) for part in parts])
+
+    def _identify_together(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
         words, names = _Words(texts), pa.array([*self.languages, UNDETERMINED])
         labels = best_paths(self._scores(words), words.bounds, switch_penalty)
 

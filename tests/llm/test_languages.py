@@ -2,14 +2,21 @@
 
 import itertools
 import re
+import tracemalloc
 from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dockhand.llm.languages import best_paths, identify_language, train_language_model
+from dockhand.llm.languages import (
+    LanguageModel,
+    best_paths,
+    identify_language,
+    train_language_model,
+)
 from dockhand.llm.queries import document_languages, held_out
 from dockhand.runtime import small_table
 from tests.llm.texts import SYLLABLES, prose, with_clashing_columns
@@ -111,6 +118,29 @@ def test_texts_without_evidence_and_very_long_ones(evaluate, model):
     ]
 
 
+def test_many_languages_take_little_memory_and_neighbouring_texts_change_nothing(model):
+    # A made-up model: the three learned languages, sixty times over.
+    learned, copies = model.value, 60
+    large = LanguageModel(
+        [f"{language}{copy}" for copy in range(copies) for language in learned.languages],
+        np.tile(learned.weights, (copies, 1)),
+        np.tile(learned.uses_script, (copies, 1)),
+    )
+    texts = pa.array([prose(n, 20, lang) for n in range(20) for lang in SYLLABLES] * 20 + [""])
+    assert texts.nbytes > 1_500_000
+    expected = learned.identify(texts, 30)
+
+    tracemalloc.start()
+    found = large.identify(texts, 30)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert peak < 64 << 20
+    assert found.field("score") == expected.field("score")
+    first_copies = [name.removesuffix("0") for name in found.field("lang").to_pylist()]
+    assert first_copies == expected.field("lang").to_pylist()
+
+
 def test_held_out_documents_are_predicted_without_their_labels(spark, sample):
     documents = spark.read.parquet(f"{sample}/documents.parquet")
     misleading = documents.withColumn("lang", F.when(held_out(), "xx").otherwise(F.col("lang")))
