@@ -53,7 +53,7 @@ def dated_closure(periods: DataFrame) -> DataFrame:
     """
     pair = ["node", "ancestor", "distance"]
     edges = (
-        _rooted_walks(periods)
+        rooted_walks(periods)
         .select("*", F.posexplode("lineage").alias("distance", "ancestor"))
         .select(*pair, F.posexplode(F.array("since", "until")).alias("is_end", "time"))
         .groupBy(*pair, "time")
@@ -65,7 +65,7 @@ def dated_closure(periods: DataFrame) -> DataFrame:
     return ends.where(F.col("opens") < 0).select(*pair, "since", until)
 
 
-def _rooted_walks(periods: DataFrame) -> DataFrame:
+def rooted_walks(periods: DataFrame) -> DataFrame:
     """Each node's whole `lineage`, for every period in which it stays the same and ends at a root.
 
     In each pass, an open walk continues with those of the node `above` it that overlap it in time,

@@ -35,7 +35,7 @@ def overlap_join(
 
     Both tables last from `since` up to `until`, and the result has the times that they share. The
     periods of one key must not overlap each other, and it is an error if they do. The `identity`
-    columns must tell the rows apart. Null keys, null times and empty periods match nothing.
+    columns must tell a key's rows apart. Null keys, null times and empty periods match nothing.
     """
     taken = F.struct(*(column(value).alias(name) for name, value in take.items()))
     described = F.struct("since", "until", taken.alias("taken"))

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from dockhand.functions.columns import total
 from dockhand.functions.times import month_of
+from dockhand.hierarchies.dated import link_periods, rooted_walks
 from dockhand.operators.chains import links
+from dockhand.operators.intervals import overlap_join
 from dockhand.operators.joins import lookup
 from dockhand.operators.trees import roll_up
+from dockhand.runtime import materialize
 from dockhand.sources.documents import current_orders, reporting_amount, with_subsidiary
 from dockhand.sources.tables import Source, open_source
 
@@ -40,6 +43,33 @@ def spend_by_manager(spark: SparkSession, source: Source) -> DataFrame:
     return teams.select(*employee, "team_size", *bought)
 
 
+def spend_by_manager_as_of(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly orders and spend of each employee's team, as it stood when each order was created.
+
+    A reorganisation therefore moves no past spend. An order counts for nobody if it has no time of
+    creation, or if its buyer then was absent or reached no root. Each order finds the one period of
+    its buyer that holds it, so neither a busy buyer nor an often moved one multiplies rows.
+    """
+    tables = open_source(spark, source)
+    instants = materialize(
+        current_orders(tables)
+        .groupBy(F.col("created_by_id").alias("buyer"), F.col("create_date").alias("since"))
+        .agg(F.count("*").alias("orders"), F.sum(reporting_amount()).alias("amount"))
+        .withColumn("until", F.col("since") + F.expr("INTERVAL 1 MICROSECOND"))
+    )
+    chains = rooted_walks(link_periods(tables["employee_versions"], "employee_id", "supervisor_id"))
+    return (
+        overlap_join(instants, "buyer", chains, "node", {"lineage": "lineage"}, identity=["since"])
+        .select("*", F.posexplode("lineage").alias("level", "employee_id"))
+        .groupBy("employee_id", month_of("since").alias("month"))
+        .agg(
+            total("orders", where=F.col("level") == 0).alias("own_orders"),
+            total("orders").alias("team_orders"),
+            total("amount").alias("team_amount"),
+        )
+    )
+
+
 def subsidiary_spend_consolidation(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly and year-to-date external spend of each subsidiary together with those it owns."""
     tables = open_source(spark, source)

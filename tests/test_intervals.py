@@ -1,7 +1,7 @@
 """The overlap join against all pairs, and dated bridges against one instant at a time."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
 
 import pytest
@@ -11,6 +11,7 @@ from dockhand.hierarchies.dated import employee_bridge_history
 from dockhand.operators import intervals
 from dockhand.operators.intervals import overlap_join
 from dockhand.operators.ordered import GROUP_ROWS_SETTING
+from dockhand.reports.rollups import spend_by_manager_as_of
 from tests.support import at, in_order, rows_of
 
 PERIODS = "id int, key string, since int, until int"
@@ -90,3 +91,29 @@ def test_a_dated_bridge_holds_the_bridge_of_every_instant(spark, table, seed):
     found = employee_bridge_history(spark, {"employee_versions": table(VERSIONS, *versions)})
     assert rows_of(found) == in_order(expected)
     assert max(level for _, _, level, _, _ in expected) > 4
+
+
+def test_spend_stays_with_the_managers_of_its_day(spark, source_with):
+    start, moved, left = at("2024-01-01"), at("2024-02-10"), at("2024-03-01")
+    people = [(1, None, False, start), (2, None, False, start)]
+    people += [(3, 1, False, start), (3, 2, False, moved), (3, 2, True, left)]
+    source_with("employee_versions", VERSIONS, *people)
+    just_before = moved - timedelta(microseconds=1)
+    counted = [(3, start, 1.0), (3, just_before, 10.0), (3, moved, 100.0), (3, moved, None)]
+    counted += [(2, moved, 1000.0)]
+    for_nobody = [(3, left, 5.0), (3, at("2023-12-31"), 5.0), (3, None, 5.0), (None, moved, 5.0)]
+    source = source_with(
+        "transaction_versions",
+        "transaction_id bigint, visible_at timestamp_ntz, transaction_type string,"
+        " exchange_rate double, created_by_id bigint, create_date timestamp_ntz,"
+        " total_amount double",
+        *((n, left, "Purchase Order", 2.0, *row) for n, row in enumerate(counted + for_nobody)),
+    )
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    assert rows_of(spend_by_manager_as_of(spark, source)) == [
+        (1, january, 0, 1, 2.0),
+        (1, february, 0, 1, 20.0),
+        (2, february, 1, 3, 2200.0),
+        (3, january, 1, 1, 2.0),
+        (3, february, 3, 3, 220.0),
+    ]
