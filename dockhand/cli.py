@@ -17,6 +17,7 @@ from dockhand.plans.load import LoadError, land_only, next_run_id, reprocess, ru
 from dockhand.plans.post_load import with_scripts
 from dockhand.plans.purchasing import ENTITIES
 from dockhand.plans.restaging import bulk_load, restage
+from dockhand.plans.verification import INTACT, inspect_landing, verdict
 from dockhand.plans.warehouse import Warehouse
 from dockhand.session import build_session
 from dockhand.sources.delivered import read_delivered_files
@@ -105,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
 
     verify = commands.add_parser("verify", help="compare landed files with their digests")
     verify.add_argument("--target", required=True, help="the warehouse's folder")
-    verify.add_argument("--entities", required=True, help="names, separated by commas")
+    verify.add_argument("--entities", help="names, separated by commas; default: all")
     verify.set_defaults(command=_verify)
 
     bulk = commands.add_parser("bulk-load", help="stage a delivered extract, plain or gzip")
@@ -189,11 +190,15 @@ def _restage(arguments: argparse.Namespace) -> None:
 
 
 def _verify(arguments: argparse.Namespace) -> None:
-    landing = Warehouse(build_session(), arguments.target).landing
-    batches = [batch for name in arguments.entities.split(",") for batch in landing.batches(name)]
-    if findings := [finding for batch in batches for finding in landing.damage(batch)]:
+    warehouse = Warehouse(build_session(), arguments.target)
+    names = arguments.entities and arguments.entities.split(",")
+    inspections = [inspection for _, inspection in inspect_landing(warehouse, names)]
+    if not inspections:
+        raise LoadError(f"Nothing has landed in {warehouse.landing.folder}")
+    if findings := [finding for inspection in inspections for finding in inspection.damage]:
         raise LoadError("\n".join(findings))
-    print(f"{sum(batch.digests is not None for batch in batches)} batch(es) match their digests.")
+    intact = sum(verdict(inspection) == INTACT for inspection in inspections)
+    print(f"{intact} of {len(inspections)} batch(es) have digests, and match them.")
 
 
 def _bulk_load(arguments: argparse.Namespace) -> None:
@@ -262,7 +267,7 @@ def _run_stream(arguments: argparse.Namespace) -> None:
     if arguments.inbox:
         streams = job.inputs(arguments.inbox)
     elif arguments.files and job_class is ExtractIngest:
-        streams = [read_delivered_files(spark, arguments.files, stream=True)]
+        streams = [job.watch_files(arguments.files)]
     else:
         raise UsageError("--inbox is needed, or --files for extract_ingest")
     if arguments.every:

@@ -56,7 +56,7 @@ class Warehouse:
 
     def superseded(self) -> list[StoragePath]:
         """The replaced attempts and table versions, which nothing reads any more."""
-        entities = (path.name for path in self.landing.folder.glob("*"))
+        entities = self.landing.entities()
         tables = map(StoredTable, self.folder.glob("{staging,quarantine,tables}/*"))
         attempts = [path for entity in entities for path in self.landing.superseded(entity)]
         return attempts + [path for table in tables for path in table.superseded()]

@@ -8,6 +8,7 @@ Spark reads one with such a name under an alias, through a mount table of Hadoop
 import re
 import zlib
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dockhand.operators.projection import union_all
 from dockhand.runtime import small_table
-from dockhand.storage import StoragePath, StoredFile
+from dockhand.storage import DamagedFile, StoragePath, StoredFile
 
 # A table of files either holds each `content` in a cell, or says where on storage it is.
 LISTING = "file_path string, modified_at timestamp_ntz, location string, size bigint"
@@ -35,6 +36,11 @@ _ALIASES_PER_SCAN = 1024
 _MODULUS = 2**31 - 1
 # So few files and bytes in all are digested in this process, sooner than a job could start.
 _FEW_FILES, _FEW_BYTES = 16, 2 << 20
+# Hadoop keeps a checksum beside each local file, which would end a scan at the first damaged one.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def data_files(path: StoragePath) -> list[StoredFile]:
@@ -42,13 +48,17 @@ def data_files(path: StoragePath) -> list[StoredFile]:
     if not path.exists():
         raise FileNotFoundError(f"Nothing was delivered at {path}")
     root = path.qualified()
-    files = [each for each in path.files() if each.location == root or not _is_marker(each)]
+    files = [each for each in path.files() if each.location == root or not is_marker(each)]
     for each in files:
         if _UNFINISHED.search(each.location.removeprefix(root)):
             raise ValueError(f"{each.location} is still being written")
     return files
 
 
+def is_marker(file: StoredFile) -> bool:
+    return bool(_MARKER.fullmatch(file.name))
+
+
 def listing(spark: SparkSession, files: Sequence[StoredFile], prefix: str = "") -> DataFrame:
     """The files as a table. Their `file_path` is their location without the prefix."""
     rows = [(f.location.removeprefix(prefix), f.modified_at, f.location, f.size) for f in files]
@@ -65,7 +75,7 @@ def file_size(files: DataFrame) -> Column:
 
 
 def stored_lines(
-    spark: SparkSession, locations: Sequence[str], longest: int = 2**31 - 1
+    spark: SparkSession, locations: Sequence[str], longest: int = 2**31 - 1, **options: str
 ) -> DataFrame:
     """The bytes between line feeds, never decompressed: `uri`, `split` and `line`.
 
@@ -75,7 +85,8 @@ def stored_lines(
 
     def scan(paths: Sequence[str], mounts: Mapping[str, str]) -> DataFrame:
         reader = spark.read.option("mapreduce.input.linerecordreader.line.maxlength", longest)
-        lines = reader.options(**mounts).text(list(paths), lineSep="\n", recursiveFileLookup=True)
+        reader = reader.options(**options, **mounts)
+        lines = reader.text(list(paths), lineSep="\n", recursiveFileLookup=True)
         return lines.selectExpr(
             "_metadata.file_path uri", "_metadata.file_block_start split", "binary(value) line"
         )
@@ -104,13 +115,8 @@ def digests(spark: SparkSession, files: Sequence[StoredFile]) -> dict[str, str]:
     It consists of the file's size, its number of lines, the sum of their CRC-32s, and that sum
     weighted by line number. Many tasks can take their shares of these, wherever they split it.
     """
-    if len(files) <= _FEW_FILES and sum(each.size for each in files) <= _FEW_BYTES:
-        shares = [_sums_of_file(StoragePath(spark, each.location)) for each in files if each.size]
-    else:
-        shares = _sums_by_split(stored_lines(spark, [each.location for each in files]))
-
     found = {}
-    for location, of_file in groupby(sorted(shares), itemgetter(0)):
+    for location, of_file in groupby(sorted(_shares(spark, files)), itemgetter(0)):
         count = plain = weighted = 0
         for _, _, own_count, first_number, own_plain, own_weighted in of_file:
             weighted += own_weighted + (count - first_number) * own_plain
@@ -119,6 +125,14 @@ def digests(spark: SparkSession, files: Sequence[StoredFile]) -> dict[str, str]:
     return {each.location: f"{each.size}{found.get(each.location, '')}" for each in files}
 
 
+def _shares(spark: SparkSession, files: Sequence[StoredFile]) -> list[tuple]:
+    if len(files) <= _FEW_FILES and sum(each.size for each in files) <= _FEW_BYTES:
+        with suppress(DamagedFile):
+            return [_sums_of_file(StoragePath(spark, each.location)) for each in files if each.size]
+    locations = [each.location for each in files]
+    return _sums_by_split(stored_lines(spark, locations, **_WITHOUT_CHECKSUMS))
+
+
 def _sums_by_split(lines: DataFrame) -> list[tuple]:
     """Location, split, its number of lines, the number that its first was given, and both sums."""
     numbered = lines.selectExpr("*", "crc32(line) crc", "monotonically_increasing_id() number")
@@ -133,10 +147,6 @@ def _sums_of_file(file: StoragePath) -> tuple:
     return file.uri, 0, len(crcs), 0, sum(crcs), sum(n * crc for n, crc in enumerate(crcs))
 
 
-def _is_marker(file: StoredFile) -> bool:
-    return bool(_MARKER.fullmatch(file.name))
-
-
 def _aliased(locations: Sequence[str]) -> tuple[list[str], dict[str, str]]:
     """Each location's alias, which spells it in hex, and the settings that mount them."""
     names = {location.encode().hex(): quote(location, safe="/:@") for location in locations}

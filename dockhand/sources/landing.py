@@ -10,7 +10,7 @@ a digest of each of its files, by which any later change to them is found.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from dockhand.operators.projection import stamp_run, union_all
 from dockhand.runtime import rising_id
 from dockhand.sources.extracts import ExtractFormat
-from dockhand.sources.files import data_files, digests
-from dockhand.storage import StoragePath, StoredFile
+from dockhand.sources.files import digests, is_marker
+from dockhand.storage import DamagedFile, StoragePath, StoredFile
 
 MANIFEST = "_landed.json"
 
@@ -60,6 +60,32 @@ class Batch:
         return cls(**manifest | typed)
 
 
+@dataclass(frozen=True)
+class Inspection:
+    """The names of the files by which an attempt's folder differs from what landed there.
+
+    Without a readable manifest there is no `batch`, and the manifest is the one finding.
+    """
+
+    folder: StoragePath
+    batch: Batch | None
+    changed: Collection[str] = ()
+    missing: Collection[str] = ()
+    unexpected: Collection[str] = ()
+
+    @property
+    def damage(self) -> list[str]:
+        """A sentence for each of those files."""
+        findings = {
+            "has changed since it landed": self.changed,
+            "is missing": self.missing,
+            "was never landed": self.unexpected,
+        }
+        return sorted(
+            f"{self.folder / name} {what}" for what, names in findings.items() for name in names
+        )
+
+
 class LandingArea:
     def __init__(self, folder: StoragePath, extract_format: ExtractFormat = ExtractFormat()):
         self.folder = folder
@@ -74,7 +100,7 @@ class LandingArea:
         stamped, attempt = stamp_run(rows, run_id), rising_id()
         folder = self._run_folder(entity, extract_date, run_id) / f"_draft-{attempt}"
         count = self.extract_format.write(stamped, folder)
-        written = count, stamped.schema, self.extract_format, _digests_in(folder)
+        written = count, stamped.schema, self.extract_format, *_digests_in([folder])
         return Batch(entity, extract_date, run_id, attempt, *written)
 
     def publish(self, batch: Batch) -> Batch:
@@ -86,35 +112,28 @@ class LandingArea:
             folder.move_to(folder.parent / folder.name.replace("attempt=", "_replaced-"))
         return batch
 
+    def entities(self) -> list[str]:
+        return self.folder.names()
+
+    def attempts(self, entity: str) -> list[StoragePath]:
+        """The folder of the entity's batch of each run, in the order in which they landed."""
+        folders = (self.folder / entity).glob("extract_date=*/run=*/attempt=*")
+        by_run = {run_of(folder): folder for folder in sorted(folders, key=_number)}
+        return sorted(by_run.values(), key=_number)
+
     def batches(self, entity: str) -> list[Batch]:
         """The entity's batch of each run, in the order in which they landed."""
-        attempts = (Batch.from_json(manifest.read_json()) for manifest in self._manifests(entity))
-        by_run = {batch.run_id: batch for batch in attempts}
-        return sorted(by_run.values(), key=lambda batch: batch.attempt)
+        return list(map(_batch_in, self.attempts(entity)))
 
     def newest(self, entity: str) -> Batch | None:
         """The batch that landed last. After re-processing, that is not the greatest run's."""
-        manifests = self._manifests(entity)
-        return Batch.from_json(manifests[-1].read_json()) if manifests else None
+        attempts = self.attempts(entity)
+        return _batch_in(attempts[-1]) if attempts else None
 
     def files_of(self, batch: Batch) -> list[StoredFile]:
         """The data files that are in a batch's folder now."""
         return _files_in(self.folder_of(batch))
 
-    def damage(self, batch: Batch) -> list[str]:
-        """A sentence for each of a batch's files that has changed, gone or come since it landed."""
-        if batch.digests is None:
-            return []
-        folder, landed = self.folder_of(batch), batch.digests
-        found = _digests_in(folder)
-        changed = {name for name in found.keys() & landed.keys() if found[name] != landed[name]}
-        findings = {
-            "has changed since it landed": changed,
-            "is missing": landed.keys() - found.keys(),
-            "was never landed": found.keys() - landed.keys(),
-        }
-        return sorted(f"{folder / n} {what}" for what, names in findings.items() for n in names)
-
     def superseded(self, entity: str) -> list[StoragePath]:
         """The folders of replaced attempts, for a retention job to clear."""
         return (self.folder / entity).glob("*/run=*/_replaced-*")
@@ -137,16 +156,49 @@ class LandingArea:
     def _run_folder(self, entity: str, day: date, run_id: int) -> StoragePath:
         return self.folder / f"{entity}/extract_date={day}/run={run_id}"
 
-    def _manifests(self, entity: str) -> list[StoragePath]:
-        """In the order of their attempts, which the names of their folders give."""
-        manifests = (self.folder / entity).glob(f"extract_date=*/run=*/attempt=*/{MANIFEST}")
-        return sorted(manifests, key=lambda path: int(path.parent.name.removeprefix("attempt=")))
 
+def run_of(attempt: StoragePath) -> int:
+    """The id of the run that landed an attempt's folder."""
+    return _number(attempt.parent)
+
+
+def inspect_attempts(attempts: Sequence[StoragePath]) -> list[Inspection]:
+    """Compare the files in attempts' folders with their manifests. One job reads those of all."""
+    return list(map(_compared, attempts, _digests_in(attempts)))
 
-def _files_in(folder: StoragePath) -> list[StoredFile]:
-    return [file for file in data_files(folder) if file.name != MANIFEST]
 
+def _compared(folder: StoragePath, found: Mapping[str, str]) -> Inspection:
+    if not (folder / MANIFEST).exists():
+        return Inspection(folder, None, missing=[MANIFEST])
+    try:
+        batch = _batch_in(folder)
+    except (DamagedFile, KeyError, TypeError, ValueError):
+        return Inspection(folder, None, changed=[MANIFEST])
+    if (landed := batch.digests) is None:
+        return Inspection(folder, batch)
+    changed = {name for name in found.keys() & landed.keys() if found[name] != landed[name]}
+    return Inspection(folder, batch, changed, landed.keys() - found, found.keys() - landed)
 
-def _digests_in(folder: StoragePath) -> dict[str, str]:
-    prefix, found = f"{folder.qualified()}/", digests(folder.spark, _files_in(folder))
-    return {location.removeprefix(prefix): digest for location, digest in found.items()}
+
+def _number(folder: StoragePath) -> int:
+    return int(folder.name.partition("=")[2])
+
+
+def _batch_in(folder: StoragePath) -> Batch:
+    return Batch.from_json((folder / MANIFEST).read_json())
+
+
+def _files_in(folder: StoragePath) -> list[StoredFile]:
+    return [file for file in folder.files() if file.name != MANIFEST and not is_marker(file)]
+
+
+def _digests_in(folders: Sequence[StoragePath]) -> list[dict[str, str]]:
+    """For each folder, the digests by file name."""
+    if not folders:
+        return []
+    listed = [(f"{folder.qualified()}/", _files_in(folder)) for folder in folders]
+    found = digests(folders[0].spark, [file for _, files in listed for file in files])
+    return [
+        {file.location.removeprefix(prefix): found[file.location] for file in files}
+        for prefix, files in listed
+    ]

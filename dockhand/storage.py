@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from functools import cache, cached_property
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _BRIEF_SCRATCH: ContextVar[StoragePath | None] = ContextVar("brief_scratch", default=None)
 
 
+class DamagedFile(OSError):
+    """A file does not match the checksum that its file system keeps."""
+
+
 @dataclass(frozen=True)
 class StoredFile:
     """A file as a listing describes it. Its location is absolute, and its time is in UTC."""
@@ -92,6 +97,10 @@ class StoragePath:
         stream = self._file_system.open(self._path)
         try:
             return bytes(stream.readAllBytes())
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                raise DamagedFile(f"{self} does not match its checksum") from error
+            raise
         finally:
             stream.close()
 

@@ -8,10 +8,10 @@ from dockhand.functions.columns import total
 from dockhand.functions.times import day_of
 from dockhand.operators.joins import without
 from dockhand.runtime import materialize, small_table
-from dockhand.sources.delivered import extract_files
-from dockhand.sources.files import are_on_storage
+from dockhand.sources.delivered import extract_files, read_delivered_files
+from dockhand.sources.files import are_on_storage, listing
 from dockhand.sources.strict_csv import ParsedFiles, StrictReader
-from dockhand.storage import Location
+from dockhand.storage import Location, StoragePath, StoredFile
 from dockhand.streaming.job import StreamingJob
 
 
@@ -35,6 +35,17 @@ class ExtractIngest(StreamingJob):
         self._tally = self._table("tally")
         no_files = extract_files(small_table(spark, [], self.input_schema), VENDORS)
         self._schema = StrictReader(FIELDS).schema_for(no_files)
+        self._watched: StoragePath | None = None
+        self._reported_empty: set[StoredFile] = set()
+
+    def watch_files(self, folder: Location) -> DataFrame:
+        """The stream of the files that are moved, complete, into a folder or below it.
+
+        An empty file starts a batch but is no row of it. So each batch looks for such files in the
+        folder, and they are rejected like any other unsound file.
+        """
+        self._watched = StoragePath(self.spark, folder)
+        return read_delivered_files(self.spark, folder, stream=True)
 
     def apply(self, batch: DataFrame) -> None:
         """Store a batch's new files, and recount the landed batches to which its files belong."""
@@ -73,3 +84,11 @@ class ExtractIngest(StreamingJob):
 
     def _needed_columns(self, stream: DataFrame) -> DataFrame:
         return stream if are_on_storage(stream) else super()._needed_columns(stream)
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        listed = self._watched.files() if self._watched else []
+        empty = {file for file in listed if not file.size}
+        if new := list(empty - self._reported_empty):
+            batch = batch.unionByName(listing(self.spark, new, f"{self._watched.qualified()}/"))
+        super()._on_batch(batch, batch_id)
+        self._reported_empty = empty

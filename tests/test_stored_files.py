@@ -20,6 +20,7 @@ from dockhand.functions.printed import read_printed
 from dockhand.plans.entity import Entity, Kind, Run, flat_files
 from dockhand.plans.load import LoadError, run_load
 from dockhand.plans.restaging import bulk_load, restage
+from dockhand.plans.verification import verification_report
 from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import as_struct
 from dockhand.sources import files
@@ -27,8 +28,10 @@ from dockhand.sources.blocks import FILE_BYTES_SETTING, RECORD_BYTES_SETTING
 from dockhand.sources.delivered import parse_delivery, read_delivered_files, read_delivery
 from dockhand.sources.dialects import EXTRACT, FLAT_FILE
 from dockhand.sources.extracts import ExtractFormat
+from dockhand.sources.landing import inspect_attempts
 from dockhand.sources.pieces import OpenFiles
 from dockhand.sources.strict_csv import StrictReader
+from dockhand.streaming.ingest import ExtractIngest
 from tests.support import at, in_order, rows_of
 from tests.test_csv import read_by_hand, tricky_texts
 
@@ -214,7 +217,7 @@ def test_restaging_restores_every_value_and_names_a_file_that_differs(
     assert warehouse.staging("ROWS").current() == staged
 
     header_only.unlink()
-    assert len(warehouse.landing.damage(batch)) == 2
+    assert len(inspect_attempts([warehouse.landing.folder_of(batch)])[0].damage) == 2
     assert main(["verify", "--target", str(tmp_path), "--entities", "ROWS"]) == 1
     assert f"{header_only.name} is missing" in capsys.readouterr().err
 
@@ -233,6 +236,72 @@ def test_a_batch_without_digests_is_still_read_strictly(table, warehouse):
         deliver(manifest.parent, {"extra": b'"run_id","name"\n' + record})
         assert complaint in restage(warehouse, {"FIRMS": None})["FIRMS"]
     assert warehouse.staging("FIRMS").current() is None
+    assert rows_of(verification_report(warehouse), "verdict") == [("unverified",)]
+
+
+@pytest.mark.parametrize("fault", ["lost", "changed", "cut short"])
+def test_no_older_batch_stands_in_for_one_with_a_bad_manifest(table, warehouse, fault):
+    for entity, run_id in [("FIRMS", 1), ("FIRMS", 2), ("SITES", 2)]:
+        warehouse.landing.land(entity, date(2025, 1, 1), run_id, table("name string", ("Acme",)))
+    (manifest,) = Path(warehouse.folder.uri).glob("landing/FIRMS/*/run=2/*/_landed.json")
+    if fault == "lost":
+        manifest.unlink()
+    elif fault == "changed":
+        manifest.write_text(manifest.read_text().replace("FIRMS", "FARMS"))
+    else:
+        manifest.with_name("._landed.json.crc").unlink()
+        manifest.write_text(manifest.read_text()[:40])
+
+    errors = restage(warehouse, {"FIRMS": None, "SITES": None})
+
+    finding = "is missing" if fault == "lost" else "has changed"
+    assert list(errors) == ["FIRMS"] and f"{manifest} {finding}" in errors["FIRMS"]
+    assert warehouse.staging("FIRMS").current() is None
+    assert rows_of(warehouse.staging("SITES").read()) == [(2, "Acme")]
+    report = rows_of(verification_report(warehouse, ["FIRMS"]), "run_id", "rows_landed", "verdict")
+    assert report == [(1, 1, "intact"), (2, None, "damaged")]
+
+
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_one_pass_finds_all_damage_in_all_batches(spark, table, tmp_path, capsys, compression):
+    warehouse = Warehouse(spark, tmp_path, extract_format=ExtractFormat(compression=compression))
+    verify = ["verify", "--target", str(tmp_path)]
+    assert main(verify) == 1
+    for entity, run_id in [("A", 1), ("A", 2), ("B", 1), ("B", 2), ("B", 3)]:
+        warehouse.landing.land(entity, date(2025, 1, 1), run_id, table("name string", ("Acme",)))
+    assert main(verify) == 0 and main([*verify, "--entities", "A,C"]) == 1
+    assert "No batch of C has landed" in capsys.readouterr().err
+
+    one, other, lost, beside, _ = sorted(tmp_path.glob("landing/*/*/*/*/part-00001*"))
+    for part in (one, other):
+        part.write_bytes(part.read_bytes()[:-3] + b"?" + part.read_bytes()[-2:])
+    lost.unlink()
+    deliver(beside.parent, {"_more": b""})
+
+    assert rows_of(verification_report(warehouse).drop("folder")) == [
+        ("A", 1, 1, "damaged", [one.name], [], []),
+        ("A", 2, 1, "damaged", [other.name], [], []),
+        ("B", 1, 1, "damaged", [], [lost.name], []),
+        ("B", 2, 1, "damaged", [], [], ["_more"]),
+        ("B", 3, 1, "intact", [], [], []),
+    ]
+    assert main(verify) == 1 and len(capsys.readouterr().err.splitlines()) == 4
+
+
+def test_a_stream_of_stored_files_rejects_an_empty_one_once(spark, tmp_path):
+    def catch_up(contents: dict[int, bytes]) -> ExtractIngest:
+        name = "01-01-2025/VENDORS-RunID-7-01012025120000.{}.csv"
+        inbox = deliver(tmp_path / "in", {name.format(n): text for n, text in contents.items()})
+        job = ExtractIngest(spark, tmp_path / "job")
+        job.catch_up(job.watch_files(inbox))
+        return job
+
+    sound, tally = b'header\n"7","1",,,,,,,\n', ("files_loaded", "files_rejected", "records")
+    assert rows_of(catch_up({0: sound}).result(), *tally) == [(1, 0, 1)]
+    assert rows_of(catch_up({1: b""}).result(), *tally) == [(1, 1, 1)]
+    job = catch_up({2: gzip.compress(sound)})
+    assert rows_of(job.result(), *tally) == [(2, 1, 2)]
+    assert rows_of(job.quarantine(), "reason") == [("empty file",)]
 
 
 def test_an_extract_is_bulk_loaded_from_the_command_line(warehouse, tmp_path, capsys):
