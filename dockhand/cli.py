@@ -109,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     verify.add_argument("--entities", help="names, separated by commas; default: all")
     verify.set_defaults(command=_verify)
 
-    bulk = commands.add_parser("bulk-load", help="stage a delivered extract, plain or gzip")
+    bulk = commands.add_parser("bulk-load", help="stage a delivered extract, plain or compressed")
     bulk.add_argument("path", help="a file of any size, or a folder of files")
     bulk.add_argument("--target", required=True, help="the warehouse's folder")
     bulk.add_argument("--entity", required=True, help="the staging table to replace")

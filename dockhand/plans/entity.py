@@ -193,7 +193,7 @@ def flat_files(header: Sequence[str] | None = None, path: Location | None = None
     """Extract delivered CSV files as text, and put the unsound ones into quarantine.
 
     The file or folder at `path` is one delivery, which must be sound as a whole. Its files may
-    have any size and name, and may be compressed with gzip. Without a path, the entity's files in
+    have any size and name, and may be gzip, bzip2 or xz. Without a path, the entity's files in
     the source's inbox are read, and unsound ones are skipped. Either way, staged rows are never
     replaced for lack of a sound file, or under an undeclared new header.
     """

@@ -1,13 +1,12 @@
 """The text of files of any size, as a table of blocks of whole lines.
 
 A file is its blocks' `content` in the order of their `position`. Many tasks read a large file, each
-its own range of bytes. A gzip file is known by its first bytes and not by its name. Only one task
-can inflate it, but that task holds a block at a time, and all later work is spread again.
+its own range of bytes. Only one task can unpack a compressed file, but that task holds a block at a
+time, and all later work is spread again.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby, islice
@@ -23,7 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from dockhand.operators.joins import lookup
 from dockhand.operators.projection import union_all
 from dockhand.runtime import materialize, materialize_measured, will_be_broadcast
-from dockhand.sources.dialects import BAD_GZIP, LONG_RECORD
+from dockhand.sources.compression import is_packed, unpacked
+from dockhand.sources.dialects import LONG_RECORD, Unreadable
 from dockhand.sources.files import location_of, stored_lines
 from dockhand.workers import ship_library
 
@@ -51,11 +51,10 @@ _STORED_BLOCK = pa.schema(
         "location": pa.string(),
         "position": pa.int64(),
         "bytes": pa.int64(),
-        "is_gzip": pa.bool_(),
+        "is_packed": pa.bool_(),
         "content": pa.binary(),
     }
 )
-_GZIP_MAGIC = b"\x1f\x8b"
 _BYTE_ORDER_MARK_BYTES = 3
 
 # Parquet is read a row group at a time, and by default has a hundred rows in each at least.
@@ -115,11 +114,11 @@ def stored_blocks(files: DataFrame) -> DataFrame:
     lines = stored_lines(spark, locations, limits.record_bytes)
     stored = _mapped(lines, lambda batches: _gather(batches, limits), _STORED_BLOCK)
 
-    facts, seen = materialize_measured(_facts(files, stored), any_gzip=F.bool_or("is_gzip"))
+    facts, seen = materialize_measured(_facts(files, stored), any_packed=F.bool_or("is_packed"))
     taken = {name: name for name in facts.columns if name != "location"}
     is_last = F.col("position") == F.col("last")
     true_bytes = F.col("bytes") - (is_last & F.col("lacks_line_end")).cast("int")
-    read = lookup(stored.drop("is_gzip"), "location", facts, "location", taken).withColumns(
+    read = lookup(stored.drop("is_packed"), "location", facts, "location", taken).withColumns(
         {
             "is_first": F.col("position") == F.col("first"),
             "is_whole": F.col("first") == F.col("last"),
@@ -130,11 +129,11 @@ def stored_blocks(files: DataFrame) -> DataFrame:
         read = store_blocks(read)
     no_text = {"position": 0, "is_first": True, "is_whole": True, "content": b""}
     parts = [
-        read.where(~F.col("is_gzip")),
+        read.where(~F.col("is_packed")),
         facts.where(F.isnull("first")).withColumns({k: F.lit(v) for k, v in no_text.items()}),
     ]
-    if seen["any_gzip"]:
-        packed = read.where("is_gzip").select("file_path", "position", "content")
+    if seen["any_packed"]:
+        packed = read.where("is_packed").select("file_path", "position", "content")
         in_order = packed.repartition("file_path").sortWithinPartitions("file_path", "position")
         parts.append(_mapped(in_order, lambda batches: _decompress(batches, limits), BLOCK))
     return union_all(part.select(BLOCK.names) for part in parts)
@@ -150,7 +149,7 @@ def _facts(files: DataFrame, stored: DataFrame) -> DataFrame:
         F.min("position").alias("first"),
         F.max("position").alias("last"),
         F.sum("bytes").alias("bytes"),
-        F.min_by("is_gzip", "position").alias("is_gzip"),
+        F.min_by("is_packed", "position").alias("is_packed"),
     )
     missing = F.col("size") - F.coalesce("bytes", F.lit(0))
     lacks_line_end = missing.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
@@ -164,7 +163,7 @@ def _facts(files: DataFrame, stored: DataFrame) -> DataFrame:
         "first",
         "last",
         lacks_line_end.alias("lacks_line_end"),
-        (F.col("is_gzip") & is_complete).alias("is_gzip"),
+        (F.col("is_packed") & is_complete).alias("is_packed"),
         defect.otherwise(has_changed).alias("defect"),
     )
 
@@ -186,7 +185,7 @@ def _gather(batches: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[tuple
     for (uri, split), texts in groupby(_texts_by_split(batches), itemgetter(0)):
         blocks = _whole_lines(map(itemgetter(1), texts), limits.block_bytes)
         for position, block in enumerate(blocks, 2 * split):
-            yield location_of(uri), position, len(block), block.startswith(_GZIP_MAGIC), block
+            yield location_of(uri), position, len(block), is_packed(block), block
 
 
 def _texts_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
@@ -202,32 +201,16 @@ def _texts_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[s
 def _decompress(batches: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[tuple]:
     rows = chain.from_iterable(zip(batch["file_path"], batch["content"]) for batch in batches)
     for file_path, of_file in groupby(rows, lambda row: row[0].as_py()):
-        text = _inflated(content.as_py() for _, content in of_file)
+        chunks = (content.as_py() for _, content in of_file)
+        first = next(chunks)
+        text = unpacked(first, chain([first], chunks))
         blocks = _whole_lines(text, limits.block_bytes, limits.record_bytes)
         try:
             opening = list(islice(blocks, 2)) or [b""]
             for position, block in enumerate(chain(opening, blocks)):
                 yield file_path, position, position == 0, len(opening) == 1, None, block
-        except (zlib.error, _LineTooLong) as error:
-            defect = BAD_GZIP if isinstance(error, zlib.error) else LONG_RECORD
-            yield file_path, None, False, False, defect, None
-
-
-def _inflated(chunks: Iterable[bytes]) -> Iterator[bytes]:
-    """The text of one or more gzip members, a bounded part at a time, with checksums verified."""
-    inflater = None
-    for packed in chunks:
-        while packed:
-            if inflater is None or inflater.eof:
-                inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
-            yield inflater.decompress(packed, 1 << 20)
-            packed = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
-    if not inflater.eof:
-        raise zlib.error("The file is cut short")
-
-
-class _LineTooLong(Exception):
-    """A line was given up before it filled the task's memory."""
+        except Unreadable as defect:
+            yield file_path, None, False, False, str(defect), None
 
 
 def _whole_lines(chunks: Iterable[bytes], size: int, longest: float = np.inf) -> Iterator[bytes]:
@@ -236,7 +219,7 @@ def _whole_lines(chunks: Iterable[bytes], size: int, longest: float = np.inf) ->
 
     def check_line_before(end: int) -> None:
         if end - (waiting.rfind(b"\n", 0, end - 1) + 1) >= longest:
-            raise _LineTooLong
+            raise Unreadable(LONG_RECORD)
 
     for chunk in chunks:
         waiting += chunk

@@ -99,7 +99,7 @@ def parse_delivery(
 
 def _suffix(files: DataFrame) -> str:
     """Only files on storage can be compressed."""
-    return r"\.csv(?:\.gz)?\z" if are_on_storage(files) else r"\.csv\z"
+    return r"\.csv(?:\.(?:gz|bz2|xz|zip|zst|lz4))?\z" if are_on_storage(files) else r"\.csv\z"
 
 
 def _most_common_header(opened: OpenFiles) -> list[str]:

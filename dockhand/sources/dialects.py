@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Where several reasons apply, the first of them is given.
-REASONS = BAD_GZIP, LONG_RECORD, EMPTY, OTHER_HEADER, BROKEN_QUOTING, WRONG_WIDTH, UNREADABLE = (
+REASONS = (
+    "unsupported compression",
     "broken compression",
     "record too long",
     "empty file",
@@ -16,6 +17,12 @@ REASONS = BAD_GZIP, LONG_RECORD, EMPTY, OTHER_HEADER, BROKEN_QUOTING, WRONG_WIDT
     "wrong number of fields",
     "unreadable value",
 )
+OTHER_COMPRESSION, BAD_COMPRESSION, LONG_RECORD, EMPTY = REASONS[:4]
+OTHER_HEADER, BROKEN_QUOTING, WRONG_WIDTH, UNREADABLE = REASONS[4:]
+
+
+class Unreadable(Exception):
+    """A task gives a file up. The message is one of the REASONS."""
 
 
 @dataclass(frozen=True)
