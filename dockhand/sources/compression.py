@@ -5,13 +5,18 @@ known too, because a small such file could otherwise pass for a header without r
 """
 
 import bz2
+import io
 import lzma
 import re
+import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
+import pyarrow as pa
+
 from dockhand.sources.dialects import BAD_COMPRESSION, OTHER_COMPRESSION, Unreadable
+from dockhand.sources.zip_archives import only_member
 
 _PART_BYTES = 1 << 20
 # Four times what the strongest preset of xz needs.
@@ -32,37 +37,78 @@ class _GzipDecompressor:
         return text
 
 
-# The first bytes of gzip, bzip2 and xz files, and then those of zip, Zstandard and LZ4 files.
-_DECOMPRESSORS = {
-    rb"\x1f\x8b": _GzipDecompressor,
-    rb"BZh[1-9](?:1AY&SY|\x17rE8P\x90)": bz2.BZ2Decompressor,
-    rb"\xfd7zXZ\x00": partial(lzma.LZMADecompressor, lzma.FORMAT_XZ, _XZ_MEMORY_BYTES),
-}
-_UNSUPPORTED = rb"PK\x03\x04", rb"\x28\xb5\x2f\xfd", rb"\x04\x22\x4d\x18"
+class _ChunkFile(io.RawIOBase):
+    """Chunks of bytes as a file that can be read once."""
 
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._waiting = filter(None, chunks), memoryview(b"")
 
-def is_packed(opening: bytes) -> bool:
-    """Whether a file that begins with these bytes is compressed."""
-    return any(re.match(signature, opening) for signature in (*_DECOMPRESSORS, *_UNSUPPORTED))
+    def readable(self) -> bool:
+        return True
 
+    def readinto(self, buffer: memoryview) -> int:
+        waiting = self._waiting or memoryview(next(self._chunks, b""))
+        count = min(len(buffer), len(waiting))
+        buffer[:count], self._waiting = waiting[:count], waiting[count:]
+        return count
 
-def unpacked(opening: bytes, chunks: Iterable[bytes]) -> Iterator[bytes]:
-    """The text of a file that begins with `opening`, from all its bytes, with checksums verified.
 
-    The file may consist of several members, one after another. Any damage is `Unreadable`.
-    """
-    start = next((each for sign, each in _DECOMPRESSORS.items() if re.match(sign, opening)), None)
-    if start is None:
-        raise Unreadable(OTHER_COMPRESSION)
+def _members(start: Callable, chunks: Iterable[bytes]) -> Iterator[bytes]:
     member = start()
     for packed in chunks:
         while packed or not (member.eof or member.needs_input):
             member = start() if member.eof else member
-            try:
-                text = member.decompress(packed, _PART_BYTES)
-            except (zlib.error, OSError, lzma.LZMAError) as error:
-                raise Unreadable(BAD_COMPRESSION) from error
-            yield text
+            yield member.decompress(packed, _PART_BYTES)
             packed = member.unused_data if member.eof else b""
     if not member.eof:
         raise Unreadable(BAD_COMPRESSION)
+
+
+def _frames(codec: str, chunks: Iterable[bytes]) -> Iterator[bytes]:
+    stream = pa.CompressedInputStream(io.BufferedReader(_ChunkFile(chunks)), codec)
+    return iter(partial(stream.read, _PART_BYTES), b"")
+
+
+def _archived(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    return only_member(io.BufferedReader(_ChunkFile(chunks)), _PART_BYTES)
+
+
+_xz_decompressor = partial(lzma.LZMADecompressor, lzma.FORMAT_XZ, _XZ_MEMORY_BYTES)
+
+# The first bytes of gzip, bzip2, xz, Zstandard, LZ4 and zip files.
+_UNPACKERS = {
+    rb"\x1f\x8b": partial(_members, _GzipDecompressor),
+    rb"BZh[1-9](?:1AY&SY|\x17rE8P\x90)": partial(_members, bz2.BZ2Decompressor),
+    rb"\xfd7zXZ\x00": partial(_members, _xz_decompressor),
+    rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18": partial(_frames, "zstd"),
+    rb"\x04\x22\x4d\x18": partial(_frames, "lz4"),
+    rb"PK\x03\x04": _archived,
+}
+# Those of 7z, RAR, Unix compress and framed Snappy files, and of empty and split zip archives.
+_UNSUPPORTED = (
+    rb"7z\xbc\xaf\x27\x1c",
+    rb"Rar!\x1a\x07",
+    rb"\x1f\x9d",
+    rb"\xff\x06\x00\x00sNaPpY",
+    rb"PK(?:\x05\x06|\x07\x08)",
+)
+
+
+def is_packed(opening: bytes) -> bool:
+    """Whether a file that begins with these bytes is compressed."""
+    return any(re.match(signature, opening) for signature in (*_UNPACKERS, *_UNSUPPORTED))
+
+
+def unpacked(opening: bytes, chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The text of a file that begins with `opening`, from all its bytes, with checksums verified.
+
+    The file may consist of several members, one after another, but a zip archive holds one file.
+    Damage is `Unreadable`. Zstandard and LZ4 have checksums only if their writer added them.
+    """
+    unpack = next((each for sign, each in _UNPACKERS.items() if re.match(sign, opening)), None)
+    if unpack is None:
+        raise Unreadable(OTHER_COMPRESSION)
+    try:
+        yield from unpack(chunks)
+    except (zlib.error, OSError, lzma.LZMAError, struct.error) as error:
+        raise Unreadable(BAD_COMPRESSION) from error

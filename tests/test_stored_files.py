@@ -3,7 +3,6 @@
 Most files here are damaged on purpose.
 """
 
-import bz2
 import gzip
 import json
 import lzma
@@ -27,7 +26,6 @@ from dockhand.plans.warehouse import Warehouse
 from dockhand.runtime import as_struct
 from dockhand.sources import files
 from dockhand.sources.blocks import FILE_BYTES_SETTING, RECORD_BYTES_SETTING
-from dockhand.sources.compression import unpacked
 from dockhand.sources.delivered import parse_delivery, read_delivered_files, read_delivery
 from dockhand.sources.dialects import EXTRACT, FLAT_FILE
 from dockhand.sources.extracts import ExtractFormat
@@ -36,6 +34,7 @@ from dockhand.sources.pieces import OpenFiles
 from dockhand.sources.strict_csv import StrictReader
 from dockhand.streaming.ingest import ExtractIngest
 from tests.support import at, in_order, rows_of
+from tests.test_compression import CHECKED_PACKERS, lz4, zipped
 from tests.test_csv import read_by_hand, tricky_texts
 
 SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -126,13 +125,16 @@ def test_damage_makes_no_large_piece(spark, tmp_path, configure):
 
 
 def test_a_packed_extract_is_never_taken_for_a_bare_header(warehouse, tmp_path):
-    # Made up: the first bytes of a zip archive. Neither file holds a line end.
-    packed, archive = lzma.compress(b'h\n"1"\n' + b'"2"\n' * 99), b"PK\x03\x04\x14\x00"
-    assert not set(packed + archive) & set(b"\r\n")
-    deliver(tmp_path, {"packed": packed, "archive": archive})
+    # Made up: the first bytes of a 7z and of a zip archive. No file holds a line end.
+    archive, stump = b"7z\xbc\xaf\x27\x1c\x00\x04", b"PK\x03\x04\x14\x00"
+    packed = lzma.compress(b'h\n"1"\n' + b'"2"\n' * 99)
+    assert not set(packed + archive + stump) & set(b"\r\n")
+    deliver(tmp_path, {"packed": packed, "archive": archive, "stump": stump})
     assert bulk_load(warehouse, "IDS", "id int", tmp_path / "packed") == 100
     with pytest.raises(LoadError, match="archive cannot be loaded: unsupported compression"):
         bulk_load(warehouse, "IDS", "id int", tmp_path / "archive")
+    with pytest.raises(LoadError, match="stump cannot be loaded: broken compression"):
+        bulk_load(warehouse, "IDS", "id int", tmp_path / "stump")
     assert warehouse.staging("IDS").read().count() == 100
 
 
@@ -142,10 +144,12 @@ def test_every_compression_gives_the_rows_and_verdict_of_plain_text(spark, tmp_p
     sound = "".join(["Id,Name\n", *(f'{n},"{name}"\n' for n, name in records)]).encode()
     stray = sound + b'0,5" nail\n'
     cases = {"plain": (sound, None), "plain stray": (stray, "broken quoting")}
-    for name, pack in {"gzip": gzip.compress, "bzip2": bz2.compress, "xz": lzma.compress}.items():
-        whole = pack(sound)
+    cases |= {"lz4": (lz4(sound), None), "lz4 cut": (lz4(sound)[:-2], "broken compression")}
+    cases |= {"zip of two": (zipped(sound, sound), "unsupported compression")}
+    for name, pack in CHECKED_PACKERS.items():
+        whole, members = pack(sound), pack(sound[:777]) + pack(b"") + pack(sound[777:])
         cases |= {
-            name: (pack(sound[:777]) + pack(b"") + pack(sound[777:]), None),
+            name: (whole if pack is zipped else members, None),
             f"{name} stray": (pack(stray), "broken quoting"),
             f"{name} empty": (pack(b""), "empty file"),
             f"{name} cut": (whole[:-2], "broken compression"),
@@ -161,15 +165,6 @@ def test_every_compression_gives_the_rows_and_verdict_of_plain_text(spark, tmp_p
     assert rows_of(parsed.records("file_path")) == in_order(expected)
 
 
-@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, lzma.compress])
-@pytest.mark.parametrize("chunk_bytes", [1, 7, 1 << 20])
-def test_a_tiny_file_that_unpacks_to_much_is_unpacked_in_parts(pack, chunk_bytes):
-    packed = pack(b"0" * (5 << 20)) * 2
-    chunks = (packed[at : at + chunk_bytes] for at in range(0, len(packed), chunk_bytes))
-    sizes = list(map(len, unpacked(packed, chunks)))
-    assert (sum(sizes), max(sizes) <= 1 << 20) == (10 << 20, True)
-
-
 def test_a_file_that_changes_after_it_was_listed_fails_the_job(spark, tmp_path):
     listed = read_delivery(spark, deliver(tmp_path, {"a.csv": b"Id\n1\n"}))
     deliver(tmp_path, {"a.csv": b"Id\n1\n2345"})
