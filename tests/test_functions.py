@@ -114,6 +114,14 @@ def test_times_do_not_depend_on_the_session_zone(apply, configure):
     assert of_skipped_hour(lambda end: times.seconds_between(start, end)) == 3600
 
 
+def test_fractions_are_cut_off_in_any_year(apply):
+    whole = ["1500-03-01 00:00:00", "1969-12-31 23:59:59", "9999-12-31 23:59:59"]
+    fractions = ["", ".000001", ".999999"]
+    values = [at(time + fraction) for time in whole for fraction in fractions]
+    expected = [at(time) for time in whole for _ in fractions]
+    assert apply(times.whole_seconds, [*values, None], "timestamp_ntz") == [*expected, None]
+
+
 def test_masking_hides_only_access_keys_and_is_idempotent(apply):
     # The keys are made up.
     statement = "'aws_access_key_id=FAKE1;secret_access_key=f/2+x' access_key_id= ACCESS_KEY_ID=a"
